@@ -1,0 +1,28 @@
+"""Feature vectors for the iterative trainers."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from oddsmith.runtime import shuffle_partitions
+
+# Trainers start hundreds of short jobs, so tasks below this size cost more than they gain.
+MIN_ROWS_PER_TASK = 2_000
+MAX_ROWS_PER_TASK = 250_000
+
+
+def feature_vector(values: Iterable[str]) -> Column:
+    """A Spark ML vector of the given expressions, none of which may be null."""
+    return array_to_vector(F.expr(f"array({', '.join(values)})"))
+
+
+def training_layout(rows: DataFrame, n_rows: int, key: str = "snapshot_id") -> DataFrame:
+    """Lay rows out evenly and in a fixed order, so that seeded subsampling is repeatable."""
+    wide = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
+    tasks = max(1, wide, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    return rows.repartition(tasks, key).sortWithinPartitions(key)

@@ -1,0 +1,104 @@
+"""Cross-validation of the logistic penalty, with all fits sharing their scans.
+
+Twenty penalties on five folds are a hundred fits, and fitted one by one each would scan the rows
+dozens of times. Here every scan advances all of them by one Newton step: tasks sum each fit's loss,
+gradient and curvature over their rows, and only those sums leave the executors. About ten scans do.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from oddsmith.models.matrix import training_layout
+from oddsmith.models.newton import minimise_together
+from oddsmith.models.scaling import FeatureScaling
+from oddsmith.operators.frames import project, summarise
+from oddsmith.runtime import cached
+
+# Twenty values, evenly spaced in the logarithm from 1e-4 to 1e4.
+C_GRID = tuple(10 ** (-4 + 8 * step / 19) for step in range(20))
+
+_SUMS_SCHEMA = "fit int, sums binary"
+
+
+def _as_batch(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    packed = pa.array([values.tobytes() for values in sums.values()], pa.binary())
+    return pa.record_batch({"fit": pa.array(list(sums), pa.int32()), "sums": packed})
+
+
+def _fit_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Held-out squared error, then loss, gradient and curvature. Held-out rows have weight 0."""
+    margin = x @ point
+    softplus = np.logaddexp(0, margin)
+    chance = np.exp(margin - softplus)
+    stretched = x * np.sqrt(weights * chance * (1 - chance))[:, None]
+    scalars = [np.square(chance - y)[weights == 0].sum(), weights @ (softplus - y * margin)]
+    gradient, curvature = (weights * (chance - y)) @ x, stretched.T @ stretched
+    return np.concatenate([scalars, gradient, curvature.ravel()])
+
+
+def _scan(matrix: DataFrame, fits: dict[int, tuple]) -> np.ndarray:
+    """One pass over the rows. ``fits`` maps an id to (held-out fold, class weights, point)."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy().reshape(len(batch), -1)
+            y, folds = batch["outcome"].to_numpy(), batch["fold"].to_numpy()
+            for fit, (held_out, class_weights, point) in fits.items():
+                weights = class_weights[y] * (folds != held_out)
+                sums[fit] = sums.get(fit, 0) + _fit_sums(x, y, weights, point)
+        yield _as_batch(sums)
+
+    def per_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                sums[row["fit"]] = sums.get(row["fit"], 0) + np.frombuffer(row["sums"])
+        yield _as_batch(sums)
+
+    partial = matrix.mapInArrow(per_task, _SUMS_SCHEMA)
+    totals = dict(partial.repartition("fit").mapInArrow(per_fit, _SUMS_SCHEMA).collect())
+    return np.array([np.frombuffer(totals[fit]) for fit in fits])
+
+
+def cross_validate_penalties(
+    rows: DataFrame, scaling: FeatureScaling, grid: Sequence[float] = C_GRID
+) -> dict[float, float]:
+    """For each ``c``, the mean over the rows' folds of the Brier score of a fit on the others."""
+    counted = summarise(rows, ["fold"], no="count_if(outcome = 0)", yes="count_if(outcome = 1)")
+    folds, class_rows = np.hsplit(np.array(sorted(counted.collect())), [1])
+    held_out = np.repeat(folds, len(grid))
+    in_training = np.repeat(class_rows.sum(axis=0) - class_rows, len(grid), axis=0)
+    class_weights = in_training.sum(axis=1, keepdims=True) / (2 * in_training)
+
+    # The last coordinate is the intercept, which bears no penalty.
+    values = [*scaling.standardised().values(), "1D"]
+    width = len(values)
+    penalties = np.outer(1 / np.tile(grid, len(folds)), np.arange(width) < width - 1)
+    squared_errors = np.zeros(len(held_out))
+
+    laid_out = training_layout(rows, int(class_rows.sum()))
+    with cached(project(laid_out, "outcome", "fold", x=f"array({', '.join(values)})")) as matrix:
+
+        def measure(ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
+            fits = {
+                fit: (held_out[fit], class_weights[fit], point)
+                for fit, point in zip(ids.tolist(), points, strict=True)
+            }
+            error, loss, gradient, curvature = np.hsplit(_scan(matrix, fits), [1, 2, 2 + width])
+            squared_errors[ids] = error[:, 0]
+            return (
+                loss[:, 0] + (penalties[ids] * points * points).sum(axis=1) / 2,
+                gradient + penalties[ids] * points,
+                curvature.reshape(-1, width, width) + penalties[ids][:, None] * np.eye(width),
+            )
+
+        minimise_together(measure, np.zeros(penalties.shape), tolerance=1e-10)
+
+    briers = squared_errors.reshape(len(folds), -1) / class_rows.sum(axis=1, keepdims=True)
+    return dict(zip(grid, briers.mean(axis=0).tolist(), strict=True))
