@@ -67,9 +67,10 @@ def _with_return_statistics(rows: DataFrame) -> DataFrame:
     means, deviations = {}, {}
     for span in SPANS:
         returns, mean = f"slice(recent_returns, 1, {span})", f"mean_return_{span}"
-        means[mean] = f"IF(size(recent_returns) >= {span}, {array_sum(returns)} / {span}, NULL)"
+        means[mean] = f"{array_sum(returns)} / {span}"
         squares = f"aggregate({returns}, 0D, (total, r) -> total + (r - {mean}) * (r - {mean}))"
-        deviations[f"deviation_{span}"] = f"sqrt({squares} / {span - 1})"
+        is_full = f"size(recent_returns) >= {span}"
+        deviations[f"deviation_{span}"] = f"IF({is_full}, sqrt({squares} / {span - 1}), NULL)"
     return derive(derive(rows, **means), **deviations)
 
 

@@ -6,16 +6,24 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from oddsmith.functions.numbers import nan_to_null
+from oddsmith.functions.numbers import finite, nan_to_null
 from oddsmith.operators.frames import derive, project, summarise, union_all
 
 PRICE_IDENTITY = ("market_id", "token_id", "ts", "price")
 
 
+def _float_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind in ("double", "float")]
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     """The rows with NaN turned into null in every floating-point column."""
-    floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return derive(rows, **{name: nan_to_null(name) for name in floats})
+    return derive(rows, **{name: nan_to_null(name) for name in _float_columns(rows)})
+
+
+def finite_only(rows: DataFrame) -> DataFrame:
+    """The rows with NaN and infinities turned into null; JSON and most databases have neither."""
+    return derive(rows, **{name: finite(name) for name in _float_columns(rows)})
 
 
 def with_verdict(report: DataFrame, rules: Mapping[str, str]) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from oddsmith.evaluation import bias, brier, browsing, calibration
 from oddsmith.evaluation.forecasts import scored
 from oddsmith.features.sentiment import daily_sentiment_vs_price
-from oddsmith.functions.numbers import finite
-from oddsmith.operators.frames import derive, summarise, union_all
+from oddsmith.ingestion.quality import finite_only
+from oddsmith.operators.frames import summarise, union_all
 from oddsmith.runtime import map_concurrently
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
@@ -40,8 +40,7 @@ def export_dashboard(tables: Tables, workspace: Workspace) -> DataFrame:
 
         def export(panel: tuple[str, DataFrame]) -> DataFrame:
             name, rows = panel
-            doubles = {column: finite(column) for column, kind in rows.dtypes if kind == "double"}
-            derive(rows, **doubles).write.json(f"{folder}/{name}", ignoreNullFields=False)
+            finite_only(rows).write.json(f"{folder}/{name}", ignoreNullFields=False)
             return summarise(
                 tables.spark.read.json(f"{folder}/{name}", rows.schema, mode="FAILFAST"),
                 [],

@@ -1,10 +1,7 @@
 """The quality reports in DuckDB SQL."""
 
 from oddsmith.plans.ingestion_sql import LISTING_CHECKS
-
-_PRICES = """prices AS (
-    SELECT * REPLACE (CASE WHEN NOT isnan(price) THEN price END AS price) FROM price_history
-)"""
+from oddsmith.plans.shared_sql import unless_nan
 
 # The tables whose missing values are counted, each with its double columns.
 _DOUBLE_COLUMNS = {
@@ -18,20 +15,19 @@ _DOUBLE_COLUMNS = {
 
 
 def _without_nan(table: str) -> str:
-    replaced = ", ".join(f"nullif({name}, 'NaN') AS {name}" for name in _DOUBLE_COLUMNS[table])
+    replaced = ", ".join(f"{unless_nan(name)} AS {name}" for name in _DOUBLE_COLUMNS[table])
     return f"(SELECT * REPLACE ({replaced}) FROM {table})" if replaced else table
 
 
 VALIDATE_MARKET_LISTINGS = f"WITH {LISTING_CHECKS} SELECT * FROM verdicts"
 
 VALIDATE_PRICES = f"""
-WITH {_PRICES}
 SELECT market_id, count(*) AS total_rows, count(*) - count(ts) AS null_timestamps,
        count(*) - count(price) AS null_prices,
        count(*) FILTER (price < 0 OR price > 1) AS out_of_range,
        count(*) - count(DISTINCT (token_id, ts, price)) AS duplicates,
        out_of_range = 0 AND null_timestamps = 0 AS is_valid
-FROM prices GROUP BY market_id
+FROM {_without_nan("price_history")} GROUP BY market_id
 """
 
 VALIDATE_SENTIMENT = f"""
@@ -52,10 +48,9 @@ NULL_COUNTS = " UNION ALL ".join(
 )
 
 DUPLICATE_ROWS = f"""
-WITH {_PRICES}
 SELECT market_id, token_id, ts, price, count(*) AS copies, min(fetched_at) AS first_fetched_at,
        max(fetched_at) AS last_fetched_at
-FROM prices GROUP BY ALL HAVING count(*) > 1
+FROM {_without_nan("price_history")} GROUP BY ALL HAVING count(*) > 1
 """
 
 ORPHAN_MARKET_IDS = " UNION ALL ".join(

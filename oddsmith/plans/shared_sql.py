@@ -11,6 +11,11 @@ def number_in(text: str) -> str:
     return f"CASE WHEN isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"
 
 
+def unless_nan(value: str) -> str:
+    """The value, or null for NaN. A comparison would not do: file statistics leave NaN out."""
+    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+
+
 def zeroed(value: str, tolerance: str = "1e-9") -> str:
     """The value, or 0 if it is within the tolerance of 0."""
     return f"CASE WHEN abs({value}) <= {tolerance} THEN 0 ELSE {value} END"
@@ -46,8 +51,8 @@ USABLE_TRADES = f"""usable_trades AS (
 
 MENTIONS = f"""mentions AS (
     SELECT market_id, source, text_id, ts, {day_of("ts")} AS day,
-           CASE WHEN abs(vader_compound) <= 1 THEN vader_compound END AS v,
-           CASE WHEN bert_score >= 0 AND bert_score <= 1 THEN bert_score END AS bert,
+           CASE WHEN abs(vader_compound) <= 1 THEN {unless_nan("vader_compound")} END AS v,
+           CASE WHEN bert_score BETWEEN 0 AND 1 THEN {unless_nan("bert_score")} END AS bert,
            CASE WHEN score >= 1 THEN score ELSE 1 END AS weight
     FROM sentiment_scores WHERE market_id IS NOT NULL
 )"""

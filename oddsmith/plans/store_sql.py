@@ -3,7 +3,7 @@
 from oddsmith.features.catalog import CATALOG, FEATURE_NAMES
 from oddsmith.plans import features_sql
 from oddsmith.plans.ingestion_sql import LANDED_POINTS
-from oddsmith.plans.shared_sql import IS_SCORED, LABELLED, TOKEN_PRICES, elements
+from oddsmith.plans.shared_sql import IS_SCORED, LABELLED, TOKEN_PRICES, elements, unless_nan
 
 _FEATURE_COLUMNS = ", ".join(
     f"CASE WHEN json_type(doc, '$.{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
@@ -24,7 +24,7 @@ _CATALOG = f"catalog (feature_name, family, description) AS (VALUES {_CATALOG_RO
 
 _ROW_BRIER = f"CASE WHEN {IS_SCORED} THEN pow(predicted_probability - actual_outcome, 2) END"
 _SHOWN = f"""shown AS (
-    SELECT p.* REPLACE (nullif(predicted_probability, 'NaN') AS predicted_probability),
+    SELECT p.* REPLACE ({unless_nan("predicted_probability")} AS predicted_probability),
            {_ROW_BRIER} AS brier_score, question, category, resolution_outcome
     FROM predictions p JOIN markets USING (market_id)
 )"""

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from oddsmith.runtime import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +47,19 @@ def no_broadcast(spark):
     spark.conf.set(setting, "-1")
     yield
     spark.conf.set(setting, before)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample tables and the awkward ones in turn."""
+    return request.getfixturevalue(request.param)

@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 
 from oddsmith.operators.frames import local_frame
@@ -89,6 +90,12 @@ def sql_statements():
     return {name: statement for name, statement in statements.items() if statement}
 
 
+def pairwise_auc(outcomes, probabilities):
+    """The ROC AUC from comparing every positive with every negative."""
+    y, p = np.asarray(outcomes), np.asarray(probabilities)
+    return (np.sign(p[y == 1, None] - p[None, y == 0]).mean() + 1) / 2
+
+
 def _is_close(actual, expected):
     if isinstance(actual, float) and isinstance(expected, float | int):
         both_nan = math.isnan(actual) and math.isnan(expected)
