@@ -10,13 +10,14 @@ from itertools import product
 from statistics import fmean
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.functions.numbers import double
 from oddsmith.models.dataset import N_FOLDS, SEED
-from oddsmith.models.matrix import feature_vector, training_layout
+from oddsmith.models.layout import training_layout
 from oddsmith.operators.frames import derive, summarise
 from oddsmith.runtime import cached, map_concurrently, shared_folder
 from oddsmith.sources.versions import Versions, read_document, write_document
@@ -66,7 +67,8 @@ class Trial:
 
 
 def _vector(features: Sequence[str]) -> Column:
-    return feature_vector(f"nvl(double({name}), {double(_MISSING)})" for name in features)
+    filled = ", ".join(f"coalesce(double({name}), {double(_MISSING)})" for name in features)
+    return array_to_vector(F.expr(f"array({filled})"))
 
 
 @dataclass(frozen=True)

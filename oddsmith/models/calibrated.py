@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,12 +54,18 @@ class CalibratedClassifier:
         return rows.withColumns(calibrated).drop(*curves)
 
 
-def calibrate(
+def fit_by_fold(
     rows: DataFrame, fit: Callable[[DataFrame], Classifier], n_folds: int = N_FOLDS
-) -> CalibratedClassifier:
-    """Fit a model per fold with ``fit``, and an isotonic and a sigmoid map on its unseen rows."""
-    spark, folds = rows.sparkSession, range(n_folds)
-    models = map_concurrently(spark, lambda fold: fit(rows.where(f"fold != {fold}")), folds)
+) -> tuple[Classifier, list[Classifier]]:
+    """With any trainer ``fit``: the model of all rows, and for each fold that of the others."""
+    parts = [rows, *(rows.where(f"fold != {fold}") for fold in range(n_folds))]
+    whole, *by_fold = map_concurrently(rows.sparkSession, fit, parts)
+    return whole, by_fold
+
+
+def calibrate(rows: DataFrame, models: Sequence[Classifier]) -> CalibratedClassifier:
+    """Fit an isotonic and a sigmoid map for each model, on the fold that it has not seen."""
+    spark, folds = rows.sparkSession, range(len(models))
     unseen = [models[fold].with_log_odds(rows.where(f"fold = {fold}"), "p") for fold in folds]
     held_out = materialize(union_all(project(part, "fold", "p", y="outcome") for part in unseen))
     steps, fitted = run_concurrently(

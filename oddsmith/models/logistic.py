@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.functions.numbers import double
-from oddsmith.models.dataset import class_counts
-from oddsmith.models.matrix import feature_vector, training_layout
-from oddsmith.models.penalty_search import cross_validate_penalties
+from oddsmith.models.dataset import N_FOLDS
+from oddsmith.models.logistic_fits import NO_FOLD, Fit, Solution, solve_together
 from oddsmith.models.scaling import FeatureScaling, fit_scaling
 from oddsmith.sources.versions import Versions, read_document, write_document
 
-MAX_ITERATIONS = 2000
-_TOLERANCE = 1e-9
+# Twenty values, evenly spaced in the logarithm from 1e-4 to 1e4.
+C_GRID = tuple(10 ** (-4 + 8 * step / 19) for step in range(20))
 
 
 @dataclass(frozen=True)
@@ -55,34 +55,37 @@ class LogisticModel:
         return cls(**document | {"scaling": FeatureScaling.from_document(document["scaling"])})
 
 
-def fit_logistic(
-    rows: DataFrame, c: float = 1.0, scaling: FeatureScaling | None = None
-) -> LogisticModel:
+def _solve(rows: DataFrame, scaling: FeatureScaling, fits: list[Fit]) -> dict[Fit, Solution]:
+    solutions = solve_together(rows, scaling.standardised().values(), fits)
+    return dict(zip(fits, solutions, strict=True))
+
+
+def _model(scaling: FeatureScaling, c: float, solution: Solution) -> LogisticModel:
+    coefficients = dict(zip(scaling.scales, solution.coefficients, strict=True))
+    return LogisticModel(scaling, coefficients, solution.intercept, c)
+
+
+def fit_logistic(rows: DataFrame, c: float = 1.0) -> LogisticModel:
     """Minimise half the squared coefficients plus ``c`` times the class-balanced log loss."""
-    counts = class_counts(rows)
-    if not (counts[0] and counts[1]):
-        raise ValueError("Training needs rows of both outcomes.")
-    scaling, n_rows = scaling or fit_scaling(rows), counts.total()
-    no_weight, yes_weight = (double(n_rows / (2 * counts[outcome])) for outcome in (0, 1))
-    matrix = training_layout(rows, n_rows).select(
-        feature_vector(scaling.standardised().values()).alias("features"),
-        F.expr("double(outcome) AS label"),
-        F.expr(f"IF(outcome = 1, {yes_weight}, {no_weight}) AS weight"),
-    )
-    # Spark divides the loss by the total weight, which is the number of rows.
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / (c * n_rows),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    ).fit(matrix)
-    coefficients = dict(zip(scaling.scales, fitted.coefficients.toArray().tolist(), strict=True))
-    return LogisticModel(scaling, coefficients, fitted.intercept, c)
-
-
-def fit_tuned_logistic(rows: DataFrame) -> LogisticModel:
-    """Fit with the ``c`` that has the lowest mean Brier score over the rows' folds."""
     scaling = fit_scaling(rows)
-    briers = cross_validate_penalties(rows, scaling)
-    return fit_logistic(rows, min(briers, key=briers.get), scaling)
+    return _model(scaling, c, _solve(rows, scaling, [Fit(c)])[Fit(c)])
+
+
+def fit_logistic_by_fold(
+    rows: DataFrame, c: float, n_folds: int = N_FOLDS
+) -> tuple[LogisticModel, list[LogisticModel]]:
+    """The model of all rows, and for each fold the model of the other folds."""
+    scaling = fit_scaling(rows)
+    solved = _solve(rows, scaling, [Fit(c, fold) for fold in (NO_FOLD, *range(n_folds))])
+    whole, *by_fold = (_model(scaling, c, solution) for solution in solved.values())
+    return whole, by_fold
+
+
+def fit_tuned_logistic(
+    rows: DataFrame, grid: Sequence[float] = C_GRID, n_folds: int = N_FOLDS
+) -> LogisticModel:
+    """Fit with the ``c`` that has the lowest mean Brier score over the rows' folds."""
+    scaling, folds = fit_scaling(rows), range(n_folds)
+    solved = _solve(rows, scaling, [Fit(c, fold) for c in grid for fold in (NO_FOLD, *folds)])
+    best = min(grid, key=lambda c: fmean(solved[Fit(c, fold)].held_out_brier for fold in folds))
+    return _model(scaling, best, solved[Fit(best)])

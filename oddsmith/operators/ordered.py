@@ -27,6 +27,7 @@ SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 CUTS_PER_PARTITION = 8
+SAMPLES_PER_CUT = 16
 # Bounds all that is broadcast here: there are at most two chunks of split groups per cut.
 MAX_CUTS = 32_768
 
@@ -44,14 +45,17 @@ class OrderedGroups:
 
         spark = guide.sparkSession
         wanted = min(CUTS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
-        stride = max(2, guide.count() // wanted)
+        stride = max(1, guide.count() // (wanted * SAMPLES_PER_CUT))
         sampled = (
             project(guide, *keys, _cut=self._sort_key)
             .where(f"pmod(xxhash64({', '.join(keys)}, _cut), {stride}) = 0")
             .distinct()
-            .limit(MAX_CUTS)
+            .limit(MAX_CUTS * SAMPLES_PER_CUT)
         )
-        cuts = summarise(sampled, keys, _cuts="sort_array(collect_list(_cut))")
+        is_cut = f"(_, index) -> index > 0 AND index % {SAMPLES_PER_CUT} = 0"
+        spaced = summarise(sampled, keys, _cuts=f"filter(sort_array(collect_list(_cut)), {is_cut})")
+        cuts = spaced.where("size(_cuts) > 0")
+        # Every use of the cuts must see the same ones, also when a lost task runs again.
         fixed = cuts.toArrow()
         self._cuts = spark.createDataFrame(fixed, cuts.schema)
         self._most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py() or 0

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +19,10 @@ from oddsmith.jobs import training
 from oddsmith.jobs.training import BOOSTED, LOGISTIC, TrainingData
 from oddsmith.models import dataset, platt
 from oddsmith.models.boosting import BUDGETS, BoostingSettings, best_trial, fit_boosted_trees
-from oddsmith.models.calibrated import calibrate
+from oddsmith.models.calibrated import calibrate, fit_by_fold
 from oddsmith.models.dataset import SEED, Classifier, with_probability
 from oddsmith.models.isotonic import isotonic_map
-from oddsmith.models.logistic import fit_logistic, fit_tuned_logistic
+from oddsmith.models.logistic import fit_logistic, fit_logistic_by_fold, fit_tuned_logistic
 from oddsmith.models.scaling import fit_scaling
 from oddsmith.operators.frames import local_frame, project
 from oddsmith.runtime import run_concurrently
@@ -179,9 +178,11 @@ def calibrate_classifier(
     data = TrainingData.load(Tables(spark, data_dir), split=True)
     if not data.is_enough:
         return local_frame(spark, [], _ROW_SCHEMA + "".join(f", {p} double" for p in _CALIBRATED))
-    train = data.train
-    fit = fit or partial(fit_logistic, c=CALIBRATION_BASE_C, scaling=fit_scaling(train))
-    raw, calibrated = run_concurrently(spark, lambda: fit(train), lambda: calibrate(train, fit))
+    if fit:
+        raw, by_fold = fit_by_fold(data.train, fit)
+    else:
+        raw, by_fold = fit_logistic_by_fold(data.train, CALIBRATION_BASE_C)
+    calibrated = calibrate(data.train, by_fold)
     rows = calibrated.with_probabilities(with_probability(data.rows, raw, "raw_probability"))
     return rows.select(*_ROW_COLUMNS, *_CALIBRATED)
 

@@ -5,18 +5,20 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.jobs import training
+from oddsmith.models import logistic_fits
 from oddsmith.models.boosting import BUDGETS, BoostingSettings, draw_settings, fit_boosted_trees
-from oddsmith.models.calibrated import calibrate
-from oddsmith.models.dataset import split_and_folds, with_probability
-from oddsmith.models.logistic import fit_logistic
+from oddsmith.models.calibrated import calibrate, fit_by_fold
+from oddsmith.models.dataset import class_counts, split_and_folds, with_probability
+from oddsmith.models.logistic import C_GRID, fit_logistic
 from oddsmith.models.newton import minimise_together
-from oddsmith.models.penalty_search import C_GRID, cross_validate_penalties
 from oddsmith.models.platt import fit_sigmoids
 from oddsmith.models.scaling import FeatureScaling, fit_scaling
-from oddsmith.operators.frames import local_frame, project
+from oddsmith.operators.frames import derive, local_frame, project
 from oddsmith.plans import modelling, modelling_sql
 from oddsmith.plans.shared_sql import SCORED
 from oddsmith.plans.store_sql import STORED_FEATURES
@@ -99,20 +101,33 @@ def test_logistic_coefficients_are_the_optimum(spark, any_dir):
 
     found = by_key(modelling.logistic_coefficients(spark, any_dir), "feature_name")
     fitted = [found[name]["coefficient"] for name in FEATURE_NAMES] + [found["vwap"]["intercept"]]
-    assert fitted == pytest.approx(optimum, abs=0.003)
+    assert fitted == pytest.approx(optimum, abs=1e-6)
     ranked = sorted(found.values(), key=lambda row: (-row["abs_coefficient"], row["feature_name"]))
     assert [row["coefficient_rank"] for row in ranked] == list(range(1, 54))
 
 
-def test_shared_scan_search_agrees_with_separate_fits(data):
-    scaling = fit_scaling(data.train, FEATURE_NAMES[:6])
-    for c, brier in cross_validate_penalties(data.train, scaling, [0.001, 10.0]).items():
-        separately = []
-        for fold in range(5):
-            model = fit_logistic(data.train.where(f"fold != {fold}"), c, scaling)
-            unseen = with_probability(data.train.where(f"fold = {fold}"), model).toPandas()
-            separately.append(((unseen.probability - unseen.outcome) ** 2).mean())
-        assert brier == pytest.approx(np.mean(separately), abs=1e-5)
+@pytest.mark.parametrize("collected_bytes", [0, logistic_fits.MAX_COLLECTED_BYTES])
+def test_fits_that_share_scans_agree_with_spark_ml(data, monkeypatch, collected_bytes):
+    monkeypatch.setattr(logistic_fits, "MAX_COLLECTED_BYTES", collected_bytes)
+    names = list(FEATURE_NAMES[:6])
+    rows = fit_scaling(data.train, names).apply(data.train)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+    fits = [logistic_fits.Fit(0.001, 0), logistic_fits.Fit(10.0, 3)]
+    for fit, found in zip(fits, logistic_fits.solve_together(rows, names, fits), strict=True):
+        seen = vectors.where(f"fold != {fit.held_out}")
+        counts = class_counts(seen)
+        weight = f"{counts.total()} / (2 * IF(outcome = 1, {counts[1]}, {counts[0]}))"
+        model = LogisticRegression(
+            labelCol="outcome",
+            weightCol="weight",
+            regParam=1 / (fit.c * counts.total()),
+            standardization=False,
+            tol=1e-9,
+        ).fit(derive(seen, weight=weight))
+        assert found.coefficients == pytest.approx(model.coefficients.toArray(), abs=1e-3)
+        unseen = model.transform(vectors.where(f"fold = {fit.held_out}")).collect()
+        brier = np.mean([(row.probability[1] - row.outcome) ** 2 for row in unseen])
+        assert found.held_out_brier == pytest.approx(brier, abs=1e-5)
 
 
 def test_newton_steps_that_overshoot_are_halved():
@@ -198,8 +213,8 @@ def test_calibration_does_not_hurt_on_held_out_rows(spark, data_dir, data, price
 
 
 def test_trees_can_be_calibrated_too(data):
-    calibrated = calibrate(data.train, partial(fit_boosted_trees, settings=FEW_TREES))
-    rows = calibrated.with_probabilities(data.rows).toPandas()
+    _, by_fold = fit_by_fold(data.train, partial(fit_boosted_trees, settings=FEW_TREES))
+    rows = calibrate(data.train, by_fold).with_probabilities(data.rows).toPandas()
     for column in ("isotonic_probability", "sigmoid_probability"):
         assert rows[column].mean() == pytest.approx(rows.outcome.mean(), abs=0.03)
 

@@ -71,7 +71,7 @@ def test_a_hot_key_is_cut_into_small_chunks(spark):
     chunked = OrderedGroups(skewed, ["key"], ["step"]).split(skewed)
     sizes = [row["n"] for row in records(summarise(chunked, ["key", CHUNK], n="count(*)"))]
     assert sum(sizes) == 90_000
-    assert max(sizes) < 30_000 / 3
+    assert max(sizes) < 30_000 / 5
 
 
 @pytest.mark.usefixtures("no_broadcast")
