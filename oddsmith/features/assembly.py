@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsmith.features.catalog import FEATURE_NAMES, INTERACTION_FEATURES, MARKET_FEATURES
 from oddsmith.features.prices import price_features
@@ -13,11 +14,13 @@ from oddsmith.features.trading import book_features, trade_features
 from oddsmith.features.trends import trend_features
 from oddsmith.operators.frames import derive, project
 from oddsmith.operators.history import history_keys
+from oddsmith.operators.sizes import fits_broadcast
 from oddsmith.runtime import run_concurrently
 from oddsmith.sources.tables import Tables
 
+HISTORY_TABLES = ("price_history", "trades", "order_books", "sentiment_scores", "search_interest")
 History = Tables | Mapping[str, DataFrame]
-"""Gives price_history, trades, order_books, sentiment_scores and search_interest by name."""
+"""Gives the ``HISTORY_TABLES`` by name."""
 
 # least() and greatest() skip nulls, so their inputs are tested first.
 INTERACTIONS = {
@@ -38,6 +41,18 @@ INTERACTIONS = {
 }
 
 
+def narrowed(history: History, markets: DataFrame) -> History:
+    """The history without other markets' rows, if ``markets`` is small enough to broadcast.
+
+    This only saves work. A longer list would cost a shuffle of its own, so it is not applied.
+    """
+    wanted = markets.select("market_id")
+    if not fits_broadcast(wanted):
+        return history
+    wanted = F.broadcast(wanted)
+    return {name: history[name].join(wanted, "market_id", "semi") for name in HISTORY_TABLES}
+
+
 def _priced_markets(history: History, cutoffs: DataFrame | None, with_books: bool) -> DataFrame:
     keys = history_keys(cutoffs)
     rows = price_features(history["price_history"], cutoffs)

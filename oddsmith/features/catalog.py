@@ -81,10 +81,11 @@ FEATURE_NAMES = MARKET_FEATURES + SENTIMENT_FEATURES + TREND_FEATURES + INTERACT
 
 
 def feature_catalog(spark: SparkSession) -> DataFrame:
-    """The catalog as a frame of 53 rows."""
+    """The catalog as a frame of 53 rows; ``feature`` is the index in ``FEATURE_NAMES``."""
     entries = [
-        (name, family, description)
+        (FEATURE_NAMES.index(name), name, family, description)
         for family, features in CATALOG.items()
         for name, description in features.items()
     ]
-    return local_frame(spark, entries, "feature_name string, family string, description string")
+    schema = "feature int, feature_name string, family string, description string"
+    return local_frame(spark, entries, schema)

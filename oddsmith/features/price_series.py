@@ -15,8 +15,9 @@ IS_USABLE = "ts IS NOT NULL AND price BETWEEN 0 AND 1"
 
 
 def usable_points(prices: DataFrame) -> DataFrame:
-    """The points that have a time and a probability as their price, revisions included."""
-    return prices.where(IS_USABLE).select("market_id", "ts", "price", "fetched_at")
+    """The points with a market, a time and a probability as their price, revisions included."""
+    usable = prices.where(f"market_id IS NOT NULL AND {IS_USABLE}")
+    return usable.select("market_id", "ts", "price", "fetched_at")
 
 
 def price_series(prices: DataFrame) -> DataFrame:

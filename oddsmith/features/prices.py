@@ -1,27 +1,22 @@
-"""Price features: momentum, volatility, position in the range and moving averages.
-
-All of them follow from a market's last 60 prices and last 30 returns. The work lies in finding
-these without sending a whole market through one task.
-"""
+"""Price features: momentum, volatility, position in the range and moving averages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from oddsmith.features.price_series import price_series
+from oddsmith.features.price_tails import chunked_series, final_tails, last_prices, running_tails
 from oddsmith.functions.numbers import NOISE, array_sum, denoise, finite
-from oddsmith.functions.times import utc_midnight
-from oddsmith.operators.frames import derive, project, summarise, top_per_group, union_all
+from oddsmith.operators.frames import derive, project, summarise, union_all
 from oddsmith.operators.history import history_keys
-from oddsmith.operators.ordered import BEFORE, CHUNK, IS_LOOKBACK, SO_FAR, WHOLE, OrderedGroups
+from oddsmith.operators.ordered import CHUNK, IS_SPLIT, SO_FAR, over
 
 SPANS = (7, 14, 30)
 RANGE_SPANS = (30, 60)
 AVERAGE_SPANS = (7, 30)
-_KEPT = {"price": max(RANGE_SPANS), "return": max(SPANS)}
 
 # The formulas read these statistics, which include the current point: price, n_points, back_N (the
-# Nth price from the end), low_N, high_N, mean_N, and deviation_N (of returns, NaN if one is infinite).
+# Nth price from the end), low_N, high_N, mean_N, and deviation_N (of returns; NaN if undefined).
 MOMENTUM = {f"price_momentum_{span}d": f"price - back_{span}" for span in SPANS}
 VOLATILITY = {f"volatility_{span}d": denoise(finite(f"deviation_{span}")) for span in SPANS}
 RANGE_AND_CROSSOVER = {
@@ -40,17 +35,8 @@ EXTREMITY = {
     "is_extreme_price": "int(price < 0.1D OR price > 0.9D)",
 }
 
-# Leaving a price of 0 is an infinite return; staying at 0 is no return at all.
-_RETURN = "CASE WHEN previous > 0 THEN price / previous - 1 WHEN price > previous THEN double('inf') END"
-
-
-def newest_first(column: str, order: str, condition: str = "true") -> str:
-    """An aggregate that lists ``column`` by descending ``order``, for groups of bounded size."""
-    entry = f"IF({condition}, struct({order} AS at, {column} AS value), NULL)"
-    return f"sort_array(collect_list({entry}), false).value"
-
 
-def with_price_statistics(rows: DataFrame) -> DataFrame:
+def with_price_statistics(tails: DataFrame) -> DataFrame:
     """Add the price statistics that the formulas read, from the array ``recent_prices``."""
     statistics = {"price": "get(recent_prices, 0)", "n_points": "size(recent_prices)"}
     for span in SPANS:
@@ -60,33 +46,27 @@ def with_price_statistics(rows: DataFrame) -> DataFrame:
         statistics[f"high_{span}"] = f"array_max(slice(recent_prices, 1, {span}))"
     for span in AVERAGE_SPANS:
         statistics[f"mean_{span}"] = f"{array_sum(f'slice(recent_prices, 1, {span})')} / {span}"
-    return derive(rows, **statistics)
+    return derive(tails, **statistics)
 
 
-def _with_return_statistics(rows: DataFrame) -> DataFrame:
+def _with_return_statistics(tails: DataFrame) -> DataFrame:
     means, deviations = {}, {}
     for span in SPANS:
         returns, mean = f"slice(recent_returns, 1, {span})", f"mean_return_{span}"
         means[mean] = f"{array_sum(returns)} / {span}"
         squares = f"aggregate({returns}, 0D, (total, r) -> total + (r - {mean}) * (r - {mean}))"
-        is_full = f"size(recent_returns) >= {span}"
-        deviations[f"deviation_{span}"] = f"IF({is_full}, sqrt({squares} / {span - 1}), NULL)"
-    return derive(derive(rows, **means), **deviations)
-
-
-def _last_prices(series: DataFrame, n_points: int) -> DataFrame:
-    """Each market's last prices. The limit applies in every partition before the shuffle."""
-    last = top_per_group(series, ["market_id"], "ts DESC", n_points, "age")
-    return with_price_statistics(summarise(last, ["market_id"], recent_prices=newest_first("price", "ts")))
+        deviations[f"deviation_{span}"] = (
+            f"IF(size(recent_returns) >= {span}, sqrt({squares} / {span - 1}), double('NaN'))"
+        )
+    return derive(derive(tails, **means), **deviations)
 
 
 def price_momentum(prices: DataFrame) -> DataFrame:
     """Each market's series length, latest price, momentum and extremity."""
     series = price_series(prices)
-    # The points that are too old to matter are only counted, each partition's into one row.
     lengths = summarise(series, ["market_id"], n_prices="count(price)")
     return project(
-        _last_prices(series, max(SPANS)).join(lengths, "market_id"),
+        with_price_statistics(last_prices(series, max(SPANS))).join(lengths, "market_id"),
         "market_id",
         "n_prices",
         current_price="price",
@@ -97,72 +77,25 @@ def price_momentum(prices: DataFrame) -> DataFrame:
 
 def price_range_and_crossover(prices: DataFrame) -> DataFrame:
     """Where each market's latest price sits in its recent range and against its averages."""
-    last = _last_prices(price_series(prices), max(RANGE_SPANS))
-    return project(last, "market_id", **RANGE_AND_CROSSOVER)
-
-
-def _stretches(prices: DataFrame, cutoffs: DataFrame | None) -> DataFrame:
-    """Cut each series at chunk borders and cutoffs, and keep each stretch's last prices and returns.
-
-    A run of zeros has no returns, so the last 30 returns can lie any distance back; they are found
-    by reading the whole series in order, chunk by chunk.
-    """
-    timeline, order, within = price_series(prices).drop("fetched_at"), ["ts"], []
-    if cutoffs is not None:
-        # A cutoff stands at the next midnight, where its null price sorts it before a real point.
-        timeline = union_all([timeline, derive(cutoffs, ts=utc_midnight("date_add(day, 1)"))])
-        order, within = ["ts", "price"], ["cutoffs_passed"]
-    groups = OrderedGroups(prices, ["market_id"], order)
-    steps = derive(groups.last_before(groups.split(timeline), "price", "previous"), **{"return": _RETURN})
-    wanted, summary, counters = [], {}, {}
-    if cutoffs is not None:
-        steps = derive(steps, cutoffs_passed=f"count(day) {groups.over(BEFORE)}")
-        wanted.append("day IS NOT NULL")
-        summary["day"] = "max(day)"
-    for column, length in _KEPT.items():
-        counters[f"n_{column}s"] = f"count({column}) {groups.over(WHOLE, within)}"
-        counters[f"nth_{column}"] = f"count({column}) {groups.over(SO_FAR, within)}"
-        is_recent = f"({column} IS NOT NULL AND n_{column}s - nth_{column} < {length})"
-        wanted.append(is_recent)
-        summary[f"recent_{column}s"] = newest_first(column, "ts", is_recent)
-    kept = derive(steps, **counters).where(" OR ".join(wanted))
-    return summarise(kept, ["market_id", CHUNK, *within], n_returns="max(n_returns)", **summary)
-
-
-def _recent_history(prices: DataFrame, cutoffs: DataFrame | None) -> DataFrame:
-    """The last prices and returns of each market or cutoff, pieced together from its stretches."""
-    stretches = _stretches(prices, cutoffs)
-    if cutoffs is None:
-        tails = {
-            f"recent_{column}s": f"slice(flatten({newest_first(f'recent_{column}s', CHUNK)}), 1, {length})"
-            for column, length in _KEPT.items()
-        }
-        return summarise(stretches, ["market_id"], n_returns="sum(n_returns)", **tails)
-
-    backwards = f"OVER (PARTITION BY market_id ORDER BY {CHUNK} DESC, cutoffs_passed DESC {BEFORE})"
-    newer, tails = {}, {}
-    for column, length in _KEPT.items():
-        values = f"recent_{column}s"
-        newer[f"newer_{column}s"] = f"nvl(sum(size({values})) {backwards}, 0)"
-        in_reach = (
-            f"OVER (PARTITION BY market_id ORDER BY newer_{column}s"
-            f" RANGE BETWEEN CURRENT ROW AND {length - 1} FOLLOWING)"
-        )
-        tails[values] = f"slice(flatten(collect_list({values}) {in_reach}), 1, {length})"
-    pieced = derive(derive(stretches, **newer), **tails)
-    return pieced.where("day IS NOT NULL AND size(recent_prices) > 0")
+    tails = last_prices(price_series(prices), max(RANGE_SPANS))
+    return project(with_price_statistics(tails), "market_id", **RANGE_AND_CROSSOVER)
 
 
 def price_volatility(prices: DataFrame) -> DataFrame:
     """Each market's number of returns and the volatility of the last 7, 14 and 30."""
-    history = _with_return_statistics(_recent_history(prices, None))
-    return project(history, "market_id", "n_returns", **VOLATILITY)
+    tails = final_tails(chunked_series(prices))
+    return project(_with_return_statistics(tails), "market_id", "n_returns", **VOLATILITY)
 
 
 def price_features(prices: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:
     """The 13 features that come from prices."""
+    chunked = chunked_series(prices, cutoffs)
+    if cutoffs is None:
+        tails = final_tails(chunked)
+    else:
+        tails = running_tails(chunked).where("day IS NOT NULL AND size(recent_prices) > 0")
     return project(
-        _with_return_statistics(with_price_statistics(_recent_history(prices, cutoffs))),
+        _with_return_statistics(with_price_statistics(tails)),
         *history_keys(cutoffs),
         current_price="price",
         **MOMENTUM,
@@ -172,38 +105,56 @@ def price_features(prices: DataFrame, cutoffs: DataFrame | None = None) -> DataF
     )
 
 
+def _lookback_rows(chunked: DataFrame) -> DataFrame:
+    """For each later chunk of a market: the prices before it and the deviations that stood then."""
+    tails = derive(
+        _with_return_statistics(running_tails(chunked.where(IS_SPLIT))),
+        **{CHUNK: f"lag({CHUNK}) {over(['market_id'], ['age'])}"},
+    )
+    return tails.where(f"{CHUNK} IS NOT NULL").selectExpr(
+        "market_id",
+        CHUNK,
+        f"struct({', '.join(f'deviation_{span}' for span in SPANS)}) AS standing",
+        "posexplode(reverse(recent_prices)) AS (place, price)",
+    )
+
+
 def rolling_price_features(prices: DataFrame) -> DataFrame:
     """Momentum, volatility, range and crossover at every point, as if the series ended there."""
-    groups = OrderedGroups(prices, ["market_id"], ["ts"])
-    series = groups.split(price_series(prices).drop("fetched_at"))
-    points = derive(
-        groups.with_lookback(series, max(RANGE_SPANS) - 1), previous=f"lag(price) {groups.over()}"
-    )
 
-    def last(span: int) -> str:
-        return groups.over(f"ROWS {span - 1} PRECEDING")
+    def window(frame: str = "") -> str:
+        return over(["market_id", CHUNK], ["ts NULLS FIRST", "place"], frame)
 
-    statistics = {"n_points": f"row_number() {groups.over()}"}
+    def last(span: int) -> str:
+        return window(f"ROWS {span - 1} PRECEDING")
+
+    sliding = {
+        "n_points": f"row_number() {window()}",
+        "low_30": f"min(price) {last(30)}",
+        "high_30": f"max(price) {last(30)}",
+        **{f"mean_{span}": f"sum(price) {last(span)} / {span}" for span in AVERAGE_SPANS},
+    }
+    fresh = {}
+    carried = {
+        "low_60": f"least(low_30, lag(low_30, 30) {window()})",
+        "high_60": f"greatest(high_30, lag(high_30, 30) {window()})",
+    }
     for span in SPANS:
-        statistics[f"back_{span}"] = f"lag(price, {span - 1}) {groups.over()}"
-        statistics[f"deviation_{span}"] = f"stddev_samp(step) {last(span)}"
-    for span in RANGE_SPANS:
-        statistics[f"low_{span}"] = f"min(price) {last(span)}"
-        statistics[f"high_{span}"] = f"max(price) {last(span)}"
-    for span in AVERAGE_SPANS:
-        statistics[f"mean_{span}"] = f"avg(price) {last(span)}"
-    # NaN voids each window that reaches the first point or a step from 0. Such a window is either
-    # not full or holds an infinite return, unless the price is still at 0 at its end.
+        deviation = f"deviation_{span}"
+        sliding[f"back_{span}"] = f"lag(price, {span - 1}) {window()}"
+        sliding[deviation] = f"stddev_samp(step) {last(span)}"
+        # While the price stays at 0 no return is added, so the last move's deviation is carried on.
+        fresh[deviation] = f"""CASE
+            WHEN ts IS NULL THEN standing.{deviation}
+            WHEN price = 0 AND previous = 0 THEN NULL
+            ELSE {deviation} END"""
+        carried[deviation] = f"last({deviation}, true) {window(SO_FAR)}"
+
+    chunked = chunked_series(prices)
+    points = derive(union_all([chunked, _lookback_rows(chunked)]), previous=f"lag(price) {window()}")
+    # NaN voids each window that reaches the first point or a step from 0. If it ends on a move,
+    # such a window is either not full or holds an infinite return.
     steps = derive(points, step="IF(previous > 0, price / previous - 1, double('NaN'))")
-    measured = derive(steps, **statistics).where(f"NOT {IS_LOOKBACK}")
-
-    # While the price stays at 0 no return is added, so the volatility of the last move still holds.
-    fields = ", ".join(f"{formula} AS {name}" for name, formula in VOLATILITY.items())
-    moves = derive(measured, fresh=f"IF(price = 0 AND previous = 0, NULL, struct({fields}))")
-    return project(
-        groups.last_before(moves, "fresh", "held"),
-        *("market_id", "ts", "price"),
-        **MOMENTUM,
-        **{name: f"nvl(fresh, held).{name}" for name in VOLATILITY},
-        **RANGE_AND_CROSSOVER,
-    )
+    measured = derive(derive(derive(steps, **sliding), **fresh), **carried).where("ts IS NOT NULL")
+    formulas = MOMENTUM | VOLATILITY | RANGE_AND_CROSSOVER
+    return project(measured, "market_id", "ts", "price", **formulas)

@@ -43,9 +43,8 @@ def spread_features(snapshots: DataFrame, *kept: str) -> DataFrame:
 
 
 def feature_values(rows: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
-    """Feature columns in long form: ``feature_name`` and ``value``, nulls included."""
-    pairs = ", ".join(f"'{name}', {name}" for name in names)
-    return rows.selectExpr(f"stack({len(names)}, {pairs}) AS (feature_name, value)")
+    """Feature columns in long form: the ``feature``'s index in ``names`` and its ``value``."""
+    return rows.selectExpr(f"posexplode(array({', '.join(names)})) AS (feature, value)")
 
 
 def labelled_snapshots(snapshots: DataFrame, markets: DataFrame) -> DataFrame:
@@ -66,8 +65,8 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def _per_feature(snapshots: DataFrame, **aggregates: str) -> DataFrame:
-    measured = summarise(feature_values(spread_features(snapshots)), ["feature_name"], **aggregates)
-    return feature_catalog(snapshots.sparkSession).join(measured, "feature_name", "left")
+    measured = summarise(feature_values(spread_features(snapshots)), ["feature"], **aggregates)
+    return feature_catalog(snapshots.sparkSession).join(measured, "feature", "left").drop("feature")
 
 
 def feature_coverage(snapshots: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from oddsmith.features.assembly import features_as_of
+from oddsmith.features.assembly import features_as_of, narrowed
 from oddsmith.features.snapshots import SNAPSHOT_KEY, save_snapshots
 from oddsmith.jobs.landing import Landing
 from oddsmith.operators.frames import local_frame, summarise
@@ -41,7 +41,7 @@ def with_retries(name: str, action: Callable[[], Result], delay_seconds: float)
 def _snapshot_features(tables: Tables, workspace: Workspace, listed: DataFrame) -> DataFrame:
     wanted = listed.withColumnRenamed("run_date", "snapshot_date")
     store = workspace.store("feature_store")
-    save_snapshots(store, features_as_of(wanted, tables))
+    save_snapshots(store, features_as_of(wanted, narrowed(tables, listed)))
     saved = store.read().join(wanted, list(SNAPSHOT_KEY), "left_semi")
     return saved.withColumnRenamed("snapshot_date", "run_date")
 

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.features.snapshots import feature_values
 from oddsmith.functions.numbers import double
 from oddsmith.operators.frames import derive, summarise
 from oddsmith.operators.ordered import running_totals
-from oddsmith.runtime import run_concurrently
+from oddsmith.runtime import materialize
 
 
 class Scale(NamedTuple):
@@ -54,39 +54,28 @@ class FeatureScaling:
         return cls({name: Scale(**scale) for name, scale in document.items()})
 
 
-def _exact_medians(values: DataFrame) -> dict[str, float]:
+def _exact_medians(levels: DataFrame) -> dict[int, float]:
     """Medians by distributed ranking; the built-in one gathers a column's values in one task."""
-    present = values.where("value IS NOT NULL")
-    levels = summarise(present, ["feature_name", "value"], n="count(*)")
-    ranked = running_totals(levels, ["feature_name"], ["value"], ["n"], guide=values)
+    ranked = running_totals(levels.where("value IS NOT NULL"), ["feature"], ["value"], ["n"])
     middle = ranked.where("n_before <= n_total DIV 2 AND n_before + n > (n_total - 1) DIV 2")
-    return dict(summarise(middle, ["feature_name"], median="avg(value)").collect())
-
-
-def _scale(moments: Row, median: float) -> Scale:
-    if moments.low == moments.high:
-        return Scale(median, median, 0.0)
-    filled = 1 - moments.present / moments.n
-    shift = median - moments.mean
-    variance = (1 - filled) * (moments.variance + filled * shift * shift)
-    return Scale(median, moments.mean + filled * shift, math.sqrt(variance))
+    return dict(summarise(middle, ["feature"], median="avg(value)").collect())
 
 
 def fit_scaling(rows: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> FeatureScaling:
-    """Measure the features of ``rows``. One row of statistics per feature is collected."""
-    values = feature_values(rows, features)
+    """Measure the features in one scan of ``rows``. One row of statistics each is collected."""
+    counted = summarise(feature_values(rows, features), ["feature", "value"], n="count(*)")
+    levels = materialize(counted)
+    medians = _exact_medians(levels)
+    # Seen from the median, filled values are 0, and the variance cannot be lost in cancellation.
+    listed = ", ".join(double(medians.get(index, 0)) for index in range(len(features)))
     moments = summarise(
-        values,
-        ["feature_name"],
-        n="count(*)",
-        present="count(value)",
-        mean="avg(value)",
-        variance="var_pop(value)",
-        low="min(value)",
-        high="max(value)",
-    ).where("present > 0")
-    measured, medians = run_concurrently(
-        rows.sparkSession, moments.collect, lambda: _exact_medians(values)
+        derive(levels, gap=f"nvl(value - array({listed})[feature], 0D)"),
+        ["feature"],
+        shift="sum(n * gap) / sum(n)",
+        square="sum(n * gap * gap) / sum(n)",
     )
-    scales = {row.feature_name: _scale(row, medians[row.feature_name]) for row in measured}
-    return FeatureScaling({name: scales.get(name, Scale()) for name in features})
+    scales = dict.fromkeys(features, Scale())
+    for index, shift, square in moments.collect():
+        median = medians.get(index, 0.0)
+        scales[features[index]] = Scale(median, median + shift, math.sqrt(square - shift * shift))
+    return FeatureScaling(scales)

@@ -2,8 +2,8 @@
 
 A window over ``PARTITION BY market_id`` sends a whole market through a single task. Here large
 groups are cut into consecutive chunks at sampled values of their sort order. Windows run per chunk,
-and the little that a chunk must know about the chunks before it (a total, a last value, a few rows)
-is handed over separately. The cuts only balance the work; no result depends on where they fall.
+and only a summary of each chunk is handed to the chunks after it. The cuts merely balance the work;
+no result depends on where they fall.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.operators.frames import derive, project, summarise, top_per_group
+from oddsmith.operators.frames import derive, project, summarise
 from oddsmith.operators.joins import join_null_safe
+from oddsmith.operators.sizes import has_small_input
 from oddsmith.runtime import shuffle_partitions
 
 CHUNK = "_chunk"
 IS_SPLIT = "_is_split"
-IS_LOOKBACK = "_is_lookback"
 
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -28,10 +28,24 @@ WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 CUTS_PER_PARTITION = 8
 SAMPLES_PER_CUT = 16
-# Bounds all that is broadcast here: there are at most two chunks of split groups per cut.
+# Bounds all that is collected or broadcast here: split groups have at most two chunks per cut.
 MAX_CUTS = 32_768
 
 
+def over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    """A SQL window clause."""
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"
+
+
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, evenly drawn: those with the smallest hashes."""
+    drawn = project(rows, "*", _draw="xxhash64(*)")
+    if not has_small_input(rows):
+        # Otherwise each of very many tasks would hand in a whole sample of its own.
+        drawn = drawn.where(f"pmod(_draw, {max(1, rows.count() // (2 * size))}) = 0")
+    return drawn.orderBy("_draw").limit(size).drop("_draw").distinct()
+
+
 class OrderedGroups:
     """Groups by ``keys``, sorted by ``order`` (ascending, nulls first), cut into chunks.
 
@@ -43,87 +57,30 @@ class OrderedGroups:
         self.keys, self.order = list(keys), list(order)
         self._sort_key = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
 
-        spark = guide.sparkSession
-        wanted = min(CUTS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
-        stride = max(1, guide.count() // (wanted * SAMPLES_PER_CUT))
-        sampled = (
-            project(guide, *keys, _cut=self._sort_key)
-            .where(f"pmod(xxhash64({', '.join(keys)}, _cut), {stride}) = 0")
-            .distinct()
-            .limit(MAX_CUTS * SAMPLES_PER_CUT)
-        )
+        n_cuts = min(CUTS_PER_PARTITION * shuffle_partitions(guide.sparkSession), MAX_CUTS)
+        sample = _sample(project(guide, *keys, _cut=self._sort_key), n_cuts * SAMPLES_PER_CUT)
         is_cut = f"(_, index) -> index > 0 AND index % {SAMPLES_PER_CUT} = 0"
-        spaced = summarise(sampled, keys, _cuts=f"filter(sort_array(collect_list(_cut)), {is_cut})")
-        cuts = spaced.where("size(_cuts) > 0")
+        spaced = summarise(sample, keys, _cuts=f"filter(sort_array(collect_list(_cut)), {is_cut})")
         # Every use of the cuts must see the same ones, also when a lost task runs again.
-        fixed = cuts.toArrow()
-        self._cuts = spark.createDataFrame(fixed, cuts.schema)
-        self._most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py() or 0
+        cuts = spaced.where("size(_cuts) > 0").toArrow()
+        self._cuts = guide.sparkSession.createDataFrame(cuts, spaced.schema)
+        self._most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py() or 0
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Add each row's chunk number, found by binary search among its group's cuts."""
-        rows = join_null_safe(rows, F.broadcast(self._cuts), self.keys, "left")
-        rows = derive(rows, **{IS_SPLIT: "_cuts IS NOT NULL", CHUNK: "0"})
+        """Add each row's ``CHUNK``, by binary search among its group's cuts, and ``IS_SPLIT``."""
+        rows = derive(
+            join_null_safe(rows, F.broadcast(self._cuts), self.keys, "left"),
+            _at=f"IF(_cuts IS NULL, NULL, {self._sort_key})",
+            **{IS_SPLIT: "_cuts IS NOT NULL", CHUNK: "0"},
+        )
         for power in reversed(range(self._most_cuts.bit_length())):
-            passed = f"get(_cuts, {CHUNK} + {2**power - 1}) < {self._sort_key}"
+            passed = f"get(_cuts, {CHUNK} + {2**power - 1}) < _at"
             rows = derive(rows, **{CHUNK: f"{CHUNK} + IF({passed}, {2**power}, 0)"})
-        return rows.drop("_cuts")
+        return rows.drop("_cuts", "_at")
 
-    def over(self, frame: str = "", also_by: Sequence[str] = ()) -> str:
+    def over(self, frame: str = "") -> str:
         """The window clause for one chunk in sort order."""
-        return _over([*self.keys, CHUNK, *also_by], self.order, frame)
-
-    def running_totals(self, chunked: DataFrame, *columns: str) -> DataFrame:
-        """Add ``<column>_before`` and ``<column>_total``: its sum over earlier rows and the group."""
-        sums = self._per_split_chunk(chunked, **{name: f"sum({name})" for name in columns})
-        handed, local, combined = {}, {}, {}
-        for name in columns:
-            handed[f"_earlier_{name}"] = f"sum({name}) {_over(self.keys, [CHUNK], BEFORE)}"
-            handed[f"_all_{name}"] = f"sum({name}) {_over(self.keys, [CHUNK], WHOLE)}"
-            local[f"{name}_before"] = f"sum({name}) {self.over(BEFORE)}"
-            local[f"{name}_total"] = f"sum({name}) {self.over(WHOLE)}"
-            combined[f"{name}_before"] = f"nvl({name}_before, 0) + nvl(_earlier_{name}, 0)"
-            combined[f"{name}_total"] = f"nvl(_all_{name}, {name}_total)"
-        joined = self._hand_over(derive(chunked, **local), sums, handed)
-        return derive(joined, **combined).drop(*handed)
-
-    def last_before(self, chunked: DataFrame, column: str, name: str) -> DataFrame:
-        """Add ``name``: the last non-null value of ``column`` on an earlier row of the group."""
-        ends = self._per_split_chunk(
-            chunked, _end=f"max_by({column}, {self._sort_key}) FILTER (WHERE {column} IS NOT NULL)"
-        )
-        handed = {"_carried": f"last(_end, true) {_over(self.keys, [CHUNK], BEFORE)}"}
-        local = derive(chunked, **{name: f"last({column}, true) {self.over(BEFORE)}"})
-        joined = self._hand_over(local, ends, handed)
-        return derive(joined, **{name: f"nvl({name}, _carried)"}).drop("_carried")
-
-    def with_lookback(self, chunked: DataFrame, n_rows: int) -> DataFrame:
-        """Copy into each chunk the ``n_rows`` rows that precede it, marked by ``IS_LOOKBACK``.
-
-        Sliding windows of up to ``n_rows + 1`` rows are then exact on all unmarked rows.
-        """
-        newest_first = ", ".join(f"{column} DESC" for column in self.order)
-        tails = top_per_group(
-            chunked.where(IS_SPLIT), [*self.keys, CHUNK], newest_first, n_rows, "_age"
-        )
-        tails = derive(tails, _next=f"IF(_age = 1, lead({CHUNK}) {_over(self.keys, self.order)}, NULL)")
-        ahead = _over(self.keys, self.order, f"ROWS BETWEEN CURRENT ROW AND {n_rows - 1} FOLLOWING")
-        tails = derive(tails, _served=f"collect_list(_next) {ahead}")
-        copies = derive(tails, **{CHUNK: "explode(_served)"}).select(chunked.columns)
-        return derive(chunked, **{IS_LOOKBACK: "false"}).unionByName(
-            derive(copies, **{IS_LOOKBACK: "true"})
-        )
-
-    def _per_split_chunk(self, chunked: DataFrame, **aggregates: str) -> DataFrame:
-        return summarise(chunked.where(IS_SPLIT), [*self.keys, CHUNK], **aggregates)
-
-    def _hand_over(self, chunked: DataFrame, summaries: DataFrame, values: dict) -> DataFrame:
-        handed = project(summaries, *self.keys, CHUNK, **values)
-        return join_null_safe(chunked, F.broadcast(handed), [*self.keys, CHUNK], "left")
-
-
-def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"
+        return over([*self.keys, CHUNK], self.order, frame)
 
 
 def running_totals(
@@ -133,9 +90,23 @@ def running_totals(
     columns: Sequence[str],
     guide: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``<column>_before`` and ``<column>_total`` within groups of any size."""
+    """Add ``<column>_before`` and ``<column>_total``: its sum over earlier rows and the group."""
     groups = OrderedGroups(rows if guide is None else guide, keys, order)
-    return groups.running_totals(groups.split(rows), *columns).drop(CHUNK, IS_SPLIT)
+    chunked = groups.split(rows)
+    sums, handed, local, combined = {}, {}, {}, {}
+    for name in columns:
+        sums[name] = f"sum({name})"
+        handed[f"_earlier_{name}"] = f"sum({name}) {over(keys, [CHUNK], BEFORE)}"
+        handed[f"_all_{name}"] = f"sum({name}) {over(keys, [CHUNK], WHOLE)}"
+        local[f"{name}_before"] = f"sum({name}) {groups.over(BEFORE)}"
+        local[f"{name}_total"] = f"sum({name}) {groups.over(WHOLE)}"
+        combined[f"{name}_before"] = f"nvl({name}_before, 0) + nvl(_earlier_{name}, 0)"
+        combined[f"{name}_total"] = f"nvl(_all_{name}, {name}_total)"
+
+    chunk = [*keys, CHUNK]
+    offsets = project(summarise(chunked.where(IS_SPLIT), chunk, **sums), *chunk, **handed)
+    joined = join_null_safe(derive(chunked, **local), F.broadcast(offsets), chunk, "left")
+    return project(joined, *rows.columns, **combined)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

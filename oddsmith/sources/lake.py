@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from oddsmith.operators.frames import derive, local_frame, project
+from oddsmith.operators.sizes import cluster_for_write
 from oddsmith.sources.files import Files
 
 DATE_PARTS = ("year", "month", "day")
@@ -37,7 +38,7 @@ class Lake:
         """
         dated = derive(rows, **{part: f"{part}({day})" for part in DATE_PARTS})
         (
-            dated.hint("rebalance", *DATE_PARTS)
+            cluster_for_write(dated, DATE_PARTS)
             .sortWithinPartitions(*DATE_PARTS, *sort_by)
             .write.option("partitionOverwriteMode", "dynamic")
             .partitionBy(*DATE_PARTS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddsmith.operators.frames import derive, keep_latest, local_frame, project
+from oddsmith.operators.sizes import cluster_for_write
 from oddsmith.runtime import cached
 from oddsmith.sources.files import Files
 from oddsmith.sources.versions import Versions, fresh_name
@@ -129,7 +130,7 @@ class StoredTable:
         placed = derive(project(rows, **typed), **{_PARTITION: state["partition_by"]})
         folder = fresh_name()
         target = f"{self.path}/{folder}"
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target)
+        cluster_for_write(placed, [_PARTITION]).write.partitionBy(_PARTITION).parquet(target)
         names = [name for name in Files(self.spark, target).names() if name.startswith(_PARTITION)]
         self._commit(state, folder, kept | dict.fromkeys(names, folder))
 

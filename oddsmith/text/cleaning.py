@@ -14,12 +14,13 @@ from oddsmith.operators.joins import join_lookup
 
 # The input length of the sentiment scorers, in characters.
 SCORING_LENGTH = 512
-TOKEN = "[a-z0-9']+"
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 # Deleted one after another: links, mentions, and the sign in front of a hashtag.
 _DELETED = (r"(?U)(?:https?://|www\.)\S+", f"@{_WORD_CHARACTER}+", f"#(?={_WORD_CHARACTER})")
-_NOT_PLAIN = "[^A-Za-z0-9.,!?'-]+"
+# Alnum is the ASCII letters and digits; Java matches it several times faster than their ranges.
+_NOT_PLAIN = r"[^\p{Alnum}.,!?'-]+"
+_TOKEN = r"[\p{Alnum}']+"
 
 
 def _unescape(texts: pd.Series) -> pd.Series:
@@ -46,7 +47,7 @@ def clean_text(column: str, max_length: int | None = SCORING_LENGTH) -> Column:
 
 def tokens(rows: DataFrame, cleaned: Column, *kept: str) -> DataFrame:
     """One row per lower-case ``word`` of a cleaned text, with its ``position`` from 1."""
-    listed = rows.withColumn("words", F.regexp_extract_all(F.lower(cleaned), F.lit(TOKEN), 0))
+    listed = rows.withColumn("words", F.regexp_extract_all(F.lower(cleaned), F.lit(_TOKEN), 0))
     return explode_numbered(listed, "words", *kept).withColumnRenamed("item", "word")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.numbers import is_finite
 from oddsmith.operators.frames import derive, project, summarise
-from oddsmith.text.cleaning import SCORING_LENGTH, TOKEN, clean_text, look_up_words, tokens
+from oddsmith.text.cleaning import SCORING_LENGTH, clean_text, look_up_words, tokens
 
 STARS = (1, 2, 3, 4, 5)
 DEFAULT_BATCH_SIZE = 64
@@ -91,7 +91,7 @@ def with_word_list_scores(
     valences = rows.sparkSession.sparkContext.broadcast(dict(map(tuple, entries)))
 
     def load_model() -> TextModel:
-        valence, split = valences.value, re.compile(TOKEN).findall
+        valence, split = valences.value, re.compile("[a-z0-9']+").findall
 
         def model(texts: list[str]) -> np.ndarray:
             sums = [[sum(valence.get(word, 0.0) for word in split(each.lower()))] for each in texts]

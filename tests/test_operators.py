@@ -4,14 +4,13 @@ import random
 
 import pytest
 
+from oddsmith.operators import sizes
 from oddsmith.operators.frames import derive, keep_latest, local_frame, project, summarise
 from oddsmith.operators.history import as_of
 from oddsmith.operators.joins import join_lookup
-from oddsmith.operators.ordered import BEFORE, CHUNK, IS_LOOKBACK, OrderedGroups, number_rows
+from oddsmith.operators.ordered import BEFORE, CHUNK, OrderedGroups, number_rows, running_totals
 from tests.support import assert_same_rows, by_key, day, records
 
-WHOLE_GROUP = "PARTITION BY key ORDER BY step"
-
 
 @pytest.fixture(scope="module")
 def rows(spark):
@@ -28,33 +27,12 @@ def rows(spark):
 
 
 def test_running_totals_cross_chunks(rows):
-    groups = OrderedGroups(rows, ["key"], ["step"])
-    expected = project(
+    expected = derive(
         rows,
-        "key",
-        "step",
-        value_before=f"nvl(sum(value) OVER ({WHOLE_GROUP} {BEFORE}), 0)",
+        value_before=f"nvl(sum(value) OVER (PARTITION BY key ORDER BY step {BEFORE}), 0)",
         value_total="sum(value) OVER (PARTITION BY key)",
     )
-    actual = groups.running_totals(groups.split(rows), "value").select(expected.columns)
-    assert_same_rows(records(actual), records(expected))
-
-
-def test_last_value_is_carried_over_chunks_without_one(rows):
-    groups = OrderedGroups(rows, ["key"], ["step"])
-    expected = project(rows, "key", "step", seen=f"last(value, true) OVER ({WHOLE_GROUP} {BEFORE})")
-    actual = groups.last_before(groups.split(rows), "value", "seen").select(expected.columns)
-    assert_same_rows(records(actual), records(expected))
-
-
-@pytest.mark.parametrize("reach", [1, 59])
-def test_lookback_reaches_through_short_chunks(rows, reach):
-    groups = OrderedGroups(rows, ["key"], ["step"])
-    frame = f"ROWS {reach} PRECEDING"
-    expected = project(rows, "key", "step", total=f"sum(step) OVER ({WHOLE_GROUP} {frame})")
-    padded = groups.with_lookback(groups.split(rows), reach)
-    actual = derive(padded, total=f"sum(step) {groups.over(frame)}").where(f"NOT {IS_LOOKBACK}")
-    assert_same_rows(records(actual.select(expected.columns)), records(expected))
+    assert_same_rows(records(running_totals(rows, ["key"], ["step"], ["value"])), records(expected))
 
 
 def test_numbering_by_several_columns_puts_nulls_first(rows):
@@ -66,12 +44,14 @@ def test_numbering_by_several_columns_puts_nulls_first(rows):
     assert_same_rows(records(number_rows(rows, ["key"], ["value", "step"])), records(expected))
 
 
-def test_a_hot_key_is_cut_into_small_chunks(spark):
+@pytest.mark.parametrize("small_input_bytes", [0, sizes.SMALL_INPUT_BYTES])
+def test_a_hot_key_is_cut_into_small_chunks(spark, monkeypatch, small_input_bytes):
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", small_input_bytes)
     skewed = project(spark.range(90_000), key="IF(id % 3 = 0, -1, id % 1000)", step="id * id")
     chunked = OrderedGroups(skewed, ["key"], ["step"]).split(skewed)
-    sizes = [row["n"] for row in records(summarise(chunked, ["key", CHUNK], n="count(*)"))]
-    assert sum(sizes) == 90_000
-    assert max(sizes) < 30_000 / 5
+    counts = [row["n"] for row in records(summarise(chunked, ["key", CHUNK], n="count(*)"))]
+    assert sum(counts) == 90_000
+    assert max(counts) < 30_000 / 5
 
 
 @pytest.mark.usefixtures("no_broadcast")
