@@ -1,5 +1,7 @@
 """Numeric formulas. Null is the only missing value: NaN is turned into null on the way in."""
 
+import math
+
 # Sums of doubles that should cancel leave a residue of about this size at most.
 NOISE = 1e-9
 
@@ -7,8 +9,8 @@ _DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def double(value: float) -> str:
-    """A literal that holds exactly this finite double."""
-    return f"{float(value)!r}D"
+    """A literal that holds exactly this double."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def is_finite(value: str) -> str:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.documents import parse_document
+from oddsmith.functions.numbers import derived_id
 from oddsmith.functions.times import utc_day
 from oddsmith.operators.frames import derive, explode_numbered, project
 
@@ -46,6 +47,25 @@ PAYLOADS = {
 RESPONSE_COLUMNS = ("response_id", "market_id", "token_id", "fetched_at", "run_date")
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses that were saved one per file, in the shape of the ``api_responses`` table.
+
+    Files lie under ``endpoint=<name>/``, then ``market_id=<id>/`` and ``token_id=<id>/`` where the
+    request had them. A file's modification time counts as its fetch time.
+    """
+    labels = {
+        name: f"nullif(regexp_extract(path, '/{name}=([^/]+)/', 1), '')"
+        for name in ("endpoint", "market_id", "token_id")
+    }
+    return project(
+        spark.read.load(folder, "binaryFile", recursiveFileLookup=True),
+        response_id=derived_id("path"),
+        **labels,
+        fetched_at="modificationTime",
+        body="string(content)",
+    )
+
+
 def read_payloads(responses: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's responses with their ``run_date`` and parsed ``payload``, null if unreadable."""
     path, declared_type = PAYLOADS[endpoint]

@@ -150,24 +150,32 @@ def fit_boosted_trees(
 
 
 def draw_settings(budget: SearchBudget, seed: int = SEED) -> list[BoostingSettings]:
-    """The settings of a seeded random search."""
-    draw = random.Random(seed)
-
-    def log_uniform(low: float, high: float) -> float:
-        return low * (high / low) ** draw.random()
-
+    """A seeded Latin hypercube: each range is cut into one slice per trial, and all are tried."""
+    dice, n_trials = random.Random(seed), budget.n_trials
+
+    def uniform(low: float, high: float) -> list[float]:
+        slices = dice.sample(range(n_trials), n_trials)
+        return [low + (high - low) * (index + dice.random()) / n_trials for index in slices]
+
+    def log_uniform(low: float, high: float) -> list[float]:
+        return [math.exp(value) for value in uniform(math.log(low), math.log(high))]
+
+    def whole(low: int, high: int) -> list[int]:
+        return [int(value) for value in uniform(low, high + 1)]
+
+    drawn = {
+        "n_trees": whole(budget.min_trees, budget.max_trees),
+        "max_depth": whole(3, 10),
+        "learning_rate": log_uniform(0.01, 0.3),
+        "subsample": uniform(0.6, 1.0),
+        "feature_fraction": uniform(0.5, 1.0),
+        "positive_weight": log_uniform(0.5, 3.0),
+        "leaf_factor": uniform(1.0, 4.0),
+        "min_gain": log_uniform(1e-6, 1e-2),
+    }
     return [
-        BoostingSettings(
-            max_depth=draw.randint(3, 10),
-            learning_rate=log_uniform(0.01, 0.3),
-            subsample=draw.uniform(0.6, 1.0),
-            feature_fraction=draw.uniform(0.5, 1.0),
-            positive_weight=log_uniform(0.5, 3.0),
-            leaf_factor=draw.uniform(1.0, 4.0),
-            min_gain=log_uniform(1e-6, 1e-2),
-            n_trees=draw.randint(budget.min_trees, budget.max_trees),
-        )
-        for _ in range(budget.n_trials)
+        BoostingSettings(**{name: values[trial] for name, values in drawn.items()})
+        for trial in range(n_trials)
     ]
 
 

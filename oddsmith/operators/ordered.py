@@ -38,11 +38,11 @@ def over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows, evenly drawn: those with the smallest hashes."""
-    drawn = project(rows, "*", _draw="xxhash64(*)")
+    """The distinct rows of a uniform sample of at most ``size``."""
     if not has_small_input(rows):
         # Otherwise each of very many tasks would hand in a whole sample of its own.
-        drawn = drawn.where(f"pmod(_draw, {max(1, rows.count() // (2 * size))}) = 0")
+        rows = rows.sample(2 * size / max(2 * size, rows.count()), seed=1)
+    drawn = derive(rows, _draw="xxhash64(monotonically_increasing_id())")
     return drawn.orderBy("_draw").limit(size).drop("_draw").distinct()
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.ingestion import listings, quality
+from oddsmith.ingestion import listings, quality, responses
+from oddsmith.operators.frames import union_all
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
 
@@ -37,6 +38,12 @@ def validate_sentiment(
     return _reported(report, "sentiment_quality", output_dir)
 
 
+def unreadable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed responses that yield nothing because of their body, to be fetched again."""
+    landed = Tables(spark, data_dir)["api_responses"]
+    return union_all(responses.unreadable_responses(landed, name) for name in responses.PAYLOADS)
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in every column of the main tables."""
     tables = Tables(spark, data_dir)

@@ -1,7 +1,7 @@
 """The quality reports in DuckDB SQL."""
 
 from oddsmith.plans.ingestion_sql import LISTING_CHECKS
-from oddsmith.plans.shared_sql import unless_nan
+from oddsmith.plans.shared_sql import day_of, unless_nan
 
 # The tables whose missing values are counted, each with its double columns.
 _DOUBLE_COLUMNS = {
@@ -39,6 +39,17 @@ SELECT source, count(*) AS total_rows, count(*) - count(vader_compound) AS null_
 FROM {_without_nan("sentiment_scores")} GROUP BY source
 """
 
+UNREADABLE_RESPONSES = f"""
+SELECT endpoint, response_id, market_id, token_id, fetched_at, {day_of("fetched_at")} AS run_date,
+       CASE WHEN coalesce(trim(body), '') = '' THEN 'empty body'
+            WHEN doc IS NULL THEN 'not complete JSON' ELSE 'unexpected shape' END AS reason
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM api_responses)
+WHERE CASE endpoint WHEN 'prices' THEN json_type(doc, '$.history') = 'ARRAY'
+                    WHEN 'trades' THEN json_type(doc, '$.data') = 'ARRAY'
+                    WHEN 'related' THEN json_type(doc) = 'OBJECT'
+                    ELSE json_type(doc) = 'ARRAY' END IS NOT TRUE
+"""
+
 NULL_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, column_name, total_rows, total_rows - filled AS null_count

@@ -18,6 +18,7 @@ from oddsmith.sources.database import Database, embedded_database
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
 
+# Fixed rather than today, so that a run without arguments is repeatable.
 DEFAULT_SNAPSHOT_DATE = date(2024, 12, 31)
 
 

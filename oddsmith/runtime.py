@@ -19,14 +19,31 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 10
 
+_FIXED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One feature job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Price points compress so well that a megabyte of them is seconds of window work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """Start a session. Master and sizing come from spark-submit unless they are given."""
-    builder = SparkSession.builder.appName("oddsmith")
-    if master:
-        builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map=defaults | settings).getOrCreate()
+    """Start a session. Master and sizing come from spark-submit unless they are given.
+
+    No result depends on these settings; the library works in any session.
+    """
+    builder = SparkSession.builder.appName("oddsmith").config(map=_FIXED_SETTINGS | settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

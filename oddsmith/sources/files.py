@@ -16,9 +16,9 @@ class Files:
         self._folder = self._path(folder)
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._system.exists(self._folder)
+    def exists(self, name: str | None = None) -> bool:
+        """Whether the folder is there, or its entry of this name."""
+        return self._system.exists(self._path(self._folder, name) if name else self._folder)
 
     def names(self) -> list[str]:
         """The sorted names of the folder's direct entries; none if it is absent."""

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,14 +30,20 @@ class Versions:
 
     def current(self) -> dict[str, Any] | None:
         """The newest note, or None if nothing was committed yet."""
-        names = [name for name in self._notes.names() if name.endswith(".json")]
-        return json.loads(self._notes.read_text(names[-1])) if names else None
+
+        def is_unused(number: int) -> bool:
+            return not self._notes.exists(_note_name(number))
+
+        # Numbers have no gaps, so a search finds the last of a stream's many notes without a listing.
+        unused = next(2**power for power in count() if is_unused(2**power))
+        newest = bisect_left(range(1, unused), True, lo=unused // 2, key=is_unused)
+        return json.loads(self._notes.read_text(_note_name(newest))) if newest else None
 
     def commit(self, previous: dict[str, Any] | None, **content: Any) -> None:
         """Write the note that follows ``previous``; fails if another writer got there first."""
         number = previous["version"] + 1 if previous else 1
         note = json.dumps({"version": number, **content}, allow_nan=False)
-        self._notes.create_text(f"{number:010d}.json", note)
+        self._notes.create_text(_note_name(number), note)
 
     def current_folder(self) -> str:
         """The folder that was published last."""
@@ -52,6 +60,10 @@ class Versions:
         self.commit(previous, folder=name)
 
 
+def _note_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def fresh_name() -> str:
     """A subfolder name that no earlier attempt can have used."""
     return f"data-{uuid.uuid4().hex}"

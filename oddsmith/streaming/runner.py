@@ -2,16 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State grows with the data, so it is kept off the heap unless the session chooses otherwise.
+
+    A stream copies the settings when it starts; the session gets its own back afterwards.
+    """
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -34,13 +58,14 @@ class StreamRunner:
     def run(self, name: str, rows: DataFrame, handle_batch: BatchHandler) -> None:
         """Hand each batch of new or changed rows to ``handle_batch``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.workspace.root}/checkpoints/{name}")
-            .trigger(**trigger)
-            .foreachBatch(handle_batch)
-            .start()
-        )
+        with _state_on_disk(self.tables.spark):
+            query = (
+                rows.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.workspace.root}/checkpoints/{name}")
+                .trigger(**trigger)
+                .foreachBatch(handle_batch)
+                .start()
+            )
         try:
             query.awaitTermination()
         finally:

@@ -16,8 +16,6 @@ from oddsmith.operators.joins import join_lookup
 SCORING_LENGTH = 512
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
-# Deleted one after another: links, mentions, and the sign in front of a hashtag.
-_DELETED = (r"(?U)(?:https?://|www\.)\S+", f"@{_WORD_CHARACTER}+", f"#(?={_WORD_CHARACTER})")
 # Alnum is the ASCII letters and digits; Java matches it several times faster than their ranges.
 _NOT_PLAIN = r"[^\p{Alnum}.,!?'-]+"
 _TOKEN = r"[\p{Alnum}']+"
@@ -33,16 +31,30 @@ def decode_entities(column: str) -> Column:
     return F.coalesce(F.pandas_udf(_unescape, "string")(suspect), column)
 
 
+def strip_links(text: Column | str) -> Column:
+    """Delete web addresses, which end at any Unicode white space."""
+    return F.regexp_replace(text, r"(?U)(?:https?://|www\.)\S+", "")
+
+
+def strip_mentions(text: Column | str) -> Column:
+    """Delete @mentions."""
+    return F.regexp_replace(text, f"@{_WORD_CHARACTER}+", "")
+
+
+def unwrap_hashtags(text: Column | str) -> Column:
+    """Turn #tags into plain words."""
+    return F.regexp_replace(text, f"#(?={_WORD_CHARACTER})", "")
+
+
 def clean_text(column: str, max_length: int | None = SCORING_LENGTH) -> Column:
     """Plain ASCII text without entities, links, mentions or hash signs; null becomes ''.
 
     With ``max_length=None`` the whole text is kept.
     """
-    text = F.coalesce(decode_entities(column), F.lit(""))
-    for pattern in _DELETED:
-        text = F.regexp_replace(text, pattern, "")
-    text = F.trim(F.regexp_replace(text, _NOT_PLAIN, " "))
-    return text if max_length is None else F.substring(text, 1, max_length)
+    decoded = F.coalesce(decode_entities(column), F.lit(""))
+    words = unwrap_hashtags(strip_mentions(strip_links(decoded)))
+    plain = F.trim(F.regexp_replace(words, _NOT_PLAIN, " "))
+    return plain if max_length is None else F.substring(plain, 1, max_length)
 
 
 def tokens(rows: DataFrame, cleaned: Column, *kept: str) -> DataFrame:
