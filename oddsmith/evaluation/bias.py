@@ -25,14 +25,16 @@ def _band(value: str, limits: Sequence[float]) -> str:
     return " + ".join(["1", *(f"int({value} >= {double(limit)})" for limit in limits)])
 
 
-def uncertain_by_bin(forecasts: DataFrame, n_bins: int) -> DataFrame:
-    """Add half-open bins. A forecast of exactly 1 is no favourite but a certainty, and is left out."""
+def with_half_open_bins(forecasts: DataFrame, n_bins: int) -> DataFrame:
+    """Add half-open bins. A forecast of exactly 1 is a certainty, so it is left out."""
     return derive(forecasts.where("p < 1"), bin=bin_index("p", n_bins))
 
 
-def favorite_longshot_bias(forecasts: DataFrame, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
+def favorite_longshot_bias(
+    forecasts: DataFrame, by: Sequence[str] = (), n_bins: int = 10
+) -> DataFrame:
     """Mean forecast against observed frequency per bin: are long shots overrated?"""
-    bins = summarise(uncertain_by_bin(forecasts, n_bins), [*by, "bin"], **ACCURACY)
+    bins = summarise(with_half_open_bins(forecasts, n_bins), [*by, "bin"], **ACCURACY)
     return project(
         bins,
         *by,
@@ -51,7 +53,8 @@ def favorite_longshot_bias(forecasts: DataFrame, by: Sequence[str] = (), n_bins:
 def category_bias(forecasts: DataFrame, markets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy, bias and efficiency grades of each market category with enough forecasts."""
     categories = markets.where("category IS NOT NULL").select("market_id", "category")
-    totals = summarise(join_lookup(forecasts, categories, ["market_id"]), [*by, "category"], **ACCURACY)
+    categorised = join_lookup(forecasts, categories, ["market_id"])
+    totals = summarise(categorised, [*by, "category"], **ACCURACY)
     return derive(
         derive(totals.where(f"n_samples >= {MIN_SAMPLES}"), mean_bias=MEAN_BIAS),
         brier_band=_band("brier_score", BRIER_BANDS),

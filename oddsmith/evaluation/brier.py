@@ -26,7 +26,9 @@ _FROM_SUMS = {
 }
 
 
-def brier_summary(forecasts: DataFrame, by: Sequence[str] = BY_MODEL, n_bins: int = 10) -> DataFrame:
+def brier_summary(
+    forecasts: DataFrame, by: Sequence[str] = BY_MODEL, n_bins: int = 10
+) -> DataFrame:
     """Brier score, skill over the base rate, and Murphy's three-part decomposition."""
     binned = derive(forecasts, bin=bin_index("p", n_bins))
     totals = summarise(
@@ -66,8 +68,8 @@ def brier_by_horizon(
         join_lookup(forecasts, markets.select("market_id", "end_date"), ["market_id"]),
         days=whole_days_between(utc_midnight("prediction_date"), "end_date"),
     )
-    banded = derive(dated.where(f"days >= {starts[0]}"), band=f"CASE {cases} END").select("*", "band.*")
-    report = summarise(banded, [*by, "horizon", "min_days"], **ACCURACY)
+    banded = derive(dated.where(f"days >= {starts[0]}"), band=f"CASE {cases} END")
+    report = summarise(banded, [*by, "band.horizon", "band.min_days"], **ACCURACY)
     return report.where(f"n_samples >= {MIN_SAMPLES}")
 
 
@@ -77,7 +79,7 @@ def scorecard(forecasts: DataFrame, markets: DataFrame) -> DataFrame:
     The subtotals come from the finest cells, so the forecasts are not multiplied by the cube.
     """
     joined = join_lookup(forecasts, markets.select("market_id", "category"), ["market_id"], "left")
-    level = "element_at(array('model_category', 'model', 'category', 'all'), int(grouping_id()) + 1)"
+    level = "array('model_category', 'model', 'category', 'all')[int(grouping_id())]"
     measures = {"level": level, **_FROM_SUMS}
     cube = (
         summarise(joined, ["model_name", "category"], **_SUMS)

@@ -18,7 +18,9 @@ LABEL_LENGTH = 40
 
 def _presented(predictions: DataFrame) -> DataFrame:
     return derive(
-        predictions, predicted_probability=nan_to_null("predicted_probability"), brier_score=ROW_BRIER
+        predictions,
+        predicted_probability=nan_to_null("predicted_probability"),
+        brier_score=ROW_BRIER,
     )
 
 
@@ -46,12 +48,14 @@ def latest_predictions(predictions: DataFrame, markets: DataFrame, limit: int =
 
 def most_forecast_market(predictions: DataFrame, markets: DataFrame) -> str | None:
     """The id of the stored market with the most forecasts, if any has one."""
-    counts = summarise(predictions, ["market_id"], n="count(*)").join(markets, "market_id", "left_semi")
+    counts = summarise(predictions, ["market_id"], n="count(*)").join(markets, "market_id", "semi")
     top = counts.orderBy(F.desc("n"), "market_id").first()
     return top.market_id if top else None
 
 
-def prediction_history(predictions: DataFrame, markets: DataFrame, market_id: str | None) -> DataFrame:
+def prediction_history(
+    predictions: DataFrame, markets: DataFrame, market_id: str | None
+) -> DataFrame:
     """All forecasts for one market, numbered in time order."""
 
     def of_market(name: str, rows: DataFrame) -> DataFrame:
@@ -63,8 +67,8 @@ def prediction_history(predictions: DataFrame, markets: DataFrame, market_id: st
     )
     market = of_market("markets", markets).drop("created_at").limit(1)
     return join_lookup(_presented(numbered), market, ["market_id"]).select(
-        *("prediction_id", "position", "market_id", "model_name", "model_version", "prediction_date"),
-        *("predicted_probability", "actual_outcome", "brier_score"),
+        *("prediction_id", "position", "market_id", "model_name", "model_version"),
+        *("prediction_date", "predicted_probability", "actual_outcome", "brier_score"),
         *("question", "category", "resolution_outcome"),
     )
 
@@ -91,12 +95,15 @@ def stored_importance(metadata: DataFrame, top_n: int = 20) -> DataFrame:
         f"trained_at IS NOT NULL AND feature_name IS NOT NULL AND {is_finite('importance_score')}"
     )
     scores = summarise(
-        usable, ["model_name", "trained_at", "feature_name"], importance_score="max(importance_score)"
+        usable,
+        ["model_name", "trained_at", "feature_name"],
+        importance_score="max(importance_score)",
     )
     order = "trained_at DESC, importance_score DESC, feature_name"
     leading = top_per_group(scores, ["model_name"], order, top_n, "importance_rank")
     current = derive(leading, latest="max(trained_at) OVER (PARTITION BY model_name)")
     catalog = feature_catalog(metadata.sparkSession)
-    return join_lookup(current.where("trained_at = latest"), catalog, ["feature_name"], "left").select(
+    named = join_lookup(current.where("trained_at = latest"), catalog, ["feature_name"], "left")
+    return named.select(
         "model_name", "importance_rank", "feature_name", "importance_score", "family", "trained_at"
     )

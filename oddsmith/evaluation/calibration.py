@@ -98,12 +98,14 @@ def approximate_quantile_curve(
     quantiles = f"percentile_approx(p, array({shares}), {_EDGE_ACCURACY})"
     # A sketch depends on the order of merging, so the edges are fixed before rows are sorted in.
     edges = materialize(
-        summarise(grouped, ["group"], edges=f"array_append(slice({quantiles}, 1, {n_bins - 1}), 1D)")
+        summarise(grouped, ["group"], edges=f"slice({quantiles}, 1, {n_bins - 1}) || array(1D)")
     )
     passed = " + ".join(f"int(p > edges[{index}])" for index in range(n_bins))
     binned = derive(join_lookup(grouped, edges, ["group"]), bin=passed)
     bins = summarise(binned, ["group", "bin"], **_BIN_MEANS)
     complete = _with_empty_bins(bins, ["group"], n_bins, model_rows="sum(n_samples)")
     return complete.join(edges, "group").selectExpr(
-        *(f"group.{key}" for key in by), "bin", "model_rows", "edges[bin] AS upper_edge", *_BIN_MEANS
+        *(f"group.{key}" for key in by),
+        *("bin", "model_rows", "edges[bin] AS upper_edge"),
+        *_BIN_MEANS,
     )

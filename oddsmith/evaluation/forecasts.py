@@ -42,7 +42,9 @@ def improvement_pct(score: str, baseline: str) -> str:
 
 
 def scored(
-    predictions: DataFrame, probability: str = "predicted_probability", outcome: str = "actual_outcome"
+    predictions: DataFrame,
+    probability: str = "predicted_probability",
+    outcome: str = "actual_outcome",
 ) -> DataFrame:
     """The rows that can be scored, with their probability as ``p`` and outcome as ``y``."""
     usable = predictions.where(is_scorable(probability, outcome))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from oddsmith.evaluation.bias import uncertain_by_bin
+from oddsmith.evaluation.bias import with_half_open_bins
 from oddsmith.evaluation.forecasts import ACCURACY, SKILL_SCORE, improvement_pct
 from oddsmith.features.price_series import REVISION_ORDER, daily_close, usable_points
 from oddsmith.functions.numbers import denoise
@@ -33,7 +33,8 @@ def price_accuracy(
     cases = " ".join(f"WHEN {ahead} >= {lead * MICROS_PER_DAY} THEN {lead}" for lead in leads)
     banded = derive(_labelled_points(prices, markets), band=f"CASE {cases} END")
     # One point per market and band is left; it also serves shorter leads that have no later point.
-    closes = keep_latest(banded.where("band IS NOT NULL"), ["market_id", "band"], ["ts", *REVISION_ORDER])
+    in_reach = banded.where("band IS NOT NULL")
+    closes = keep_latest(in_reach, ["market_id", "band"], ["ts", *REVISION_ORDER])
     offers = derive(closes, lead_days=f"explode(array({', '.join(map(str, leads))}))")
     forecasts = summarise(
         offers.where("lead_days <= band"), ["market_id", "lead_days", "y"], p="max_by(price, ts)"
@@ -50,7 +51,7 @@ def price_longshot_bias(prices: DataFrame, markets: DataFrame, n_bins: int = 10)
     """Favourite-longshot bias of the daily closing prices before each market's end."""
     closes = daily_close(_labelled_points(prices, markets).where("ts < end_date"))
     bins = summarise(
-        uncertain_by_bin(derive(closes, p="price"), n_bins),
+        with_half_open_bins(derive(closes, p="price"), n_bins),
         ["bin"],
         n_samples="count(*)",
         n_markets="count(DISTINCT market_id)",

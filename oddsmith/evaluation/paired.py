@@ -23,6 +23,7 @@ SIGNIFICANCE_LEVEL = 0.05
 # With fewer disagreements than this, McNemar's test is exact instead of chi-square.
 MIN_CHI_SQUARE_DISAGREEMENTS = 25
 
+_PAIR_COLUMNS = (*MODELS, "actual_outcome", "p_a", "p_b")
 _NEGLIGIBLE = 1e-12
 
 
@@ -60,7 +61,9 @@ def _with_significance(tests: DataFrame, p_value: str) -> DataFrame:
 def mcnemar_test(pairs: DataFrame) -> DataFrame:
     """Whether two models' error rates differ, judged on the cases where only one is right."""
     judged = derive(
-        pairs, a_right="(p_a > 0.5D) = (actual_outcome = 1)", b_right="(p_b > 0.5D) = (actual_outcome = 1)"
+        pairs,
+        a_right="(p_a > 0.5D) = (actual_outcome = 1)",
+        b_right="(p_b > 0.5D) = (actual_outcome = 1)",
     )
     counts = summarise(
         judged,
@@ -102,7 +105,7 @@ def paired_brier_test(pairs: DataFrame) -> DataFrame:
     measured = derive(
         moments,
         improvement_pct=improvement_pct("mean_brier_a", "mean_brier_b"),
-        t_statistic=f"IF(deviation >= {_NEGLIGIBLE}, mean_diff / (deviation / sqrt(n_pairs)), NULL)",
+        t_statistic=f"IF(deviation >= {_NEGLIGIBLE}, mean_diff * sqrt(n_pairs) / deviation, NULL)",
     ).drop("deviation")
     tail = student_two_sided("t_statistic", "n_pairs - 1")
     return derive(
@@ -112,7 +115,7 @@ def paired_brier_test(pairs: DataFrame) -> DataFrame:
 
 
 def _placement_moments(sides: DataFrame) -> DataFrame:
-    """Per comparison and outcome: the count, mean placements and that class's share of the variance."""
+    """Per comparison and outcome: the count, the mean placements and a part of the variance."""
     # Positives sort before equal negatives, so the running counts leave ties out for both classes.
     # The pair id lets a probability that very many rows share be spread over several chunks.
     order = ["p", "negative", "pair_id"]
@@ -141,7 +144,7 @@ def _placement_moments(sides: DataFrame) -> DataFrame:
 def delong_test(pairs: DataFrame) -> DataFrame:
     """Whether two models' ROC AUCs differ. Placements come from running counts, in O(n log n)."""
     numbered = materialize(
-        project(pairs, *MODELS, "actual_outcome", "p_a", "p_b", pair_id="monotonically_increasing_id()")
+        derive(pairs.select(*_PAIR_COLUMNS), pair_id="monotonically_increasing_id()")
     )
     sides = project(
         numbered,
@@ -177,4 +180,5 @@ def delong_test(pairs: DataFrame) -> DataFrame:
         *("n_positive", "n_negative", "auc_a", "auc_b"),
         z_statistic=f"IF(variance > {_NEGLIGIBLE**2:.0e}, (auc_a - auc_b) / sqrt(variance), NULL)",
     )
-    return _with_significance(measured, f"IF(z_statistic IS NULL, 1D, {normal_two_sided('z_statistic')})")
+    tail = normal_two_sided("z_statistic")
+    return _with_significance(measured, f"IF(z_statistic IS NULL, 1D, {tail})")

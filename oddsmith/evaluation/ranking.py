@@ -38,7 +38,8 @@ def classification_metrics(forecasts: DataFrame, by: Sequence[str] = BY_MODEL) -
     """Accuracy, Brier score, log loss and the exact ROC AUC, in which ties count half."""
 
     def mean(if_positive: str, if_negative: str) -> str:
-        return f"sum(positives * {if_positive} + negatives * {if_negative}) / sum(positives + negatives)"
+        total = f"sum(positives * {if_positive} + negatives * {if_negative})"
+        return f"{total} / sum(positives + negatives)"
 
     def surprise(chance: str) -> str:
         return f"-ln(greatest({double(_EPSILON)}, least({double(1 - _EPSILON)}, {chance})))"

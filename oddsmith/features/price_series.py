@@ -26,7 +26,7 @@ def price_series(prices: DataFrame) -> DataFrame:
 
 
 def daily_close(points: DataFrame, day: str = utc_day("ts")) -> DataFrame:
-    """The last of the usable ``points`` per market and ``day``; revisions are settled on the way."""
+    """The last of the usable ``points`` per market and ``day``, in its final revision."""
     return keep_latest(derive(points, day=day), ["day", "market_id"], ["ts", *REVISION_ORDER])
 
 

@@ -96,6 +96,6 @@ def running_tails(chunked: DataFrame) -> DataFrame:
     for column, length in TAIL_LENGTHS.items():
         values, start = f"recent_{column}s", f"newer_{column}s"
         newer[start] = f"nvl(sum(size({values})) {over(['market_id'], ['age'], BEFORE)}, 0)"
-        reach = over(["market_id"], [start], f"RANGE BETWEEN CURRENT ROW AND {length - 1} FOLLOWING")
+        reach = over(["market_id"], [start], f"RANGE BETWEEN 0 PRECEDING AND {length} FOLLOWING")
         tails[values] = f"slice(flatten(collect_list({values}) {reach}), 1, {length})"
     return derive(derive(_stretches(chunked), **newer), **tails)

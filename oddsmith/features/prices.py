@@ -151,7 +151,8 @@ def rolling_price_features(prices: DataFrame) -> DataFrame:
         carried[deviation] = f"last({deviation}, true) {window(SO_FAR)}"
 
     chunked = chunked_series(prices)
-    points = derive(union_all([chunked, _lookback_rows(chunked)]), previous=f"lag(price) {window()}")
+    padded = union_all([chunked, _lookback_rows(chunked)])
+    points = derive(padded, previous=f"lag(price) {window()}")
     # NaN voids each window that reaches the first point or a step from 0. If it ends on a move,
     # such a window is either not full or holds an infinite return.
     steps = derive(points, step="IF(previous > 0, price / previous - 1, double('NaN'))")

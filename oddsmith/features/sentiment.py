@@ -68,7 +68,7 @@ def _level_sums(scores: DataFrame, cutoffs: DataFrame | None) -> DataFrame:
     )
     if cutoffs is None:
         return sums
-    # Chan's update: a day adds its own squared deviations and the pull of its mean on the earlier one.
+    # Chan's update: a day adds its own squared deviations and its pull on the earlier mean.
     earlier = f"OVER (PARTITION BY market_id ORDER BY day {BEFORE})"
     prior = derive(sums, n_prior=f"sum(n_v) {earlier}", sum_prior=f"sum(sum_v) {earlier}")
     pull = "pow(sum_v / n_v - sum_prior / n_prior, 2) * n_v * n_prior / (n_v + n_prior)"
@@ -98,12 +98,11 @@ def levels_and_activity(scores: DataFrame, cutoffs: DataFrame | None = None) ->
 
 
 def _numbered_mentions(scores: DataFrame) -> DataFrame:
-    """Mentions in time order. Equal ones share a row: ``copies`` positions from ``copies_before``."""
+    """Mentions in time order. Equal ones share a row, which spans ``copies`` positions."""
     rows, order = mentions(scores), ["ts", "text_id", "v"]
     distinct = summarise(rows, ["market_id", *order], copies="count(*)")
-    return derive(distinct, valued="IF(v IS NULL, 0, copies)", mass="nvl(v, 0D) * copies").transform(
-        running_totals, ["market_id"], order, ["copies", "valued", "mass"], guide=rows
-    )
+    weighed = derive(distinct, valued="IF(v IS NULL, 0, copies)", mass="nvl(v, 0D) * copies")
+    return running_totals(weighed, ["market_id"], order, ["copies", "valued", "mass"], guide=rows)
 
 
 _MEAN_POSITION = "(copies_before + (copies - 1) / 2)"
@@ -126,7 +125,10 @@ _EARLY_HALF = {
 def _drift_sums(scores: DataFrame, cutoffs: DataFrame | None) -> DataFrame:
     numbered = _numbered_mentions(scores)
     if cutoffs is None:
-        early = {name: f"max(IF({_HOLDS_MIDDLE}, {value}, NULL))" for name, value in _EARLY_HALF.items()}
+        early = {
+            name: f"max({value}) FILTER (WHERE {_HOLDS_MIDDLE})"
+            for name, value in _EARLY_HALF.items()
+        }
         return summarise(
             derive(numbered, middle="copies_total DIV 2"), ["market_id"], **_DRIFT_SUMS, **early
         )
@@ -135,10 +137,8 @@ def _drift_sums(scores: DataFrame, cutoffs: DataFrame | None) -> DataFrame:
     daily = summarise(derive(numbered, day=utc_day("ts")), ["market_id", "day"], **_DRIFT_SUMS)
     totals = derive(_sum_up_to(daily, cutoffs), middle="mention_count DIV 2")
     size = _POSITIONS_PER_BUCKET
-    bucketed = derive(
-        numbered,
-        bucket=f"explode(sequence(copies_before DIV {size}, (copies_before + copies - 1) DIV {size}))",
-    )
+    buckets = f"sequence(copies_before DIV {size}, (copies_before + copies - 1) DIV {size})"
+    bucketed = derive(numbered, bucket=f"explode({buckets})")
     matched = derive(totals, bucket=f"middle DIV {size}").join(bucketed, ["market_id", "bucket"])
     return derive(matched.where(_HOLDS_MIDDLE), **_EARLY_HALF)
 

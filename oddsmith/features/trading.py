@@ -51,10 +51,11 @@ def trade_features(trades: DataFrame, cutoffs: DataFrame | None = None) -> DataF
     )
     spans = derive(history.where("active_days > 0"), n_days="datediff(last_day, first_day) + 1")
     idle_part = "pow(volume_total / active_days, 2) * (n_days - active_days) / n_days"
+    squares = f"active_days * (active_variance + {idle_part})"
     moments = derive(
         spans,
         daily_mean="volume_total / n_days",
-        daily_deviation=f"sqrt(try_divide(active_days * (active_variance + {idle_part}), n_days - 1))",
+        daily_deviation=f"sqrt(try_divide({squares}, n_days - 1))",
     )
     return project(
         moments,

@@ -18,7 +18,9 @@ _WHOLE_SERIES = {"n_points": "count(value)", "trend_mean": "avg(value)", "trend_
 
 def _fetched_values(interest: DataFrame) -> DataFrame:
     usable = interest.where("market_id IS NOT NULL AND interest_value IS NOT NULL")
-    return project(usable, *_SERIES, "fetched_at", day="interest_date", value="double(interest_value)")
+    return project(
+        usable, *_SERIES, "fetched_at", day="interest_date", value="double(interest_value)"
+    )
 
 
 def interest_series(interest: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def interest_series(interest: DataFrame) -> DataFrame:
 
 
 def _slope(span: int, skipped: int = 0) -> str:
-    """The least-squares slope of ``span`` values on their positions, before the ``skipped`` newest."""
+    """The least-squares slope of the ``span`` values before the ``skipped`` newest ones."""
     values = f"slice(recent_value, {skipped + 1}, {span})"
     moment = array_sum(f"transform({values}, (value, age) -> value * ({(span - 1) / 2}D - age))")
     squares = span * (span * span - 1) / 12
@@ -96,5 +98,6 @@ def trend_features(
     )
     chosen = as_of(arrivals, cutoffs, ["market_id"], {"best": "min(priority)"})
     asked = chosen.where("best IS NOT NULL").select("market_id", "day", "best.keyword")
-    primary = as_of(interest_series(interest), asked, _SERIES, _WHOLE_SERIES, recent={"value": LONG})
+    series = interest_series(interest)
+    primary = as_of(series, asked, _SERIES, _WHOLE_SERIES, recent={"value": LONG})
     return _with_features(primary).select("market_id", "day", "keyword", *TREND_FEATURES)

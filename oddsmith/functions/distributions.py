@@ -30,7 +30,6 @@ def student_two_sided(t: str, degrees: str) -> str:
 
 def fair_coin_two_sided(heads: str, tails: str) -> str:
     """The two-sided exact binomial test of whether a coin is fair."""
-    one_side = _call(
-        "Beta", "regularizedBeta", "0.5", f"greatest({heads}, {tails})", f"least({heads}, {tails}) + 1"
-    )
+    more, fewer = f"greatest({heads}, {tails})", f"least({heads}, {tails})"
+    one_side = _call("Beta", "regularizedBeta", "0.5", more, f"{fewer} + 1")
     return f"least(1D, 2 * {one_side})"

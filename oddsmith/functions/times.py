@@ -23,7 +23,8 @@ def floor_to_minutes(instant: str, minutes: int) -> str:
 
 def utc_day(instant: str) -> str:
     """The UTC date of an instant."""
-    return f"date_from_unix_date(int({_floor_micros(instant, MICROS_PER_DAY)} DIV {MICROS_PER_DAY}))"
+    midnight = _floor_micros(instant, MICROS_PER_DAY)
+    return f"date_from_unix_date(int({midnight} DIV {MICROS_PER_DAY}))"
 
 
 def utc_midnight(day: str) -> str:
@@ -67,7 +68,7 @@ def parse_instant(text: str) -> str:
 
 
 def period_label(day: str, freq: str) -> str:
-    """The name of a date's day (D), Monday-to-Sunday week (W), month (M), quarter (Q) or year (Y)."""
+    """The name of a date's day (D), week from Monday (W), month (M), quarter (Q) or year (Y)."""
     monday = f"date_sub({day}, weekday({day}))"
     labels = {
         "D": f"string({day})",

@@ -122,7 +122,7 @@ def validate_listings(responses: DataFrame) -> DataFrame:
     return with_verdict(
         report,
         {
-            "size(missing_columns) > 0": "concat('no object has ', array_join(missing_columns, ', '))",
+            "size(missing_columns) > 0": "'no object has ' || array_join(missing_columns, ', ')",
             "duplicates > 0": "concat(duplicates, ' object(s) repeat a market id')",
         },
     )

@@ -31,11 +31,12 @@ def price_points(responses: DataFrame) -> DataFrame:
 def trades(responses: DataFrame) -> DataFrame:
     """Every trade of every landed page. Match times come as unix seconds or as ISO 8601."""
     as_seconds = from_unix_seconds("try_cast(item.match_time AS bigint)")
+    as_instant = parse_instant("item.match_time")
     return project(
         read_items(responses, "trades"),
         *_ORIGIN,
         trade_id="item.id",
-        ts=f"IF(item.match_time RLIKE '^[0-9]+$', {as_seconds}, {parse_instant('item.match_time')})",
+        ts=f"IF(item.match_time RLIKE '^[0-9]+$', {as_seconds}, {as_instant})",
         price=parse_number("item.price"),
         size=parse_number("item.size"),
         side="item.side",
@@ -45,7 +46,9 @@ def trades(responses: DataFrame) -> DataFrame:
 def typed_books(books: DataFrame) -> DataFrame:
     """Books with numeric levels in their listed order, level counts, best prices and spread."""
     level = f"struct({parse_number('level.price')} AS price, {parse_number('level.size')} AS size)"
-    sides = {side: f"transform(nvl({side}, array()), level -> {level})" for side in ("bids", "asks")}
+    sides = {
+        side: f"transform(nvl({side}, array()), level -> {level})" for side in ("bids", "asks")
+    }
     quoted = derive(
         derive(books, **sides),
         bid_levels="size(bids)",

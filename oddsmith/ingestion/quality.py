@@ -107,7 +107,7 @@ def duplicate_rows(rows: DataFrame, identity: Sequence[str] = PRICE_IDENTITY) ->
 def orphan_market_ids(tables: Mapping[str, DataFrame], markets: DataFrame) -> DataFrame:
     """The market ids that each table refers to but ``markets`` lacks, with their row counts."""
     mentions = union_all(
-        project(rows, table_name=f"'{name}'", market_id="market_id") for name, rows in tables.items()
+        project(rows, "market_id", table_name=f"'{name}'") for name, rows in tables.items()
     )
     counted = summarise(
         mentions.where("market_id IS NOT NULL"), ["table_name", "market_id"], n_rows="count(*)"

@@ -41,7 +41,9 @@ PAYLOADS = {
         "array<struct<id: string, match_time: string, price: string, size: string, side: string>>",
     ),
     "interest": Payload("", "array<map<string, variant>>"),
-    "related": Payload("", f"struct<keyword: string, top: {_RELATED_LIST}, rising: {_RELATED_LIST}>"),
+    "related": Payload(
+        "", f"struct<keyword: string, top: {_RELATED_LIST}, rising: {_RELATED_LIST}>"
+    ),
 }
 
 RESPONSE_COLUMNS = ("response_id", "market_id", "token_id", "fetched_at", "run_date")
@@ -67,7 +69,7 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_payloads(responses: DataFrame, endpoint: str) -> DataFrame:
-    """An endpoint's responses with their ``run_date`` and parsed ``payload``, null if unreadable."""
+    """An endpoint's responses with their ``run_date`` and ``payload``, null if unreadable."""
     path, declared_type = PAYLOADS[endpoint]
     return derive(
         responses.where(f"endpoint = '{endpoint}'"),

@@ -42,9 +42,8 @@ def merge_batches(points: DataFrame) -> DataFrame:
     series = materialize(
         summarise(cells, batch, own="collect_list(struct(interest_date, interest_value))")
     )
-    calendars = summarise(
-        project(series, "frame", day="explode(own.interest_date)"), ["frame"], days="collect_set(day)"
-    )
+    dates = project(series, "frame", day="explode(own.interest_date)")
+    calendars = summarise(dates, ["frame"], days="collect_set(day)")
     owners = top_per_group(series, ["frame", "keyword"], "fetched_at, response_id", 1, "rank")
     gaps = (
         "transform(array_except(days, own.interest_date),"

@@ -42,10 +42,13 @@ def as_of(
         f" ORDER BY _seen_{column} RANGE {length - 1} PRECEDING))"
         for column, length in recent.items()
     }
-    return derive(running, **tails).where("_is_cutoff").select(*cutoffs.columns, *aggregates, *tails)
+    answers = derive(running, **tails).where("_is_cutoff")
+    return answers.select(*cutoffs.columns, *aggregates, *tails)
 
 
-def summarise_history(daily: DataFrame, cutoffs: DataFrame | None, /, **aggregates: str) -> DataFrame:
+def summarise_history(
+    daily: DataFrame, cutoffs: DataFrame | None, /, **aggregates: str
+) -> DataFrame:
     """Aggregate each market's days: all of them, or those up to each (market_id, day) cutoff."""
     if cutoffs is None:
         return summarise(daily, ["market_id"], **aggregates)

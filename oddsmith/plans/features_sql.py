@@ -209,7 +209,8 @@ ROLLING_PRICE_FEATURES = f"""
 WITH {_STEPS},
 points AS (
     SELECT market_id, ts, price,
-           list_reverse(list(price) OVER (PARTITION BY market_id ORDER BY ts ROWS 59 PRECEDING)) AS p
+           list_reverse(list(price) OVER (PARTITION BY market_id ORDER BY ts ROWS 59 PRECEDING))
+               AS p
     FROM steps
 ),
 moves AS (

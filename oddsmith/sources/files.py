@@ -47,5 +47,5 @@ class Files:
             raise FileExistsError(target.toString())
 
     def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends. Only for scratch folders it has just made."""
+        """Remove the folder when the application ends. Only for scratch that it has just made."""
         self._system.deleteOnExit(self._folder)

@@ -37,7 +37,7 @@ def merge_rows(
     same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
     both = project(stored, old="struct(*)").join(project(source, new="struct(*)"), same_key, "full")
     action = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END"
-    return project(both, **{column: merged(column) for column in stored.columns}, **{ACTION: action})
+    return project(both, **{column: merged(column) for column in stored.columns} | {ACTION: action})
 
 
 class StoredTable:
@@ -81,15 +81,21 @@ class StoredTable:
         """Make ``rows`` the whole content of the table. They may bring their own ``action``."""
         self._write(self._state(), rows, kept={})
 
-    def upsert(self, source: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()) -> None:
+    def upsert(
+        self, source: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()
+    ) -> None:
         """Insert or update by ``keys``, as ``merge_rows`` describes."""
         self.merge(source, lambda stored, new: merge_rows(stored, new, keys, insert_only))
 
-    def upsert_latest(self, source: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
+    def upsert_latest(
+        self, source: DataFrame, keys: Sequence[str], newest_by: Sequence[str]
+    ) -> None:
         """Keep the newest row per key among the stored and the new, whichever arrived first."""
-        self.merge(source, lambda stored, new: keep_latest(stored.unionByName(new), keys, newest_by))
+        self.merge(source, lambda old, new: keep_latest(old.unionByName(new), keys, newest_by))
 
-    def merge(self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(
+        self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
         """Replace the partitions that ``source`` touches by ``combine(their rows, source)``."""
         state = self._state()
         if not state["partitions"]:

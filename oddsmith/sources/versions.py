@@ -34,7 +34,7 @@ class Versions:
         def is_unused(number: int) -> bool:
             return not self._notes.exists(_note_name(number))
 
-        # Numbers have no gaps, so a search finds the last of a stream's many notes without a listing.
+        # Numbers have no gaps, so a search finds the last of a stream's many notes in few probes.
         unused = next(2**power for power in count() if is_unused(2**power))
         newest = bisect_left(range(1, unused), True, lo=unused // 2, key=is_unused)
         return json.loads(self._notes.read_text(_note_name(newest))) if newest else None

@@ -63,7 +63,9 @@ def tokens(rows: DataFrame, cleaned: Column, *kept: str) -> DataFrame:
     return explode_numbered(listed, "words", *kept).withColumnRenamed("item", "word")
 
 
-def look_up_words(words: DataFrame, lexicon: DataFrame, wanted: str, how: str = "inner") -> DataFrame:
+def look_up_words(
+    words: DataFrame, lexicon: DataFrame, wanted: str, how: str = "inner"
+) -> DataFrame:
     """Join tokens with the lexicon entries that meet the condition ``wanted``."""
     entries = derive(lexicon, valence=finite("valence")).where(wanted)
     return join_lookup(words, entries, ["word"], how)

@@ -63,5 +63,6 @@ def market_keywords(posts: DataFrame, lexicon: DataFrame, top_n: int = 5) -> Dat
         occurrences="sum(occurrences)",
         n_posts="count(*)",
     )
-    ranked = top_per_group(counts, ["market_id"], "occurrences DESC, keyword", top_n, "keyword_rank")
+    order = "occurrences DESC, keyword"
+    ranked = top_per_group(counts, ["market_id"], order, top_n, "keyword_rank")
     return ranked.select("market_id", "keyword_rank", "keyword", "occurrences", "n_posts")

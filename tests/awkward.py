@@ -9,6 +9,7 @@ import random
 from decimal import Decimal
 
 from oddsmith.features.catalog import FEATURE_NAMES
+from oddsmith.ingestion.responses import PAYLOADS
 from tests.support import INF, NAN, at, day
 
 MARKETS = ["hot", *(f"m{number}" for number in range(24)), "É", "Z"]
@@ -258,7 +259,7 @@ def _body(dice, endpoint, ids):
 def _responses(dice):
     rows = []
     for offset in range(3):
-        for endpoint in ("open_markets", "closed_markets", "prices", "trades", "interest", "related"):
+        for endpoint in PAYLOADS:
             ids = dice.sample([*MARKETS, "new", None], 27) if offset != 1 else ["m1", "m2"] * 14
             for _ in range(9):
                 text = json.dumps(_body(dice, endpoint, ids))

@@ -61,7 +61,8 @@ def add_file(spark, folder, name, rows):
     """Land one more file in a table's folder."""
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table(spark, name, rows).toArrow(), path / f"{len(list(path.iterdir()))}.parquet")
+    number = len(list(path.iterdir()))
+    pq.write_table(table(spark, name, rows).toArrow(), path / f"{number}.parquet")
 
 
 def read_table(folder, name):
@@ -119,7 +120,8 @@ def assert_same_rows(actual, expected):
         numbers = [row[name] for name in columns if name in inexact]
         return exact, ["" if number is None else f"{number + 1e-7:.5f}" for number in numbers]
 
-    for got, wanted in zip(sorted(actual, key=sort_key), sorted(expected, key=sort_key), strict=True):
+    actual, expected = sorted(actual, key=sort_key), sorted(expected, key=sort_key)
+    for got, wanted in zip(actual, expected, strict=True):
         different = {
             name: (got[name], wanted[name])
             for name in columns

@@ -167,7 +167,8 @@ def test_paired_brier_by_brute_force(spark, any_dir):
             "t_statistic": t,
             "better_model": models["model_a" if gap.mean() < -1e-12 else "model_b"],
         }
-        expected.append(models | measures | verdict(student_tail(t, len(y) - 1) if varies else None))
+        p_value = student_tail(t, len(y) - 1) if varies else None
+        expected.append(models | measures | verdict(p_value))
     assert_same_rows(records(evaluation.paired_brier_test(spark, any_dir)), expected)
 
 

@@ -57,7 +57,9 @@ def expected_daily_counts(folder):
         "features": f"{LISTED} WHERE market_id IS NOT NULL",
     }
     return Counter(
-        (row["run_date"], stage) for stage, sql in sources.items() for row in run_duckdb(folder, sql)
+        (row["run_date"], stage)
+        for stage, statement in sources.items()
+        for row in run_duckdb(folder, statement)
     )
 
 

@@ -201,7 +201,8 @@ def test_importance_finds_the_price_and_is_stored(spark, data_dir, tmp_path):
     assert sum(row["importance"] for row in found.values()) == pytest.approx(1)
     stored = by_key(Workspace(spark, tmp_path).store("model_metadata").read(), "feature_name")
     assert stored.keys() == found.keys()
-    assert len({(r["model_name"], r["model_version"], r["trained_at"]) for r in stored.values()}) == 1
+    runs = {(row["model_name"], row["model_version"], row["trained_at"]) for row in stored.values()}
+    assert len(runs) == 1
 
 
 def test_calibration_does_not_hurt_on_held_out_rows(spark, data_dir, data, price_auc):
