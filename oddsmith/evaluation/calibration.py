@@ -70,14 +70,9 @@ def quantile_calibration_curve(
     forecasts: DataFrame, by: Sequence[str] = BY_MODEL, n_bins: int = 10
 ) -> DataFrame:
     """Bins of about equal size, cut at exact quantiles. Equal probabilities share a bin."""
-    ranked = derive(
-        ranked_levels(forecasts, by),
-        n="positives + negatives",
-        below="positives_before + negatives_before",
-        last="positives_total + negatives_total - 1",
-    )
-    # Cut k is the value at rank floor(k * last / n_bins); count the cuts ranked below this level.
-    binned = derive(ranked, bin=f"IF(below = 0, 0, int(({n_bins} * below - 1) DIV last))")
+    # Cut k has rank floor(k * (n_total - 1) / n_bins); count the cuts ranked below each level.
+    cuts_below = f"IF(n_before = 0, 0, int(({n_bins} * n_before - 1) DIV (n_total - 1)))"
+    binned = derive(ranked_levels(forecasts, by), bin=cuts_below)
     return summarise(
         binned,
         [*by, "bin"],

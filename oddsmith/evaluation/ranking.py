@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from oddsmith.evaluation.forecasts import BY_MODEL
 from oddsmith.functions.numbers import array_sum, double
 from oddsmith.operators.frames import derive, project, summarise
-from oddsmith.operators.ordered import running_totals
+from oddsmith.operators.ordered import BEFORE, CHUNK, OrderedGroups, over, running_totals
 
 # Probabilities are kept this far from 0 and 1 in the log loss.
 _EPSILON = 2.0**-52
@@ -19,43 +19,57 @@ _QUANTILES = 500
 _QUANTILE_ACCURACY = 2000
 
 
-def probability_levels(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct probability, counting its ``positives`` and ``negatives``."""
-    return summarise(forecasts, [*by, "p"], positives="sum(y)", negatives="sum(1 - y)")
+def _with_group(forecasts: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Chunks belong to a key, so ungrouped forecasts get one that is the same for all."""
+    return (forecasts, list(by)) if by else (derive(forecasts, _all="p IS NULL"), ["_all"])
+
+
+def _levels(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return summarise(forecasts, [*keys, "p"], positives="sum(y)", negatives="sum(1 - y)")
 
 
 def ranked_levels(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Probability levels with the counts of each class below them and in their whole group."""
-    keys = list(by) or ["_everything"]
-    if not by:
-        forecasts = derive(forecasts, _everything="p IS NULL")
-    levels = probability_levels(forecasts, keys)
-    ranked = running_totals(levels, keys, ["p"], ["positives", "negatives"], guide=forecasts)
-    return ranked.drop("_everything")
+    """Per distinct probability: its ``n`` rows and ``positives``, ``n_before`` and ``n_total``."""
+    forecasts, keys = _with_group(forecasts, by)
+    levels = derive(_levels(forecasts, keys), n="positives + negatives")
+    return running_totals(levels, keys, ["p"], ["n"], guide=forecasts)
 
 
 def classification_metrics(forecasts: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
-    """Accuracy, Brier score, log loss and the exact ROC AUC, in which ties count half."""
+    """Accuracy, Brier score, log loss and the exact ROC AUC, in which ties count half.
 
-    def mean(if_positive: str, if_negative: str) -> str:
-        total = f"sum(positives * {if_positive} + negatives * {if_negative})"
-        return f"{total} / sum(positives + negatives)"
+    Each range of probabilities counts the wins among its own rows; beyond those, its positives
+    beat all the negatives of the lower ranges.
+    """
+
+    def total(if_positive: str, if_negative: str) -> str:
+        return f"sum(positives * {if_positive} + negatives * {if_negative})"
 
     def surprise(chance: str) -> str:
         return f"-ln(greatest({double(_EPSILON)}, least({double(1 - _EPSILON)}, {chance})))"
 
+    forecasts, keys = _with_group(forecasts, by)
+    groups = OrderedGroups(forecasts, keys, ["p"])
+    levels = groups.split(_levels(forecasts, keys))
+    ranges = summarise(
+        derive(levels, beaten=f"nvl(sum(negatives) {groups.over(BEFORE)}, 0) + negatives / 2"),
+        [*keys, CHUNK],
+        n_yes="sum(positives)",
+        n_no="sum(negatives)",
+        hits=total("int(p > 0.5D)", "int(p <= 0.5D)"),
+        squared_error=total("(1 - p) * (1 - p)", "p * p"),
+        surprise=total(surprise("p"), surprise("1 - p")),
+        wins="sum(positives * beaten)",
+    )
     return summarise(
-        ranked_levels(forecasts, by),
+        derive(ranges, below=f"nvl(sum(n_no) {over(keys, [CHUNK], BEFORE)}, 0D)", n="n_yes + n_no"),
         by,
-        n_samples="sum(positives + negatives)",
-        n_positive="sum(positives)",
-        accuracy=mean("int(p > 0.5D)", "int(p <= 0.5D)"),
-        brier_score=mean("(1 - p) * (1 - p)", "p * p"),
-        log_loss=mean(surprise("p"), surprise("1 - p")),
-        roc_auc=(
-            "try_divide(sum(positives * (negatives_before + negatives / 2)),"
-            " double(sum(positives)) * sum(negatives))"
-        ),
+        n_samples="sum(n)",
+        n_positive="sum(n_yes)",
+        accuracy="sum(hits) / sum(n)",
+        brier_score="sum(squared_error) / sum(n)",
+        log_loss="sum(surprise) / sum(n)",
+        roc_auc="try_divide(sum(wins + n_yes * below), double(sum(n_yes)) * sum(n_no))",
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -94,7 +95,7 @@ def load_store(tables: Tables, workspace: Workspace) -> DataFrame:
 
         def write_accepted() -> int:
             accepted = checked.where("reason IS NULL").drop("reason")
-            store.merge(accepted, lambda stored, new: _combine(stored, new, rules))
+            store.merge(accepted, rules.key or rows.columns, partial(_combine, rules=rules))
             return store.read().count()
 
         def write_rejected() -> list[int]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from oddsmith.evaluation.forecasts import settle
 from oddsmith.features.assembly import all_features
 from oddsmith.features.price_series import IS_USABLE, REVISION_ORDER
@@ -51,7 +53,16 @@ def snapshot_features(tables: Tables, store: StoredTable, snapshot_date: date) -
 
 def settle_predictions(tables: Tables, workspace: Workspace) -> StoredTable:
     """Store outcomes and Brier scores; a forecast counts as updated if its outcome changed."""
-    store = workspace.store("predictions")
-    settled = settle(tables["predictions"] if store.is_empty() else store.read(), tables["markets"])
-    store.replace(derive(settled, action="IF(changed, 'updated', 'kept')"))
+    store, markets = workspace.store("predictions"), tables["markets"]
+
+    def settled(predictions: DataFrame) -> DataFrame:
+        return derive(settle(predictions, markets), action="IF(changed, 'updated', 'kept')")
+
+    if store.is_empty():
+        store.replace(settled(tables["predictions"]))
+    else:
+        compared = settle(derive(store.read(), stored_score="brier_score"), markets)
+        stale = compared.where("changed OR NOT brier_score <=> stored_score")
+        dates = stale.select("prediction_date").distinct()
+        store.merge(dates, dates.columns, lambda stored, _: settled(stored))
     return store

@@ -6,24 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Below this, starting jobs and opening files takes longer than handling the rows.
-SMALL_INPUT_BYTES = 64 * 2**20
+# Rows take about this many times their Parquet size in a shuffle.
+_EXPANSION = 4
 
 
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _byte_setting(rows: DataFrame, name: str) -> int:
+    text = rows.sparkSession.conf.get(name)
+    parse = rows.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return -1 if text.startswith("-") else parse(text)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows`` is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _byte_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` are computed from is small. A source of unknown size is not."""
+    """Whether all the sources of ``rows`` would fit into one shuffle partition of the advised size.
+
+    Starting jobs and opening files then takes longer than handling the rows.
+    """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(sources.apply(index)) for index in range(sources.size())) <= SMALL_INPUT_BYTES
+    size = sum(_bytes(sources.apply(index)) for index in range(sources.size()))
+    advised = _byte_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return size * _EXPANSION <= advised
 
 
 def cluster_for_write(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

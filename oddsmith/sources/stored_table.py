@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddsmith.operators.frames import derive, keep_latest, local_frame, project
+from oddsmith.operators.frames import derive, keep_latest, local_frame, project, union_all
+from oddsmith.operators.joins import join_null_safe
 from oddsmith.operators.sizes import cluster_for_write
 from oddsmith.runtime import cached
 from oddsmith.sources.files import Files
@@ -17,6 +19,8 @@ from oddsmith.sources.versions import Versions, fresh_name
 ACTION = "action"
 _PARTITION = "part"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def merge_rows(
     stored: DataFrame, source: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()
@@ -40,16 +44,22 @@ def merge_rows(
     return project(both, **{column: merged(column) for column in stored.columns} | {ACTION: action})
 
 
+class Partitioning(NamedTuple):
+    """An integer SQL ``expression`` with a modest number of values, and the ``column`` it reads."""
+
+    column: str | None = None
+    expression: str = "0"
+
+
 class StoredTable:
     """A table whose changes rewrite only the partitions that they touch, all or nothing.
 
-    ``partition_by`` is an integer SQL expression with a modest number of values. It must depend on
-    the table's key alone, and is fixed when the table is first written.
+    The partitioning is fixed when the table is first written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str = "0"):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
         self.spark, self.path, self.schema = spark, path, schema
-        self._partition_by = partition_by
+        self._partitioning = partitioning
         self._versions = Versions(spark, path)
 
     def exists(self) -> bool:
@@ -85,25 +95,25 @@ class StoredTable:
         self, source: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()
     ) -> None:
         """Insert or update by ``keys``, as ``merge_rows`` describes."""
-        self.merge(source, lambda stored, new: merge_rows(stored, new, keys, insert_only))
+        self.merge(source, keys, lambda old, new: merge_rows(old, new, keys, insert_only))
 
     def upsert_latest(
         self, source: DataFrame, keys: Sequence[str], newest_by: Sequence[str]
     ) -> None:
         """Keep the newest row per key among the stored and the new, whichever arrived first."""
-        self.merge(source, lambda old, new: keep_latest(old.unionByName(new), keys, newest_by))
+        self.merge(source, keys, lambda *both: keep_latest(union_all(both), keys, newest_by))
 
-    def merge(
-        self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that ``source`` touches by ``combine(their rows, source)``."""
+    def merge(self, source: DataFrame, keys: Sequence[str], combine: Combine) -> None:
+        """Replace the partitions that ``source`` touches by ``combine(their rows, source)``.
+
+        These are the partitions of its own rows and of the stored rows with the same ``keys``.
+        """
         state = self._state()
         if not state["partitions"]:
             self._write(state, combine(self._scan([], self.schema), source), kept={})
             return
         with cached(source):
-            values = source.selectExpr(state["partition_by"]).distinct().collect()
-            touched = {f"{_PARTITION}={value}" for (value,) in values}
+            touched = self._touched(state, source, keys)
             kept = {name: at for name, at in state["partitions"].items() if name not in touched}
             stored = self._scan(state["partitions"].items() - kept.items(), self.schema)
             self._write(state, combine(stored, source), kept)
@@ -113,10 +123,19 @@ class StoredTable:
         return self._folders(self._state()["partitions"].items())
 
     def _state(self) -> dict:
-        partition_by = f"nvl(bigint({self._partition_by}), 0)"
+        partition_by = f"nvl(bigint({self._partitioning.expression}), 0)"
         empty = {"version": 0, "folder": None, "partition_by": partition_by, "partitions": {}}
         return self._versions.current() or empty
 
+    def _touched(self, state: dict, source: DataFrame, keys: Sequence[str]) -> set[str]:
+        values = source.selectExpr(state["partition_by"])
+        if self._partitioning.column not in (None, *keys):
+            # The key does not tell where a row lies, so the stored key columns are searched.
+            stored = self._scan(state["partitions"].items(), self.schema)
+            matches = join_null_safe(stored, source.select(*keys), keys, "semi")
+            values = values.union(matches.selectExpr(state["partition_by"]))
+        return {f"{_PARTITION}={value}" for (value,) in values.distinct().collect()}
+
     def _folders(self, partitions: Iterable[tuple[str, str]]) -> list[str]:
         return [f"{self.path}/{folder}/{name}" for name, folder in sorted(partitions)]
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructType
 
 from oddsmith.functions.times import utc_day
-from oddsmith.runtime import scratch_folder, shuffle_partitions
+from oddsmith.runtime import scratch_folder
 from oddsmith.schemas import TABLE_SCHEMAS
 from oddsmith.sources.lake import Lake
-from oddsmith.sources.stored_table import StoredTable
+from oddsmith.sources.stored_table import Partitioning, StoredTable
 from oddsmith.sources.tables import run_sql
 from oddsmith.sources.versions import Versions, read_document, write_document
 
@@ -19,11 +20,11 @@ from oddsmith.sources.versions import Versions, read_document, write_document
 PARTITION_DAYS_SETTING = "spark.oddsmith.partitionDays"
 DEFAULT_PARTITION_DAYS = 28
 
-# The store tables, each with the date by which it is partitioned.
+# The store tables, each with the column by which it is partitioned.
 STORE_TABLES = {
     "markets": None,
-    "price_history": utc_day("ts"),
-    "sentiment_scores": utc_day("ts"),
+    "price_history": "ts",
+    "sentiment_scores": "ts",
     "search_interest": "interest_date",
     "feature_store": "snapshot_date",
     "predictions": "prediction_date",
@@ -41,16 +42,15 @@ class Workspace:
         self.root = str(root or scratch_folder(spark, "output"))
         self.lake = Lake(spark, f"{self.root}/lake")
 
-    def table(self, name: str, schema: str, day: str | None = None) -> StoredTable:
-        """The table at a relative path, partitioned by spans of the date expression ``day``."""
-        span = int(self.spark.conf.get(PARTITION_DAYS_SETTING, str(DEFAULT_PARTITION_DAYS)))
-        partition_by = f"unix_date({day}) DIV {span}" if day else "0"
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by)
-
-    def hashed_table(self, name: str, schema: str, keys: Sequence[str]) -> StoredTable:
-        """The table at a relative path, with a partition of keys per shuffle partition."""
-        partition_by = f"pmod(xxhash64({', '.join(keys)}), {shuffle_partitions(self.spark)})"
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by)
+    def table(self, name: str, schema: str, dated_by: str | None = None) -> StoredTable:
+        """The table at a relative path, partitioned by spans of a date or timestamp column."""
+        partitioning = Partitioning()
+        if dated_by:
+            is_date = StructType.fromDDL(schema)[dated_by].dataType == DateType()
+            day = dated_by if is_date else utc_day(dated_by)
+            span = int(self.spark.conf.get(PARTITION_DAYS_SETTING, str(DEFAULT_PARTITION_DAYS)))
+            partitioning = Partitioning(dated_by, f"unix_date({day}) DIV {span}")
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, partitioning)
 
     def store(self, name: str) -> StoredTable:
         """One of the seven store tables."""

@@ -51,48 +51,44 @@ def upsert_prices(runner: StreamRunner) -> StoredTable:
     return store
 
 
-def _last_points(prices: DataFrame) -> DataFrame:
+def _momentum(prices: DataFrame) -> DataFrame:
     last = top_per_group(price_series(prices), ["market_id"], "ts DESC", max(SPANS), "age")
-    return last.drop("age")
-
-
-def _refresh_momentum(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    changed = arrived.select("market_id")
-    known = stored.join(changed, "market_id", "left_semi").selectExpr("market_id", "inline(points)")
-    tails = summarise(
-        _last_points(known.unionByName(arrived)),
-        ["market_id"],
-        points="sort_array(collect_list(struct(ts, price, fetched_at)), false)",
-    )
-    refreshed = project(
-        with_price_statistics(derive(tails, recent_prices="points.price")),
+    points = "sort_array(collect_list(struct(ts, price, fetched_at)), false)"
+    tails = derive(summarise(last, ["market_id"], points=points), recent_prices="points.price")
+    return project(
+        with_price_statistics(tails),
         *("market_id", "points"),
         last_ts="points[0].ts",
         current_price="price",
         **MOMENTUM,
     )
-    return stored.join(changed, "market_id", "left_anti").unionByName(refreshed)
+
+
+def _merge_momentum(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    both = stored.join(arrived, "market_id", "semi").unionByName(arrived)
+    refreshed = _momentum(both.selectExpr("market_id", "inline(points)"))
+    return stored.join(arrived, "market_id", "anti").unionByName(refreshed)
 
 
 def track_momentum(runner: StreamRunner) -> StoredTable:
     """Each market's latest price and momentum, stored with the last 30 ``points`` behind them.
 
     Points are never withdrawn, so one that has left the last 30 cannot matter again. Each batch is
-    cut down to 30 points per market before it meets the state, however busy the market is.
+    cut down to 30 points per market before it meets the table, however busy the market is. Markets
+    that have gone quiet lie in old partitions, which are not rewritten.
     """
-    table = runner.workspace.hashed_table("live/price_momentum", _MOMENTUM_SCHEMA, ["market_id"])
+    table = runner.workspace.table("live/price_momentum", _MOMENTUM_SCHEMA, dated_by="last_ts")
     runner.run(
         "price_momentum",
         runner.read("price_history"),
-        lambda batch, _: table.merge(_last_points(batch), _refresh_momentum),
+        lambda batch, _: table.merge(_momentum(batch), ["market_id"], _merge_momentum),
     )
     return table
 
 
 def score_posts(runner: StreamRunner) -> StoredTable:
     """One sentiment row per market and post, from its latest fetch that has a creation time."""
-    keys = ["market_id", "text_id"]
-    table = runner.workspace.hashed_table("live/post_scores", _POST_SCORES_SCHEMA, keys)
+    table = runner.workspace.table("live/post_scores", _POST_SCORES_SCHEMA, dated_by="ts")
 
     def handle(batch: DataFrame, _: int) -> None:
         dated = derive(batch, ts=from_unix_seconds("created_utc")).where("ts IS NOT NULL")
@@ -102,7 +98,7 @@ def score_posts(runner: StreamRunner) -> StoredTable:
             text_id="post_id",
             source="'reddit'",
         )
-        table.upsert_latest(scores, keys, FETCH_ORDER)
+        table.upsert_latest(scores, ["market_id", "text_id"], FETCH_ORDER)
 
     runner.run("post_scoring", runner.read("posts").drop("comments", "selftext"), handle)
     return table

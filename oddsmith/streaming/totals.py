@@ -6,6 +6,9 @@ groups that changed, and upserting those is idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from oddsmith.evaluation.forecasts import ACCURACY, MEAN_BIAS, SKILL_SCORE, scored
@@ -23,12 +26,21 @@ def _publish(runner: StreamRunner, name: str, totals: DataFrame, keys: list[str]
     return table
 
 
+def _distinct_per_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks:
+        rows = pa.table(block).group_by(block.column_names, use_threads=False)
+        yield from rows.aggregate([]).to_batches()
+
+
 def track_trading(runner: StreamRunner) -> StoredTable:
     """Daily trade count, volume and weighted price per market.
 
     A repeated trade counts once however late it comes, so every trade stays in the state.
     """
-    daily = derive(daily_trading(runner.read("trades")), vwap="try_divide(turnover, volume)")
+    trades = runner.read("trades").drop("token_id", "side")
+    # A stream's distinct does not combine before its shuffle, so all copies would meet in one task.
+    thinned = trades.mapInArrow(_distinct_per_block, trades.schema)
+    daily = derive(daily_trading(thinned), vwap="try_divide(turnover, volume)")
     return _publish(runner, "daily_trading", daily.drop("turnover"), ["market_id", "day"])
 
 

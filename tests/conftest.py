@@ -40,13 +40,17 @@ def data_dir(data_root):
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Make every table count as too large to broadcast, as at full scale."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "-1")
+def as_if_large(spark):
+    """Make every table count as large, so that the plans are those of a full-scale run."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.set(setting, before)
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(scope="session")

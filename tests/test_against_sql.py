@@ -6,12 +6,15 @@ from oddsmith.plans.directory import all_queries
 from tests.support import assert_same_rows, records, run_duckdb, sql_statements
 
 STATEMENTS = sql_statements()
-JOINING_QUERIES = [
+SIZE_DEPENDENT = [
     "brier_by_model_and_category",
+    "ingest_order_books",
+    "load_store_tables",
     "load_training_dataset",
     "market_price_accuracy",
     "market_prediction_history",
     "merge_interest_batches",
+    "point_in_time_features",
     "settle_predictions",
 ]
 
@@ -23,8 +26,8 @@ def test_query_matches_its_sql(spark, any_dir, name):
     assert_same_rows(records(all_queries()[name](spark, any_dir)), expected)
 
 
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", JOINING_QUERIES)
-def test_salted_joins_give_the_same_rows(spark, awkward_dir, name):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_plans_for_large_tables_give_the_same_rows(spark, awkward_dir, name):
     actual = records(all_queries()[name](spark, awkward_dir))
     assert_same_rows(actual, run_duckdb(awkward_dir, STATEMENTS[name]))

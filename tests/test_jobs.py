@@ -19,6 +19,7 @@ from oddsmith.sources.database import embedded_database
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
 from tests.support import (
+    add_file,
     assert_same_rows,
     at,
     by_key,
@@ -154,6 +155,21 @@ def test_an_updated_snapshot_keeps_its_id_and_creation_time(spark, awkward_dir,
     assert before.exceptAll(after).isEmpty()
 
 
+def test_settling_again_picks_up_newly_resolved_markets(spark, tmp_path):
+    forecast = {"model_name": "m", "predicted_probability": 0.75}
+    predictions = [
+        forecast | {"prediction_id": 1, "market_id": "a", "prediction_date": day()},
+        forecast | {"prediction_id": 2, "market_id": "b", "prediction_date": day(200)},
+    ]
+    folder = write_tables(spark, tmp_path / "in", predictions=predictions)
+    store.settle_predictions(spark, folder, tmp_path / "out")
+    resolved = {"market_id": "b", "resolved": True, "resolution_outcome": "Yes"}
+    add_file(spark, folder, "markets", [resolved])
+    found = by_key(store.settle_predictions(spark, folder, tmp_path / "out"), "prediction_id")
+    scores = {key: (row["changed"], row["brier_score"]) for key, row in found.items()}
+    assert scores == {1: (False, None), 2: (True, 0.0625)}
+
+
 def test_the_archive_holds_every_row_unchanged(spark, awkward_dir, tmp_path):
     report = ingestion.lake_partition_inventory(spark, awkward_dir, tmp_path)
     expected = " UNION ALL ".join(

@@ -4,7 +4,6 @@ import random
 
 import pytest
 
-from oddsmith.operators import sizes
 from oddsmith.operators.frames import derive, keep_latest, local_frame, project, summarise
 from oddsmith.operators.history import as_of
 from oddsmith.operators.joins import join_lookup
@@ -44,9 +43,10 @@ def test_numbering_by_several_columns_puts_nulls_first(rows):
     assert_same_rows(records(number_rows(rows, ["key"], ["value", "step"])), records(expected))
 
 
-@pytest.mark.parametrize("small_input_bytes", [0, sizes.SMALL_INPUT_BYTES])
-def test_a_hot_key_is_cut_into_small_chunks(spark, monkeypatch, small_input_bytes):
-    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", small_input_bytes)
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_hot_key_is_cut_into_small_chunks(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     skewed = project(spark.range(90_000), key="IF(id % 3 = 0, -1, id % 1000)", step="id * id")
     chunked = OrderedGroups(skewed, ["key"], ["step"]).split(skewed)
     counts = [row["n"] for row in records(summarise(chunked, ["key", CHUNK], n="count(*)"))]
@@ -54,7 +54,7 @@ def test_a_hot_key_is_cut_into_small_chunks(spark, monkeypatch, small_input_byte
     assert max(counts) < 30_000 / 5
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_salted_and_loses_nothing(spark, rows, how):
     lookup = local_frame(spark, [("hot", 1), ("k3", 2), ("absent", 3)], "key string, label int")

@@ -22,7 +22,7 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def notes(spark, workspace):
-    stored = workspace.table("notes", SCHEMA, day="due")
+    stored = workspace.table("notes", SCHEMA, dated_by="due")
     rows = [(1, day(), "old", "a"), (2, day(), "old", None), (3, day(200), "far", "c")]
     stored.replace(local_frame(spark, rows, SCHEMA))
     return stored
@@ -57,9 +57,22 @@ def test_only_touched_partitions_are_rewritten(spark, notes):
     assert len(before & set(notes.live_folders())) == 1
 
 
+def test_a_row_whose_date_changes_leaves_its_old_partition(spark, notes):
+    notes.upsert(local_frame(spark, [(3, day(100), "moved", "c")], SCHEMA), ["id"])
+    assert summary(notes.read_actions())[3] == ("moved", "c", "updated")
+    assert len(notes.live_folders()) == 2
+
+
+def test_the_newest_of_many_versions_is_found(workspace):
+    output = workspace.output("often")
+    for number in range(1, 20):
+        output.commit(output.current(), folder="f")
+        assert output.current()["version"] == number
+
+
 def test_a_table_keeps_the_partitioning_it_was_created_with(spark, workspace, notes):
     spark.conf.set(PARTITION_DAYS_SETTING, "1")
-    reopened = workspace.table("notes", SCHEMA, day="due")
+    reopened = workspace.table("notes", SCHEMA, dated_by="due")
     spark.conf.unset(PARTITION_DAYS_SETTING)
     reopened.upsert(local_frame(spark, [(1, day(), "x", "a")], SCHEMA), ["id", "due"])
     assert notes.read().count() == 3
