@@ -11,7 +11,9 @@ from oddsmith.operators.frames import derive, project
 from oddsmith.operators.sizes import fits_broadcast
 from oddsmith.runtime import shuffle_partitions
 
-MAX_SALTS = 1024
+# Several salts per shuffle partition even out the collisions of hashing them to partitions.
+SALTS_PER_PARTITION = 8
+MAX_SALTS = 4096
 
 
 def join_null_safe(
@@ -35,9 +37,9 @@ def join_lookup(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    salts = max(2, min(shuffle_partitions(facts.sparkSession), MAX_SALTS))
+    salts = min(SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), MAX_SALTS)
     key_hash = f"xxhash64({', '.join(keys)})"
-    sketch = project(facts, key=key_hash).freqItems(["key"], support=0.25 / salts)
+    sketch = project(facts, key=key_hash).freqItems(["key"], support=2 / salts)
     hot_keys = ", ".join(f"{key}L" for key in sketch.first()[0])
     is_hot = f"{key_hash} IN ({hot_keys})" if hot_keys else "false"
 
