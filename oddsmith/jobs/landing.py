@@ -73,7 +73,8 @@ class Landing:
     def prices(self, listed: DataFrame | None = None) -> DataFrame:
         """Price points, of all markets or of the (run_date, market_id) pairs in ``listed``."""
         points = market_data.price_points(self.fetched()).drop("fetched_at", "position")
-        return self._file_parsed("prices", "prices", _only(points, listed), ["token_id", "ts"])
+        source = "prices" if listed is None else "listed_prices"
+        return self._file_parsed(source, "prices", _only(points, listed), ["token_id", "ts"])
 
     def trades(self) -> DataFrame:
         """Trades, repeats included."""
@@ -86,9 +87,10 @@ class Landing:
         return self._file_parsed("trends", "interest", points)
 
     def sentiment(self, listed: DataFrame | None = None) -> DataFrame:
-        """Posts with all their fields and the sentiment of their titles."""
+        """Posts with all their fields and their titles' sentiment; ``listed`` as for prices."""
         posts = _only(forum.normalise_posts(self.fetched("posts")), listed)
-        return self._file("sentiment", with_sentiment(posts, self.tables["lexicon"], "title"))
+        source = "sentiment" if listed is None else "listed_sentiment"
+        return self._file(source, with_sentiment(posts, self.tables["lexicon"], "title"))
 
     def books(self) -> DataFrame:
         """Order books, once each, with numeric levels, best prices and spread."""

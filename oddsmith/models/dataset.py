@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from oddsmith.functions.numbers import double, sigmoid
 from oddsmith.operators.frames import derive, project, summarise
-from oddsmith.operators.ordered import number_rows
+from oddsmith.operators.ordered import number_at_random
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -45,9 +45,8 @@ def split_and_folds(
     Rows are ranked by a seeded hash of their key, so the assignment does not depend on their
     order or partitioning.
     """
-    drawn = derive(rows, _draw=f"xxhash64({seed}L, {key})")
     placed = derive(
-        number_rows(drawn, ["outcome"], ["_draw", key]),
+        number_at_random(rows, ["outcome"], key, seed),
         _place=f"position - 1 - bigint(rint(group_rows * {double(test_share)}))",
     )
     return project(

@@ -37,6 +37,10 @@ def over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str
     return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"
 
 
+def _n_cuts(rows: DataFrame) -> int:
+    return min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
+
+
 def _sample(rows: DataFrame, size: int) -> DataFrame:
     """The distinct rows of a uniform sample of at most ``size``."""
     if not has_small_input(rows):
@@ -57,8 +61,8 @@ class OrderedGroups:
         self.keys, self.order = list(keys), list(order)
         self._sort_key = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
 
-        n_cuts = min(CUTS_PER_PARTITION * shuffle_partitions(guide.sparkSession), MAX_CUTS)
-        sample = _sample(project(guide, *keys, _cut=self._sort_key), n_cuts * SAMPLES_PER_CUT)
+        candidates = project(guide, *keys, _cut=self._sort_key)
+        sample = _sample(candidates, _n_cuts(guide) * SAMPLES_PER_CUT)
         is_cut = f"(_, index) -> index > 0 AND index % {SAMPLES_PER_CUT} = 0"
         spaced = summarise(sample, keys, _cuts=f"filter(sort_array(collect_list(_cut)), {is_cut})")
         # Every use of the cuts must see the same ones, also when a lost task runs again.
@@ -83,33 +87,55 @@ class OrderedGroups:
         return over([*self.keys, CHUNK], self.order, frame)
 
 
-def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    guide: DataFrame | None = None,
+def _totals_across_chunks(
+    chunked: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``<column>_before`` and ``<column>_total``: its sum over earlier rows and the group."""
-    groups = OrderedGroups(rows if guide is None else guide, keys, order)
-    chunked = groups.split(rows)
+    chunk = [*keys, CHUNK]
     sums, handed, local, combined = {}, {}, {}, {}
     for name in columns:
         sums[name] = f"sum({name})"
         handed[f"_earlier_{name}"] = f"sum({name}) {over(keys, [CHUNK], BEFORE)}"
         handed[f"_all_{name}"] = f"sum({name}) {over(keys, [CHUNK], WHOLE)}"
-        local[f"{name}_before"] = f"sum({name}) {groups.over(BEFORE)}"
-        local[f"{name}_total"] = f"sum({name}) {groups.over(WHOLE)}"
+        local[f"{name}_before"] = f"sum({name}) {over(chunk, order, BEFORE)}"
+        local[f"{name}_total"] = f"sum({name}) {over(chunk, order, WHOLE)}"
         combined[f"{name}_before"] = f"nvl({name}_before, 0) + nvl(_earlier_{name}, 0)"
         combined[f"{name}_total"] = f"nvl(_all_{name}, {name}_total)"
 
-    chunk = [*keys, CHUNK]
     offsets = project(summarise(chunked.where(IS_SPLIT), chunk, **sums), *chunk, **handed)
     joined = join_null_safe(derive(chunked, **local), F.broadcast(offsets), chunk, "left")
-    return project(joined, *rows.columns, **combined)
+    return derive(joined, **combined).drop(CHUNK, IS_SPLIT, *handed)
+
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    guide: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``<column>_before`` and ``<column>_total``: its sum over earlier rows and the group."""
+    groups = OrderedGroups(rows if guide is None else guide, keys, order)
+    return _totals_across_chunks(groups.split(rows), keys, order, columns)
+
+
+def _numbered(chunked: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    counted = _totals_across_chunks(derive(chunked, _row="1L"), keys, order, ["_row"])
+    numbered = derive(counted, position="_row_before + 1", group_rows="_row_total")
+    return numbered.drop("_row", "_row_before", "_row_total")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the group's size ``group_rows``."""
-    counted = running_totals(derive(rows, _row="1L"), keys, order, ["_row"])
-    return project(counted, *rows.columns, position="_row_before + 1", group_rows="_row_total")
+    return _numbered(OrderedGroups(rows, keys, order).split(rows), keys, order)
+
+
+def number_at_random(rows: DataFrame, keys: Sequence[str], row_id: str, seed: int) -> DataFrame:
+    """Like ``number_rows``, in the order of a seeded hash of the unique column ``row_id``.
+
+    Hashes are even by themselves, so their leading bits serve as chunks and nothing is sampled.
+    Every group is split, so this is for a few large groups, such as the classes of a label.
+    """
+    bits = _n_cuts(rows).bit_length() - 1
+    drawn = derive(rows, _draw=f"xxhash64({seed}L, {row_id})")
+    chunked = derive(drawn, **{CHUNK: f"shiftright(_draw, {64 - bits})", IS_SPLIT: "true"})
+    return _numbered(chunked, keys, ["_draw", row_id]).drop("_draw")

@@ -21,13 +21,12 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
         """The table as a stream of its files, which also picks up files that are added later."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # A file counts however old its modification time is; the default forgets it after a week.
-        reader = reader.option("maxFileAge", "36500d")
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(
+            maxFileAge="36500d", maxBytesPerTrigger=max_bytes_per_batch
+        )
         # A plain path must be a folder; a pattern may match a single file as well.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

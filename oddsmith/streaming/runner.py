@@ -49,7 +49,8 @@ class StreamRunner:
     tables: Tables
     workspace: Workspace
     interval: str | None = None
-    max_bytes_per_batch: int | None = None
+    # A backlog is worked off in pieces, so that a stop costs one piece at most.
+    max_bytes_per_batch: int = 64 * 2**30
 
     def read(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema."""

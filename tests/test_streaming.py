@@ -6,7 +6,10 @@ from pyspark.errors import StreamingQueryException
 from oddsmith.plans import streams
 from oddsmith.plans.directory import all_queries
 from oddsmith.sources.stored_table import StoredTable
+from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
+from oddsmith.streaming.latest import track_momentum
+from oddsmith.streaming.runner import StreamRunner
 from tests.awkward import LEXICON, awkward_tables
 from tests.support import (
     NAN,
@@ -51,6 +54,17 @@ def test_three_deliveries_and_a_crash(spark, awkward_dir, tmp_path, monkeypatch,
     assert_same_rows(records(query(spark, folder, output)), records(query(spark, awkward_dir)))
 
 
+def test_a_backlog_is_worked_off_in_pieces_and_each_is_published(spark, tmp_path):
+    folder = write_tables(spark, tmp_path / "in")
+    for offset in (100, 0, 300):
+        point = {"market_id": "m", "ts": at(offset), "price": 0.5, "fetched_at": at(400)}
+        add_file(spark, folder, "price_history", [point])
+    workspace = Workspace(spark, tmp_path / "out")
+    table = track_momentum(StreamRunner(Tables(spark, folder), workspace, max_bytes_per_batch=1))
+    assert only_row(table.read())["last_ts"] == at(300)
+    assert workspace.output("live/price_momentum").current()["version"] == 4
+
+
 def test_rejects_are_set_aside_and_never_replace_a_good_price(spark, tmp_path):
     good = {"market_id": "m", "token_id": "t", "ts": at(), "price": 0.5, "fetched_at": at(1)}
     faults = [{"price": NAN}, {"price": 50.0}, {"ts": None}]
