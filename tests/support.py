@@ -118,7 +118,8 @@ def assert_same_rows(actual, expected):
     def sort_key(row):
         exact = [str(row[name]) for name in columns if name not in inexact]
         numbers = [row[name] for name in columns if name in inexact]
-        return exact, ["" if number is None else f"{number + 1e-7:.5f}" for number in numbers]
+        coarse = ["" if number is None else f"{number + 1e-7:.5f}" for number in numbers]
+        return exact, coarse, str(numbers)
 
     actual, expected = sorted(actual, key=sort_key), sorted(expected, key=sort_key)
     for got, wanted in zip(actual, expected, strict=True):
