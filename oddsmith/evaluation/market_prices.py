@@ -1,4 +1,4 @@
-"""Market prices judged as forecasts, alone and against the models."""
+"""Market prices scored as forecasts, alone and against the models."""
 
 from __future__ import annotations
 

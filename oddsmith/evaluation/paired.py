@@ -59,14 +59,14 @@ def _with_significance(tests: DataFrame, p_value: str) -> DataFrame:
 
 
 def mcnemar_test(pairs: DataFrame) -> DataFrame:
-    """Whether two models' error rates differ, judged on the cases where only one is right."""
-    judged = derive(
+    """Whether two models' error rates differ, going by the cases where only one is right."""
+    marked = derive(
         pairs,
         a_right="(p_a > 0.5D) = (actual_outcome = 1)",
         b_right="(p_b > 0.5D) = (actual_outcome = 1)",
     )
     counts = summarise(
-        judged,
+        marked,
         MODELS,
         n_pairs="count(*)",
         b_count="count_if(a_right AND NOT b_right)",

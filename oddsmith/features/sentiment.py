@@ -10,7 +10,7 @@ from oddsmith.functions.numbers import denoise, within
 from oddsmith.functions.times import utc_day
 from oddsmith.operators.frames import derive, project, summarise
 from oddsmith.operators.history import history_keys, summarise_history
-from oddsmith.operators.ordered import BEFORE, running_totals
+from oddsmith.operators.ordered import BEFORE, over, running_totals
 
 NAMED_SOURCES = ("reddit", "twitter")
 # Scores this close to 0 take no side.
@@ -69,7 +69,7 @@ def _level_sums(scores: DataFrame, cutoffs: DataFrame | None) -> DataFrame:
     if cutoffs is None:
         return sums
     # Chan's update: a day adds its own squared deviations and its pull on the earlier mean.
-    earlier = f"OVER (PARTITION BY market_id ORDER BY day {BEFORE})"
+    earlier = over(["market_id"], ["day"], BEFORE)
     prior = derive(sums, n_prior=f"sum(n_v) {earlier}", sum_prior=f"sum(sum_v) {earlier}")
     pull = "pow(sum_v / n_v - sum_prior / n_prior, 2) * n_v * n_prior / (n_v + n_prior)"
     additive = derive(prior, squares=f"squares + IF(n_v > 0 AND n_prior > 0, {pull}, 0D)")

@@ -99,5 +99,5 @@ def trend_features(
     chosen = as_of(arrivals, cutoffs, ["market_id"], {"best": "min(priority)"})
     asked = chosen.where("best IS NOT NULL").select("market_id", "day", "best.keyword")
     series = interest_series(interest)
-    primary = as_of(series, asked, _SERIES, _WHOLE_SERIES, recent={"value": LONG})
+    primary = as_of(series, asked, _SERIES, _WHOLE_SERIES, recent=("value", LONG))
     return _with_features(primary).select("market_id", "day", "keyword", *TREND_FEATURES)

@@ -6,8 +6,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from oddsmith.operators.frames import derive, project, summarise, union_all
-from oddsmith.operators.ordered import SO_FAR
+from oddsmith.operators.frames import derive, summarise, union_all
+from oddsmith.operators.ordered import SO_FAR, over
+
+_TIME_ORDER = ("day", "_is_cutoff NULLS FIRST")
+
+
+def _with_recent(timeline: DataFrame, keys: Sequence[str], column: str, length: int) -> DataFrame:
+    counted = derive(timeline, _seen=f"count({column}) {over(keys, _TIME_ORDER, SO_FAR)}")
+    # Lists are costly, so values that are too old for the next cutoff are dropped first.
+    next_cutoff = f"lead(IF(_is_cutoff, _seen, NULL)) IGNORE NULLS {over(keys, _TIME_ORDER)}"
+    in_reach = derive(counted, _due=next_cutoff).where(f"_is_cutoff OR _due - _seen < {length}")
+    frame = over(keys, ["_seen"], f"RANGE {length - 1} PRECEDING")
+    return derive(in_reach, **{f"recent_{column}": f"reverse(collect_list({column}) {frame})"})
 
 
 def as_of(
@@ -15,35 +26,27 @@ def as_of(
     cutoffs: DataFrame,
     keys: Sequence[str],
     aggregates: Mapping[str, str],
-    recent: Mapping[str, int] | None = None,
+    recent: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Add to each ``cutoffs`` row aggregates over its key's ``daily`` rows up to its ``day``.
 
-    ``recent`` maps a column to a length, and adds ``recent_<column>``: that many of its latest
+    ``recent`` names a column and a length, and adds ``recent_<column>``: that many of its latest
     values, newest first.
 
     Both sides are merged into one timeline and read once, instead of being joined on a range.
     ``daily`` must already be reduced to one row per key and day; a key's timeline is then bounded
     by the calendar, however many raw rows the key has.
     """
-    recent = recent or {}
-    partition = f"PARTITION BY {', '.join(keys)}"
-    so_far = f"OVER ({partition} ORDER BY day, _is_cutoff NULLS FIRST {SO_FAR})"
-    running = project(
+    so_far = over(keys, _TIME_ORDER, SO_FAR)
+    timeline = derive(
         union_all([daily, derive(cutoffs, _is_cutoff="true")]),
-        *cutoffs.columns,
-        "_is_cutoff",
-        *recent,
         **{name: f"{aggregate} {so_far}" for name, aggregate in aggregates.items()},
-        **{f"_seen_{column}": f"count({column}) {so_far}" for column in recent},
     )
-    tails = {
-        f"recent_{column}": f"reverse(collect_list({column}) OVER ({partition}"
-        f" ORDER BY _seen_{column} RANGE {length - 1} PRECEDING))"
-        for column, length in recent.items()
-    }
-    answers = derive(running, **tails).where("_is_cutoff")
-    return answers.select(*cutoffs.columns, *aggregates, *tails)
+    answers = [*cutoffs.columns, *aggregates]
+    if recent:
+        timeline = _with_recent(timeline, keys, *recent)
+        answers.append(f"recent_{recent[0]}")
+    return timeline.where("_is_cutoff").select(answers)
 
 
 def summarise_history(

@@ -43,6 +43,6 @@ def cluster_for_write(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Adaptive rebalancing splits large partitions over many tasks. It would merge a small input into
     a single task that opens all files one after another, so that is spread by partition instead.
     """
-    if has_small_input(rows):
+    if columns and has_small_input(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)

@@ -155,7 +155,8 @@ class StoredTable:
         placed = derive(project(rows, **typed), **{_PARTITION: state["partition_by"]})
         folder = fresh_name()
         target = f"{self.path}/{folder}"
-        cluster_for_write(placed, [_PARTITION]).write.partitionBy(_PARTITION).parquet(target)
+        clustered = cluster_for_write(placed, [_PARTITION] if self._partitioning.column else [])
+        clustered.write.partitionBy(_PARTITION).parquet(target)
         names = [name for name in Files(self.spark, target).names() if name.startswith(_PARTITION)]
         self._commit(state, folder, kept | dict.fromkeys(names, folder))
 

@@ -77,7 +77,7 @@ def test_as_of_includes_the_day_itself_and_nothing_later(spark):
     daily = local_frame(spark, values, "key string, day date, value int")
     asked = [("a", day(offset)) for offset in (0, 2, 3, 9)] + [("b", day(9))]
     cutoffs = local_frame(spark, asked, "key string, day date")
-    answers = as_of(daily, cutoffs, ["key"], {"total": "sum(value)"}, recent={"value": 2})
+    answers = as_of(daily, cutoffs, ["key"], {"total": "sum(value)"}, recent=("value", 2))
     found = by_key(answers, "key", "day")
     assert [(found[key]["total"], found[key]["recent_value"]) for key in asked] == [
         (None, []),
