@@ -12,6 +12,7 @@ from oddsmith.functions.numbers import denoise, derived_id, finite
 from oddsmith.ingestion.listings import market_outcomes
 from oddsmith.operators.frames import derive, keep_latest, project, summarise
 from oddsmith.operators.joins import join_lookup
+from oddsmith.operators.sizes import spread_for_parsing
 from oddsmith.sources.stored_table import StoredTable
 
 SNAPSHOT_KEY = ("market_id", "snapshot_date")
@@ -36,8 +37,9 @@ def save_snapshots(store: StoredTable, features: DataFrame) -> None:
     store.upsert(to_snapshots(features), SNAPSHOT_KEY, insert_only=["snapshot_id", "created_at"])
 
 
-def spread_features(snapshots: DataFrame, *kept: str) -> DataFrame:
+def parse_features(snapshots: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns and the 53 features as doubles, null where the JSON has no number."""
+    snapshots = spread_for_parsing(snapshots, "snapshot_id")
     parsed = project(snapshots, *kept, numbers=parse_numbers("features", FEATURE_NAMES))
     return project(parsed, *kept, **{name: finite(f"numbers.{name}") for name in FEATURE_NAMES})
 
@@ -55,7 +57,7 @@ def labelled_snapshots(snapshots: DataFrame, markets: DataFrame) -> DataFrame:
 def training_dataset(snapshots: DataFrame, markets: DataFrame) -> DataFrame:
     """One training row per labelled snapshot, with its features as columns."""
     labelled = labelled_snapshots(snapshots, markets)
-    return spread_features(labelled, "snapshot_id", *SNAPSHOT_KEY, "outcome")
+    return parse_features(labelled, "snapshot_id", *SNAPSHOT_KEY, "outcome")
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def _per_feature(snapshots: DataFrame, **aggregates: str) -> DataFrame:
-    measured = summarise(feature_values(spread_features(snapshots)), ["feature"], **aggregates)
+    measured = summarise(feature_values(parse_features(snapshots)), ["feature"], **aggregates)
     return feature_catalog(snapshots.sparkSession).join(measured, "feature", "left").drop("feature")
 
 

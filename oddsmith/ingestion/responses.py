@@ -14,6 +14,7 @@ from oddsmith.functions.documents import parse_document
 from oddsmith.functions.numbers import derived_id
 from oddsmith.functions.times import utc_day
 from oddsmith.operators.frames import derive, explode_numbered, project
+from oddsmith.operators.sizes import spread_for_parsing
 
 
 class Payload(NamedTuple):
@@ -72,7 +73,7 @@ def read_payloads(responses: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's responses with their ``run_date`` and ``payload``, null if unreadable."""
     path, declared_type = PAYLOADS[endpoint]
     return derive(
-        responses.where(f"endpoint = '{endpoint}'"),
+        spread_for_parsing(responses.where(f"endpoint = '{endpoint}'"), "response_id"),
         run_date=utc_day("fetched_at"),
         payload=parse_document("body", declared_type, path),
     )
@@ -89,5 +90,7 @@ def unreadable_responses(responses: DataFrame, endpoint: str) -> DataFrame:
         WHEN nvl(trim(body), '') = '' THEN 'empty body'
         WHEN {parse_document("body", "variant")} IS NULL THEN 'not complete JSON'
         ELSE 'unexpected shape' END"""
-    unreadable = read_payloads(responses, endpoint).where("payload IS NULL")
-    return project(unreadable, "endpoint", *RESPONSE_COLUMNS, reason=reason)
+    # A plain filter would be pushed into the scan, ahead of the spreading of the parsing work.
+    if_unreadable = f"explode(IF(payload IS NULL, array({reason}), array()))"
+    payloads = read_payloads(responses, endpoint)
+    return project(payloads, "endpoint", *RESPONSE_COLUMNS, reason=if_unreadable)

@@ -13,7 +13,7 @@ from oddsmith.evaluation.brier import brier_summary
 from oddsmith.evaluation.calibration import calibration_curve
 from oddsmith.evaluation.paired import delong_test, mcnemar_test, paired_brier_test
 from oddsmith.evaluation.ranking import classification_metrics
-from oddsmith.features.snapshots import labelled_snapshots, latest_snapshots, spread_features
+from oddsmith.features.snapshots import labelled_snapshots, latest_snapshots, parse_features
 from oddsmith.functions.numbers import derived_id
 from oddsmith.models import boosting, dataset
 from oddsmith.models.boosting import BoostedModel, BoostingSettings, SearchBudget, Trial
@@ -49,7 +49,7 @@ class TrainingData:
         if split:
             labelled = dataset.split_and_folds(labelled).drop("class_rows")
         kept = [column for column in labelled.columns if column != "features"]
-        rows = materialize(spread_features(labelled, *kept))
+        rows = materialize(parse_features(labelled, *kept))
         counts = dataset.class_counts(rows)
         log.info("Labelled rows: %d of outcome 0, %d of outcome 1", counts[0], counts[1])
         return cls(rows, counts)
@@ -199,7 +199,7 @@ def score_open_markets(tables: Tables, workspace: Workspace) -> DataFrame:
     unresolved = tables["markets"].where("resolved IS NOT TRUE")
     snapshots = latest_snapshots(tables["feature_store"]).join(unresolved, "market_id", "left_semi")
     scored = _by_model(
-        _with_probabilities(spread_features(snapshots, "market_id", "snapshot_date"), models),
+        _with_probabilities(parse_features(snapshots, "market_id", "snapshot_date"), models),
         "predicted_probability",
         *("market_id", f"'{MODEL_VERSION}' AS model_version", "snapshot_date AS prediction_date"),
     )

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame
 
 # Rows take about this many times their Parquet size in a shuffle.
 _EXPANSION = 4
+# The least compressed text that is worth a task of its own.
+_MIN_PARSING_BYTES = 256 * 2**10
 
 
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(sources.apply(index)) for index in range(sources.size()))
+
+
 def _byte_setting(rows: DataFrame, name: str) -> int:
     text = rows.sparkSession.conf.get(name)
     parse = rows.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
@@ -31,10 +38,19 @@ def has_small_input(rows: DataFrame) -> bool:
 
     Starting jobs and opening files then takes longer than handling the rows.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(_bytes(sources.apply(index)) for index in range(sources.size()))
     advised = _byte_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return size * _EXPANSION <= advised
+    return _input_bytes(rows) * _EXPANSION <= advised
+
+
+def spread_for_parsing(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by the unique ``key`` if they come from too few files to keep all cores busy.
+
+    Parsing a row costs far more than moving it. A large input is left as it is.
+    """
+    size, cores = _input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_PARSING_BYTES)
+    is_large = size > cores * _byte_setting(rows, "spark.sql.files.maxPartitionBytes")
+    return rows if is_large or len(rows.inputFiles()) >= tasks else rows.repartition(tasks, key)
 
 
 def cluster_for_write(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -55,7 +55,7 @@ def save_feature_snapshots(
     updating.snapshot_features(tables, store, as_date(snapshot_date))
     kept = (*snapshots.SNAPSHOT_KEY, "action")
     present = " + ".join(f"int({name} IS NOT NULL)" for name in FEATURE_NAMES)
-    return snapshots.spread_features(store.read_actions(), *kept).selectExpr(
+    return snapshots.parse_features(store.read_actions(), *kept).selectExpr(
         *kept, f"{present} AS n_features", "current_price", "sentiment_mean_vader", "trend_current"
     )
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.operators.sizes import spread_for_parsing
 from oddsmith.sources.tables import Tables
 from oddsmith.text import keywords, stars
 from oddsmith.text.cleaning import SCORING_LENGTH, clean_text
@@ -19,7 +20,8 @@ def clean_post_text(
 ) -> DataFrame:
     """Clean titles and bodies for scoring: no entities, links, mentions or odd characters."""
     cleaned = {f"clean_{text}": clean_text(text, max_length) for text in ("title", "selftext")}
-    return Tables(spark, data_dir)["posts"].withColumns(cleaned).select("hit_id", *cleaned)
+    posts = spread_for_parsing(Tables(spark, data_dir)["posts"], "hit_id")
+    return posts.withColumns(cleaned).select("hit_id", *cleaned)
 
 
 def lemmatize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +64,9 @@ def text_model_inference(
 ) -> DataFrame:
     """Run a five-class text model over all titles; by default one made from the lexicon."""
     tables = Tables(spark, data_dir)
+    posts, lexicon = spread_for_parsing(tables["posts"], "hit_id"), tables["lexicon"]
     if load_model:
-        scored = stars.with_model_scores(tables["posts"], "title", load_model, batch_size)
+        scored = stars.with_model_scores(posts, "title", load_model, batch_size)
     else:
-        scored = stars.with_word_list_scores(
-            tables["posts"], tables["lexicon"], "title", batch_size=batch_size
-        )
+        scored = stars.with_word_list_scores(posts, lexicon, "title", batch_size=batch_size)
     return scored.select(*_STAR_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions.numbers import finite
 from oddsmith.operators.frames import derive, explode_numbered
 from oddsmith.operators.joins import join_lookup
+from oddsmith.runtime import shuffle_partitions
 
 # The input length of the sentiment scorers, in characters.
 SCORING_LENGTH = 512
@@ -57,10 +58,15 @@ def clean_text(column: str, max_length: int | None = SCORING_LENGTH) -> Column:
     return plain if max_length is None else F.substring(plain, 1, max_length)
 
 
-def tokens(rows: DataFrame, cleaned: Column, *kept: str) -> DataFrame:
-    """One row per lower-case ``word`` of a cleaned text, with its ``position`` from 1."""
-    listed = rows.withColumn("words", F.regexp_extract_all(F.lower(cleaned), F.lit(_TOKEN), 0))
-    return explode_numbered(listed, "words", *kept).withColumnRenamed("item", "word")
+def tokens(rows: DataFrame, cleaned: Column, *keys: str) -> DataFrame:
+    """One row per lower-case ``word`` of a cleaned text, with its ``position`` from 1.
+
+    Texts are partitioned by their ``keys`` first, so that later steps per text shuffle no tokens.
+    """
+    words = F.regexp_extract_all(F.lower(cleaned), F.lit(_TOKEN), 0)
+    texts = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    numbered = explode_numbered(texts.withColumn("words", words), "words", *keys)
+    return numbered.withColumnRenamed("item", "word")
 
 
 def look_up_words(

@@ -144,4 +144,4 @@ def test_snapshots_are_strict_json_and_read_back_exactly(spark):
     spoilt = values | {"market_id": "m", "snapshot_date": day(), "vwap": float("nan")}
     stored = snapshots.to_snapshots(local_frame(spark, [spoilt], schema))
     assert json.loads(only_row(stored)["features"], parse_constant=pytest.fail) == values
-    assert only_row(snapshots.spread_features(stored)) == values
+    assert only_row(snapshots.parse_features(stored)) == values

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from oddsmith import cli
-from oddsmith.features.snapshots import spread_features
+from oddsmith.features.snapshots import parse_features
 from oddsmith.jobs import daily
 from oddsmith.jobs.analysis import StageError
 from oddsmith.jobs.dashboard import panels
@@ -78,7 +78,7 @@ def test_daily_run_counts_its_outputs_and_skips_invalid_days(spark, any_dir, tmp
     cases = f"(SELECT *, run_date AS snapshot_date FROM ({LISTED}) WHERE market_id IS NOT NULL)"
     saved = Workspace(spark, tmp_path).store("feature_store").read()
     assert_same_rows(
-        records(spread_features(saved, "market_id", "snapshot_date")),
+        records(parse_features(saved, "market_id", "snapshot_date")),
         run_duckdb(any_dir, features_sql.POINT_IN_TIME_FEATURES.replace("feature_store", cases)),
     )
 

@@ -8,6 +8,7 @@ from oddsmith.operators.frames import derive, keep_latest, local_frame, project,
 from oddsmith.operators.history import as_of
 from oddsmith.operators.joins import join_lookup
 from oddsmith.operators.ordered import BEFORE, CHUNK, OrderedGroups, number_rows, running_totals
+from oddsmith.operators.sizes import spread_for_parsing
 from tests.support import assert_same_rows, by_key, day, records
 
 
@@ -65,6 +66,15 @@ def test_a_large_lookup_is_salted_and_loses_nothing(spark, rows, how):
     assert "Broadcast" not in plan
 
 
+def test_a_single_file_is_spread_for_parsing_unless_it_is_tiny(spark, tmp_path):
+    for n_rows, is_spread in ((10, False), (50_000, True)):
+        path = f"{tmp_path}/{n_rows}"
+        project(spark.range(0, n_rows, 1, 1), "id", body="sha1(string(id))").write.parquet(path)
+        spread = spread_for_parsing(spark.read.parquet(path), "id")
+        assert spread.count() == n_rows
+        assert (spread.selectExpr("spark_partition_id()").distinct().count() > 1) == is_spread
+
+
 def test_keep_latest_ranks_nulls_last(spark):
     versions = [("a", 1, None), ("a", 1, "x"), ("a", 0, "z"), (None, None, None)]
     frame = local_frame(spark, versions, "key string, version int, text string")
