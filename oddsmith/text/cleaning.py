@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -47,26 +48,33 @@ def unwrap_hashtags(text: Column | str) -> Column:
     return F.regexp_replace(text, f"#(?={_WORD_CHARACTER})", "")
 
 
+def _plain(decoded: Column | str, max_length: int | None) -> Column:
+    words = unwrap_hashtags(strip_mentions(strip_links(F.coalesce(decoded, F.lit("")))))
+    plain = F.trim(F.regexp_replace(words, _NOT_PLAIN, " "))
+    return plain if max_length is None else F.substring(plain, 1, max_length)
+
+
 def clean_text(column: str, max_length: int | None = SCORING_LENGTH) -> Column:
     """Plain ASCII text without entities, links, mentions or hash signs; null becomes ''.
 
     With ``max_length=None`` the whole text is kept.
     """
-    decoded = F.coalesce(decode_entities(column), F.lit(""))
-    words = unwrap_hashtags(strip_mentions(strip_links(decoded)))
-    plain = F.trim(F.regexp_replace(words, _NOT_PLAIN, " "))
-    return plain if max_length is None else F.substring(plain, 1, max_length)
+    return _plain(decode_entities(column), max_length)
 
 
-def tokens(rows: DataFrame, cleaned: Column, *keys: str) -> DataFrame:
-    """One row per lower-case ``word`` of a cleaned text, with its ``position`` from 1.
+def tokens(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], max_length: int | None = None
+) -> DataFrame:
+    """One row per lower-case ``word`` of the cleaned ``columns``, with its ``position`` from 1.
 
-    Texts are partitioned by their ``keys`` first, so that later steps per text shuffle no tokens.
+    Texts are partitioned by their ``keys``, so that later steps per text shuffle no tokens. That
+    comes after decoding, because Spark forgets a partitioning across a Python step.
     """
-    words = F.regexp_extract_all(F.lower(cleaned), F.lit(_TOKEN), 0)
-    texts = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    numbered = explode_numbered(texts.withColumn("words", words), "words", *keys)
-    return numbered.withColumnRenamed("item", "word")
+    decoded = rows.select(*keys, *(decode_entities(column).alias(column) for column in columns))
+    texts = decoded.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    cleaned = F.concat_ws(" ", *(_plain(column, max_length) for column in columns))
+    listed = texts.withColumn("words", F.regexp_extract_all(F.lower(cleaned), F.lit(_TOKEN), 0))
+    return explode_numbered(listed, "words", *keys).withColumnRenamed("item", "word")
 
 
 def look_up_words(

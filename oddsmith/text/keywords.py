@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddsmith.ingestion.forum import latest_fetch
 from oddsmith.operators.frames import derive, project, summarise, top_per_group
-from oddsmith.text.cleaning import clean_text, look_up_words, tokens
+from oddsmith.text.cleaning import look_up_words, tokens
 
 MIN_WORD_LENGTH = 3
 _BASE_FORM = "nvl(lemma, word)"
 
 
-def _words(posts: DataFrame, *kept: str) -> DataFrame:
-    whole_text = F.concat_ws(" ", clean_text("title", None), clean_text("selftext", None))
-    return tokens(posts, whole_text, *kept).where(f"length(word) >= {MIN_WORD_LENGTH}")
+def _words(posts: DataFrame, *keys: str) -> DataFrame:
+    return tokens(posts, keys, ["title", "selftext"]).where(f"length(word) >= {MIN_WORD_LENGTH}")
 
 
 def _keywords_per_post(posts: DataFrame, lexicon: DataFrame, *keys: str) -> DataFrame:

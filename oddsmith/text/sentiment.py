@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from oddsmith.functions.numbers import denoise
 from oddsmith.operators.frames import derive, project, summarise
-from oddsmith.text.cleaning import SCORING_LENGTH, clean_text, look_up_words, tokens
+from oddsmith.text.cleaning import SCORING_LENGTH, look_up_words, tokens
 
 # The published VADER constants (Hutto and Gilbert, 2014): the step that an intensifier adds, the
 # factor of a negation, how many tokens a negation reaches, and the compound score's damping.
@@ -31,7 +31,7 @@ def with_sentiment(
     task never holds more than one text's tokens at a time.
     """
     words = look_up_words(
-        tokens(rows, clean_text(text, max_length), key),
+        tokens(rows, [key], [text], max_length),
         lexicon.drop("lemma"),
         "valence != 0 OR word_class IN ('booster', 'negation')",
         "left",

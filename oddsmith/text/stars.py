@@ -103,7 +103,7 @@ def with_word_list_scores(
 
 
 def _with_joined_word_scores(rows: DataFrame, lexicon: DataFrame, text: str, key: str) -> DataFrame:
-    words = look_up_words(tokens(rows, clean_text(text), key), lexicon, "valence != 0")
+    words = look_up_words(tokens(rows, [key], [text], SCORING_LENGTH), lexicon, "valence != 0")
     joined = rows.join(summarise(words, [key], _sum="sum(valence)"), key, "left")
     logits = ", ".join(f"-pow({star} - 3 - 2 * tanh(nvl(_sum, 0D) / 4), 2)" for star in STARS)
     scored = with_star_scores(project(joined, *rows.columns, _logits=f"array({logits})"), "_logits")

@@ -37,6 +37,10 @@ def test_features_read_the_prices_once_and_stay_in_the_jvm(spark, small_dir, que
     assert "Python" not in plan
 
 
+def test_texts_are_shuffled_once_and_their_tokens_never(spark, small_dir):
+    assert plan_of(text.post_keywords(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     plan = plan_of(store.latest_feature_snapshots(spark, small_dir, market_id="42"))
     assert "EqualTo(market_id,42)" in plan
