@@ -81,8 +81,11 @@ def database_sync(
 
     Without a ``url`` it uses a throwaway in-process database, which only a local session can see.
     """
-    database = Database(spark, url, properties or {}) if url else embedded_database(spark)
-    return sync_database(Tables(spark, data_dir), database)
+    tables = Tables(spark, data_dir)
+    if url:
+        return sync_database(tables, Database(spark, url, properties or {}))
+    with embedded_database(spark) as database:
+        return sync_database(tables, database)
 
 
 def latest_predictions(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from oddsmith.runtime import build_session
+from oddsmith.sources.database import embedded_database
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -39,6 +40,13 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture
+def database(spark):
+    """A database inside the test process; it opens no port."""
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make every table count as large, so that the plans are those of a full-scale run."""

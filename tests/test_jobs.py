@@ -15,7 +15,6 @@ from oddsmith.jobs.landing import RAW_TABLES, Landing
 from oddsmith.jobs.syncing import sync_database
 from oddsmith.plans import features_sql, ingestion, ingestion_sql, quality, runs, store, store_sql
 from oddsmith.plans.directory import all_queries
-from oddsmith.sources.database import embedded_database
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
 from tests.support import (
@@ -219,8 +218,8 @@ def test_full_analysis_stops_at_the_first_failed_stage(spark, tmp_path):
     assert Workspace(spark, tmp_path).store("feature_store").is_empty()
 
 
-def test_the_database_ends_up_with_the_tables_and_settled_forecasts(spark, awkward_dir):
-    tables, database = Tables(spark, awkward_dir), embedded_database(spark)
+def test_the_database_ends_up_with_the_tables_and_settled_forecasts(spark, awkward_dir, database):
+    tables = Tables(spark, awkward_dir)
     assert records(sync_database(tables, database)) == records(sync_database(tables, database))
     for name in ("markets", "feature_store"):
         assert_same_rows(records(database.read(name)), records(tables[name]))

@@ -134,12 +134,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
-    with pytest.raises(ValueError, match="JDBC URL"):
-        embedded_database(cluster)
+    with pytest.raises(ValueError, match="JDBC URL"), embedded_database(cluster):
+        pass
 
 
-def test_database_upsert_and_parallel_read(spark, notes):
-    database = embedded_database(spark)
+def test_database_upsert_and_parallel_read(spark, notes, database):
     for _ in range(2):
         database.create_table("notes", notes.read(), ["id"])
         assert database.upsert("notes", notes.read(), ["id"]) == 3
@@ -153,8 +152,8 @@ def test_database_upsert_and_parallel_read(spark, notes):
     }
 
 
-def test_a_staging_load_with_doubled_rows_is_redone(spark, notes, monkeypatch):
-    database, loads = embedded_database(spark), []
+def test_a_staging_load_with_doubled_rows_is_redone(notes, database, monkeypatch):
+    loads = []
     database.create_table("notes", notes.read(), ["id"])
     make_writer = Database._writer
 
