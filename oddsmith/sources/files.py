@@ -46,6 +46,14 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def uri(self) -> str:
+        """The folder with its scheme and host, as readers outside the JVM need it."""
+        return self._system.makeQualified(self._folder).toUri().toString()
+
+    def remove(self) -> None:
+        """Remove the folder now. Only for scratch that this application has made."""
+        self._system.delete(self._folder, True)
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends. Only for scratch that it has just made."""
         self._system.deleteOnExit(self._folder)
