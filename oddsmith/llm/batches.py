@@ -65,3 +65,9 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
 def list_lengths(column: pa.ListArray) -> np.ndarray:
     """The length of each list; a null list is empty."""
     return pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
+
+
+def as_arrays(column: pa.ListArray) -> list[np.ndarray]:
+    """Each list of numbers as an array; a null list is empty."""
+    values, offsets = column.flatten().to_numpy(), offsets_of(list_lengths(column)).tolist()
+    return [values[start:end] for start, end in zip(offsets, offsets[1:])]

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from oddsmith.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from oddsmith.llm.arrays import GOLDEN, mix, offsets_of, ranges, starts_run
 
 
 class Hashes(NamedTuple):
@@ -21,6 +21,10 @@ class Hashes(NamedTuple):
         offsets = offsets_of(self.counts).tolist()
         return [self.values[start:end] for start, end in zip(offsets, offsets[1:])]
 
+    def as_sets(self) -> list[np.ndarray]:
+        """Each text's distinct hashes in ascending order."""
+        return [own[starts_run(own)] for own in map(np.sort, self.per_text())]
+
 
 def byte_view(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets at which they begin and end."""
@@ -75,14 +79,10 @@ def window_hashes(words: Hashes, width: int) -> Hashes:
     return Hashes(_rolling(words.values, width)[starts], counts)
 
 
-def shingle_sets(words: Hashes, width: int) -> list[np.ndarray]:
-    """Each text's distinct shingles, sorted. With fewer words, the whole sequence is one."""
-    sets = []
-    for own_words, shingles in zip(words.per_text(), window_hashes(words, width).per_text()):
-        if 0 < len(own_words) < width:
-            shingles = _rolling(own_words, len(own_words))
-        ordered = np.sort(shingles)
-        is_new = np.ones(len(ordered), bool)
-        is_new[1:] = ordered[1:] != ordered[:-1]
-        sets.append(ordered[is_new])
-    return sets
+def shingle_hashes(words: Hashes, width: int) -> Hashes:
+    """Like :func:`window_hashes`, but a text with fewer words, if any, is one shingle."""
+    values, counts = window_hashes(words, width)
+    is_short = (counts == 0) & (words.counts > 0)
+    spans = zip(offsets_of(words.counts)[:-1][is_short], words.counts[is_short].tolist())
+    whole = [_rolling(words.values[start : start + count], count)[0] for start, count in spans]
+    return Hashes(np.insert(values, offsets_of(counts)[:-1][is_short], whole), counts + is_short)
