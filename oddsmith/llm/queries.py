@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.llm.corpus import read_table
 from oddsmith.llm.decontamination import Decontaminator
 from oddsmith.llm.exact_dedup import find_exact_copies
+from oddsmith.llm.jaccard_join import jaccard_join
 from oddsmith.llm.mixing import Mixture, repeating_weights
 from oddsmith.llm.secret_scan import scan_secrets
+from oddsmith.llm.substring_dedup import remove_repeated_words
+from oddsmith.llm.suffix_dedup import remove_repeated_bytes
 from oddsmith.llm.token_counts import count_tokens
+from oddsmith.llm.toxicity import train_toxicity_model
 from oddsmith.llm.url_filter import judge_urls, rule_table
 from oddsmith.operators.frames import project
 
+TOXICITY_THRESHOLD = 0.7
 TRAINING_MIXTURE = Mixture(repeating_weights([1, 2, 3]), budget_share=1.0, max_epochs=3)
 URL_RULES = (
     ("allow", "com", "/"),
@@ -24,6 +29,9 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 
+_HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
+_REMOVED = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, how many, and where the closest one is."""
@@ -40,6 +48,47 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links, at 90% Jaccard similarity of three-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of a third of them."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}")
+    return project(
+        train_toxicity_model(docs, labels).score(docs),
+        "doc_id",
+        held_out=_HELD_OUT,
+        score="score",
+        predicted=f"int(score >= {TOXICITY_THRESHOLD}D)",
+    )
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when strings of 100 bytes may appear only once."""
+    return project(
+        remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=100),
+        "doc_id",
+        "n_bytes",
+        n_removed=_REMOVED,
+        n_spans="bigint(size(spans))",
+        kept_sha256="sha2(kept, 256)",
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when all repeated passages of 35 words go."""
+    return project(
+        remove_repeated_words(read_table(spark, data_dir, "documents"), window=35),
+        "doc_id",
+        "n_words",
+        n_removed=_REMOVED,
+        kept_sha256="sha2(kept, 256)",
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in the case of A-Z, and which one stays."""
     return find_exact_copies(read_table(spark, data_dir, "documents"))
