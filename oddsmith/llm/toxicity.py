@@ -8,6 +8,7 @@ regression on these turns the trees' output into a probability. Scoring shuffles
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -118,8 +119,10 @@ def train_toxicity_model(
             .sortWithinPartitions("signature", "label")
             .withColumn("features", array_to_vector("features"))
         )
+        # Leaves of this size cannot single out the odd wrong label.
+        leaf_rows = max(1, math.isqrt(total // 6))
         booster = GBTClassifier(
-            maxIter=trees, maxDepth=depth, maxBins=128, featureSubsetStrategy="0.5", seed=seed
+            maxIter=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=leaf_rows, seed=seed
         )
         fitted = booster.fit(described.where(f"fold >= {CALIBRATION_FOLDS}"))
         unseen = _with_raw_score(described.where(f"fold < {CALIBRATION_FOLDS}"), fitted)
