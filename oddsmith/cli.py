@@ -18,9 +18,11 @@ from oddsmith.runtime import build_session
 _OPTION_STYLES = {
     "str": {"type": str},
     "int": {"type": int},
+    "int | None": {"type": lambda text: None if text == "none" else int(text), "metavar": "N|none"},
     "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "Sequence[date]": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "+"},
     "BoostingSettings": {
         "type": lambda text: BoostingSettings(**json.loads(text)),
         "metavar": "JSON",
@@ -43,7 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            style = _OPTION_STYLES.get(parameter.annotation.removesuffix(" | None"))
+            kind = parameter.annotation
+            style = _OPTION_STYLES.get(kind) or _OPTION_STYLES.get(kind.removesuffix(" | None"))
             if style:
                 option = "--" + parameter.name.replace("_", "-")
                 hint = None if parameter.default is None else f"default: {parameter.default}"

@@ -13,6 +13,7 @@ from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
 from oddsmith.streaming import latest, totals
 from oddsmith.streaming.runner import StreamRunner
+from oddsmith.text.cleaning import SCORING_LENGTH
 
 
 def _runner(
@@ -44,10 +45,14 @@ def stream_daily_sentiment(
 
 
 def stream_post_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    max_length: int | None = SCORING_LENGTH,
 ) -> DataFrame:
     """Score posts as they arrive and keep one sentiment row per market and post."""
-    table = latest.score_posts(_runner(spark, data_dir, output_dir, interval))
+    table = latest.score_posts(_runner(spark, data_dir, output_dir, interval), max_length)
     return table.read().drop(*FETCH_ORDER)
 
 

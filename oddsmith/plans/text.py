@@ -61,12 +61,13 @@ def text_model_inference(
     data_dir: str,
     load_model: Callable[[], stars.TextModel] | None = None,
     batch_size: int = stars.DEFAULT_BATCH_SIZE,
+    max_length: int | None = SCORING_LENGTH,
 ) -> DataFrame:
     """Run a five-class text model over all titles; by default one made from the lexicon."""
     tables = Tables(spark, data_dir)
     posts, lexicon = spread_for_parsing(tables["posts"], "hit_id"), tables["lexicon"]
     if load_model:
-        scored = stars.with_model_scores(posts, "title", load_model, batch_size)
+        scored = stars.with_model_scores(posts, "title", load_model, batch_size, max_length)
     else:
-        scored = stars.with_word_list_scores(posts, lexicon, "title", batch_size=batch_size)
+        scored = stars.with_word_list_scores(posts, lexicon, "title", batch_size, max_length)
     return scored.select(*_STAR_COLUMNS)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import html
+import re
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,19 @@ _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 # Alnum is the ASCII letters and digits; Java matches it several times faster than their ranges.
 _NOT_PLAIN = r"[^\p{Alnum}.,!?'-]+"
 _TOKEN = r"[\p{Alnum}']+"
+_ASCII_TOKEN = re.compile("[a-z0-9']+")
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
+
+# The largest word list that is shipped to executors; it then takes some 100 MB in each worker.
+MAX_SHIPPED_WORDS = 500_000
 
 
 def _unescape(texts: pd.Series) -> pd.Series:
-    return texts.map(html.unescape, na_action="ignore")
+    # Python refuses to read thousands of digits. Eight are already beyond the last character.
+    shortened = texts.str.replace(
+        _LONG_REFERENCE, lambda match: "&#0" + match[1].lstrip("0")[:8], regex=True
+    )
+    return shortened.map(html.unescape, na_action="ignore")
 
 
 def decode_entities(column: str) -> Column:
@@ -83,3 +94,16 @@ def look_up_words(
     """Join tokens with the lexicon entries that meet the condition ``wanted``."""
     entries = derive(lexicon, valence=finite("valence")).where(wanted)
     return join_lookup(words, entries, ["word"], how)
+
+
+def words_of(cleaned: str) -> list[str]:
+    """The lower-case tokens of one cleaned text, for scorers that run inside a task."""
+    return _ASCII_TOKEN.findall(cleaned.lower())
+
+
+def ship_words(entries: DataFrame, max_words: int = MAX_SHIPPED_WORDS) -> Broadcast[dict]:
+    """Broadcast a map from the first column of ``entries`` to the others, after a size check."""
+    rows = entries.limit(max_words + 1).collect()
+    if len(rows) > max_words:
+        raise ValueError(f"The lexicon has over {max_words} words that count, too many to ship.")
+    return entries.sparkSession.sparkContext.broadcast({row[0]: row[1:] for row in rows})

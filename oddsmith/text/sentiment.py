@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from oddsmith.functions.numbers import denoise
-from oddsmith.operators.frames import derive, project, summarise
-from oddsmith.text.cleaning import SCORING_LENGTH, look_up_words, tokens
+from oddsmith.functions.numbers import denoise, finite
+from oddsmith.operators.frames import derive, project
+from oddsmith.text.cleaning import SCORING_LENGTH, clean_text, ship_words, words_of
 
 # The published VADER constants (Hutto and Gilbert, 2014): the step that an intensifier adds, the
 # factor of a negation, how many tokens a negation reaches, and the compound score's damping.
@@ -17,52 +19,52 @@ DAMPING = 15
 
 NEUTRAL_SCORES = {"vader_neg": 0.0, "vader_neu": 1.0, "vader_pos": 0.0, "vader_compound": 0.0}
 
+_MASSES = ("total", "negative", "neutral", "positive")
+_PLAIN_WORD = (0.0, None)
+
+
+def _masses(words: list[str], lexicon: dict[str, tuple]) -> tuple[float, float, float, float]:
+    """The sum of a text's word values, and how much of it is negative, neutral and positive."""
+    total = negative = neutral = positive = 0.0
+    boosted, negated_words = False, 0
+    for word in words:
+        value, word_class = lexicon.get(word, _PLAIN_WORD)
+        if value and boosted:
+            value += BOOST if value > 0 else -BOOST
+        if negated_words > 0:
+            value *= NEGATION
+        total += value
+        if value > 0:
+            positive += 1 + value
+        elif value < 0:
+            negative += 1 - value
+        else:
+            neutral += 1
+        boosted = word_class == "booster"
+        negated_words = NEGATION_REACH if word_class == "negation" else negated_words - 1
+    return total, negative, neutral if words else 1.0, positive
+
 
 def with_sentiment(
-    rows: DataFrame,
-    lexicon: DataFrame,
-    text: str,
-    key: str = "hit_id",
-    max_length: int | None = SCORING_LENGTH,
+    rows: DataFrame, lexicon: DataFrame, text: str, max_length: int | None = SCORING_LENGTH
 ) -> DataFrame:
     """Clean the column ``text`` and add its negative, neutral, positive and compound scores.
 
-    ``key`` must be unique. Tokens are joined with the lexicon and read in order per text, so a
-    task never holds more than one text's tokens at a time.
+    The lexicon is shipped after a size check and each text is scored where it lies.
     """
-    words = look_up_words(
-        tokens(rows, [key], [text], max_length),
-        lexicon.drop("lemma"),
-        "valence != 0 OR word_class IN ('booster', 'negation')",
-        "left",
-    )
-    marked = project(
-        words,
-        key,
-        "position",
-        valence="nvl(valence, 0D)",
-        boosts="word_class <=> 'booster'",
-        negates="word_class <=> 'negation'",
-    )
-    in_text = f"OVER (PARTITION BY {key} ORDER BY position)"
-    negated = " OR ".join(f"lag(negates, {back + 1}) {in_text}" for back in range(NEGATION_REACH))
-    boosted = f"valence + IF(lag(boosts) {in_text}, sign(valence) * {BOOST}D, 0D)"
-    masses = summarise(
-        derive(marked, value=f"({boosted}) * IF({negated}, {NEGATION}D, 1D)"),
-        [key],
-        total="sum(value)",
-        negative="sum(IF(value < 0, 1 - value, 0D))",
-        neutral="count_if(value = 0)",
-        positive="sum(IF(value > 0, 1 + value, 0D))",
-    )
-    mass = "(negative + neutral + positive)"
-    scores = project(
-        masses,
-        key,
-        vader_neg=f"negative / {mass}",
-        vader_neu=f"neutral / {mass}",
-        vader_pos=f"positive / {mass}",
-        vader_compound=denoise(f"total / sqrt(total * total + {DAMPING})"),
-    )
-    defaults = {name: f"nvl({name}, {value}D)" for name, value in NEUTRAL_SCORES.items()}
-    return derive(rows.join(scores, key, "left"), **defaults)
+    entries = project(lexicon, "word", f"nvl({finite('valence')}, 0D) AS valence", "word_class")
+    shipped = ship_words(entries.where("valence != 0 OR word_class IN ('booster', 'negation')"))
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in _MASSES))
+    def masses(texts: pd.Series) -> pd.DataFrame:
+        measured = [_masses(words_of(cleaned), shipped.value) for cleaned in texts]
+        return pd.DataFrame(measured, columns=_MASSES)
+
+    mass = "(_mass.negative + _mass.neutral + _mass.positive)"
+    return derive(
+        rows.withColumn("_mass", masses(clean_text(text, max_length))),
+        vader_neg=f"_mass.negative / {mass}",
+        vader_neu=f"_mass.neutral / {mass}",
+        vader_pos=f"_mass.positive / {mass}",
+        vader_compound=denoise(f"_mass.total / sqrt(_mass.total * _mass.total + {DAMPING})"),
+    ).drop("_mass")

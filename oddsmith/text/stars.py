@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -11,13 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.numbers import is_finite
-from oddsmith.operators.frames import derive, project, summarise
-from oddsmith.text.cleaning import SCORING_LENGTH, clean_text, look_up_words, tokens
+from oddsmith.operators.frames import derive
+from oddsmith.text.cleaning import (
+    MAX_SHIPPED_WORDS,
+    SCORING_LENGTH,
+    clean_text,
+    ship_words,
+    words_of,
+)
 
 STARS = (1, 2, 3, 4, 5)
 DEFAULT_BATCH_SIZE = 64
-# The largest word list that is shipped to executors as a model.
-MAX_MODEL_WORDS = 500_000
 
 TextModel = Callable[[list[str]], Sequence[Sequence[float]]]
 """Maps a batch of texts to five logits each."""
@@ -75,36 +78,25 @@ def with_word_list_scores(
     rows: DataFrame,
     lexicon: DataFrame,
     text: str,
-    key: str = "hit_id",
     batch_size: int = DEFAULT_BATCH_SIZE,
-    max_model_words: int = MAX_MODEL_WORDS,
+    max_length: int | None = SCORING_LENGTH,
+    max_model_words: int = MAX_SHIPPED_WORDS,
 ) -> DataFrame:
     """Score texts with a stand-in for a trained model, made from the lexicon's valences.
 
     With ``s`` the sum of a text's valences, its logits peak at ``3 + 2 * tanh(s / 4)`` stars. A
-    word list that is too large to ship as a model is joined with the tokens instead.
+    word list that is too large to ship as a model is refused.
     """
     valued = lexicon.where(is_finite("valence")).select("word", "valence")
-    entries = valued.limit(max_model_words + 1).collect()
-    if len(entries) > max_model_words:
-        return _with_joined_word_scores(rows, valued, text, key)
-    valences = rows.sparkSession.sparkContext.broadcast(dict(map(tuple, entries)))
+    shipped = ship_words(valued, max_model_words)
 
     def load_model() -> TextModel:
-        valence, split = valences.value, re.compile("[a-z0-9']+").findall
+        valence = {word: value for word, (value,) in shipped.value.items()}
 
         def model(texts: list[str]) -> np.ndarray:
-            sums = [[sum(valence.get(word, 0.0) for word in split(each.lower()))] for each in texts]
+            sums = [[sum(valence.get(word, 0.0) for word in words_of(each))] for each in texts]
             return -np.square(np.array(STARS) - 3 - 2 * np.tanh(np.array(sums) / 4))
 
         return model
 
-    return with_model_scores(rows, text, load_model, batch_size)
-
-
-def _with_joined_word_scores(rows: DataFrame, lexicon: DataFrame, text: str, key: str) -> DataFrame:
-    words = look_up_words(tokens(rows, [key], [text], SCORING_LENGTH), lexicon, "valence != 0")
-    joined = rows.join(summarise(words, [key], _sum="sum(valence)"), key, "left")
-    logits = ", ".join(f"-pow({star} - 3 - 2 * tanh(nvl(_sum, 0D) / 4), 2)" for star in STARS)
-    scored = with_star_scores(project(joined, *rows.columns, _logits=f"array({logits})"), "_logits")
-    return scored.drop("_logits")
+    return with_model_scores(rows, text, load_model, batch_size, max_length)

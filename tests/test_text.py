@@ -16,7 +16,7 @@ from oddsmith.text.cleaning import clean_text
 from oddsmith.text.sentiment import with_sentiment
 from oddsmith.text.stars import with_word_list_scores
 from tests.awkward import LEXICON
-from tests.support import assert_same_rows, by_key, read_table, records, table
+from tests.support import assert_same_rows, at, by_key, read_table, records, table, write_tables
 
 PLAIN = set(string.ascii_letters + string.digits + ".,!?'-")
 
@@ -211,7 +211,7 @@ def test_streamed_posts_keep_their_latest_dated_fetch(spark, any_dir, reader):
     assert_same_rows(records(streams.stream_post_scoring(spark, any_dir)), expected)
 
 
-def test_word_list_model_in_batches_and_by_join(spark, any_dir, reader):
+def test_word_list_model_in_batches(spark, any_dir, reader):
     expected = []
     for post in reader.posts:
         total = sum(map(reader.valence, words_of(cleaned(post["title"]))))
@@ -223,8 +223,38 @@ def test_word_list_model_in_batches_and_by_join(spark, any_dir, reader):
         scored = text.text_model_inference(spark, any_dir, batch_size=batch_size)
         assert_same_rows(records(scored), expected)
     tables = Tables(spark, any_dir)
-    joined = with_word_list_scores(tables["posts"], tables["lexicon"], "title", max_model_words=2)
-    assert_same_rows(records(joined.select(scored.columns)), expected)
+    with pytest.raises(ValueError, match="too many to ship"):
+        with_word_list_scores(tables["posts"], tables["lexicon"], "title", max_model_words=2)
+
+
+def _posts_titled(spark, folder, titles):
+    post = {"market_id": "m", "created_utc": 1.0, "fetched_at": at()}
+    posts = [post | {"hit_id": n, "post_id": str(n), "title": t} for n, t in enumerate(titles)]
+    return write_tables(spark, folder, posts=posts, lexicon=[{"word": "good", "valence": 1.0}])
+
+
+def test_endless_character_references_stop_no_job(spark, tmp_path):
+    # The hostile titles are made up for this test.
+    titles = [f"good &#{'9' * 5000};", f"&#{'0' * 5000}103;ood", f"good &#x{'f' * 5000}"]
+    folder = _posts_titled(spark, tmp_path, titles)
+    plain = records(text.clean_post_text(spark, folder))
+    assert [row["clean_title"] for row in plain] == ["good"] * 3
+    for query in (ingestion.ingest_sentiment, streams.stream_post_scoring):
+        assert [row["vader_compound"] for row in records(query(spark, folder))] == [0.25] * 3
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (ingestion.ingest_sentiment, "vader_compound"),
+        (streams.stream_post_scoring, "vader_compound"),
+        (text.text_model_inference, "bert_score"),
+    ],
+)
+def test_every_scorer_can_read_whole_texts(spark, tmp_path, query, column):
+    folder = _posts_titled(spark, tmp_path, ["filler " * 100 + "good"])
+    cut, whole = (records(query(spark, folder, max_length=n))[0][column] for n in (512, None))
+    assert whole > cut
 
 
 def test_a_callers_model_gets_batches_of_the_chosen_size(spark, awkward_dir):
