@@ -1,9 +1,17 @@
 """Strict JSON parsing.
 
-Spark's parsers stop after the first complete value and ignore what follows. Both functions wrap
-the text in an outer value, so that trailing junk makes the text unreadable as a whole.
+Spark's parsers stop after the first complete value and ignore what follows. So a text is parsed as
+the first element of an array whose second must be the text's own hash. Only a text that is exactly
+one value leaves that hash in second place.
 """
 
+from pyspark.sql import SparkSession
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's equal keys win; Spark would refuse the whole document."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse_document(text: str, declared_type: str, path: str = "") -> str:
     """The part of a JSON text at ``path`` as the declared type.
@@ -11,14 +19,21 @@ def parse_document(text: str, declared_type: str, path: str = "") -> str:
     Null if the text is not complete JSON or the part has another shape. A nested value of the
     wrong shape becomes null by itself and leaves its neighbours intact.
     """
-    wrapped = f"""try_parse_json(concat('[{{"body":', {text}, '}}]'))"""
-    return f"try_variant_get({wrapped}, '$[0].body{path}', '{declared_type}')"
+    wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    is_whole = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
+    part = f"try_variant_get(pair, '$[0]{path}', '{declared_type}')"
+    return f"transform(array({wrapped}), pair -> IF({is_whole}, {part}, NULL))[0]"
 
 
 def parse_numbers(text: str, names: list[str] | tuple[str, ...]) -> str:
-    """A struct of the numbers that a JSON object holds under ``names``.
+    """A struct of the numbers that a JSON object holds under ``names``; null for other text.
 
     Quoted numbers and other types give null; the words NaN and Infinity give those doubles.
     """
     fields = ", ".join(f"{name}: double" for name in names)
-    return f"""from_json(concat('{{"body":', {text}, '}}'), 'body struct<{fields}>').body"""
+    pair = f"""from_json(
+        concat('[', {text}, ',{{"_hash":', xxhash64({text}), '}}]'),
+        'array<struct<{fields}, _hash: bigint>>',
+        map('allowSingleQuotes', 'false'))"""
+    first = f"IF(get(pair, 1)._hash = xxhash64({text}), pair[0], NULL)"
+    return f"transform(array({pair}), pair -> {first})[0]"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from oddsmith.functions.times import from_unix_seconds, utc_day
 from oddsmith.operators.frames import derive, explode_numbered, keep_latest, project
+from oddsmith.text.stars import with_star_scores
 
 FETCH_ORDER = ("fetched_at", "hit_id")
 
@@ -32,6 +33,17 @@ def normalise_posts(posts: DataFrame) -> DataFrame:
     )
 
 
+def as_mentions(scored_posts: DataFrame) -> DataFrame:
+    """Normalised, scored posts that have a creation time, shaped like sentiment scores."""
+    return project(
+        with_star_scores(scored_posts.where("created_at IS NOT NULL")),
+        *("market_id", "vader_compound", "bert_score", "score", *FETCH_ORDER),
+        source="'reddit'",
+        text_id="post_id",
+        ts="created_at",
+    )
+
+
 def comments(posts: DataFrame) -> DataFrame:
     """One row per comment in each post's most recently fetched thread."""
     fetched = posts.where("comments IS NOT NULL").select("post_id", *FETCH_ORDER, "comments")

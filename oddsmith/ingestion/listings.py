@@ -8,26 +8,24 @@ from oddsmith.functions.documents import parse_document
 from oddsmith.functions.numbers import parse_number
 from oddsmith.functions.times import parse_instant
 from oddsmith.ingestion.quality import with_verdict
-from oddsmith.ingestion.responses import read_items, read_payloads
+from oddsmith.ingestion.responses import LANDING_ORDER, read_items, read_payloads
 from oddsmith.operators.frames import derive, keep_latest, project, summarise
 
 REQUIRED_KEYS = ("id", "question", "outcomes", "active")
 OUTCOME = "CASE resolution_outcome WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END"
 
-_LANDING_ORDER = ("fetched_at", "response_id", "position")
-
 
 def _flag(text: str) -> str:
     return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
-def _listed_objects(responses: DataFrame, endpoint: str) -> DataFrame:
+def listed_objects(responses: DataFrame, endpoint: str) -> DataFrame:
     """The objects of a listing. Amounts stay text, so callers can choose doubles or exact cents."""
     price_texts = parse_document("item.outcome_prices", "array<string>")
     return project(
         read_items(responses, endpoint).where("item IS NOT NULL"),
         "run_date",
-        *_LANDING_ORDER,
+        *LANDING_ORDER,
         market_id="string(item.id)",
         question="string(item.question)",
         slug="item.slug",
@@ -47,7 +45,7 @@ def _listed_objects(responses: DataFrame, endpoint: str) -> DataFrame:
 def open_markets(responses: DataFrame) -> DataFrame:
     """One typed row per object in the open-market listings, unvalidated and with repeats."""
     return project(
-        _listed_objects(responses, "open_markets"),
+        listed_objects(responses, "open_markets"),
         *("run_date", "market_id", "question", "slug", "category", "end_date", "active", "closed"),
         liquidity=parse_number("liquidity"),
         volume=parse_number("volume"),
@@ -59,37 +57,38 @@ def open_markets(responses: DataFrame) -> DataFrame:
 def resolved_markets(responses: DataFrame) -> DataFrame:
     """The last word of the closed listings on each resolved market, with its 0/1 outcome."""
     resolved = project(
-        _listed_objects(responses, "closed_markets").where("market_id IS NOT NULL AND resolved"),
+        listed_objects(responses, "closed_markets").where("market_id IS NOT NULL AND resolved"),
         *("market_id", "question", "category", "end_date", "resolution_outcome"),
         f"{OUTCOME} AS outcome",
-        *_LANDING_ORDER,
+        *LANDING_ORDER,
     )
-    return keep_latest(resolved, ["market_id"], _LANDING_ORDER).drop("response_id", "position")
+    return keep_latest(resolved, ["market_id"], LANDING_ORDER).drop("response_id", "position")
 
 
-def _all_listed(responses: DataFrame) -> DataFrame:
-    still_open = _listed_objects(responses, "open_markets")
-    return still_open.unionByName(_listed_objects(responses, "closed_markets"))
+def all_listed(responses: DataFrame) -> DataFrame:
+    """The objects of the open and of the closed listings."""
+    still_open = listed_objects(responses, "open_markets")
+    return still_open.unionByName(listed_objects(responses, "closed_markets"))
 
 
-def market_updates(responses: DataFrame) -> DataFrame:
+def market_updates(listed: DataFrame) -> DataFrame:
     """The latest listed state of every market, shaped like the stored markets table."""
     complete = project(
-        _all_listed(responses).where("market_id IS NOT NULL AND question IS NOT NULL"),
+        listed.where("market_id IS NOT NULL AND question IS NOT NULL"),
         *("market_id", "question", "slug", "category", "end_date", "resolved"),
         "resolution_outcome",
-        *_LANDING_ORDER,
+        *LANDING_ORDER,
         liquidity="try_cast(liquidity AS decimal(18,2))",
         volume="try_cast(volume AS decimal(18,2))",
     )
-    latest = keep_latest(complete, ["market_id"], _LANDING_ORDER)
-    return derive(latest, created_at="fetched_at").drop(*_LANDING_ORDER)
+    latest = keep_latest(complete, ["market_id"], LANDING_ORDER)
+    return derive(latest, created_at="fetched_at").drop(*LANDING_ORDER)
 
 
-def incomplete_objects(responses: DataFrame) -> DataFrame:
+def incomplete_objects(listed: DataFrame) -> DataFrame:
     """Listed objects that cannot be stored because they lack an id or a question."""
     return project(
-        _all_listed(responses).where("market_id IS NULL OR question IS NULL"),
+        listed.where("market_id IS NULL OR question IS NULL"),
         *("run_date", "response_id", "position", "market_id", "question"),
         reason="IF(market_id IS NULL, 'no id', 'no question')",
     )

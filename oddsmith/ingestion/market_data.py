@@ -9,7 +9,7 @@ from oddsmith.functions.times import from_unix_seconds, parse_instant
 from oddsmith.ingestion.responses import read_items
 from oddsmith.operators.frames import derive, project
 
-_ORIGIN = ("response_id", "run_date", "market_id", "token_id")
+_ORIGIN = ("response_id", "run_date", "market_id", "token_id", "fetched_at", "position")
 
 
 def price_points(responses: DataFrame) -> DataFrame:
@@ -21,8 +21,6 @@ def price_points(responses: DataFrame) -> DataFrame:
     return project(
         points,
         *_ORIGIN,
-        "fetched_at",
-        "position",
         ts=from_unix_seconds("seconds"),
         price=parse_number("item.p"),
     )

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.functions.documents import parse_document
+from oddsmith.functions.documents import allow_repeated_keys, parse_document
 from oddsmith.functions.numbers import derived_id
 from oddsmith.functions.times import utc_day
 from oddsmith.operators.frames import derive, explode_numbered, project
@@ -47,6 +47,8 @@ PAYLOADS = {
     ),
 }
 
+# Of two landed items, the greater by these columns came later.
+LANDING_ORDER = ("fetched_at", "response_id", "position")
 RESPONSE_COLUMNS = ("response_id", "market_id", "token_id", "fetched_at", "run_date")
 
 
@@ -70,7 +72,13 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_payloads(responses: DataFrame, endpoint: str) -> DataFrame:
-    """An endpoint's responses with their ``run_date`` and ``payload``, null if unreadable."""
+    """An endpoint's responses with their ``run_date`` and ``payload``, null if unreadable.
+
+    Responses that have been through here before are not parsed again.
+    """
+    if "payload" in responses.columns:
+        return responses
+    allow_repeated_keys(responses.sparkSession)
     path, declared_type = PAYLOADS[endpoint]
     return derive(
         spread_for_parsing(responses.where(f"endpoint = '{endpoint}'"), "response_id"),

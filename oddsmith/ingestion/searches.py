@@ -50,10 +50,11 @@ def merge_batches(points: DataFrame) -> DataFrame:
         " day -> struct(day AS interest_date, int(NULL) AS interest_value))"
     )
     aligned = join_lookup(owners, calendars, ["frame"]).selectExpr(
-        "frame.*", "keyword", "response_id", f"inline(concat(own, {gaps}))"
+        "frame.*", "keyword", "response_id", "fetched_at", f"inline(concat(own, {gaps}))"
     )
     return aligned.select(
-        "market_id", "run_date", "keyword", "interest_date", "response_id", "interest_value"
+        *("market_id", "run_date", "keyword", "interest_date"),
+        *("response_id", "interest_value", "fetched_at"),
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from oddsmith.functions import distributions, times
 from oddsmith.functions.bins import bin_index
-from oddsmith.functions.documents import parse_document
+from oddsmith.functions.documents import parse_document, parse_numbers
 from oddsmith.functions.numbers import parse_number
 from oddsmith.operators.frames import local_frame, project
 from tests.support import INF, NAN, at, records
@@ -77,6 +77,15 @@ def test_only_complete_json_of_the_right_shape_is_read(spark):
     assert_maps(spark, parse_document("x", "array<int>"), cases)
 
 
+def test_nothing_may_follow_a_json_object(spark):
+    # The broken texts are made up for this test.
+    tails = [',"z":1', "}", "}]", ",{}", ",1]", '},{"a":2', " x"]
+    broken = dict.fromkeys(["{'a': 0.5}", '[{"a":0.5}]', *(f'{{"a":0.5}}{end}' for end in tails)])
+    cases = {' {"a": 0.5, "b": "NaN", "c": [1]} ': 0.5, '{"b": {}, "a": 0.5}': 0.5} | broken
+    assert_maps(spark, parse_document("x", "double", ".a"), cases)
+    assert_maps(spark, f"{parse_numbers('x', ['a', 'b', 'c'])}.a", cases)
+
+
 @pytest.mark.parametrize(
     ("formula", "critical_value"),
     [
