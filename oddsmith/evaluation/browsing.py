@@ -11,7 +11,6 @@ from oddsmith.functions.numbers import is_finite, nan_to_null
 from oddsmith.operators.frames import derive, project, summarise, top_per_group
 from oddsmith.operators.joins import join_lookup
 from oddsmith.operators.ordered import number_rows
-from oddsmith.sources.tables import run_sql
 
 LABEL_LENGTH = 40
 
@@ -57,15 +56,10 @@ def prediction_history(
     predictions: DataFrame, markets: DataFrame, market_id: str | None
 ) -> DataFrame:
     """All forecasts for one market, numbered in time order."""
-
-    def of_market(name: str, rows: DataFrame) -> DataFrame:
-        statement = f"SELECT * FROM {name} WHERE market_id = :market_id"
-        return run_sql(rows.sparkSession, {name: rows}, statement, {"market_id": market_id})
-
-    numbered = number_rows(
-        of_market("predictions", predictions), ["market_id"], ["prediction_date", "prediction_id"]
-    )
-    market = of_market("markets", markets).drop("created_at").limit(1)
+    is_chosen = F.col("market_id") == market_id
+    order = ["prediction_date", "prediction_id"]
+    numbered = number_rows(predictions.where(is_chosen), ["market_id"], order)
+    market = markets.where(is_chosen).drop("created_at").limit(1)
     return join_lookup(_presented(numbered), market, ["market_id"]).select(
         *("prediction_id", "position", "market_id", "model_name", "model_version"),
         *("prediction_date", "predicted_probability", "actual_outcome", "brier_score"),

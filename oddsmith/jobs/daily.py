@@ -70,9 +70,11 @@ def run_daily(
 
     requested = Landing(tables, workspace, run_dates)
     errors = with_retries("validation", requested.check_listings, retry_delay_seconds)
-    landing = requested.on([day for day in errors if not errors[day]])
-    if landing.days:
-        listed = stage("markets", landing.markets).select("run_date", "market_id").dropna()
+    valid = [day for day in errors if not errors[day]]
+    landing = requested.on(valid)
+    markets = stage("markets", lambda: requested.on(errors).markets(skip=errors.keys() - valid))
+    if valid:
+        listed = markets.select("run_date", "market_id").dropna()
         run_concurrently(
             tables.spark,
             lambda: stage("prices", lambda: landing.prices(listed)),

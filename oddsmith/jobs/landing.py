@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from oddsmith.functions.times import utc_day, utc_midnight
 from oddsmith.ingestion import forum, listings, market_data, searches
-from oddsmith.ingestion.responses import unreadable_responses
+from oddsmith.ingestion.responses import read_payloads, unreadable_responses
 from oddsmith.operators.frames import derive, keep_latest, summarise, union_all
 from oddsmith.operators.joins import join_lookup
-from oddsmith.runtime import map_concurrently, run_concurrently
+from oddsmith.runtime import cached, map_concurrently, run_concurrently
 from oddsmith.sources.lake import DATE_PARTS, on_days
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
+from oddsmith.text.cleaning import SCORING_LENGTH
 from oddsmith.text.sentiment import with_sentiment
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,8 @@ class Landing:
     """Ingests the fetches of ``days``, or of all days if that is None.
 
     Each method writes one source and returns its rows as read back from the lake. A response that
-    cannot be read costs only its own rows, and is listed under ``unreadable_<endpoint>``.
+    cannot be read costs only its own rows, and is listed under ``unreadable_<endpoint>``. A rerun
+    replaces each day that it covers, also one that no longer yields a row.
     """
 
     tables: Tables
@@ -51,6 +53,13 @@ class Landing:
             rows = rows.where(f"fetched_at >= {start} AND fetched_at < {end}")
         return rows if self.days is None else rows.where(on_days(FETCH_DAY, self.days))
 
+    def fetch_days(self, table: str = "api_responses") -> list[date]:
+        """The chosen days, or else all on which the table has a fetch."""
+        if self.days is not None:
+            return sorted(self.days)
+        days = self.tables[table].selectExpr(FETCH_DAY).distinct()
+        return sorted(day for (day,) in days.collect())
+
     def check_listings(self) -> dict[date, list[str]]:
         """Validate each day's open listing, file the report and return every day's errors."""
         report = self._file("listing_checks", listings.validate_listings(self.fetched()))
@@ -61,41 +70,55 @@ class Landing:
                 log.warning("The market listing of %s is invalid: %s", day, "; ".join(messages))
         return errors
 
-    def markets(self, source: str = "markets") -> DataFrame:
-        """The open listings as they are, without validation."""
-        return self._file_parsed(source, "open_markets", listings.open_markets(self.fetched()))
+    def markets(self, source: str = "markets", skip: Collection[date] = ()) -> DataFrame:
+        """The open listings as they are, without validation. Days to ``skip`` become empty."""
+        wanted = f"NOT {on_days('run_date', skip)}"
+        return self._file_parsed(
+            source, "open_markets", lambda pages: listings.open_markets(pages).where(wanted)
+        )
 
     def valid_markets(self) -> DataFrame:
-        """The open listings of the days that pass validation; other days write no markets."""
+        """The open listings of the days that pass validation; other days hold no markets."""
         errors = self.check_listings()
-        return self.on([day for day in errors if not errors[day]]).markets()
+        return self.markets(skip=[day for day in errors if errors[day]])
 
     def prices(self, listed: DataFrame | None = None) -> DataFrame:
         """Price points, of all markets or of the (run_date, market_id) pairs in ``listed``."""
-        points = market_data.price_points(self.fetched()).drop("fetched_at", "position")
-        source = "prices" if listed is None else "listed_prices"
-        return self._file_parsed(source, "prices", _only(points, listed), ["token_id", "ts"])
+        return self._file_parsed(
+            "prices" if listed is None else "listed_prices",
+            "prices",
+            lambda histories: _only(market_data.price_points(histories), listed),
+            ["token_id", "ts"],
+        )
 
     def trades(self) -> DataFrame:
         """Trades, repeats included."""
-        trades = market_data.trades(self.fetched())
-        return self._file_parsed("trades", "trades", trades, ["token_id", "ts"])
+        return self._file_parsed("trades", "trades", market_data.trades, ["token_id", "ts"])
 
     def trends(self) -> DataFrame:
         """Search interest, one row per keyword and date."""
-        points = searches.interest_points(self.fetched()).drop("fetched_at")
-        return self._file_parsed("trends", "interest", points)
+        return self._file_parsed("trends", "interest", searches.interest_points)
 
-    def sentiment(self, listed: DataFrame | None = None) -> DataFrame:
+    def sentiment(
+        self, listed: DataFrame | None = None, max_length: int | None = SCORING_LENGTH
+    ) -> DataFrame:
         """Posts with all their fields and their titles' sentiment; ``listed`` as for prices."""
         posts = _only(forum.normalise_posts(self.fetched("posts")), listed)
         source = "sentiment" if listed is None else "listed_sentiment"
-        return self._file(source, with_sentiment(posts, self.tables["lexicon"], "title"))
+        scored = with_sentiment(posts, self.tables["lexicon"], "title", max_length)
+        return self._file(source, scored, table="posts")
 
     def books(self) -> DataFrame:
         """Order books, once each, with numeric levels, best prices and spread."""
         books = keep_latest(self.fetched("order_books"), ["book_id"], ["fetched_at"])
-        return self._file("books", derive(market_data.typed_books(books), run_date=FETCH_DAY))
+        typed = derive(market_data.typed_books(books), run_date=FETCH_DAY)
+        return self._file("books", typed, table="order_books")
+
+    def listed_objects(self, endpoint: str) -> DataFrame:
+        """Every object of the open or the closed listings, with its place in the landing order."""
+        return self._file_parsed(
+            endpoint, endpoint, lambda pages: listings.listed_objects(pages, endpoint)
+        )
 
     def unreadable(self, endpoint: str) -> DataFrame:
         """The responses of an endpoint whose body is of no use, with the reason."""
@@ -107,7 +130,7 @@ class Landing:
 
         def copy(name: str) -> tuple[DataFrame, DataFrame]:
             rows = self.fetched(name)
-            lake.write(name, rows, FETCH_DAY)
+            lake.write(name, rows, FETCH_DAY, days=self.days or ())
             stored = derive(lake.read_dated(name, rows.schema), source=f"'{name}'")
             return stored.select(*keys, "market_id"), lake.list_files(f"source={name}")
 
@@ -116,18 +139,33 @@ class Landing:
         sizes = summarise(files, keys, n_files="count(*)", n_bytes="sum(n_bytes)")
         return contents.join(sizes, keys)
 
-    def _file(self, source: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
-        self.workspace.lake.write(source, rows, "run_date", sort_by)
-        return self.workspace.lake.read(source, rows.schema, self.days)
+    def _file(
+        self,
+        source: str,
+        rows: DataFrame,
+        sort_by: Sequence[str] = (),
+        table: str = "api_responses",
+    ) -> DataFrame:
+        lake = self.workspace.lake
+        days = self.fetch_days(table) if lake.holds(source) else self.days
+        lake.write(source, rows, "run_date", sort_by, days or ())
+        return lake.read(source, rows.schema, days)
 
     def _file_parsed(
-        self, source: str, endpoint: str, rows: DataFrame, sort_by: Sequence[str] = ()
+        self,
+        source: str,
+        endpoint: str,
+        to_rows: Callable[[DataFrame], DataFrame],
+        sort_by: Sequence[str] = (),
     ) -> DataFrame:
-        filed, _ = run_concurrently(
-            self.tables.spark,
-            lambda: self._file(source, rows, sort_by),
-            lambda: self.unreadable(endpoint),
-        )
+        """File an endpoint's rows and its unreadable responses from one parse of each body."""
+        with cached(read_payloads(self.fetched(), endpoint)) as parsed:
+            unreadable = unreadable_responses(parsed, endpoint)
+            filed, _ = run_concurrently(
+                self.tables.spark,
+                lambda: self._file(source, to_rows(parsed), sort_by),
+                lambda: self._file(f"unreadable_{endpoint}", unreadable),
+            )
         return filed
 
 

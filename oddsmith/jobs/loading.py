@@ -7,11 +7,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from oddsmith.features.snapshots import SNAPSHOT_KEY
 from oddsmith.jobs.updating import PRICE_KEY, PRICE_REVISION_ORDER
 from oddsmith.operators.frames import derive, keep_latest, local_frame, project, summarise
-from oddsmith.operators.joins import join_lookup
+from oddsmith.operators.joins import join_lookup, join_null_safe
 from oddsmith.runtime import map_concurrently, run_concurrently
-from oddsmith.sources.stored_table import merge_rows
+from oddsmith.sources.stored_table import replace_keys
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
 
@@ -27,7 +28,7 @@ class Constraints(NamedTuple):
     """What a table demands of its rows; the conditions are SQL."""
 
     key: tuple[str, ...] = ()
-    # Decides among rows of one key. Without it the input has each key once, and wins.
+    # Decides among rows of one key. Without it, all input rows replace the stored ones.
     newest_by: tuple[str, ...] = ()
     # Rows that are exempt from the key; they are all kept, repeats included.
     keyless: str = "false"
@@ -46,7 +47,7 @@ CONSTRAINTS = {
         newest_by=("fetched_at", "interest_value"),
         keyless="market_id IS NULL",
     ),
-    "feature_store": Constraints(("snapshot_id",)),
+    "feature_store": Constraints(SNAPSHOT_KEY),
     "predictions": Constraints(("prediction_id",)),
     "model_metadata": Constraints(("metadata_id",), needs_market=False),
 }
@@ -63,7 +64,7 @@ def _with_reason(rows: DataFrame, markets: DataFrame, rules: Constraints) -> Dat
 
 def _combine(stored: DataFrame, accepted: DataFrame, rules: Constraints) -> DataFrame:
     if rules.key and not rules.newest_by:
-        return merge_rows(stored, accepted, rules.key)
+        return replace_keys(stored, accepted, rules.key)
     # A keyless row ends up with as many copies as the store or the input has, whichever is more.
     old, new = stored.where(rules.keyless), accepted.where(rules.keyless)
     combined = new.unionByName(old.exceptAll(new))
@@ -73,6 +74,16 @@ def _combine(stored: DataFrame, accepted: DataFrame, rules: Constraints) -> Data
     return combined
 
 
+def _read_back(stored: DataFrame, accepted: DataFrame, rules: Constraints) -> int:
+    """How many stored rows stand for the ``accepted`` ones; other jobs' rows are not counted."""
+    stored = stored.select(accepted.columns)
+    own = stored.where(rules.keyless).intersectAll(accepted.where(rules.keyless))
+    if rules.key:
+        keyed = stored.where(f"NOT ({rules.keyless})")
+        own = own.union(join_null_safe(keyed, accepted.select(*rules.key), rules.key, "semi"))
+    return own.count()
+
+
 def _rejects(checked: DataFrame, rules: Constraints) -> DataFrame:
     """Each distinct rejected row with its reason and number of ``copies``."""
     ledger = derive(checked.where("reason IS NOT NULL"), copies="1")
@@ -95,8 +106,9 @@ def load_store(tables: Tables, workspace: Workspace) -> DataFrame:
 
         def write_accepted() -> int:
             accepted = checked.where("reason IS NULL").drop("reason")
+            was_empty = store.is_empty()
             store.merge(accepted, rules.key or rows.columns, partial(_combine, rules=rules))
-            return store.read().count()
+            return store.read().count() if was_empty else _read_back(store.read(), accepted, rules)
 
         def write_rejected() -> list[int]:
             rejected = workspace.save_report(f"rejected_{name}", _rejects(checked, rules))

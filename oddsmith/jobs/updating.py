@@ -1,4 +1,4 @@
-"""Jobs that change store tables. An empty store table starts as a copy of its input table."""
+"""Jobs that change store tables. Each first adds the input rows that its table lacks."""
 
 from __future__ import annotations
 
@@ -10,38 +10,48 @@ from oddsmith.evaluation.forecasts import settle
 from oddsmith.features.assembly import all_features
 from oddsmith.features.price_series import IS_USABLE, REVISION_ORDER
 from oddsmith.features.snapshots import save_snapshots
-from oddsmith.ingestion.listings import incomplete_objects, market_updates
+from oddsmith.ingestion.listings import all_listed, incomplete_objects, market_updates
 from oddsmith.ingestion.market_data import price_points
+from oddsmith.ingestion.responses import LANDING_ORDER
 from oddsmith.operators.frames import derive, keep_latest
 from oddsmith.runtime import run_concurrently
 from oddsmith.sources.stored_table import StoredTable
 from oddsmith.sources.tables import Tables
-from oddsmith.sources.workspace import Workspace
+from oddsmith.sources.workspace import LAYOUTS, Workspace
 
-PRICE_KEY = ("ts", "token_id")
+PRICE_KEY = LAYOUTS["price_history"].key
 PRICE_REVISION_ORDER = (*REVISION_ORDER, "market_id")
+IS_STORABLE_PRICE = f"token_id IS NOT NULL AND {IS_USABLE}"
 
 
-def upsert_markets(tables: Tables, workspace: Workspace) -> StoredTable:
-    """Merge the landed listings into the markets; unusable objects go to ``incomplete_markets``."""
-    responses = tables["api_responses"]
+def upsert_markets(
+    tables: Tables, workspace: Workspace, listed: DataFrame | None = None
+) -> StoredTable:
+    """Merge listed objects, by default all that landed; unusable ones go to a report."""
+    listed = all_listed(tables["api_responses"]) if listed is None else listed
     store, _ = run_concurrently(
         tables.spark,
         lambda: workspace.seeded_store("markets", tables["markets"]),
-        lambda: workspace.save_report("incomplete_markets", incomplete_objects(responses)),
+        lambda: workspace.save_report("incomplete_markets", incomplete_objects(listed)),
     )
-    store.upsert(market_updates(responses), ["market_id"], insert_only=["created_at"])
+    store.upsert(market_updates(listed), ["market_id"], insert_only=["created_at"])
     return store
 
 
-def upsert_prices(tables: Tables, workspace: Workspace) -> StoredTable:
-    """Merge landed price points into the price table; only the periods they touch are rewritten."""
-    usable = f"token_id IS NOT NULL AND {IS_USABLE}"
-    history = keep_latest(tables["price_history"].where(usable), PRICE_KEY, PRICE_REVISION_ORDER)
-    landed = price_points(tables["api_responses"]).where(usable)
-    newest = keep_latest(landed, PRICE_KEY, ["fetched_at", "response_id", "position"])
+def newest_prices(points: DataFrame) -> DataFrame:
+    """The usable point that landed last for each token and instant."""
+    return keep_latest(points.where(IS_STORABLE_PRICE), PRICE_KEY, LANDING_ORDER)
+
+
+def upsert_prices(
+    tables: Tables, workspace: Workspace, points: DataFrame | None = None
+) -> StoredTable:
+    """Merge price points, by default all that landed; only their partitions are rewritten."""
+    points = price_points(tables["api_responses"]) if points is None else points
+    given = tables["price_history"].where(IS_STORABLE_PRICE)
+    history = keep_latest(given, PRICE_KEY, PRICE_REVISION_ORDER)
     store = workspace.seeded_store("price_history", history)
-    store.upsert(newest.select(history.columns), PRICE_KEY)
+    store.upsert(newest_prices(points).select(history.columns), PRICE_KEY)
     return store
 
 
@@ -51,18 +61,19 @@ def snapshot_features(tables: Tables, store: StoredTable, snapshot_date: date) -
     save_snapshots(store, derive(features, snapshot_date=f"DATE '{snapshot_date.isoformat()}'"))
 
 
-def settle_predictions(tables: Tables, workspace: Workspace) -> StoredTable:
+def settle_predictions(given: DataFrame, markets: DataFrame, workspace: Workspace) -> StoredTable:
     """Store outcomes and Brier scores; a forecast counts as updated if its outcome changed."""
-    store, markets = workspace.store("predictions"), tables["markets"]
 
     def settled(predictions: DataFrame) -> DataFrame:
         return derive(settle(predictions, markets), action="IF(changed, 'updated', 'kept')")
 
+    store = workspace.store("predictions")
     if store.is_empty():
-        store.replace(settled(tables["predictions"]))
-    else:
-        compared = settle(derive(store.read(), stored_score="brier_score"), markets)
-        stale = compared.where("changed OR NOT brier_score <=> stored_score")
-        dates = stale.select("prediction_date").distinct()
-        store.merge(dates, dates.columns, lambda stored, _: settled(stored))
+        store.replace(settled(given))
+        return store
+    stored = workspace.seeded_store("predictions", given).read()
+    compared = settle(derive(stored, stored_score="brier_score"), markets)
+    stale = compared.where("changed OR NOT brier_score <=> stored_score")
+    dates = stale.select("prediction_date").distinct()
+    store.merge(dates, dates.columns, lambda rows, _: settled(rows))
     return store

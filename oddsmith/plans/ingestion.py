@@ -11,6 +11,7 @@ from oddsmith.jobs.landing import Landing
 from oddsmith.plans.arguments import as_days
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
+from oddsmith.text.cleaning import SCORING_LENGTH
 
 
 def _landing(
@@ -39,14 +40,15 @@ def ingest_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Write every landed price point to the lake, typed and in time order per token."""
-    return _landing(spark, data_dir, output_dir, run_date).prices()
+    return _landing(spark, data_dir, output_dir, run_date).prices().drop("fetched_at", "position")
 
 
 def ingest_trades(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Write every landed trade to the lake, typed."""
-    return _landing(spark, data_dir, output_dir, run_date).trades().drop("run_date")
+    trades = _landing(spark, data_dir, output_dir, run_date).trades()
+    return trades.drop("run_date", "fetched_at", "position")
 
 
 def ingest_order_books(
@@ -57,10 +59,14 @@ def ingest_order_books(
 
 
 def ingest_sentiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    max_length: int | None = SCORING_LENGTH,
 ) -> DataFrame:
     """Normalise forum posts, score their titles and write both to the lake."""
-    posts = _landing(spark, data_dir, output_dir, run_date).sentiment()
+    posts = _landing(spark, data_dir, output_dir, run_date).sentiment(max_length=max_length)
     return posts.select(
         *("hit_id", "run_date", "market_id", "post_id", "subreddit", "author", "created_at"),
         *("score", "title", "selftext", "vader_neg", "vader_neu", "vader_pos", "vader_compound"),
@@ -76,7 +82,7 @@ def ingest_search_interest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Write landed search-interest batches to the lake as one row per keyword and date."""
-    return _landing(spark, data_dir, output_dir, run_date).trends()
+    return _landing(spark, data_dir, output_dir, run_date).trends().drop("fetched_at")
 
 
 def ingest_related_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +93,7 @@ def ingest_related_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_interest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align each market's keyword batches on date; a repeated keyword keeps its first batch."""
     responses = Tables(spark, data_dir)["api_responses"]
-    return searches.merge_batches(searches.interest_points(responses))
+    return searches.merge_batches(searches.interest_points(responses)).drop("fetched_at")
 
 
 def lake_partition_inventory(

@@ -30,12 +30,22 @@ class Lake:
     spark: SparkSession
     root: str
 
-    def write(self, source: str, rows: DataFrame, day: str, sort_by: Sequence[str] = ()) -> None:
+    def write(
+        self,
+        source: str,
+        rows: DataFrame,
+        day: str,
+        sort_by: Sequence[str] = (),
+        days: Collection[date] = (),
+    ) -> None:
         """File ``rows`` under the date expression ``day``.
 
-        Days that occur in ``rows`` are replaced and all others are left alone, so a rerun adds no
-        duplicates. A large day is spread over many files of even size, each sorted by ``sort_by``.
+        The ``days`` and those that occur in ``rows`` are replaced, if need be by nothing, and all
+        others are left alone. A large day is spread over even files, each sorted by ``sort_by``.
         """
+        parts = (f"year={each.year}/month={each.month}/day={each.day}" for each in days)
+        folders = [f"{self._folder(source)}/{part}" for part in parts]
+        files_before = {folder: Files(self.spark, folder).names() for folder in folders}
         dated = derive(rows, **{part: f"{part}({day})" for part in DATE_PARTS})
         (
             cluster_for_write(dated, DATE_PARTS)
@@ -44,11 +54,18 @@ class Lake:
             .partitionBy(*DATE_PARTS)
             .parquet(self._folder(source), mode="overwrite")
         )
+        for folder, names in files_before.items():
+            if names and names == Files(self.spark, folder).names():
+                rows.limit(0).write.parquet(folder, mode="overwrite")
+
+    def holds(self, source: str) -> bool:
+        """Whether the source has ever been written."""
+        return Files(self.spark, self._folder(source)).exists()
 
     def read_dated(self, source: str, schema: StructType) -> DataFrame:
         """A source's rows with the year, month and day of their folder."""
         declared = f"{schema.toNullable().toDDL()}, {_DATE_SCHEMA}"
-        if not Files(self.spark, self._folder(source)).exists():
+        if not self.holds(source):
             return local_frame(self.spark, [], declared)
         return self.spark.read.schema(declared).parquet(self._folder(source))
 

@@ -44,10 +44,15 @@ def merge_rows(
     return project(both, **{column: merged(column) for column in stored.columns} | {ACTION: action})
 
 
+def replace_keys(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``source``, and the stored ones whose key it lacks. Either may repeat a key."""
+    return union_all([join_null_safe(stored, source.select(*keys), keys, "anti"), source])
+
+
 class Partitioning(NamedTuple):
-    """An integer SQL ``expression`` with a modest number of values, and the ``column`` it reads."""
+    """An integer SQL ``expression`` with a modest number of values, and the columns it reads."""
 
-    column: str | None = None
+    columns: Sequence[str] = ()
     expression: str = "0"
 
 
@@ -123,13 +128,18 @@ class StoredTable:
         return self._folders(self._state()["partitions"].items())
 
     def _state(self) -> dict:
-        partition_by = f"nvl(bigint({self._partitioning.expression}), 0)"
-        empty = {"version": 0, "folder": None, "partition_by": partition_by, "partitions": {}}
-        return self._versions.current() or empty
+        return self._versions.current() or {
+            "version": 0,
+            "folder": None,
+            "partition_by": f"nvl(bigint({self._partitioning.expression}), 0)",
+            "partition_columns": list(self._partitioning.columns),
+            "partitions": {},
+        }
 
     def _touched(self, state: dict, source: DataFrame, keys: Sequence[str]) -> set[str]:
         values = source.selectExpr(state["partition_by"])
-        if self._partitioning.column not in (None, *keys):
+        columns = state.get("partition_columns")
+        if columns is None or not set(columns) <= set(keys):
             # The key does not tell where a row lies, so the stored key columns are searched.
             stored = self._scan(state["partitions"].items(), self.schema)
             matches = join_null_safe(stored, source.select(*keys), keys, "semi")
@@ -155,7 +165,7 @@ class StoredTable:
         placed = derive(project(rows, **typed), **{_PARTITION: state["partition_by"]})
         folder = fresh_name()
         target = f"{self.path}/{folder}"
-        clustered = cluster_for_write(placed, [_PARTITION] if self._partitioning.column else [])
+        clustered = cluster_for_write(placed, [_PARTITION] if self._partitioning.columns else [])
         clustered.write.partitionBy(_PARTITION).parquet(target)
         names = [name for name in Files(self.spark, target).names() if name.startswith(_PARTITION)]
         self._commit(state, folder, kept | dict.fromkeys(names, folder))
@@ -165,6 +175,7 @@ class StoredTable:
             state,
             schema=self.schema,
             partition_by=state["partition_by"],
+            partition_columns=state.get("partition_columns"),
             folder=folder,
             partitions=partitions,
         )

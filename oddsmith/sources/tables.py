@@ -1,4 +1,7 @@
-"""The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The input tables: one Parquet file or folder per table, named ``<table>.parquet``.
+
+The output folder of the jobs can stand in for that, so every query can read what they stored.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.schemas import TABLE_SCHEMAS
+from oddsmith.sources.files import Files
+from oddsmith.sources.stored_table import Partitioning, StoredTable
 
 
 @dataclass(frozen=True)
@@ -19,7 +24,11 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        schema, files = TABLE_SCHEMAS[name], Files(self.spark, str(self.folder))
+        if not files.exists(f"{name}.parquet") and files.exists(f"store/{name}"):
+            path = f"{self.folder}/store/{name}"
+            return StoredTable(self.spark, path, schema, Partitioning()).read()
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
         """The table as a stream of its files, which also picks up files that are added later."""

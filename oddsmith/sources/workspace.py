@@ -2,33 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from oddsmith.functions.times import utc_day
-from oddsmith.runtime import scratch_folder
+from oddsmith.operators.frames import union_all
+from oddsmith.operators.joins import join_null_safe
+from oddsmith.runtime import scratch_folder, shuffle_partitions
 from oddsmith.schemas import TABLE_SCHEMAS
 from oddsmith.sources.lake import Lake
 from oddsmith.sources.stored_table import Partitioning, StoredTable
 from oddsmith.sources.tables import run_sql
 from oddsmith.sources.versions import Versions, read_document, write_document
 
-# Session setting: how many days share a partition in a newly created table.
+# Session settings for newly created tables: how many days share a partition, and into how many
+# buckets of tokens a day of prices is cut.
 PARTITION_DAYS_SETTING = "spark.oddsmith.partitionDays"
+DAY_BUCKETS_SETTING = "spark.oddsmith.dayBuckets"
 DEFAULT_PARTITION_DAYS = 28
+_SHUFFLE_PARTITIONS_PER_DAY_BUCKET = 256
 
-# The store tables, each with the column by which it is partitioned.
+
+class StoreLayout(NamedTuple):
+    """What identifies a row of a store table, and what decides its partition."""
+
+    key: tuple[str, ...]
+    dated_by: str | None = None
+    bucketed_by: tuple[str, ...] = ()
+    # A SQL condition for rows that have no identity and are told apart by all their values.
+    keyless: str | None = None
+
+
+# The application's own seven tables.
 STORE_TABLES = {
-    "markets": None,
-    "price_history": "ts",
-    "sentiment_scores": "ts",
-    "search_interest": "interest_date",
-    "feature_store": "snapshot_date",
-    "predictions": "prediction_date",
-    "model_metadata": None,
+    "markets": StoreLayout(("market_id",)),
+    "price_history": StoreLayout(("ts", "token_id"), "ts", ("token_id",)),
+    "sentiment_scores": StoreLayout(
+        ("text_id", "market_id", "source"), "ts", keyless="text_id IS NULL"
+    ),
+    "search_interest": StoreLayout(("interest_date", "market_id", "keyword"), "interest_date"),
+    "feature_store": StoreLayout(("market_id", "snapshot_date"), "snapshot_date"),
+    "predictions": StoreLayout(("prediction_id",), "prediction_date"),
+    "model_metadata": StoreLayout(("metadata_id",)),
+}
+# With the rest of the history, which is stored once landed data are merged into it.
+LAYOUTS = STORE_TABLES | {
+    "trades": StoreLayout(("trade_id",), "ts"),
+    "order_books": StoreLayout(("book_id", "fetched_at"), "fetched_at"),
 }
 # Columns that jobs add to the stored form of a table.
 _ADDED_COLUMNS = {"predictions": ", brier_score double", "model_metadata": ", importance_rank int"}
@@ -42,26 +65,44 @@ class Workspace:
         self.root = str(root or scratch_folder(spark, "output"))
         self.lake = Lake(spark, f"{self.root}/lake")
 
-    def table(self, name: str, schema: str, dated_by: str | None = None) -> StoredTable:
-        """The table at a relative path, partitioned by spans of a date or timestamp column."""
-        partitioning = Partitioning()
+    def table(
+        self, name: str, schema: str, dated_by: str | None = None, bucketed_by: Sequence[str] = ()
+    ) -> StoredTable:
+        """The table at a relative path, partitioned by days, by a hash of some columns, or both.
+
+        An upsert whose key holds all these columns reads only the partitions that it changes.
+        """
+        period, buckets = "0", shuffle_partitions(self.spark)
         if dated_by:
             is_date = StructType.fromDDL(schema)[dated_by].dataType == DateType()
-            day = dated_by if is_date else utc_day(dated_by)
-            span = int(self.spark.conf.get(PARTITION_DAYS_SETTING, str(DEFAULT_PARTITION_DAYS)))
-            partitioning = Partitioning(dated_by, f"unix_date({day}) DIV {span}")
+            # A table that is large enough for buckets has single days unless told otherwise.
+            usual_span = 1 if bucketed_by else DEFAULT_PARTITION_DAYS
+            span = int(self.spark.conf.get(PARTITION_DAYS_SETTING, str(usual_span)))
+            period = f"unix_date({dated_by if is_date else utc_day(dated_by)}) DIV {span}"
+            usual = buckets // _SHUFFLE_PARTITIONS_PER_DAY_BUCKET + 1
+            buckets = int(self.spark.conf.get(DAY_BUCKETS_SETTING, str(usual)))
+        if bucketed_by:
+            period = f"{period} * {buckets} + pmod(xxhash64({', '.join(bucketed_by)}), {buckets})"
+        partitioning = Partitioning([*filter(None, [dated_by]), *bucketed_by], period)
         return StoredTable(self.spark, f"{self.root}/{name}", schema, partitioning)
 
     def store(self, name: str) -> StoredTable:
-        """One of the seven store tables."""
-        schema = TABLE_SCHEMAS[name] + _ADDED_COLUMNS.get(name, "")
-        return self.table(f"store/{name}", schema, STORE_TABLES[name])
+        """One of the store tables."""
+        schema, layout = TABLE_SCHEMAS[name] + _ADDED_COLUMNS.get(name, ""), LAYOUTS[name]
+        return self.table(f"store/{name}", schema, layout.dated_by, layout.bucketed_by)
 
-    def seeded_store(self, name: str, first_rows: DataFrame) -> StoredTable:
-        """A store table, filled with ``first_rows`` if it holds nothing yet."""
-        table = self.store(name)
+    def seeded_store(self, name: str, given: DataFrame) -> StoredTable:
+        """A store table, after adding those of the ``given`` rows whose key it lacks."""
+        table, layout = self.store(name), LAYOUTS[name]
         if table.is_empty():
-            table.replace(first_rows)
+            table.replace(given)
+            return table
+        missing = join_null_safe(given, table.read().select(*layout.key), layout.key, "anti")
+        if layout.keyless:
+            unseen = given.where(layout.keyless).exceptAll(table.read().where(layout.keyless))
+            missing = missing.where(f"NOT ({layout.keyless})").union(unseen)
+        # All columns together tell where a row lies, so no stored partition is searched.
+        table.merge(missing, missing.columns, lambda *both: union_all(both))
         return table
 
     def create_store(self) -> list[str]:

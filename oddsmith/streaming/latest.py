@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame
 
 from oddsmith.features.price_series import IS_USABLE, price_series
 from oddsmith.features.prices import MOMENTUM, SPANS, with_price_statistics
-from oddsmith.functions.times import from_unix_seconds
-from oddsmith.ingestion.forum import FETCH_ORDER
+from oddsmith.ingestion.forum import FETCH_ORDER, as_mentions, normalise_posts
 from oddsmith.jobs.updating import PRICE_KEY, PRICE_REVISION_ORDER
 from oddsmith.operators.frames import derive, project, summarise, top_per_group
 from oddsmith.runtime import run_concurrently
 from oddsmith.sources.stored_table import StoredTable
 from oddsmith.streaming.runner import StreamRunner
+from oddsmith.text.cleaning import SCORING_LENGTH
 from oddsmith.text.sentiment import with_sentiment
-from oddsmith.text.stars import with_star_scores
 
 _MOMENTUM_SCHEMA = (
     "market_id string, last_ts timestamp, current_price double, "
@@ -74,31 +73,28 @@ def track_momentum(runner: StreamRunner) -> StoredTable:
     """Each market's latest price and momentum, stored with the last 30 ``points`` behind them.
 
     Points are never withdrawn, so one that has left the last 30 cannot matter again. Each batch is
-    cut down to 30 points per market before it meets the table, however busy the market is. Markets
-    that have gone quiet lie in old partitions, which are not rewritten.
+    cut down to 30 points per market before it meets the table, however busy the market is. A batch
+    reads and rewrites only the buckets of its own markets.
     """
-    table = runner.workspace.table("live/price_momentum", _MOMENTUM_SCHEMA, dated_by="last_ts")
+    keys = ["market_id"]
+    table = runner.workspace.table("live/price_momentum", _MOMENTUM_SCHEMA, bucketed_by=keys)
     runner.run(
         "price_momentum",
         runner.read("price_history"),
-        lambda batch, _: table.merge(_momentum(batch), ["market_id"], _merge_momentum),
+        lambda batch, _: table.merge(_momentum(batch), keys, _merge_momentum),
     )
     return table
 
 
-def score_posts(runner: StreamRunner) -> StoredTable:
+def score_posts(runner: StreamRunner, max_length: int | None = SCORING_LENGTH) -> StoredTable:
     """One sentiment row per market and post, from its latest fetch that has a creation time."""
-    table = runner.workspace.table("live/post_scores", _POST_SCORES_SCHEMA, dated_by="ts")
+    keys = ["market_id", "text_id"]
+    table = runner.workspace.table("live/post_scores", _POST_SCORES_SCHEMA, bucketed_by=keys)
 
     def handle(batch: DataFrame, _: int) -> None:
-        dated = derive(batch, ts=from_unix_seconds("created_utc")).where("ts IS NOT NULL")
-        scores = project(
-            with_sentiment(with_star_scores(dated), runner.tables["lexicon"], "title"),
-            *("market_id", "ts", "vader_compound", "bert_score", "score", *FETCH_ORDER),
-            text_id="post_id",
-            source="'reddit'",
-        )
-        table.upsert_latest(scores, ["market_id", "text_id"], FETCH_ORDER)
+        scored = with_sentiment(batch, runner.tables["lexicon"], "title", max_length)
+        table.upsert_latest(as_mentions(scored), keys, FETCH_ORDER)
 
-    runner.run("post_scoring", runner.read("posts").drop("comments", "selftext"), handle)
+    posts = normalise_posts(runner.read("posts")).drop("comments", "selftext")
+    runner.run("post_scoring", posts, handle)
     return table

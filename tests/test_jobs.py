@@ -169,6 +169,76 @@ def test_settling_again_picks_up_newly_resolved_markets(spark, tmp_path):
     assert scores == {1: (False, None), 2: (True, 0.0625)}
 
 
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("upsert_markets", "markets"),
+        ("upsert_price_history", "price_history"),
+        ("save_feature_snapshots", "feature_store"),
+        ("settle_predictions", "predictions"),
+    ],
+)
+def test_input_rows_that_arrive_between_two_runs_are_stored(spark, tmp_path, name, source):
+    folder = write_tables(spark, tmp_path / "in")
+    for number in (1, 2):
+        row = dict.fromkeys(["market_id", "token_id"], str(number))
+        row |= {"snapshot_id": number, "snapshot_date": day(), "features": "{}"}
+        row |= {"prediction_id": number, "prediction_date": day(), "ts": at(), "price": 0.5}
+        add_file(spark, folder, source, [row])
+        stored = all_queries()[name](spark, folder, tmp_path / "out")
+        assert len(by_key(stored, "market_id")) == number
+
+
+def test_three_writers_of_the_feature_store_leave_every_key_once(spark, awkward_dir, tmp_path):
+    def stored_keys():
+        rows = Tables(spark, tmp_path)["feature_store"]
+        return set(by_key(rows, "market_id", "snapshot_date"))
+
+    runs.daily_ingestion_run(spark, awkward_dir, tmp_path)
+    of_daily_run = stored_keys()
+    saved = store.save_feature_snapshots(spark, awkward_dir, tmp_path)
+    alone = run_duckdb(awkward_dir, store_sql.SAVE_FEATURE_SNAPSHOTS)
+    expected = of_daily_run | {(row["market_id"], row["snapshot_date"]) for row in alone}
+    assert set(by_key(saved, "market_id", "snapshot_date")) == expected
+    report = records(store.load_store_tables(spark, awkward_dir, tmp_path))
+    assert_same_rows(report, run_duckdb(awkward_dir, store_sql.LOAD_STORE_TABLES))
+    assert stored_keys() == expected
+
+
+LISTING = '{"id": "m", "question": "q", "outcomes": "[]", "active": true, "tag": 1, "tag": 2}'
+
+
+@pytest.mark.parametrize(
+    ("name", "endpoint", "source", "body", "corrected"),
+    [
+        ("ingest_price_history", "prices", "prices", '{"history": [{"t": 1}]}', '{"history": []}'),
+        ("ingest_price_history", "prices", "unreadable_prices", "<html>", '{"history": []}'),
+        ("ingest_markets", "open_markets", "markets", f"[{LISTING}]", f"[{LISTING}, {LISTING}]"),
+    ],
+)
+def test_a_rerun_empties_a_day_that_no_longer_has_rows(
+    spark, tmp_path, name, endpoint, source, body, corrected
+):
+    def run(label, bodies):
+        responses = [
+            {"response_id": days, "endpoint": endpoint, "fetched_at": at(days), "body": text}
+            for days, text in bodies.items()
+        ]
+        folder = write_tables(spark, tmp_path / label, api_responses=responses)
+        result = records(all_queries()[name](spark, folder, tmp_path / "out"))
+        in_lake = spark.read.parquet(f"{tmp_path}/out/lake/source={source}").collect()
+        return result, sorted(row.run_date for row in in_lake)
+
+    assert run("first", {0: body, 1: body})[1] == [day(0), day(1)]
+    assert run("second", {1: corrected}) == ([], [day(0)])
+
+
+def test_reading_a_history_leaves_the_callers_views_alone(spark, awkward_dir):
+    spark.range(3).createOrReplaceTempView("markets")
+    store.market_prediction_history(spark, awkward_dir)
+    assert spark.table("markets").count() == 3
+
+
 def test_the_archive_holds_every_row_unchanged(spark, awkward_dir, tmp_path):
     report = ingestion.lake_partition_inventory(spark, awkward_dir, tmp_path)
     expected = " UNION ALL ".join(
@@ -208,7 +278,7 @@ def test_full_analysis_gives_the_same_counts_twice(spark, small_dir, tmp_path):
         "evaluation": 2,
     }
     for _ in range(2):
-        report = records(runs.full_analysis_run(spark, small_dir, tmp_path))
+        report = records(runs.full_analysis_run(spark, small_dir, tmp_path, budget="small"))
         assert [(row["stage"], row["n_rows"]) for row in report] == list(expected.items())
 
 

@@ -9,8 +9,8 @@ from pyspark.errors import SparkRuntimeException
 from oddsmith.operators.frames import derive, local_frame
 from oddsmith.runtime import materialize, shared_folder
 from oddsmith.sources.database import Database, embedded_database
-from oddsmith.sources.workspace import PARTITION_DAYS_SETTING, Workspace
-from tests.support import by_key, day, only_row, records, table
+from oddsmith.sources.workspace import DAY_BUCKETS_SETTING, PARTITION_DAYS_SETTING, Workspace
+from tests.support import at, by_key, day, only_row, records, table
 
 SCHEMA = "id int, due date, note string, author string"
 
@@ -63,6 +63,27 @@ def test_a_row_whose_date_changes_leaves_its_old_partition(spark, notes):
     assert len(notes.live_folders()) == 2
 
 
+def test_a_late_price_rewrites_only_its_own_day_and_bucket(spark, workspace):
+    points = [{"token_id": str(n), "ts": at(d), "price": 0.5} for n in range(30) for d in (0, 1)]
+    spark.conf.set(DAY_BUCKETS_SETTING, "4")
+    prices = workspace.seeded_store("price_history", table(spark, "price_history", points))
+    spark.conf.unset(DAY_BUCKETS_SETTING)
+    before = set(prices.live_folders())
+    late = table(spark, "price_history", [{"token_id": "7", "ts": at(hours=3), "price": 0.1}])
+    prices.upsert(late, ["ts", "token_id"])
+    assert (len(before), len(before - set(prices.live_folders()))) == (8, 1)
+    assert prices.read().count() == 61
+
+
+def test_seeding_again_adds_only_what_is_new_even_without_a_key(spark, workspace):
+    mention = {"market_id": "m", "source": "news", "ts": at()}
+    first = [mention, mention | {"text_id": "a"}, mention | {"text_id": "a"}]
+    more = [*first, mention, mention | {"text_id": "b"}]
+    for given in (first, more, more):
+        stored = workspace.seeded_store("sentiment_scores", table(spark, "sentiment_scores", given))
+        assert stored.read().count() == len(given)
+
+
 def test_the_newest_of_many_versions_is_found(workspace):
     output = workspace.output("often")
     for number in range(1, 20):

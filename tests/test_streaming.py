@@ -73,3 +73,26 @@ def test_rejects_are_set_aside_and_never_replace_a_good_price(spark, tmp_path):
     assert only_row(streams.stream_price_upsert(spark, folder, tmp_path / "out")) == good
     rejects = records(Workspace(spark, tmp_path / "out").read_report("rejected_prices/0"))
     assert {row["reason"] for row in rejects} == {"no price", "price out of range", "no time"}
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_price_upsert", "stream_price_momentum", "stream_post_scoring"]
+)
+def test_a_batch_reads_no_partition_that_it_does_not_touch(spark, tmp_path, monkeypatch, name):
+    def row(number):
+        ids = dict.fromkeys(["market_id", "token_id", "post_id"], str(number)) | {"hit_id": number}
+        return ids | {"ts": at(number), "price": 0.5, "created_utc": 1.0, "fetched_at": at(50)}
+
+    folder = write_tables(spark, tmp_path / "in", **{SOURCES[name]: list(map(row, range(12)))})
+    all_queries()[name](spark, folder, tmp_path / "out")
+    add_file(spark, folder, SOURCES[name], [row(3)])
+    scan, scanned = StoredTable._scan, []
+
+    def counting_scan(self, partitions, schema):
+        scanned.append(len(partitions))
+        return scan(self, partitions, schema)
+
+    monkeypatch.setattr(StoredTable, "_scan", counting_scan)
+    assert all_queries()[name](spark, folder, tmp_path / "out").count() == 12
+    in_batch, for_the_result = scanned
+    assert in_batch == 1 < for_the_result
