@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +14,20 @@ from oddsmith.features.prices import price_features
 from oddsmith.features.sentiment import sentiment_features
 from oddsmith.features.trading import book_features, trade_features
 from oddsmith.features.trends import trend_features
+from oddsmith.functions.times import within_days
 from oddsmith.operators.frames import derive, project
 from oddsmith.operators.history import history_keys
-from oddsmith.operators.sizes import fits_broadcast
-from oddsmith.runtime import run_concurrently
-from oddsmith.sources.tables import Tables
-
-HISTORY_TABLES = ("price_history", "trades", "order_books", "sentiment_scores", "search_interest")
-History = Tables | Mapping[str, DataFrame]
-"""Gives the ``HISTORY_TABLES`` by name."""
+from oddsmith.operators.joins import join_lookup
+from oddsmith.runtime import materialize, run_concurrently
+
+# The tables that features are computed from, and the column that dates each row.
+HISTORY_TABLES = {
+    "price_history": "ts",
+    "trades": "ts",
+    "order_books": "fetched_at",
+    "sentiment_scores": "ts",
+    "search_interest": "interest_date",
+}
 
 # least() and greatest() skip nulls, so their inputs are tested first.
 INTERACTIONS = {
@@ -41,16 +48,35 @@ INTERACTIONS = {
 }
 
 
+class History(Protocol):
+    """Gives the ``HISTORY_TABLES`` by name, as ``Tables`` or a dict of frames does."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 def narrowed(history: History, markets: DataFrame) -> History:
-    """The history without other markets' rows, if ``markets`` is small enough to broadcast.
+    """The history of ``markets`` alone, so that no other market's rows are sorted or windowed."""
+    wanted = materialize(markets.select("market_id").distinct())
+    return {name: join_lookup(history[name], wanted, ["market_id"]) for name in HISTORY_TABLES}
 
-    This only saves work. A longer list would cost a shuffle of its own, so it is not applied.
-    """
-    wanted = markets.select("market_id")
-    if not fits_broadcast(wanted):
-        return history
-    wanted = F.broadcast(wanted)
-    return {name: history[name].join(wanted, "market_id", "semi") for name in HISTORY_TABLES}
+
+@dataclass(frozen=True)
+class Excerpt:
+    """The history of one market and a range of days, where given. The filters reach the scans."""
+
+    history: History
+    market_id: str | None = None
+    first_day: date | None = None
+    last_day: date | None = None
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows, dated_by = self.history[name], HISTORY_TABLES[name]
+        if self.market_id is not None:
+            rows = rows.where(F.col("market_id") == self.market_id)
+        if dict(rows.dtypes)[dated_by] != "date":
+            return rows.where(within_days(dated_by, self.first_day, self.last_day))
+        rows = rows.where(f"{dated_by} >= DATE '{self.first_day}'" if self.first_day else "true")
+        return rows.where(f"{dated_by} <= DATE '{self.last_day}'" if self.last_day else "true")
 
 
 def _priced_markets(history: History, cutoffs: DataFrame | None, with_books: bool) -> DataFrame:
@@ -97,8 +123,10 @@ def all_features(markets: DataFrame, history: History) -> DataFrame:
 def features_as_of(snapshots: DataFrame, history: History) -> DataFrame:
     """All 53 features for each (market_id, snapshot_date), from the rows dated up to then.
 
-    Each input row is read once, however many snapshot dates its market has.
+    The work per input row is the same however many snapshot dates its market has, and rows after
+    the last date are not read.
     """
-    cutoffs = project(snapshots, "market_id", day="snapshot_date").dropna().distinct()
-    rows = _side_by_side(cutoffs, history, cutoffs)
+    cutoffs = materialize(project(snapshots, "market_id", day="snapshot_date").dropna().distinct())
+    last_day = cutoffs.selectExpr("max(day)").first()[0]
+    rows = _side_by_side(cutoffs, Excerpt(history, last_day=last_day), cutoffs)
     return rows.selectExpr("market_id", "day AS snapshot_date", *FEATURE_NAMES)

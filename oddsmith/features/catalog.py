@@ -79,6 +79,20 @@ TREND_FEATURES = tuple(CATALOG["trend"])
 INTERACTION_FEATURES = tuple(CATALOG["interaction"])
 FEATURE_NAMES = MARKET_FEATURES + SENTIMENT_FEATURES + TREND_FEATURES + INTERACTION_FEATURES
 
+_COUNTS = ("trade_count_24h", "mention_count", "mention_count_reddit", "mention_count_twitter")
+_FLAGS = (
+    "price_above_ma30",
+    "is_extreme_price",
+    "trend_breakout_flag",
+    "divergence_flag",
+    "contrarian_signal",
+)
+FEATURE_TYPES = (
+    dict.fromkeys(FEATURE_NAMES, "double")
+    | dict.fromkeys(_COUNTS, "bigint")
+    | dict.fromkeys(_FLAGS, "int")
+)
+
 
 def feature_catalog(spark: SparkSession) -> DataFrame:
     """The catalog as a frame of 53 rows; ``feature`` is the index in ``FEATURE_NAMES``."""

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 
 from oddsmith.features.price_series import price_series
 from oddsmith.functions.times import utc_midnight
-from oddsmith.operators.frames import derive, summarise, top_per_group, union_all
+from oddsmith.operators.frames import derive, project, summarise, top_per_group, union_all
+from oddsmith.operators.joins import join_lookup
 from oddsmith.operators.ordered import BEFORE, CHUNK, SO_FAR, WHOLE, OrderedGroups, over
+from oddsmith.runtime import materialize
 
 # The lengths of the arrays recent_prices and recent_returns, which list the newest value first.
 TAIL_LENGTHS = {"price": 60, "return": 30}
@@ -35,6 +37,34 @@ def last_prices(series: DataFrame, n_points: int) -> DataFrame:
     return summarise(last, ["market_id"], recent_prices=_newest_first("price", "age"))
 
 
+def latest_tails(prices: DataFrame) -> DataFrame:
+    """Each market's last prices, and as many of its last returns as its volatility can use.
+
+    Only tails are sorted. No volatility reaches past the infinite return that leaves a price of 0,
+    so the one stay at 0 to look behind is a current one; just those markets are read again.
+    """
+    n_prices, n_returns = TAIL_LENGTHS["price"], TAIL_LENGTHS["return"]
+    marked = derive(price_series(prices), is_zero="price = 0")
+    tails = materialize(
+        summarise(
+            top_per_group(marked, ["market_id", "is_zero"], "ts DESC", n_prices, "age"),
+            ["market_id"],
+            recent_prices=f"slice({_newest_first('price', '-unix_micros(ts)')}, 1, {n_prices})",
+            last_above_zero="max(IF(is_zero, NULL, ts))",
+        )
+    )
+    sunk = materialize(tails.where("recent_prices[0] = 0").select("market_id", "last_above_zero"))
+    earlier = join_lookup(prices, sunk, ["market_id"]).where("ts <= last_above_zero")
+    falls = project(
+        last_prices(price_series(earlier), n_returns),
+        "market_id",
+        moves="array_prepend(recent_prices, 0D)",
+    )
+    moving = derive(tails.join(falls, "market_id", "left"), moves="nvl(moves, recent_prices)")
+    step = "(previous, at) -> IF(previous > 0, moves[at] / previous - 1, double('inf'))"
+    return derive(moving, recent_returns=f"transform(slice(moves, 2, {n_returns}), {step})")
+
+
 def chunked_series(prices: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:
     """The series in chunks. A cutoff joins it as a row without a price at the end of its day."""
     timeline = price_series(prices).drop("fetched_at")

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from oddsmith.features.price_series import price_series
-from oddsmith.features.price_tails import chunked_series, final_tails, last_prices, running_tails
+from oddsmith.features.price_tails import (
+    chunked_series,
+    final_tails,
+    last_prices,
+    latest_tails,
+    running_tails,
+)
 from oddsmith.functions.numbers import NOISE, array_sum, denoise, finite
 from oddsmith.operators.frames import derive, project, summarise, union_all
 from oddsmith.operators.history import history_keys
@@ -89,11 +95,11 @@ def price_volatility(prices: DataFrame) -> DataFrame:
 
 def price_features(prices: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:
     """The 13 features that come from prices."""
-    chunked = chunked_series(prices, cutoffs)
     if cutoffs is None:
-        tails = final_tails(chunked)
+        tails = latest_tails(prices)
     else:
-        tails = running_tails(chunked).where("day IS NOT NULL AND size(recent_prices) > 0")
+        tails = running_tails(chunked_series(prices, cutoffs))
+        tails = tails.where("day IS NOT NULL AND size(recent_prices) > 0")
     return project(
         _with_return_statistics(with_price_statistics(tails)),
         *history_keys(cutoffs),

@@ -11,6 +11,7 @@ from oddsmith.functions.times import utc_day
 from oddsmith.operators.frames import derive, project, summarise
 from oddsmith.operators.history import history_keys, summarise_history
 from oddsmith.operators.ordered import BEFORE, over, running_totals
+from oddsmith.runtime import materialize
 
 NAMED_SOURCES = ("reddit", "twitter")
 # Scores this close to 0 take no side.
@@ -134,6 +135,7 @@ def _drift_sums(scores: DataFrame, cutoffs: DataFrame | None) -> DataFrame:
         )
 
     # Each cutoff has its own middle. It is looked up by bucket of positions, which has no hot key.
+    numbered = materialize(numbered.drop("text_id", "copies_total", "valued_total", "mass_total"))
     daily = summarise(derive(numbered, day=utc_day("ts")), ["market_id", "day"], **_DRIFT_SUMS)
     totals = derive(_sum_up_to(daily, cutoffs), middle="mention_count DIV 2")
     size = _POSITIONS_PER_BUCKET

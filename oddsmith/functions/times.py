@@ -1,5 +1,7 @@
 """Time formulas. Days are UTC days whatever the session's time zone is."""
 
+from datetime import date
+
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 1440 * MICROS_PER_MINUTE
 
@@ -80,3 +82,10 @@ def period_label(day: str, freq: str) -> str:
     if freq not in labels:
         raise ValueError(f"freq must be one of {', '.join(labels)}, not {freq!r}")
     return labels[freq]
+
+
+def within_days(instant: str, first: date | None, last: date | None) -> str:
+    """Whether an instant lies in a range of UTC days, as comparisons that a scan can skip by."""
+    start = first and f"{instant} >= TIMESTAMP '{first.isoformat()} 00:00:00Z'"
+    end = last and f"{instant} <= TIMESTAMP '{last.isoformat()} 23:59:59.999999Z'"
+    return f"{start or 'true'} AND {end or 'true'}"

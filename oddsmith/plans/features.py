@@ -1,18 +1,40 @@
-"""Features of every market, by family and all together."""
+"""Features of every market, by family and all together.
+
+Where a query takes ``market_id``, ``first_day`` and ``last_day``, it reads only that market's rows
+and only those dated in that range of UTC days, both ends included.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.features import assembly, price_series, prices, sentiment, trading, trends
+from oddsmith.plans.arguments import as_date, matching
 from oddsmith.sources.tables import Tables
 
 _TREND_SLOPES = ("trend_slope_7d", "trend_slope_30d", "trend_acceleration")
 
 
-def price_candles(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
+def _history(
+    spark: SparkSession, data_dir: str, market_id: str | None, *days: date | None
+) -> assembly.History:
+    bounds = (day and as_date(day) for day in days)
+    return assembly.Excerpt(Tables(spark, data_dir), market_id, *bounds)
+
+
+def price_candles(
+    spark: SparkSession,
+    data_dir: str,
+    minutes: int = 60,
+    market_id: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Resample every market's prices to candles of 1, 5, 15, 60 or 1440 minutes."""
-    return price_series.price_candles(Tables(spark, data_dir)["price_history"], minutes)
+    history = _history(spark, data_dir, market_id, first_day, last_day)
+    return price_series.price_candles(history["price_history"], minutes)
 
 
 def price_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +74,15 @@ def order_book_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.book_features(Tables(spark, data_dir)["order_books"])
 
 
-def market_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_features(
+    spark: SparkSession,
+    data_dir: str,
+    market_id: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """All 22 price, volume and order-book features of each market that has prices."""
-    return assembly.market_features(Tables(spark, data_dir))
+    return assembly.market_features(_history(spark, data_dir, market_id, first_day, last_day))
 
 
 def sentiment_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,13 +148,21 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembly.interaction_features(tables["markets"], tables)
 
 
-def compute_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def compute_all_features(
+    spark: SparkSession,
+    data_dir: str,
+    market_id: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """All 53 features of every stored market."""
-    tables = Tables(spark, data_dir)
-    return assembly.all_features(tables["markets"], tables)
+    markets = matching(Tables(spark, data_dir)["markets"], "market_id", market_id)
+    return assembly.all_features(markets, _history(spark, data_dir, market_id, first_day, last_day))
 
 
-def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_features(
+    spark: SparkSession, data_dir: str, market_id: str | None = None
+) -> DataFrame:
     """All 53 features as of each stored snapshot date, from the rows dated up to then."""
-    tables = Tables(spark, data_dir)
-    return assembly.features_as_of(tables["feature_store"], tables)
+    snapshots = matching(Tables(spark, data_dir)["feature_store"], "market_id", market_id)
+    return assembly.features_as_of(snapshots, _history(spark, data_dir, market_id))

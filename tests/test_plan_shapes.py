@@ -45,3 +45,26 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     plan = plan_of(store.latest_feature_snapshots(spark, small_dir, market_id="42"))
     assert "EqualTo(market_id,42)" in plan
     assert "created_at" not in plan
+
+
+def test_a_market_and_a_range_of_days_reach_the_scan(spark, small_dir):
+    days = {"first_day": "2024-03-01", "last_day": "2024-03-31"}
+    candles = features.price_candles(spark, small_dir, market_id="77001", **days)
+    scan = candles._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    pushed = scan.metadata().apply("PushedFilters")
+    for wanted in ("EqualTo(market_id,77001)", "GreaterThanOrEqual(ts", "LessThanOrEqual(ts"):
+        assert wanted in pushed
+    in_march = "market_id = '77001' AND candle_start >= '2024-03-01 00:00:00Z'"
+    in_march += " AND candle_start < '2024-04-01 00:00:00Z'"
+    assert 0 < candles.count() == features.price_candles(spark, small_dir).where(in_march).count()
+
+
+def test_sentiment_is_scored_where_the_posts_lie(spark, small_dir):
+    plan = plan_of(text.lexicon_sentiment(spark, small_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
+
+
+def test_features_of_past_days_number_the_mentions_beforehand(spark, small_dir):
+    plan = plan_of(features.point_in_time_features(spark, small_dir))
+    assert len(re.findall(r"FileScan parquet \[[^]]*vader_compound", plan)) == 1
+    assert plan.count("Exchange hashpartitioning") <= 25
