@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections import Counter
 from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +18,7 @@ from oddsmith.functions.numbers import derived_id
 from oddsmith.models import boosting, dataset
 from oddsmith.models.boosting import BoostedModel, BoostingSettings, SearchBudget, Trial
 from oddsmith.models.dataset import Classifier
-from oddsmith.models.logistic import LogisticModel, fit_tuned_logistic
+from oddsmith.models.logistic import LogisticModel, fit_logistic, fit_tuned_logistic
 from oddsmith.operators.frames import derive, local_frame, project
 from oddsmith.runtime import materialize, run_concurrently
 from oddsmith.sources.tables import Tables
@@ -91,23 +91,29 @@ def tuned_settings(workspace: Workspace) -> BoostingSettings:
     return BoostingSettings(**workspace.read_document("tuning")["best_settings"])
 
 
-def record_importance(workspace: Workspace, model: BoostedModel) -> DataFrame:
+def record_importance(
+    workspace: Workspace,
+    model: BoostedModel,
+    importance_type: str = "gain",
+    trained_at: datetime | None = None,
+) -> DataFrame:
     """Store the model's feature ranking in the model metadata, and return it.
 
-    It takes the place of this model version's earlier ranking.
+    It takes the place of the ranking that was recorded here before.
     """
-    ranked = [(*item, rank) for rank, item in enumerate(model.ranked_importance(), start=1)]
+    shares = model.ranked_importance(importance_type)
+    ranked = [(*item, rank) for rank, item in enumerate(shares, start=1)]
+    own_id = derived_id(f"'{BOOSTED}'", f"'{MODEL_VERSION}'", "feature_name")
     ranking = local_frame(workspace.spark, ranked, RANKING_SCHEMA)
     run = derive(
         ranking,
-        metadata_id=derived_id(f"'{BOOSTED}'", f"'{MODEL_VERSION}'", "feature_name"),
+        metadata_id=own_id,
         model_name=f"'{BOOSTED}'",
         model_version=f"'{MODEL_VERSION}'",
-        trained_at=f"timestamp_micros({time.time_ns() // 1000})",
+        trained_at=f"TIMESTAMP '{(trained_at or datetime.now(UTC)).isoformat()}'",
     ).withColumnRenamed("importance", "importance_score")
-    others = f"NOT (model_name = '{BOOSTED}' AND model_version <=> '{MODEL_VERSION}')"
     store = workspace.store("model_metadata")
-    store.replace(store.read().where(others).unionByName(run))
+    store.replace(store.read().where(f"metadata_id != {own_id}").unionByName(run))
     return ranking
 
 
@@ -190,24 +196,37 @@ def evaluate_models(data: TrainingData, workspace: Workspace, models: Models) ->
     return results
 
 
-def score_open_markets(tables: Tables, workspace: Workspace) -> DataFrame:
+def refit_models(data: TrainingData, workspace: Workspace) -> None:
+    """Fit both models on all labelled rows, the trees with the tuned settings, and save them."""
+    settings, path = tuned_settings(workspace), workspace.model_path
+    run_concurrently(
+        workspace.spark,
+        lambda: boosting.fit_boosted_trees(data.rows, settings).save(path(BOOSTED)),
+        lambda: fit_logistic(data.rows).save(path(LOGISTIC)),
+    )
+
+
+def forecast_open_markets(
+    snapshots: DataFrame, markets: DataFrame, given: DataFrame, workspace: Workspace
+) -> DataFrame:
     """Score each unresolved market's latest snapshot with the saved models and store the forecasts.
 
-    A forecast's id follows from its market, model and date, so a rerun replaces it and no other.
+    They join the ``given`` forecasts and never replace one. A forecast's id follows from its
+    market, model and date, so a rerun replaces it and no other.
     """
     models = {name: load_model(workspace, name) for name in MODEL_TYPES}
-    unresolved = tables["markets"].where("resolved IS NOT TRUE")
-    snapshots = latest_snapshots(tables["feature_store"]).join(unresolved, "market_id", "left_semi")
+    unresolved = markets.where("resolved IS NOT TRUE")
+    latest = latest_snapshots(snapshots).join(unresolved, "market_id", "left_semi")
     scored = _by_model(
-        _with_probabilities(parse_features(snapshots, "market_id", "snapshot_date"), models),
+        _with_probabilities(parse_features(latest, "market_id", "snapshot_date"), models),
         "predicted_probability",
         *("market_id", f"'{MODEL_VERSION}' AS model_version", "snapshot_date AS prediction_date"),
     )
     identity = ["market_id", "model_name", "model_version", "prediction_date"]
     forecasts, store = run_concurrently(
-        tables.spark,
+        workspace.spark,
         lambda: materialize(scored.select(*identity, "predicted_probability")),
-        lambda: workspace.seeded_store("predictions", tables["predictions"]),
+        lambda: workspace.seeded_store("predictions", given),
     )
     rows = derive(
         forecasts,
@@ -216,5 +235,6 @@ def score_open_markets(tables: Tables, workspace: Workspace) -> DataFrame:
         brier_score="double(NULL)",
         created_at="current_timestamp()",
     )
-    store.upsert(rows, ["prediction_id", *identity])
+    new = rows.join(given.select("prediction_id"), "prediction_id", "left_anti")
+    store.upsert(new, ["prediction_id", *identity], insert_only=["created_at"])
     return forecasts

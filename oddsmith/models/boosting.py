@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 from statistics import fmean
 
@@ -19,7 +19,8 @@ from oddsmith.functions.numbers import double
 from oddsmith.models.dataset import N_FOLDS, SEED
 from oddsmith.models.layout import training_layout
 from oddsmith.operators.frames import derive, summarise
-from oddsmith.runtime import cached, map_concurrently, shared_folder
+from oddsmith.runtime import cached, map_concurrently, scratch_folder, shared_folder
+from oddsmith.sources.files import Files
 from oddsmith.sources.versions import Versions, read_document, write_document
 
 # Missing features lie below all real values, so a tree can split on their absence.
@@ -50,6 +51,16 @@ class SearchBudget:
 
 
 BUDGETS = {"full": SearchBudget(30, 100, 1000), "small": SearchBudget(2, 5, 10)}
+# Besides gain: how often the trees split on a feature, and how many rows such a split parts.
+_SPLIT_MEASURES = {"splits": "count(*)", "cover": "avg(rawCount)"}
+IMPORTANCE_TYPES = ("gain", *_SPLIT_MEASURES)
+
+
+def search_budget(name: str = "full", n_trials: int | None = None) -> SearchBudget:
+    """A named budget, with another number of trials if one is given."""
+    if name not in BUDGETS or (n_trials is not None and n_trials < 1):
+        raise ValueError(f"budget must be one of {', '.join(BUDGETS)}, with at least one trial")
+    return replace(BUDGETS[name], n_trials=n_trials or BUDGETS[name].n_trials)
 
 
 @dataclass(frozen=True)
@@ -85,12 +96,27 @@ class BoostedModel:
         margin = vector_to_array(scored["_margins"])[1]
         return scored.select(*rows.columns, (2 * margin).alias(name))
 
-    def ranked_importance(self) -> list[tuple[str, float]]:
-        """The features that the trees split on and their share of the gain, largest first."""
-        shares = zip(self.features, self.trees.featureImportances.toArray().tolist(), strict=True)
-        used = [(name, share) for name, share in shares if share > 0]
+    def ranked_importance(self, importance_type: str = "gain") -> list[tuple[str, float]]:
+        """The features that the trees split on and their share of a measure, largest first."""
+        if importance_type not in IMPORTANCE_TYPES:
+            raise ValueError(f"importance_type must be one of {', '.join(IMPORTANCE_TYPES)}")
+        if importance_type == "gain":
+            amounts = dict(enumerate(self.trees.featureImportances.toArray().tolist()))
+        else:
+            amounts = self._measure_splits(_SPLIT_MEASURES[importance_type])
+        total = math.fsum(amounts.values())
+        used = [(self.features[at], amount / total) for at, amount in amounts.items() if amount > 0]
         return sorted(used, key=lambda item: (-item[1], item[0]))
 
+    def _measure_splits(self, measure: str) -> dict[int, float]:
+        """Spark shows the nodes of its trees only in their saved form."""
+        spark = SparkSession.active()
+        folder = scratch_folder(spark, "trees")
+        self.trees.save(folder)
+        Files(spark, folder).remove_at_exit()
+        nodes = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+        return dict(summarise(nodes, ["split.featureIndex"], amount=measure).collect())
+
     def save(self, path: str) -> None:
         """Save the trees with their settings and feature names."""
         spark = SparkSession.active()

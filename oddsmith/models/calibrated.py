@@ -17,6 +17,9 @@ from oddsmith.models.platt import fit_sigmoids
 from oddsmith.operators.frames import project, union_all
 from oddsmith.runtime import map_concurrently, materialize, run_concurrently
 
+# The isotonic maps travel with the model; this many steps are 32 MB.
+MAX_SHIPPED_STEPS = 1_000_000
+
 
 @dataclass(frozen=True)
 class CalibratedFold:
@@ -70,9 +73,11 @@ def calibrate(rows: DataFrame, models: Sequence[Classifier]) -> CalibratedClassi
     held_out = materialize(union_all(project(part, "fold", "p", y="outcome") for part in unseen))
     steps, fitted = run_concurrently(
         spark,
-        lambda: isotonic_steps(held_out, ["fold"]).collect(),
+        lambda: isotonic_steps(held_out, ["fold"]).take(MAX_SHIPPED_STEPS + 1),
         lambda: fit_sigmoids(held_out, ["fold"]).collect(),
     )
+    if len(steps) > MAX_SHIPPED_STEPS:
+        raise ValueError(f"The isotonic maps have over {MAX_SHIPPED_STEPS} steps.")
     sigmoids = {row.fold: (row.slope, row.intercept) for row in fitted}
 
     def calibrated(fold: int) -> CalibratedFold:

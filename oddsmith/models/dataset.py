@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from oddsmith.functions.numbers import double, sigmoid
 from oddsmith.operators.frames import derive, project, summarise
+from oddsmith.operators.joins import join_lookup
 from oddsmith.operators.ordered import number_at_random
+from oddsmith.runtime import materialize
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -58,6 +60,19 @@ def split_and_folds(
     )
 
 
+def split_by_market(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add ``class_markets``, ``split`` and ``fold``, which are the same for all rows of a market.
+
+    A market's snapshots share its outcome, so a model that has seen one can recognise the others.
+    Held-out markets give an honest score. Shares are exact to one market in each outcome.
+    """
+    outcomes = rows.select("market_id", "outcome").distinct()
+    markets = split_and_folds(outcomes, "market_id", seed=seed)
+    sides = markets.selectExpr("market_id", "class_rows AS class_markets", "split", "fold")
+    joined = join_lookup(rows, materialize(sides), ["market_id"])
+    return joined.select(*rows.columns, "class_markets", "split", "fold")
+
+
 def class_counts(rows: DataFrame) -> Counter:
     """The number of rows of outcome 0 and of outcome 1."""
     return Counter(dict(summarise(rows, ["outcome"], n="count(*)").collect()))

@@ -9,25 +9,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from oddsmith.operators.frames import project, summarise, union_all
+from oddsmith.operators.frames import derive, project, summarise, union_all
 from oddsmith.operators.ordered import CHUNK, OrderedGroups
 
 _POOLED = {"high": "last", "n_samples": "sum", "positives": "sum"}
+# It would take over ten billion rows of one group, arranged for the worst, to leave this many.
+MAX_STEPS = 5_000_000
 
 
-def _pool_numbers(steps: pd.DataFrame) -> pd.Series:
+def _pool_numbers(steps: pd.DataFrame) -> np.ndarray:
     """For steps in score order, the pool that each joins so that the pools' means rise."""
-    pools = []
-    for rows, positives in zip(steps.n_samples.tolist(), steps.positives.tolist(), strict=True):
-        members = 1
-        while pools and pools[-1][1] * rows >= positives * pools[-1][0]:
-            merged = pools.pop()
+    pools = np.column_stack([steps.n_samples, steps.positives, np.ones(len(steps), np.int64)])
+    # Whole runs of falling means are pooled at once for as long as that shortens the list well.
+    while len(pools) > 1:
+        means = pools[:, 1] / pools[:, 0]
+        joins = (means[1:] < means[:-1]) | (means[1:] == 0) | (means[:-1] == 1)
+        if 10 * joins.sum() < len(pools):
+            break
+        pools = np.add.reduceat(pools, np.flatnonzero(np.append(True, ~joins)))
+    rising = []
+    for rows, positives, members in pools.tolist():
+        while rising and rising[-1][1] * rows >= positives * rising[-1][0]:
+            merged = rising.pop()
             rows, positives, members = rows + merged[0], positives + merged[1], members + merged[2]
-        pools.append((rows, positives, members))
-    return pd.Series([number for number, pool in enumerate(pools) for _ in range(pool[2])])
+        rising.append((rows, positives, members))
+    return np.repeat(np.arange(len(rising)), [members for *_, members in rising])
 
 
 def _pool_range(steps: pd.DataFrame) -> pd.DataFrame:
@@ -50,7 +60,11 @@ def _steps(levels: DataFrame, by: Sequence[str]) -> DataFrame:
     singles = project(levels, *by, CHUNK, "n_samples", "positives", low="p", high="p")
     schema = singles.schema.toNullable().toDDL()
     pooled = singles.groupBy(*by, CHUNK).applyInPandas(_pool_range, schema)
-    return pooled.groupBy(*by).applyInPandas(_pool_group, f"{schema}, value double")
+    # A window spills to disk, so the count is checked before any group is held in memory.
+    counted = derive(pooled, _steps=f"count(*) OVER (PARTITION BY {', '.join(by)})")
+    refusal = f"raise_error('A group has over {MAX_STEPS} isotonic steps; round its scores.')"
+    checked = counted.where(f"IF(_steps <= {MAX_STEPS}, true, {refusal})").drop("_steps")
+    return checked.groupBy(*by).applyInPandas(_pool_group, f"{schema}, value double")
 
 
 def isotonic_steps(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:

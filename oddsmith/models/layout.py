@@ -4,22 +4,20 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
-
-from oddsmith.runtime import shuffle_partitions
+from pyspark.sql import DataFrame
 
 # Trainers start many short jobs, so tasks below this size cost more than they gain.
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 250_000
 
 
-def training_tasks(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks share this many training rows."""
-    wide = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), shuffle_partitions(spark))
-    return max(1, wide, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def training_tasks(n_rows: int) -> int:
+    """How many tasks share the rows. No setting has a say, so every cluster fits the same model."""
+    # Tasks grow in number and in size alike, until they reach their greatest size.
+    balanced = math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_TASK))
+    return max(1, balanced, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def training_layout(rows: DataFrame, n_rows: int, key: str = "snapshot_id") -> DataFrame:
     """Lay rows out evenly and in a fixed order, so that sums and subsamples are repeatable."""
-    tasks = training_tasks(rows.sparkSession, n_rows)
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    return rows.repartition(training_tasks(n_rows), key).sortWithinPartitions(key)

@@ -9,10 +9,11 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.functions.numbers import double
 from oddsmith.models.dataset import N_FOLDS
 from oddsmith.models.logistic_fits import NO_FOLD, Fit, Solution, solve_together
-from oddsmith.models.scaling import FeatureScaling, fit_scaling
+from oddsmith.models.scaling import FeatureScaling, fit_scaling, fit_scalings
 from oddsmith.sources.versions import Versions, read_document, write_document
 
 # Twenty values, evenly spaced in the logarithm from 1e-4 to 1e4.
@@ -55,29 +56,30 @@ class LogisticModel:
         return cls(**document | {"scaling": FeatureScaling.from_document(document["scaling"])})
 
 
-def _solve(rows: DataFrame, scaling: FeatureScaling, fits: list[Fit]) -> dict[Fit, Solution]:
-    solutions = solve_together(rows, scaling.standardised().values(), fits)
-    return dict(zip(fits, solutions, strict=True))
-
-
 def _model(scaling: FeatureScaling, c: float, solution: Solution) -> LogisticModel:
     coefficients = dict(zip(scaling.scales, solution.coefficients, strict=True))
     return LogisticModel(scaling, coefficients, solution.intercept, c)
 
 
+def fit_together(
+    rows: DataFrame, fits: Sequence[Fit], scalings: Sequence[FeatureScaling] | None = None
+) -> list[LogisticModel]:
+    """One model per fit from shared scans, by default each scaled by the rows that it sees."""
+    scalings = scalings or fit_scalings(rows, [fit.seen_rows for fit in fits])
+    solutions = solve_together(rows, FEATURE_NAMES, fits, scalings)
+    return list(map(_model, scalings, (fit.c for fit in fits), solutions))
+
+
 def fit_logistic(rows: DataFrame, c: float = 1.0) -> LogisticModel:
     """Minimise half the squared coefficients plus ``c`` times the class-balanced log loss."""
-    scaling = fit_scaling(rows)
-    return _model(scaling, c, _solve(rows, scaling, [Fit(c)])[Fit(c)])
+    return fit_together(rows, [Fit(c)], [fit_scaling(rows)])[0]
 
 
 def fit_logistic_by_fold(
     rows: DataFrame, c: float, n_folds: int = N_FOLDS
 ) -> tuple[LogisticModel, list[LogisticModel]]:
     """The model of all rows, and for each fold the model of the other folds."""
-    scaling = fit_scaling(rows)
-    solved = _solve(rows, scaling, [Fit(c, fold) for fold in (NO_FOLD, *range(n_folds))])
-    whole, *by_fold = (_model(scaling, c, solution) for solution in solved.values())
+    whole, *by_fold = fit_together(rows, [Fit(c, fold) for fold in (NO_FOLD, *range(n_folds))])
     return whole, by_fold
 
 
@@ -86,6 +88,7 @@ def fit_tuned_logistic(
 ) -> LogisticModel:
     """Fit with the ``c`` that has the lowest mean Brier score over the rows' folds."""
     scaling, folds = fit_scaling(rows), range(n_folds)
-    solved = _solve(rows, scaling, [Fit(c, fold) for c in grid for fold in (NO_FOLD, *folds)])
+    fits = [Fit(c, fold) for c in grid for fold in (NO_FOLD, *folds)]
+    solved = dict(zip(fits, solve_together(rows, FEATURE_NAMES, fits, [scaling] * len(fits))))
     best = min(grid, key=lambda c: fmean(solved[Fit(c, fold)].held_out_brier for fold in folds))
     return _model(scaling, best, solved[Fit(best)])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from oddsmith.models.layout import training_layout, training_tasks
 from oddsmith.models.newton import minimise_together
+from oddsmith.models.scaling import FeatureScaling
 from oddsmith.operators.frames import derive, project, summarise
 from oddsmith.runtime import cached
 
@@ -28,10 +29,23 @@ _SUMS_SCHEMA = "fit int, sums binary"
 
 
 class Fit(NamedTuple):
-    """A regression to run: the weight ``c`` of the loss, and the fold that it must not see."""
+    """A regression to run: the weight ``c`` of the loss, and the fold that it must not see.
+
+    With ``past_only``, folds are periods of time and it sees none after that one either.
+    """
 
     c: float
     held_out: int = NO_FOLD
+    past_only: bool = False
+
+    def sees(self, folds: np.ndarray) -> np.ndarray:
+        """Whether the rows of these folds take part."""
+        return folds < self.held_out if self.past_only else folds != self.held_out
+
+    @property
+    def seen_rows(self) -> str:
+        """The same as a SQL condition."""
+        return f"fold {'<' if self.past_only else '!='} {self.held_out}"
 
 
 class Solution(NamedTuple):
@@ -67,15 +81,18 @@ def _added_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
 
 
 def _scan(matrix: DataFrame, states: dict[int, tuple], add_by_shuffle: bool) -> np.ndarray:
-    """One pass over the rows. ``states`` maps a fit to (held-out fold, class weights, point)."""
+    """One pass over the rows. ``states`` maps a number to (fit, scaling, class weights, point)."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
-            x = batch["x"].flatten().to_numpy().reshape(len(batch), -1)
+            values = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
             y, folds = batch["outcome"].to_numpy(), batch["fold"].to_numpy()
-            for fit, (held_out, class_weights, point) in states.items():
-                weights = class_weights[y] * (folds != held_out)
+            x, applied = np.column_stack([values, np.ones(len(batch))]), None
+            for fit, (setting, scaling, class_weights, point) in states.items():
+                if scaling is not applied:
+                    x[:, :-1], applied = scaling.apply_to_matrix(values), scaling
+                weights = class_weights[y] * setting.sees(folds)
                 sums[fit] = sums.get(fit, 0) + _fit_sums(x, y, weights, point)
         yield _packed(sums)
 
@@ -88,36 +105,40 @@ def _scan(matrix: DataFrame, states: dict[int, tuple], add_by_shuffle: bool) ->
     return np.array([totals[fit] for fit in states])
 
 
-def solve_together(rows: DataFrame, values: Iterable[str], fits: Sequence[Fit]) -> list[Solution]:
+def solve_together(
+    rows: DataFrame,
+    values: Sequence[str],
+    fits: Sequence[Fit],
+    scalings: Sequence[FeatureScaling] | None = None,
+) -> list[Solution]:
     """Regress ``outcome`` on the expressions ``values`` once for each of ``fits``.
 
     A fit minimises half its squared coefficients plus ``c`` times the log loss of its rows, which
-    are weighted so that both outcomes count equally.
+    are weighted so that both outcomes count equally. Each may see them through its own scaling.
     """
     if all(fit.held_out == NO_FOLD for fit in fits):
         rows = derive(rows, fold="0")
     counted = summarise(rows, ["fold"], no="count_if(outcome = 0)", yes="count_if(outcome = 1)")
-    fold_rows = {fold: np.array(counts) for fold, *counts in counted.collect()}
-    class_rows = sum(fold_rows.values(), np.zeros(2, dtype=int))
-    unseen = np.array([fold_rows.get(fit.held_out, (0, 0)) for fit in fits])
-    seen = class_rows - unseen
+    folds, fold_rows = np.hsplit(np.array(counted.collect(), int).reshape(-1, 3), [1])
+    class_rows = fold_rows.sum(axis=0)
+    seen = np.array([(fold_rows * fit.sees(folds)).sum(axis=0) for fit in fits])
+    unseen = class_rows - seen
     if not seen.all():
         raise ValueError("Training needs rows of both outcomes.")
     class_weights = seen.sum(axis=1, keepdims=True) / (2 * seen)
 
     # The last coordinate is the intercept, which bears no penalty.
-    columns = [*values, "1D"]
-    width, n_rows = len(columns), int(class_rows.sum())
+    width, n_rows = len(values) + 1, int(class_rows.sum())
     penalties = np.outer([1 / fit.c for fit in fits], np.arange(width) < width - 1)
-    bytes_per_fit = 8 * (2 + width + width**2) * training_tasks(rows.sparkSession, n_rows)
+    bytes_per_fit = 8 * (2 + width + width**2) * training_tasks(n_rows)
     squared_errors = np.zeros(len(fits))
 
     laid_out = training_layout(rows, n_rows)
-    with cached(project(laid_out, "outcome", "fold", x=f"array({', '.join(columns)})")) as matrix:
+    with cached(project(laid_out, "outcome", "fold", x=f"array({', '.join(values)})")) as matrix:
 
         def measure(ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
             states = {
-                fit: (fits[fit].held_out, class_weights[fit], point)
+                fit: (fits[fit], scalings and scalings[fit], class_weights[fit], point)
                 for fit, point in zip(ids.tolist(), points, strict=True)
             }
             sums = _scan(matrix, states, len(ids) * bytes_per_fit > MAX_COLLECTED_BYTES)

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from oddsmith.features.catalog import FEATURE_NAMES
-from oddsmith.features.snapshots import feature_values
 from oddsmith.functions.numbers import double
-from oddsmith.operators.frames import derive, summarise
+from oddsmith.operators.frames import derive, project, summarise
 from oddsmith.operators.ordered import running_totals
 from oddsmith.runtime import materialize
 
@@ -44,6 +45,17 @@ class FeatureScaling:
         """Replace the feature columns by their standardised values."""
         return derive(rows, **self.standardised())
 
+    def apply_to_matrix(self, values: np.ndarray) -> np.ndarray:
+        """The same for one row of values per case, with NaN for a missing one."""
+        medians, means, deviations = np.array(list(self.scales.values())).T
+        centred = np.where(np.isnan(values), medians, values) - means
+        return centred / np.where(deviations > 0, deviations, np.inf)
+
+    def only(self, features: Sequence[str]) -> FeatureScaling:
+        """A scaling that turns all other features into 0, which hides them from a model."""
+        kept = {name: self.scales[name] for name in features}
+        return FeatureScaling(dict.fromkeys(self.scales, Scale()) | kept)
+
     def to_document(self) -> dict:
         """The statistics as plain JSON data."""
         return {name: scale._asdict() for name, scale in self.scales.items()}
@@ -63,19 +75,34 @@ def _exact_medians(levels: DataFrame) -> dict[int, float]:
 
 def fit_scaling(rows: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> FeatureScaling:
     """Measure the features in one scan of ``rows``. One row of statistics each is collected."""
-    counted = summarise(feature_values(rows, features), ["feature", "value"], n="count(*)")
-    levels = materialize(counted)
-    medians = _exact_medians(levels)
+    return fit_scalings(derive(rows, fold="0"), ["true"], features)[0]
+
+
+def fit_scalings(
+    rows: DataFrame, subsets: Sequence[str], features: Sequence[str] = FEATURE_NAMES
+) -> list[FeatureScaling]:
+    """One scaling for each of the ``subsets``, SQL conditions on ``fold``, from the same scan."""
+    values = rows.selectExpr("fold", f"posexplode(array({', '.join(features)})) AS (place, value)")
+    counted = summarise(values, ["fold", "place", "value"], n="count(*)")
+    # Features are numbered on through the subsets.
+    numbers = ", ".join(
+        f"IF({subset}, {index * len(features)} + place, NULL)"
+        for index, subset in enumerate(subsets)
+    )
+    levels = materialize(
+        project(counted, "value", "n", feature=f"explode(array_compact(array({numbers})))")
+    )
+    medians, count = _exact_medians(levels), len(subsets) * len(features)
     # Seen from the median, filled values are 0, and the variance cannot be lost in cancellation.
-    listed = ", ".join(double(medians.get(index, 0)) for index in range(len(features)))
+    listed = ", ".join(double(medians.get(index, 0)) for index in range(count))
     moments = summarise(
         derive(levels, gap=f"nvl(value - array({listed})[feature], 0D)"),
         ["feature"],
         shift="sum(n * gap) / sum(n)",
         square="sum(n * gap * gap) / sum(n)",
     )
-    scales = dict.fromkeys(features, Scale())
+    scales = [Scale()] * count
     for index, shift, square in moments.collect():
         median = medians.get(index, 0.0)
-        scales[features[index]] = Scale(median, median + shift, math.sqrt(square - shift * shift))
-    return FeatureScaling(scales)
+        scales[index] = Scale(median, median + shift, math.sqrt(square - shift * shift))
+    return [FeatureScaling(dict(zip(features, own))) for own in batched(scales, len(features))]

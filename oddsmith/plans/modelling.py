@@ -1,7 +1,8 @@
 """Training data, classifiers and recalibration.
 
 Training gives no rows unless both outcomes have at least ten labelled snapshots. A search
-``budget`` is 'small' (2 trials of 5 to 10 trees) or 'full' (30 trials of 100 to 1000 trees).
+``budget`` is 'full' (30 trials of 100 to 1000 trees) unless 'small' is asked for (2 trials of 5 to
+10 trees, to try a set-up out); ``n_trials`` overrides its number of trials.
 """
 
 from __future__ import annotations
@@ -15,17 +16,16 @@ from oddsmith.evaluation.forecasts import BY_MODEL, scored
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.features.snapshots import labelled_snapshots, training_dataset
 from oddsmith.functions.numbers import denoise, double
-from oddsmith.jobs import training
+from oddsmith.jobs import experiments, training
 from oddsmith.jobs.training import BOOSTED, LOGISTIC, TrainingData
 from oddsmith.models import dataset, platt
-from oddsmith.models.boosting import BUDGETS, BoostingSettings, best_trial, fit_boosted_trees
+from oddsmith.models.boosting import BoostingSettings, best_trial, fit_boosted_trees, search_budget
 from oddsmith.models.calibrated import calibrate, fit_by_fold
 from oddsmith.models.dataset import SEED, Classifier, with_probability
 from oddsmith.models.isotonic import isotonic_map
 from oddsmith.models.logistic import fit_logistic, fit_logistic_by_fold, fit_tuned_logistic
 from oddsmith.models.scaling import fit_scaling
 from oddsmith.operators.frames import local_frame, project
-from oddsmith.runtime import run_concurrently
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
 
@@ -81,6 +81,12 @@ def stratified_split_and_folds(spark: SparkSession, data_dir: str, seed: int = S
     return dataset.split_and_folds(labels, seed=seed)
 
 
+def market_grouped_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Split labelled snapshots 80/20 and into five folds by market, keeping the class balance."""
+    labels = _labelled(spark, data_dir).select("snapshot_id", "market_id", "outcome")
+    return dataset.split_by_market(labels, seed)
+
+
 def prepare_feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -93,13 +99,17 @@ def prepare_feature_matrix(
 
 
 def tune_boosted_trees(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: str = "small"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: str = "full",
+    n_trials: int | None = None,
 ) -> DataFrame:
     """Search tree settings for the lowest cross-validated Brier score, and keep the best."""
     data = TrainingData.load(Tables(spark, data_dir), split=True)
     if not data.is_enough:
         return local_frame(spark, [], _TRIAL_SCHEMA)
-    trials = training.tune(data, Workspace(spark, output_dir), BUDGETS[budget])
+    trials = training.tune(data, Workspace(spark, output_dir), search_budget(budget, n_trials))
     records = [
         {
             "trial": trial.number,
@@ -133,15 +143,15 @@ def train_boosted_trees(
 
 
 def boosted_feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, importance_type: str = "gain"
 ) -> DataFrame:
-    """Rank features by their gain in trees fitted on all rows, and store the ranking."""
+    """Rank features by gain, splits or cover in trees fitted on all rows, and store the ranking."""
     data = TrainingData.load(Tables(spark, data_dir), split=False)
     if not data.is_enough:
         return local_frame(spark, [], training.RANKING_SCHEMA)
     workspace = Workspace(spark, output_dir)
     model = fit_boosted_trees(data.rows, training.tuned_settings(workspace))
-    return training.record_importance(workspace, model)
+    return training.record_importance(workspace, model, importance_type)
 
 
 def train_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -188,14 +198,18 @@ def calibrate_classifier(
 
 
 def train_and_evaluate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: str = "small"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: str = "full",
+    n_trials: int | None = None,
 ) -> DataFrame:
     """Tune and train both classifiers, compare them on held-out rows, and save everything."""
     data = TrainingData.load(Tables(spark, data_dir), split=True)
     if not data.is_enough:
         return local_frame(spark, [], _EVALUATION_SCHEMA)
     workspace = Workspace(spark, output_dir)
-    models = training.train_models(data, workspace, BUDGETS[budget])
+    models = training.train_models(data, workspace, search_budget(budget, n_trials))
     results = training.evaluate_models(data, workspace, models)
     p_values = {f"{name}_p": test["p_value"] for name, test in results["tests"].items()}
     records = [
@@ -217,13 +231,23 @@ def score_open_markets(
         data = TrainingData.load(tables, split=False)
         if not data.is_enough:
             return local_frame(spark, [], _FORECAST_SCHEMA)
-        settings = training.tuned_settings(workspace)
-        run_concurrently(
-            spark,
-            lambda: fit_boosted_trees(data.rows, settings).save(workspace.model_path(BOOSTED)),
-            lambda: fit_logistic(data.rows).save(workspace.model_path(LOGISTIC)),
-        )
-    return training.score_open_markets(tables, workspace)
+        training.refit_models(data, workspace)
+    inputs = (tables[name] for name in ("feature_store", "markets", "predictions"))
+    return training.forecast_open_markets(*inputs, workspace)
+
+
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0
+) -> DataFrame:
+    """Forecast each month's snapshots from the markets that had ended before that month."""
+    return experiments.walk_forward(Tables(spark, data_dir), Workspace(spark, output_dir), c)
+
+
+def feature_family_ablation(
+    spark: SparkSession, data_dir: str, c: float = 1.0, seed: int = SEED
+) -> DataFrame:
+    """Whether sentiment and search interest improve on market data, on held-out markets."""
+    return experiments.family_ablation(Tables(spark, data_dir), c, seed)
 
 
 def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 
+from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.operators.frames import local_frame
 from oddsmith.plans.directory import all_queries
 from oddsmith.schemas import TABLE_SCHEMAS
@@ -97,6 +98,30 @@ def pairwise_auc(outcomes, probabilities):
     return (np.sign(p[y == 1, None] - p[None, y == 0]).mean() + 1) / 2
 
 
+def logistic_probabilities(train, cases, c=1.0, features=FEATURE_NAMES, scaled_by=None):
+    """The balanced, penalised logistic model of one pandas frame, applied to another."""
+    basis = (train if scaled_by is None else scaled_by)[list(features)].astype(float)
+    medians = basis.median().fillna(0)
+    filled = basis.fillna(medians)
+    spread = filled.std(ddof=0).where(filled.nunique() > 1, np.inf)
+
+    def matrix(rows):
+        scaled = (rows[list(features)].astype(float).fillna(medians) - filled.mean()) / spread
+        return np.column_stack([scaled, np.ones(len(rows))])
+
+    def chances(x):
+        return (1 + np.tanh(x @ optimum / 2)) / 2
+
+    x, y = matrix(train), train.outcome.to_numpy()
+    weights, penalty = c * len(y) / (2 * np.bincount(y)[y]), np.diag([1.0] * len(features) + [0])
+    optimum = np.zeros(x.shape[1])
+    for _ in range(15):
+        chance = chances(x)
+        curvature = x.T * (weights * chance * (1 - chance)) @ x + penalty
+        optimum -= np.linalg.solve(curvature, x.T @ (weights * (chance - y)) + penalty @ optimum)
+    return chances(matrix(cases))
+
+
 def _is_close(actual, expected):
     if isinstance(actual, float) and isinstance(expected, float | int):
         both_nan = math.isnan(actual) and math.isnan(expected)

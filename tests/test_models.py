@@ -1,5 +1,6 @@
 """Models against independent solvers, and their accuracy on held-out rows."""
 
+import inspect
 from collections import Counter
 from functools import partial
 
@@ -11,20 +12,37 @@ from pyspark.ml.feature import VectorAssembler
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.jobs import training
 from oddsmith.models import logistic_fits
-from oddsmith.models.boosting import BUDGETS, BoostingSettings, draw_settings, fit_boosted_trees
+from oddsmith.models.boosting import (
+    BUDGETS,
+    BoostingSettings,
+    SearchBudget,
+    draw_settings,
+    fit_boosted_trees,
+    search_budget,
+)
 from oddsmith.models.calibrated import calibrate, fit_by_fold
 from oddsmith.models.dataset import class_counts, split_and_folds, with_probability
-from oddsmith.models.logistic import C_GRID, fit_logistic
+from oddsmith.models.logistic import C_GRID, fit_logistic, fit_logistic_by_fold, fit_tuned_logistic
 from oddsmith.models.newton import minimise_together
 from oddsmith.models.platt import fit_sigmoids
 from oddsmith.models.scaling import FeatureScaling, fit_scaling
 from oddsmith.operators.frames import derive, local_frame, project
-from oddsmith.plans import modelling, modelling_sql
+from oddsmith.plans import modelling, modelling_sql, runs
 from oddsmith.plans.shared_sql import SCORED
 from oddsmith.plans.store_sql import STORED_FEATURES
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
-from tests.support import assert_same_rows, by_key, only_row, pairwise_auc, records, run_duckdb
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    day,
+    logistic_probabilities,
+    only_row,
+    pairwise_auc,
+    records,
+    run_duckdb,
+    write_tables,
+)
 
 FEW_TREES = BoostingSettings(n_trees=2)
 
@@ -169,6 +187,60 @@ def test_trees_do_not_depend_on_the_layout_of_their_rows(data):
     assert first.ranked_importance() == second.ranked_importance()
 
 
+def test_trees_do_not_depend_on_the_shuffle_width(spark):
+    noise = {name: f"double(pmod(xxhash64(id, '{name}'), 1000))" for name in "abc"}
+    rows = project(spark.range(9000), snapshot_id="id", **noise, outcome="int(a + id % 700 > 800)")
+    usual, grown = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for width in (1, usual):
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+        grown.append(fit_boosted_trees(rows, FEW_TREES, list(noise)).ranked_importance())
+    assert grown[0] == grown[1]
+
+
+def test_importance_by_split_count_and_by_cover(spark):
+    rows = project(spark.range(400), snapshot_id="id", a="id % 2", b="int(id % 8 > 1)")
+    one_tree = BoostingSettings(n_trees=1, subsample=1, feature_fraction=1)
+    model = fit_boosted_trees(derive(rows, outcome="int(a * b)"), one_tree, ["a", "b"])
+    # The root parts 400 rows on a, and one of its halves is parted again on b.
+    assert model.ranked_importance("splits") == [("a", 0.5), ("b", 0.5)]
+    assert model.ranked_importance("cover") == [("a", 400 / 600), ("b", 200 / 600)]
+
+
+def test_searches_are_full_unless_asked_otherwise():
+    searching = (modelling.tune_boosted_trees, modelling.train_and_evaluate, runs.full_analysis_run)
+    for query in searching:
+        assert inspect.signature(query).parameters["budget"].default == "full"
+    assert search_budget("full", n_trials=3) == SearchBudget(3, 100, 1000)
+
+
+def test_the_chosen_penalty_has_the_lowest_brier_score_over_the_folds(data):
+    train = data.train.toPandas()
+
+    def brier(c):
+        errors = []
+        for fold in range(5):
+            chances = logistic_probabilities(train[train.fold != fold], train, c, scaled_by=train)
+            errors.append(((chances - train.outcome) ** 2)[train.fold == fold].mean())
+        return np.mean(errors)
+
+    assert fit_tuned_logistic(data.train).c == min(C_GRID, key=brier)
+
+
+def test_a_folds_model_knows_nothing_of_that_fold(data):
+    train, (_, by_fold) = data.train.toPandas(), fit_logistic_by_fold(data.train, c=0.5)
+    found = with_probability(data.train, by_fold[2]).toPandas()
+    expected = logistic_probabilities(train[train.fold != 2], found, c=0.5)
+    assert found.probability.to_numpy() == pytest.approx(expected, abs=1e-6)
+
+
+def test_both_models_come_close_to_the_price_on_a_thousand_held_out_rows(spark, data_root):
+    large = training.TrainingData.load(Tables(spark, f"{data_root}/sf0.1"), split=True)
+    for model in (fit_boosted_trees(large.train), fit_logistic(large.train)):
+        test = with_probability(large.rows.where("split = 'test'"), model).toPandas()
+        of_price = pairwise_auc(test.outcome, test.current_price.fillna(0.5))
+        assert len(test) >= 1000 and pairwise_auc(test.outcome, test.probability) > of_price - 0.05
+
+
 def test_a_full_search_stays_within_its_ranges():
     drawn = draw_settings(BUDGETS["full"])
     assert len(set(drawn)) == 30
@@ -186,7 +258,7 @@ def test_a_full_search_stays_within_its_ranges():
 
 
 def test_tuning_keeps_its_best_trial(spark, data_dir, tmp_path):
-    trials = records(modelling.tune_boosted_trees(spark, data_dir, tmp_path))
+    trials = records(modelling.tune_boosted_trees(spark, data_dir, tmp_path, budget="small"))
     (best,) = [trial for trial in trials if trial["is_best"]]
     assert best["cv_brier"] == min(trial["cv_brier"] for trial in trials) < 0.25
     for trial in trials:
@@ -221,7 +293,7 @@ def test_trees_can_be_calibrated_too(data):
 
 
 def test_training_run_can_be_recomputed_from_what_it_wrote(spark, data_dir, price_auc, tmp_path):
-    found = by_key(modelling.train_and_evaluate(spark, data_dir, tmp_path), "model_name")
+    found = by_key(modelling.train_and_evaluate(spark, data_dir, tmp_path, "small"), "model_name")
     workspace = Workspace(spark, tmp_path)
     test = workspace.read_report("test_predictions").toPandas()
     results = workspace.read_document("training_results")
@@ -243,6 +315,10 @@ def test_open_markets_are_scored_once_however_often_it_runs(spark, data_dir, tmp
     assert_same_rows(records(second), records(first))
     stored = Workspace(spark, tmp_path).store("predictions").read()
     assert stored.count() == Tables(spark, data_dir)["predictions"].count() + first.count()
+    late = [{"prediction_id": -1, "model_name": "late", "prediction_date": day()}]
+    later_dir = write_tables(spark, tmp_path / "later", predictions=late)
+    modelling.score_open_markets(spark, later_dir, tmp_path, refit=False)
+    assert Tables(spark, tmp_path)["predictions"].count() == stored.count() + 1
 
     latest = run_duckdb(
         data_dir,
