@@ -11,6 +11,7 @@ from oddsmith.evaluation import browsing
 from oddsmith.features import snapshots
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.jobs import updating
+from oddsmith.jobs.backfilling import backfill_snapshots
 from oddsmith.jobs.loading import load_store
 from oddsmith.jobs.syncing import sync_database
 from oddsmith.plans.arguments import as_date, matching
@@ -60,11 +61,25 @@ def save_feature_snapshots(
     )
 
 
+def backfill_feature_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date = DEFAULT_SNAPSHOT_DATE.replace(month=1, day=1),
+    last_day: date = DEFAULT_SNAPSHOT_DATE,
+    market_id: str | None = None,
+) -> DataFrame:
+    """Store a snapshot for every day of a range on which a market has a price, and read it back."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    return backfill_snapshots(tables, workspace, as_date(first_day), as_date(last_day), market_id)
+
+
 def settle_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill in the outcomes of stored forecasts from resolved markets, with their Brier scores."""
-    store = updating.settle_predictions(Tables(spark, data_dir), Workspace(spark, output_dir))
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    store = updating.settle_predictions(tables["predictions"], tables["markets"], workspace)
     return store.read_actions().selectExpr(
         *("prediction_id", "market_id", "model_name", "actual_outcome"),
         *("action = 'updated' AS changed", "brier_score"),
