@@ -52,7 +52,7 @@ class _Text(NamedTuple):
     splitters: np.ndarray | None
 
     def tuple_type(self) -> np.dtype:
-        """A suffix: its first symbol, ``left`` symbols before it, and how often the first repeats."""
+        """A suffix: its first symbol, how often that repeats, and ``left`` symbols before it."""
         return np.dtype([
             ("position", np.int64),
             ("key", self.symbol),

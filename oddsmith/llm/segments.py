@@ -42,7 +42,11 @@ def distinct_segments(
             "doc_id", "start", "copies", f"posexplode({windows}) AS (step, body)"
         )
         single = project(
-            cut, "body", "doc_id", "copies", anchor="xxhash64(body)", lead="0L", start="start + step"
+            cut,
+            *("body", "doc_id", "copies"),
+            anchor="xxhash64(body)",
+            lead="0L",
+            start="start + step",
         )
         distinct = distinct.join(crowded, "anchor", "left_anti").unionByName(_fold(single))
     return distinct.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")

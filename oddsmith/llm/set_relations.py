@@ -87,7 +87,8 @@ def probe_lists(
 
     visits = np.maximum(np.searchsorted(block_keys, lists << 32 | reaches, "right") - own_blocks, 0)
     for some in portions(visits, _PAIRS_AT_ONCE):
-        probes, blocks = some.start + owners_of(visits[some]), ranges(own_blocks[some], visits[some])
+        probes = some.start + owners_of(visits[some])
+        blocks = ranges(own_blocks[some], visits[some])
         firsts = np.maximum(block_starts[blocks], probes + 1)
         stops = np.searchsorted(entry_keys, (blocks << 32) - sizes[probes], "right")
         counts = np.maximum(stops - firsts, 0)
@@ -125,7 +126,8 @@ class Family(NamedTuple):
         sizes = self._sizes()[:, None] + other._sizes()
         of_pivots = np.count_nonzero(_within(self.pivot, other.pivot))
         overlaps = of_pivots + self._gains(other)[:, None] + other._gains(self) + self._joint(other)
-        return jaccard.allows(sizes - 2 * overlaps, sizes) & (self.set_ids[:, None] != other.set_ids)
+        similar = jaccard.allows(sizes - 2 * overlaps, sizes)
+        return similar & (self.set_ids[:, None] != other.set_ids)
 
     def _total(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.owners, values, len(self.set_ids)).astype(np.int64)

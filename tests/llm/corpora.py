@@ -30,7 +30,8 @@ def repetitive_texts(seed):
     """Texts by id with copies, near copies, shared passages, periodic stretches and odd ones."""
     rng = random.Random(seed)
     passages = [prose(rng, size) for size in (20, 34, 35, 36, 52, 90)]
-    texts = [None, "", " \t\n", "a", "a" * 450, "ab " * 130, "é" * 170, "x\x00y " * 60, "漢字 " * 40]
+    texts = [None, "", " \t\n", "a", "a" * 450, "ab " * 130, "é" * 170]
+    texts += ["x\x00y " * 60, "漢字 " * 40]
     for _ in range(45):
         words = prose(rng, rng.randrange(60))
         for passage in rng.sample(passages, rng.randrange(3)):

@@ -106,6 +106,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius, blocks):
 
 
 def test_a_fingerprint_is_the_weighted_majority():
-    shingles, weights = np.array([0b0111, 0b0011, 0b1001, 0b1100], np.uint64), np.array([1, 1, 1, 5])
+    shingles = np.array([0b0111, 0b0011, 0b1001, 0b1100], np.uint64)
+    weights = np.array([1, 1, 1, 5])
     prints = fingerprints(shingles, weights, np.array([0, 1]), np.array([3, 4]))
     assert prints.tolist() == [0b0011, 0b1100]

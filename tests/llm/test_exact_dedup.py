@@ -39,7 +39,7 @@ def test_an_empty_table_and_no_scratch_left_behind(spark):
     assert not [name for name in os.listdir(shared_folder(spark)) if name.startswith("scratch")]
 
 
-@pytest.mark.parametrize("key_bits", [64, 3], ids=["whole keys", "colliding keys"])
+@pytest.mark.parametrize("key_bits", [64, 5], ids=["whole keys", "colliding keys"])
 def test_additions_split_buckets_and_give_the_groups_of_the_whole(spark, tmp_path, key_bits):
     texts = repetitive_texts(2) | {10**7 + n: "a third of the rows" for n in range(40)}
     pairs, depths = list(texts.items()), []

@@ -49,7 +49,13 @@ def fibonacci_word(length):
 
 @pytest.mark.parametrize(
     "string",
-    [b"a" * 300, b"ab" * 200, fibonacci_word(900), bytes(range(1, 256)) * 2, b"zyx" * 50 + b"z" * 99],
+    [
+        b"a" * 300,
+        b"ab" * 200,
+        fibonacci_word(900),
+        bytes(range(1, 256)) * 2,
+        b"zyx" * 50 + b"z" * 99,
+    ],
     ids=["run", "pairs", "fibonacci", "all bytes", "falling"],
 )
 @pytest.mark.parametrize("memory", [2**15, 2**24])

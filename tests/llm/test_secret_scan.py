@@ -46,7 +46,7 @@ def test_nested_layers_are_unwrapped_and_mapped_back(spark):
         "".join(f"&#{ord(letter)};" for letter in KEY): ["unicode"],
         "".join(chr(ord(letter) + 0xFEE0) for letter in KEY): ["unicode"],
         KEY[:6] + chr(0x200B) + KEY[6:]: ["unicode"],
-        "%" + "25" * 300 + "41" + KEY[1:]: ["url"] * 301,
+        "&" + "amp;" * 300 + "#65;" + KEY[1:]: ["unicode"] * 301,
         b64(KEY): ["base64"],
         "files/" + b64(f" {KEY}"): ["base64"],
         base64.encodebytes(f"{'. ' * 25}{KEY}".encode()).decode().strip(): ["base64"],

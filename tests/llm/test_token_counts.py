@@ -15,7 +15,8 @@ AWKWARD = [
     "It's 2024, we'LL see...   aaaaaaaaaaaaaaaaa !!!!!!!",
     "<|endoftext|>a<|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|",
     "ΟΔΟΣ ΟΔΟΣ. İstanbul ǅ ẞ ﬁn Å",
-    "".join(map(chr, [0x65, 0x301, 0x323, 0x20, 0x1100, 0x1161, 0x11A8, 0xA0, 0x85, 0x1C, 0, 0x61])),
+    "".join(map(chr, [0x65, 0x301, 0x323, 0x20, 0x1100, 0x1161, 0x11A8])),
+    "".join(map(chr, [0x61, 0xA0, 0x85, 0x1C, 0, 0x61])),
     "漢字かな交じり文 👩‍👩‍👧 ½ ² ٣ \r\n\t",
     "ab" * 5000,
 ]

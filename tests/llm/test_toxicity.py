@@ -78,7 +78,8 @@ def test_odd_rows_and_insults_at_the_far_end_of_a_very_long_text(spark, model):
     rng = random.Random(2)
     long = text(rng, False, 100_000)
     ending = " ".join(INSULTS * 600)
-    rows = [(1, None), (2, ""), (3, long), (4, f"{long} {ending}"), (None, "w1"), (5, "w2"), (5, "w2")]
+    rows = [(1, None), (2, ""), (3, long), (4, f"{long} {ending}")]
+    rows += [(None, "w1"), (5, "w2"), (5, "w2")]
     docs = with_clashing_columns(documents(spark, rows))
     scores = model.score(docs).collect()
     assert len(scores) == len(rows) and all(0 <= row.score <= 1 for row in scores)

@@ -21,7 +21,9 @@ def test_parts_and_verdicts_of_odd_urls(spark):
     long = "/es/" + "x" * 200_000
     cases = {
         "https://A.Example.COM/en/1?q#f": ("a.example.com", "/en/1", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://m.www.example.com/en/": (
+            "m.www.example.com", "/en/", "www.example.com/en/", "allow",
+        ),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?to=/en/": ("example.com", "", None, "allow"),
