@@ -45,11 +45,14 @@ def recurring_keys(rows: DataFrame, extract: Extractor, expected: int) -> DataFr
 
     ``key`` is the hash cut short, and a few other hashes may come along, but always with all their
     occurrences. ``expected`` is about how many occurrences there are, and sets the number of lanes.
+    The first column of ``rows`` must be a unique id.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     lanes = max(cores, expected // OCCURRENCES_PER_LANE + 1)
     send = partial(_send, extract=extract, lanes=lanes)
-    parcels = rows.mapInArrow(send, "lane int, kind int, count int, parcel binary")
+    # Routes depend on the batches, so a task that runs again must see its rows in the same order.
+    ordered = rows.sortWithinPartitions(rows.columns[0])
+    parcels = ordered.mapInArrow(send, "lane int, kind int, count int, parcel binary")
     owned = parcels.repartitionById(lanes, "lane").sortWithinPartitions("lane", "kind")
     return owned.mapInArrow(_receive, "key bigint, doc_id bigint, place bigint")
 
