@@ -17,6 +17,9 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Without its native library, Hadoop starts a process for every local file that it makes.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", **settings)
