@@ -56,7 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    ids = dropped.select("doc_id")
+    # The ids grow with the corpus. Hashing them by partition spares sorting all the texts.
+    ids = dropped.select("doc_id").hint("shuffle_hash")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
