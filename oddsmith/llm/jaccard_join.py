@@ -13,7 +13,7 @@ Shingles are compared by 53 bits of hash and whole sets by 128.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,7 +24,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from oddsmith.llm.arrays import mix, offsets_of, owners_of, portions, ranges, runs
-from oddsmith.llm.batches import PORTION_BYTES, as_arrays, numbers, small_batches, whole_groups
+from oddsmith.llm.batches import (
+    PORTION_BYTES,
+    as_arrays,
+    lists,
+    numbers,
+    small_batches,
+    whole_groups,
+)
 from oddsmith.llm.components import smallest_reachable
 from oddsmith.llm.corpus import identified_texts
 from oddsmith.llm.recurring_keys import Occurrences, recurring_keys
@@ -41,13 +48,14 @@ from oddsmith.llm.set_relations import (
 )
 from oddsmith.llm.shingle_order import ShingleOrder
 from oddsmith.llm.words import byte_view
-from oddsmith.operators.frames import derive, project, summarise, union_all
+from oddsmith.operators.frames import derive, project, summarise
 from oddsmith.runtime import share
 
 FAMILY_SIZE = 1024
 TILE_SIZE = 512
 # A set counts towards the size of its family once for each so many shingles.
 _SHINGLES_PER_MEMBER = 1024
+_FOUND = "found array<struct<set_id: long, links: long, root: long>>"
 
 
 def jaccard_join(
@@ -130,13 +138,19 @@ def _families(
 def _family_pairs(
     index: DataFrame, members: DataFrame, tasks: _Tasks, tile_size: int, scratch: Scratch
 ) -> DataFrame:
-    """The pairs (``one``, ``other``) of different families that may have similar members."""
+    """The pairs of different families that may have similar members; ``one`` is the lighter."""
     listed = index.join(members.select("set_id", "family"), "set_id")
     entries = scratch.table(
         summarise(listed, ["key", "family"], size="min(size)", reach="max(reach)")
     )
     lengths = scratch.table(summarise(entries, ["key"], length="count(*)").where("length > 1"))
-    extents = summarise(members, ["family"], radius="max(distance)", largest="max(size)")
+    extents = summarise(
+        members,
+        ["family"],
+        radius="max(distance)",
+        largest="max(size)",
+        weight="max(size) + sum(distance)",
+    )
     pivots = members.where("set_id = family").select("family", "bitmap")
     outlines = scratch.table(extents.join(pivots, "family"))
 
@@ -149,7 +163,7 @@ def _family_pairs(
     )
     tiles = project(
         tiled,
-        *("family", "size", "reach", "radius", "largest", "bitmap", "own", "met"),
+        *("family", "size", "reach", "radius", "largest", "weight", "bitmap", "own", "met"),
         tile="xxhash64(key, least(own, met), greatest(own, met))",
     )
     return _grouped(tiles, "tile").mapInArrow(tasks.probe, "one long, other long").distinct()
@@ -159,20 +173,22 @@ def _links(
     docs: DataFrame, members: DataFrame, pairs: DataFrame, tasks: _Tasks, scratch: Scratch
 ) -> DataFrame:
     """Per set and family that it has links to: their number, and a ``root`` that they lead to."""
-    larger = members.where("set_id != family").select("family").distinct()
-    needed = larger.union(project(pairs, family="explode(array(one, other))")).distinct()
-    wanted = members.join(needed, "family").selectExpr("set_id AS doc_id", "family", "copies")
+    larger = project(members.where("set_id != family"), "family", paired="false")
+    paired = project(pairs, family="explode(array(one, other))", paired="true")
+    needed = summarise(larger.union(paired), ["family"], paired="max(paired)")
+    wanted = project(members.join(needed, "family"), "family", "copies", "paired", doc_id="set_id")
     families = scratch.table(
         _grouped(docs.join(scratch.table(wanted), "doc_id"), "family", "doc_id").mapInArrow(
-            tasks.encode, "family long, members long, fields array<array<long>>"
+            tasks.encode, f"family long, fields array<array<long>>, {_FOUND}"
         )
     )
-    within = project(families.where("members > 1"), ours="fields")
-    across = pairs.join(project(families, one="family", ours="fields"), "one").join(
-        project(families, other="family", theirs="fields"), "other"
+    # The heavier family is joined last, so it is shuffled once and not once for each pair.
+    packed = families.where("fields IS NOT NULL")
+    across = pairs.join(project(packed, one="family", ours="fields"), "one").join(
+        project(packed, other="family", theirs="fields"), "other"
     )
-    compared = union_all([across.select("ours", "theirs"), within])
-    return compared.mapInArrow(tasks.compare, "set_id long, links long, root long")
+    found = across.select("ours", "theirs").mapInArrow(tasks.compare, _FOUND)
+    return found.union(families.select("found")).selectExpr("inline(found)")
 
 
 def _per_document(
@@ -235,7 +251,7 @@ class _Tasks:
             families, distances = np.empty_like(set_ids), np.empty_like(sizes)
             for start, count in zip(*runs(meetings)):
                 rows = slice(start, start + count)
-                pivots, distances[rows] = choose_pivots(bitmaps[rows], sizes[rows])
+                pivots, distances[rows] = choose_pivots(bitmaps[rows], sizes[rows], self.jaccard)
                 families[rows] = set_ids[rows][pivots]
             kept = {name: batch[name] for name in ("set_id", "copies", "size", "bitmap")}
             yield pa.record_batch({**kept, "family": families, "distance": distances})
@@ -246,20 +262,22 @@ class _Tasks:
             tiles, families, sizes, reaches = numbers(batch, "tile", "family", "size", "reach")
             radii, largest, own, met = numbers(batch, "radius", "largest", "own", "met")
             bitmaps = bitmap_matrix(byte_view(batch["bitmap"])[0])
+            heaviness = np.argsort(np.lexsort(numbers(batch, "family", "weight")))
             for one, other in probe_lists(owners_of(runs(tiles)[1]), sizes, reaches):
                 one, other = (rows[met[one] == own[other]] for rows in (one, other))
                 apart = bitmap_distance(bitmaps[one], bitmaps[other]) - radii[one] - radii[other]
                 close = self.jaccard.allows(apart, largest[one] + largest[other])
-                pairs = np.sort([families[one[close]], families[other[close]]], axis=0)
+                one, other = one[close], other[close]
+                in_order = heaviness[one] < heaviness[other]
+                pairs = families[np.where(in_order, [one, other], [other, one])]
                 found = pa.table({"one": pairs[0], "other": pairs[1]})
                 yield from found.group_by(["one", "other"], False).aggregate([]).to_batches()
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn the texts of each family into its pivot and differences."""
+        """The links within each family and, if it is in a pair, its pivot and differences."""
         for batch in whole_groups(batches, "family"):
-            names, set_ids, copies = numbers(batch, "family", "doc_id", "copies")
-            members = runs(names)[1]
-            bounds = offsets_of(members)
+            names, set_ids, copies, paired = numbers(batch, "family", "doc_id", "copies", "paired")
+            bounds = offsets_of(runs(names)[1])
             for some in portions(np.diff(byte_view(batch["text"])[1][bounds]), PORTION_BYTES):
                 starts, ends = bounds[:-1][some], bounds[1:][some]
                 sets = iter(self.order.value.sets(batch["text"][starts[0] : ends[-1]]))
@@ -267,26 +285,32 @@ class _Tasks:
                     Family.of(set_ids[rows], copies[rows], [next(sets) for _ in rows])
                     for rows in map(np.arange, starts, ends)
                 ]
+                fields = [list(own) if paired[at] else None for at, own in zip(starts, families)]
                 yield pa.record_batch({
                     "family": names[starts],
-                    "members": members[some],
-                    "fields": pa.array(map(list, families), pa.list_(pa.list_(pa.int64()))),
+                    "fields": pa.array(fields, pa.list_(pa.list_(pa.int64()))),
+                    "found": self._found(zip(families, families)),
                 })
 
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count and join up the links between two families, or within one."""
+        """The links between each two families."""
         for batch in batches:
-            found = []
-            for our_fields, their_fields in zip(batch["ours"], batch["theirs"]):
-                ours = Family(*as_arrays(our_fields.values))
-                theirs = Family(*as_arrays(their_fields.values)) if their_fields.is_valid else ours
-                links = ours.links(theirs, self.jaccard)
-                for rows, columns in linked_groups(links):
-                    root = min(ours.set_ids[rows].min(), theirs.set_ids[columns].min())
-                    sides = [(ours.set_ids[rows], links[rows] @ theirs.copies)]
-                    if theirs is not ours:
-                        sides.append((theirs.set_ids[columns], ours.copies @ links[:, columns]))
-                    found += [(ids, counts, np.full(len(ids), root)) for ids, counts in sides]
-            if found:
-                columns = list(map(np.concatenate, zip(*found)))
-                yield pa.record_batch(columns, ["set_id", "links", "root"])
+            sides = [(Family(*as_arrays(cell.values)) for cell in side) for side in batch.columns]
+            yield pa.record_batch({"found": self._found(zip(*sides))})
+
+    def _found(self, pairs: Iterable[tuple[Family, Family]]) -> pa.ListArray:
+        """Per pair, each linked member with its number of links and the least id they lead to."""
+        tables, lengths = [np.empty((3, 0), np.int64)], []
+        for ours, theirs in pairs:
+            links = ours.links(theirs, self.jaccard)
+            lengths.append(0)
+            for rows, columns in linked_groups(links):
+                root = min(ours.set_ids[rows].min(), theirs.set_ids[columns].min())
+                sides = [(ours.set_ids[rows], links[rows] @ theirs.copies)]
+                if theirs is not ours:
+                    sides.append((theirs.set_ids[columns], ours.copies @ links[:, columns]))
+                for set_ids, counts in sides:
+                    tables.append(np.stack([set_ids, counts, np.full(len(set_ids), root)]))
+                    lengths[-1] += len(set_ids)
+        flat = pa.StructArray.from_arrays(np.hstack(tables), ["set_id", "links", "root"])
+        return lists(flat, np.array(lengths, np.int64))

@@ -21,8 +21,9 @@ import numpy as np
 from oddsmith.llm.arrays import owners_of, portions, ranges, runs
 
 _BITMAP_BITS = 2048
-# A member may differ from its pivot by this share of its size; bitmaps blur beyond the bit limit.
-_FAMILY_SPREAD, _FAMILY_BITS = 0.6, 0.4 * _BITMAP_BITS
+# Members are similar to their pivot. A crowd would give too many pairs of families that way, so its
+# members may differ by this share of the pivot's size. Bitmaps blur beyond the bit limit.
+_CROWD, _CROWD_SPREAD, _FAMILY_BITS = 16, 0.6, 0.4 * _BITMAP_BITS
 _PAIRS_AT_ONCE = 2**16
 _COLUMNS_AT_ONCE = 2**11
 
@@ -65,13 +66,20 @@ def bitmap_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(left ^ right).sum(axis=-1, dtype=np.int64)
 
 
-def choose_pivots(bitmaps: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def choose_pivots(
+    bitmaps: np.ndarray, sizes: np.ndarray, jaccard: Jaccard
+) -> tuple[np.ndarray, np.ndarray]:
     """For each set, the first one that is highly similar to it, and their bitmap distance."""
     pivots, distances = np.arange(len(sizes)), np.zeros(len(sizes), np.int64)
     free = np.arange(len(sizes))
     while len(free) > 1:
-        pivots[free], distances[free] = free[0], bitmap_distance(bitmaps[free], bitmaps[free[0]])
-        free = free[distances[free] > min(_FAMILY_SPREAD * sizes[free[0]], _FAMILY_BITS)]
+        pivot, apart = free[0], bitmap_distance(bitmaps[free], bitmaps[free[0]])
+        joins = jaccard.allows(apart, sizes[free] + sizes[pivot]) & (apart <= _FAMILY_BITS)
+        around = apart <= min(_CROWD_SPREAD * sizes[pivot], _FAMILY_BITS)
+        if np.count_nonzero(around) >= _CROWD:
+            joins |= around
+        pivots[free[joins]], distances[free[joins]] = pivot, apart[joins]
+        free = free[~joins]
     return pivots, distances
 
 
