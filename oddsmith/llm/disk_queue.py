@@ -13,11 +13,11 @@ from pyarrow import fs
 from oddsmith.llm.arrays import runs
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Page:
     """Some bytes: in memory while ``data`` is set, otherwise in a file."""
 
-    data: bytes | None
+    data: bytearray | None
     size: int
     file: str = ""
     offset: int = 0
@@ -39,11 +39,13 @@ class Spill:
         self._unread: Counter[str] = Counter()
         self._system: fs.FileSystem | None = None
 
-    def keep(self, data: bytes) -> Page:
-        """Hold ``data`` until it is taken."""
-        page = Page(data, len(data))
+    def keep(self, data: bytes, page: Page | None = None) -> Page:
+        """Hold ``data`` until it is taken, in a new page or at the end of one that is in memory."""
+        page = page or Page(bytearray(), 0)
+        page.data += data
+        page.size += len(data)
         self._resident[page] = None
-        self._resident_bytes += page.size
+        self._resident_bytes += len(data)
         if self._resident_bytes > self._memory_bytes:
             self._flush()
         return page
@@ -87,10 +89,13 @@ class Tape:
         return self._rows
 
     def append(self, records: np.ndarray) -> None:
-        """Add records at the end."""
-        if len(records):
+        """Add records at the end. Small additions share a page, so that pages stay few."""
+        last = self._pages[-1] if self._pages else None
+        if last and last.data and last.size < self._spill.chunk_rows * self._dtype.itemsize:
+            self._spill.keep(records.tobytes(), last)
+        elif len(records):
             self._pages.append(self._spill.keep(records.tobytes()))
-            self._rows += len(records)
+        self._rows += len(records)
 
     def pop(self, rows: int, from_end: bool = False) -> np.ndarray:
         """Remove and return the first ``rows`` records, or the last ones, last first."""
