@@ -17,7 +17,7 @@ TOXIC = set(range(0, 200, 5))
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory):
     rng, folder = random.Random(4), tmp_path_factory.mktemp("corpus")
-    texts = {n: text(rng, n in TOXIC) for n in range(200)}
+    texts = {n: text(rng, n in TOXIC, rng.randrange(60, 200)) for n in range(200)}
     question = " ".join(prose(rng, 30))
     texts |= {
         301: texts[1].upper(),
