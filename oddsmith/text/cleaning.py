@@ -11,8 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.functions.numbers import finite
-from oddsmith.operators.frames import derive, explode_numbered
+from oddsmith.operators.frames import explode_numbered
 from oddsmith.operators.joins import join_lookup
 from oddsmith.runtime import shuffle_partitions
 
@@ -73,9 +72,7 @@ def clean_text(column: str, max_length: int | None = SCORING_LENGTH) -> Column:
     return _plain(decode_entities(column), max_length)
 
 
-def tokens(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], max_length: int | None = None
-) -> DataFrame:
+def tokens(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per lower-case ``word`` of the cleaned ``columns``, with its ``position`` from 1.
 
     Texts are partitioned by their ``keys``, so that later steps per text shuffle no tokens. That
@@ -83,7 +80,7 @@ def tokens(
     """
     decoded = rows.select(*keys, *(decode_entities(column).alias(column) for column in columns))
     texts = decoded.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    cleaned = F.concat_ws(" ", *(_plain(column, max_length) for column in columns))
+    cleaned = F.concat_ws(" ", *(_plain(column, None) for column in columns))
     listed = texts.withColumn("words", F.regexp_extract_all(F.lower(cleaned), F.lit(_TOKEN), 0))
     return explode_numbered(listed, "words", *keys).withColumnRenamed("item", "word")
 
@@ -92,8 +89,7 @@ def look_up_words(
     words: DataFrame, lexicon: DataFrame, wanted: str, how: str = "inner"
 ) -> DataFrame:
     """Join tokens with the lexicon entries that meet the condition ``wanted``."""
-    entries = derive(lexicon, valence=finite("valence")).where(wanted)
-    return join_lookup(words, entries, ["word"], how)
+    return join_lookup(words, lexicon.where(wanted), ["word"], how)
 
 
 def words_of(cleaned: str) -> list[str]:

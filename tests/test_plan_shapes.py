@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from oddsmith.features.assembly import narrowed
 from oddsmith.plans import evaluation, features, store, text
 from oddsmith.plans.directory import all_queries
+from oddsmith.sources.tables import Tables
 
 READ_ONLY = [
     name
@@ -68,3 +70,10 @@ def test_features_of_past_days_number_the_mentions_beforehand(spark, small_dir):
     plan = plan_of(features.point_in_time_features(spark, small_dir))
     assert len(re.findall(r"FileScan parquet \[[^]]*vader_compound", plan)) == 1
     assert plan.count("Exchange hashpartitioning") <= 25
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_history_is_narrowed_to_a_list_of_markets_of_any_size(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    listed = tables["price_history"].where("market_id = '77001'")
+    assert narrowed(tables, listed)["price_history"].count() == listed.count()
