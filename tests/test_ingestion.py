@@ -30,7 +30,8 @@ def test_a_day_without_objects_lacks_every_required_key(spark):
 
 def test_amounts_go_half_up_to_cents_from_their_text(spark):
     page = [{"id": "m", "question": "?", "liquidity": 1.005, "volume": "2.675"}]
-    row = only_row(listings.market_updates(landed(spark, "closed_markets", page)))
+    listed = listings.all_listed(landed(spark, "closed_markets", page))
+    row = only_row(listings.market_updates(listed))
     assert (str(row["liquidity"]), str(row["volume"]), row["resolved"]) == ("1.01", "2.68", False)
 
 
