@@ -30,8 +30,9 @@ from oddsmith.runtime import materialize
 # Adds a ``weight`` column to one row per source, which has ``source`` and ``source_size``.
 Weighing = Callable[[DataFrame], DataFrame]
 
-# The seeded order of a source is cut into 2**14 stretches, and only one of them is ever sorted.
-_STRETCH = "shiftright(draw, 50)"
+# The cut in a source's seeded order is narrowed down by the draws' first byte, then their first
+# two, then whole draws. So only a 65,536th of a source is ever sorted.
+_IGNORED_BITS = (56, 48, 0)
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weighing:
@@ -122,21 +123,20 @@ def _water_level(sources: DataFrame, budget_share: float) -> float:
 
 def _part_epoch_cutoffs(sized: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFrame:
     """Per source, the last draw whose document lies at least half within the part epoch."""
-    placed = project(sized, "source_key", "draw", "size", stretch=_STRETCH)
-    stretches = derive(
-        summarise(placed, ["source_key", "stretch"], words="sum(size)"),
-        before="sum(words) OVER (PARTITION BY source_key ORDER BY stretch) - words",
-    )
-    wanted = project(targets, "source_key", wanted="target - epochs * source_size")
-    last = derive(stretches.join(wanted, "source_key"), wanted="wanted - before")
-    last = last.where("wanted > 0 AND wanted <= words").select("source_key", "stretch", "wanted")
-
-    inside = join_lookup(placed, scratch.table(last), ["source_key", "stretch"])
-    draws = derive(
-        summarise(inside, ["source_key", "wanted", "draw"], words="sum(size)"),
-        middle="sum(words) OVER (PARTITION BY source_key ORDER BY draw) - words / 2",
-    )
-    return summarise(draws.where("middle <= wanted"), ["source_key"], cutoff="max(draw)")
+    wanted = project(targets, "source_key", stretch="0L", wanted="target - epochs * source_size")
+    stretch = "0L"
+    for bits in _IGNORED_BITS:
+        part = f"shiftright(draw, {bits})"
+        placed = project(sized, "source_key", "size", stretch=stretch, part=part)
+        inside = join_lookup(placed, scratch.table(wanted), ["source_key", "stretch"])
+        parts = derive(
+            summarise(inside, ["source_key", "wanted", "part"], words="sum(size)"),
+            wanted="wanted - sum(words) OVER (PARTITION BY source_key ORDER BY part) + words",
+        )
+        last = parts.where("wanted > 0 AND wanted <= words")
+        wanted, stretch = project(last, "source_key", "wanted", stretch="part"), part
+    cutoff = "IF(2 * wanted >= words, part, try_subtract(part, 1))"
+    return project(last, "source_key", cutoff=cutoff)
 
 
 def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
