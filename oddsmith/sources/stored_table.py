@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,16 @@ from pyspark.sql.types import StructType
 
 from oddsmith.operators.frames import derive, keep_latest, local_frame, project, union_all
 from oddsmith.operators.joins import join_null_safe
-from oddsmith.operators.sizes import cluster_for_write
+from oddsmith.operators.sizes import cluster_for_write, has_small_input
 from oddsmith.runtime import cached
 from oddsmith.sources.files import Files
 from oddsmith.sources.versions import Versions, fresh_name
 
 ACTION = "action"
 _PARTITION = "part"
+# A small write to more partitions than this packs them into one folder, whose name has this ending.
+# Each row there names its folder and partition, so that superseded ones can be passed over.
+_MOST_TINY_FILES, _PACKED, _HOME = 32, "-packed", "home"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -50,10 +53,18 @@ def replace_keys(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
 
 
 class Partitioning(NamedTuple):
-    """An integer SQL ``expression`` with a modest number of values, and the columns it reads."""
+    """An integer SQL ``expression`` with a modest number of values, and the columns it reads.
+
+    It ``is_fine`` if even a few rows may fall into hundreds of partitions.
+    """
 
     columns: Sequence[str] = ()
     expression: str = "0"
+    is_fine: bool = False
+
+
+def _partition_names(values: DataFrame) -> set[str]:
+    return {f"{_PARTITION}={value}" for (value,) in values.distinct().collect()}
 
 
 class StoredTable:
@@ -144,16 +155,21 @@ class StoredTable:
             stored = self._scan(state["partitions"].items(), self.schema)
             matches = join_null_safe(stored, source.select(*keys), keys, "semi")
             values = values.union(matches.selectExpr(state["partition_by"]))
-        return {f"{_PARTITION}={value}" for (value,) in values.distinct().collect()}
+        return _partition_names(values)
 
-    def _folders(self, partitions: Iterable[tuple[str, str]]) -> list[str]:
-        return [f"{self.path}/{folder}/{name}" for name, folder in sorted(partitions)]
+    def _folders(self, partitions: Collection[tuple[str, str]]) -> list[str]:
+        folders = {at if at.endswith(_PACKED) else f"{at}/{name}" for name, at in partitions}
+        return [f"{self.path}/{folder}" for folder in sorted(folders)]
 
-    def _scan(self, partitions: Iterable[tuple[str, str]], schema: str) -> DataFrame:
+    def _scan(self, partitions: Collection[tuple[str, str]], schema: str) -> DataFrame:
         folders = self._folders(partitions)
         if not folders:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        packed = ", ".join(f"'{at}/{name}'" for name, at in partitions if at.endswith(_PACKED))
+        if not packed:
+            return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(f"{schema}, {_HOME} string").parquet(*folders)
+        return rows.where(f"{_HOME} IS NULL OR {_HOME} IN ({packed})").drop(_HOME)
 
     def _write(self, state: dict, rows: DataFrame, kept: dict[str, str]) -> None:
         supplied = set(rows.columns)
@@ -163,12 +179,29 @@ class StoredTable:
             for field in StructType.fromDDL(f"{self.schema}, {ACTION} string")
         }
         placed = derive(project(rows, **typed), **{_PARTITION: state["partition_by"]})
+        if self._partitioning.is_fine and has_small_input(placed):
+            folder, names = self._write_few_rows(placed)
+        else:
+            folder, names = self._write_by_partition(placed)
+        self._commit(state, folder, kept | dict.fromkeys(sorted(names), folder))
+
+    def _write_few_rows(self, placed: DataFrame) -> tuple[str, Collection[str]]:
+        with cached(placed):
+            names = _partition_names(placed.select(_PARTITION))
+            if len(names) <= _MOST_TINY_FILES:
+                return self._write_by_partition(placed)
+            folder = fresh_name() + _PACKED
+            homed = derive(placed, **{_HOME: f"concat('{folder}/{_PARTITION}=', {_PARTITION})"})
+            homed.drop(_PARTITION).write.parquet(f"{self.path}/{folder}")
+        return folder, names
+
+    def _write_by_partition(self, placed: DataFrame) -> tuple[str, Collection[str]]:
         folder = fresh_name()
         target = f"{self.path}/{folder}"
         clustered = cluster_for_write(placed, [_PARTITION] if self._partitioning.columns else [])
         clustered.write.partitionBy(_PARTITION).parquet(target)
         names = [name for name in Files(self.spark, target).names() if name.startswith(_PARTITION)]
-        self._commit(state, folder, kept | dict.fromkeys(names, folder))
+        return folder, names
 
     def _commit(self, state: dict, folder: str | None, partitions: dict[str, str]) -> None:
         self._versions.commit(

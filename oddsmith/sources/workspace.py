@@ -72,7 +72,7 @@ class Workspace:
 
         An upsert whose key holds all these columns reads only the partitions that it changes.
         """
-        period, buckets = "0", shuffle_partitions(self.spark)
+        period, span, buckets = "0", None, shuffle_partitions(self.spark)
         if dated_by:
             is_date = StructType.fromDDL(schema)[dated_by].dataType == DateType()
             # A table that is large enough for buckets has single days unless told otherwise.
@@ -83,7 +83,8 @@ class Workspace:
             buckets = int(self.spark.conf.get(DAY_BUCKETS_SETTING, str(usual)))
         if bucketed_by:
             period = f"{period} * {buckets} + pmod(xxhash64({', '.join(bucketed_by)}), {buckets})"
-        partitioning = Partitioning([*filter(None, [dated_by]), *bucketed_by], period)
+        columns = [*filter(None, [dated_by]), *bucketed_by]
+        partitioning = Partitioning(columns, period, is_fine=span == 1)
         return StoredTable(self.spark, f"{self.root}/{name}", schema, partitioning)
 
     def store(self, name: str) -> StoredTable:

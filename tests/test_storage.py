@@ -75,6 +75,22 @@ def test_a_late_price_rewrites_only_its_own_day_and_bucket(spark, workspace):
     assert prices.read().count() == 61
 
 
+def test_few_prices_on_many_days_share_files_and_still_change_day_by_day(spark, workspace):
+    def points(days, price):
+        rows = [{"token_id": "7", "ts": at(d), "price": price} for d in days]
+        return table(spark, "price_history", rows)
+
+    prices = workspace.seeded_store("price_history", points(range(100), 0.5))
+    assert len(prices.live_folders()) == 1
+    for days, price in ((range(60, 110), 0.6), ([70], 0.7)):
+        before = set(prices.live_folders())
+        prices.upsert(points(days, price), ["ts", "token_id"])
+        (written,) = set(prices.live_folders()) - before
+        assert spark.read.parquet(written).count() == len(days)
+    found = prices.read_actions().groupBy("price", "action").count().collect()
+    assert sorted(found) == [(0.5, "kept", 60), (0.6, "kept", 49), (0.7, "updated", 1)]
+
+
 def test_seeding_again_adds_only_what_is_new_even_without_a_key(spark, workspace):
     mention = {"market_id": "m", "source": "news", "ts": at()}
     first = [mention, mention | {"text_id": "a"}, mention | {"text_id": "a"}]
