@@ -10,7 +10,7 @@ import lzma
 import re
 import unicodedata
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -36,14 +36,15 @@ class Layer(NamedTuple):
     """Decoded text with each character's span in the original. Stray bytes are surrogates."""
 
     text: str
-    starts: Sequence[int]
-    ends: Sequence[int]
+    starts: np.ndarray
+    ends: np.ndarray
     encodings: tuple[str, ...]
 
     @classmethod
     def of(cls, text: str) -> Layer:
         """The original text itself."""
-        return cls(text, range(len(text)), range(1, len(text) + 1), ())
+        places = np.arange(len(text) + 1, dtype=np.int32)
+        return cls(text, places[:-1], places[1:], ())
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """Where a non-empty span of this layer lies in the original."""
@@ -75,24 +76,25 @@ def unescaped_layers(layer: Layer) -> Iterator[Layer]:
     """Each line that holds escapes, with one round of them decoded in place."""
     text, line_end = layer.text, 0
     while first := _ESCAPE.search(text, line_end):
-        done = text.rfind("\n", 0, first.start()) + 1
+        line_start = text.rfind("\n", 0, first.start()) + 1
         line_end = text.find("\n", first.end()) + 1 or len(text)
-        pieces, starts, ends, kinds = [], [], [], set()
-        for escape in _ESCAPE.finditer(text, done, line_end):
-            plain, decoded = slice(done, escape.start()), _unescape(escape[0])
-            start, end = layer.origin(*escape.span())
-            pieces += [text[plain], decoded]
-            starts += [*layer.starts[plain], *[start] * len(decoded)]
-            ends += [*layer.ends[plain], *[end] * len(decoded)]
-            kinds.add("url" if escape[0][0] == "%" else "unicode")
-            done = escape.end()
-        rest = slice(done, line_end)
-        yield Layer(
-            "".join(pieces) + text[rest],
-            np.array([*starts, *layer.starts[rest]], np.int32),
-            np.array([*ends, *layer.ends[rest]], np.int32),
-            (*layer.encodings, "+".join(sorted(kinds))),
-        )
+        yield _unescaped(layer, slice(line_start, line_end))
+
+
+def _unescaped(layer: Layer, line: slice) -> Layer:
+    """No escape is shorter than what it stands for, so its first places serve for the result."""
+    starts, ends = layer.starts[line].copy(), layer.ends[line].copy()
+    stays, kinds = np.ones(len(starts), bool), set()
+
+    def decode(escape: re.Match[str]) -> str:
+        decoded, (start, end) = _unescape(escape[0]), escape.span()
+        starts[start:end], ends[start:end] = starts[start], ends[end - 1]
+        stays[start + len(decoded) : end] = False
+        kinds.add("url" if escape[0][0] == "%" else "unicode")
+        return decoded
+
+    text = _ESCAPE.sub(decode, layer.text[line])
+    return Layer(text, starts[stays], ends[stays], (*layer.encodings, "+".join(sorted(kinds))))
 
 
 def base64_layers(layer: Layer) -> Iterator[Layer]:

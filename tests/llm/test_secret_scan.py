@@ -4,8 +4,10 @@ import base64
 import bz2
 import gzip
 import lzma
+import tracemalloc
 import zlib
 
+from oddsmith.llm.decoding import Layer, unescaped_layers
 from oddsmith.llm.secret_scan import scan_secrets
 from tests.llm.corpora import by_id, documents, with_clashing_columns
 
@@ -76,6 +78,16 @@ def test_broken_streams_and_bombs(spark):
     assert found == {1: (1, True), 2: (1, False), 3: (0, True)}
 
 
+def test_an_escape_in_a_very_long_line_costs_a_few_bytes_per_character():
+    text = "word " * 400_000 + percent(KEY)
+    tracemalloc.start()
+    (layer,) = unescaped_layers(Layer.of(text))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert layer.origin(layer.text.index(KEY), len(layer.text)) == (2_000_000, len(text))
+    assert peak < 25 * len(text)
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     rows = [(1, None), (2, ""), (None, KEY), (3, KEY), (3, KEY), (4, "word " * 400_000 + KEY)]
     found = scan_secrets(with_clashing_columns(documents(spark, rows))).collect()
