@@ -192,7 +192,7 @@ class StoredTable:
                 return self._write_by_partition(placed)
             folder = fresh_name() + _PACKED
             homed = derive(placed, **{_HOME: f"concat('{folder}/{_PARTITION}=', {_PARTITION})"})
-            homed.drop(_PARTITION).write.parquet(f"{self.path}/{folder}")
+            cluster_for_write(homed.drop(_PARTITION), []).write.parquet(f"{self.path}/{folder}")
         return folder, names
 
     def _write_by_partition(self, placed: DataFrame) -> tuple[str, Collection[str]]:

@@ -81,7 +81,7 @@ def test_few_prices_on_many_days_share_files_and_still_change_day_by_day(spark,
         return table(spark, "price_history", rows)
 
     prices = workspace.seeded_store("price_history", points(range(100), 0.5))
-    assert len(prices.live_folders()) == 1
+    assert len(prices.read().inputFiles()) == 1
     for days, price in ((range(60, 110), 0.6), ([70], 0.7)):
         before = set(prices.live_folders())
         prices.upsert(points(days, price), ["ts", "token_id"])
