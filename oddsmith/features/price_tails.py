@@ -14,6 +14,7 @@ from oddsmith.functions.times import utc_midnight
 from oddsmith.operators.frames import derive, project, summarise, top_per_group, union_all
 from oddsmith.operators.joins import join_lookup
 from oddsmith.operators.ordered import BEFORE, CHUNK, SO_FAR, WHOLE, OrderedGroups, over
+from oddsmith.operators.sizes import fits_broadcast
 from oddsmith.runtime import materialize
 
 # The lengths of the arrays recent_prices and recent_returns, which list the newest value first.
@@ -53,7 +54,9 @@ def latest_tails(prices: DataFrame) -> DataFrame:
             last_above_zero="max(IF(is_zero, NULL, ts))",
         )
     )
-    sunk = materialize(tails.where("recent_prices[0] = 0").select("market_id", "last_above_zero"))
+    sunk = tails.where("recent_prices[0] = 0").select("market_id", "last_above_zero")
+    # The estimate is that of all markets; writing the few sunk ones shows their true size.
+    sunk = sunk if fits_broadcast(sunk) else materialize(sunk)
     earlier = join_lookup(prices, sunk, ["market_id"]).where("ts <= last_above_zero")
     falls = project(
         last_prices(price_series(earlier), n_returns),
