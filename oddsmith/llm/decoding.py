@@ -18,13 +18,15 @@ import numpy as np
 
 # Percent escapes, backslash escapes, HTML references, invisible characters and full-width forms.
 _ESCAPE = re.compile(
-    r"%[0-7][0-9A-Fa-f]|%[89A-Fa-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){0,3}"
+    r"%[0-7][0-9A-Fa-f]|%[89A-Fa-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){0,3}|%u[0-9A-Fa-f]{4}"
     r"|\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,5}\}|U000[0-9A-Fa-f]{5}|[\"'/\\])"
     r"|&(?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|amp|apos|colon|equals|quot);"
     r"|[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
 )
 # 22 characters hold 16 bytes, the shortest secret. Long lines may go on after a line break.
 _BASE64 = re.compile(r"[\w+/-]{22,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
+# ASCII in UTF-16 of either byte order: a zero byte between each two of at least 16 characters.
+_UTF16 = re.compile(r"[\t-~](?:\x00[\t-~]){15,}")
 # The first bytes of compressed streams.
 _COMPRESSED = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ)"
@@ -63,12 +65,15 @@ class Layer(NamedTuple):
 
 
 def _unescape(escape: str) -> str:
-    if escape[0] == "%":
-        return unquote(escape, errors="surrogateescape")
+    if escape[1:2] in ("u", "U"):
+        character = chr(int(escape[2:].strip("{}"), 16))
+        return "\ufffd" if unicodedata.category(character) == "Cs" else character
+    if escape.startswith(("%", "\\x")):
+        return unquote(escape.replace("\\x", "%"), errors="surrogateescape")
     if escape[0] == "&":
         return html.unescape(escape)
     if escape[0] == "\\":
-        return chr(int(escape[2:].strip("{}"), 16)) if len(escape) > 2 else escape[1]
+        return escape[1]
     return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
 
 
@@ -107,6 +112,15 @@ def base64_layers(layer: Layer) -> Iterator[Layer]:
             yield layer.unpacked(base64.urlsafe_b64decode(whole + "=="), *run.span(), "base64")
 
 
+def utf16_layers(layer: Layer) -> Iterator[Layer]:
+    """Each run of UTF-16, the form in which Windows tools encode their commands."""
+    if "\0" not in layer.text:
+        return
+    for run in _UTF16.finditer(layer.text):
+        kept, encodings = slice(*run.span(), 2), (*layer.encodings, "utf16")
+        yield Layer(layer.text[kept], layer.starts[kept], layer.ends[kept], encodings)
+
+
 class Inflater:
     """Decompresses the layers of one document out of a shared allowance of bytes."""
 
@@ -122,10 +136,7 @@ class Inflater:
         """What the compressed streams in a decoded layer hold, as far as they are intact."""
         if not layer.encodings:
             return
-        try:
-            content = layer.text.encode(errors="surrogateescape")
-        except UnicodeEncodeError:
-            return
+        content = layer.text.encode(errors="surrogateescape")
         for header in _COMPRESSED.finditer(content):
             inflated = self._inflate(memoryview(content)[header.start() :], header.lastgroup)
             yield layer.unpacked(inflated, 0, len(layer.text), header.lastgroup)

@@ -1,9 +1,10 @@
 """Finding credentials in texts, also under nested encodings.
 
 Each text starts a worklist of layers. A layer is scanned for secrets and then offered to the
-decoders (percent and Unicode escapes, base64, compression), whose outputs join the list. Work ends
-when no decoder yields a layer that has not been seen. Every character of a layer knows the span of
-the original text that it came from, so findings can be redacted there. Nothing is shuffled.
+decoders (percent and Unicode escapes, UTF-16, base64, compression), whose outputs join the list.
+Work ends when no decoder yields a layer that has not been seen, so a line costs its length times
+the depth of its nesting. Every character of a layer knows the span of the original text that it
+came from, so findings can be redacted there. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from oddsmith.llm.batches import as_strings
 from oddsmith.llm.corpus import texts
-from oddsmith.llm.decoding import Inflater, Layer, base64_layers, unescaped_layers
+from oddsmith.llm.decoding import Inflater, Layer, base64_layers, unescaped_layers, utf16_layers
 
 MAX_INFLATED_BYTES = 16 * 2**20
 
@@ -108,7 +109,7 @@ def _layers(text: str, inflater: Inflater) -> Iterator[Layer]:
     while waiting:
         layer = waiting.popleft()
         yield layer
-        for decoder in (unescaped_layers, base64_layers, inflater.layers):
+        for decoder in (unescaped_layers, utf16_layers, base64_layers, inflater.layers):
             for inner in decoder(layer):
                 if inner.text and (identity := inner.identity()) not in seen:
                     seen.add(identity)

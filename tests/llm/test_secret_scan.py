@@ -19,8 +19,12 @@ def b64(content):
     return base64.b64encode(content if isinstance(content, bytes) else content.encode()).decode()
 
 
+def percent_bytes(content):
+    return "".join(f"%{byte:02X}" for byte in content)
+
+
 def percent(text):
-    return "".join(f"%{byte:02X}" for byte in text.encode())
+    return percent_bytes(text.encode())
 
 
 def scan(spark, texts):
@@ -62,6 +66,19 @@ def test_nested_layers_are_unwrapped_and_mapped_back(spark):
     assert found == [[("access", 6, 6 + len(text), path)] for text, path in hidden.items()]
 
 
+def test_wide_characters_and_escaped_bytes(spark):
+    packed = gzip.compress(f"{KEY}{' ' * 99}".encode(), mtime=0)
+    hidden = {
+        "".join(f"%u{ord(letter):04X}" for letter in KEY): ["url"],
+        b64(KEY.encode("utf-16-le")): ["base64", "utf16"],
+        b64(KEY.encode("utf-16-be")): ["base64", "utf16"],
+        "".join(f"\\x{byte:02x}" for byte in packed): ["unicode", "gzip"],
+        f"\\ud800 {percent_bytes(packed)}": ["unicode+url", "gzip"],
+    }
+    found = scan(spark, hidden)
+    assert found == [[("access", 0, len(text), path)] for text, path in hidden.items()]
+
+
 def test_each_place_is_reported_once(spark):
     assert scan(spark, [f"{KEY} %20 {b64(KEY)} {b64(KEY)}"]) == [
         [("access", 0, 20, []), ("access", 25, 53, ["base64"]), ("access", 54, 82, ["base64"])]
