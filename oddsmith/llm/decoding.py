@@ -23,6 +23,11 @@ _ESCAPE = re.compile(
     r"|&(?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|amp|apos|colon|equals|quot);"
     r"|[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
 )
+_LONGEST_ESCAPE = 12
+# A plus sign beside a percent escape suggests a submitted form, where it stands for a space.
+_FORM = re.compile(r"\+%[0-9A-Fa-f]{2}|%[0-9A-Fa-f]{2}\+")
+# Ordinary text is not nested deeper than this, so these layers are free however long they are.
+_ORDINARY_DEPTH = 8
 # 22 characters hold 16 bytes, the shortest secret. Long lines may go on after a line break.
 _BASE64 = re.compile(r"[\w+/-]{22,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
 # ASCII in UTF-16 of either byte order: a zero byte between each two of at least 16 characters.
@@ -57,6 +62,10 @@ class Layer(NamedTuple):
         digest = hashlib.sha256(self.text.encode(errors="surrogatepass")).digest()
         return digest, *self.origin(0, len(self.text))
 
+    def part(self, chosen: slice) -> Layer:
+        """Some of the characters, with their spans."""
+        return Layer(self.text[chosen], self.starts[chosen], self.ends[chosen], self.encodings)
+
     def unpacked(self, content: bytes, start: int, end: int, encoding: str) -> Layer:
         """The layer that a span of this one decodes to as a whole."""
         text = content.decode(errors="surrogateescape")
@@ -77,29 +86,87 @@ def _unescape(escape: str) -> str:
     return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
 
 
-def unescaped_layers(layer: Layer) -> Iterator[Layer]:
-    """Each line that holds escapes, with one round of them decoded in place."""
+def _kind(escape: str) -> str:
+    return "url" if escape[0] == "%" else "unicode"
+
+
+def _escaped_lines(layer: Layer) -> Iterator[Layer]:
+    """Each line that holds escapes; one that may be a form comes again with its spaces."""
     text, line_end = layer.text, 0
     while first := _ESCAPE.search(text, line_end):
         line_start = text.rfind("\n", 0, first.start()) + 1
         line_end = text.find("\n", first.end()) + 1 or len(text)
-        yield _unescaped(layer, slice(line_start, line_end))
+        line = layer.part(slice(line_start, line_end))
+        yield line
+        if "+" in line.text and _FORM.search(line.text):
+            yield line._replace(text=line.text.replace("+", " "))
+
+
+def unescaped_layers(layer: Layer) -> Iterator[Layer]:
+    """Each line that holds escapes, with one level of them decoded in place."""
+    return map(_unescaped, _escaped_lines(layer))
 
 
-def _unescaped(layer: Layer, line: slice) -> Layer:
+def _unescaped(line: Layer) -> Layer:
     """No escape is shorter than what it stands for, so its first places serve for the result."""
-    starts, ends = layer.starts[line].copy(), layer.ends[line].copy()
+    starts, ends = line.starts.copy(), line.ends.copy()
     stays, kinds = np.ones(len(starts), bool), set()
 
     def decode(escape: re.Match[str]) -> str:
         decoded, (start, end) = _unescape(escape[0]), escape.span()
         starts[start:end], ends[start:end] = starts[start], ends[end - 1]
         stays[start + len(decoded) : end] = False
-        kinds.add("url" if escape[0][0] == "%" else "unicode")
+        kinds.add(_kind(escape[0]))
         return decoded
 
-    text = _ESCAPE.sub(decode, layer.text[line])
-    return Layer(text, starts[stays], ends[stays], (*layer.encodings, "+".join(sorted(kinds))))
+    text = _ESCAPE.sub(decode, line.text)
+    return Layer(text, starts[stays], ends[stays], (*line.encodings, "+".join(sorted(kinds))))
+
+
+def _innermost(line: Layer) -> Layer:
+    """The line with all levels of escapes decoded, in time that follows its length alone."""
+    ahead = list(zip(line.text, line.starts.tolist(), line.ends.tolist()))[::-1]
+    behind, kinds = [], set()
+    while ahead:
+        is_plain = ahead[-1][0].isascii() and ahead[-1][0] not in "%&\\"
+        coming = () if is_plain else reversed(ahead[-_LONGEST_ESCAPE:])
+        if not coming or not (escape := _ESCAPE.match("".join(one[0] for one in coming))):
+            behind.append(ahead.pop())
+            continue
+        start, end = ahead[-1][1], ahead[-escape.end()][2]
+        ahead[-escape.end() :] = [(one, start, end) for one in reversed(_unescape(escape[0]))]
+        kinds.add(_kind(escape[0]))
+        # What was decoded may complete an escape that began before it.
+        ahead += reversed(behind[-_LONGEST_ESCAPE:])
+        del behind[-_LONGEST_ESCAPE:]
+    starts, ends = np.array([one[1:] for one in behind], np.int32).reshape(-1, 2).T
+    encodings = (*line.encodings, "+".join(sorted(kinds)))
+    return Layer("".join(one[0] for one in behind), starts, ends, encodings)
+
+
+class _Metered:
+    """A decoder whose output for one document comes out of an allowance."""
+
+    def __init__(self, allowance: int):
+        self._allowance = allowance
+
+    @property
+    def exhausted(self) -> bool:
+        """Whether there was more to decode than allowed."""
+        return self._allowance < 0
+
+
+class Unescaper(_Metered):
+    """Decodes the escapes of one document, whose levels can add up to its length squared."""
+
+    def layers(self, layer: Layer) -> Iterator[Layer]:
+        """The next level of each line; its innermost one once the allowance is used up."""
+        if len(layer.encodings) < _ORDINARY_DEPTH:
+            yield from unescaped_layers(layer)
+            return
+        for line in _escaped_lines(layer):
+            self._allowance -= len(line.text)
+            yield _innermost(line) if self.exhausted else _unescaped(line)
 
 
 def base64_layers(layer: Layer) -> Iterator[Layer]:
@@ -117,21 +184,12 @@ def utf16_layers(layer: Layer) -> Iterator[Layer]:
     if "\0" not in layer.text:
         return
     for run in _UTF16.finditer(layer.text):
-        kept, encodings = slice(*run.span(), 2), (*layer.encodings, "utf16")
-        yield Layer(layer.text[kept], layer.starts[kept], layer.ends[kept], encodings)
+        yield layer.part(slice(*run.span(), 2))._replace(encodings=(*layer.encodings, "utf16"))
 
 
-class Inflater:
+class Inflater(_Metered):
     """Decompresses the layers of one document out of a shared allowance of bytes."""
 
-    def __init__(self, allowance: int):
-        self._allowance = allowance
-
-    @property
-    def exhausted(self) -> bool:
-        """Whether there was more to inflate than allowed."""
-        return self._allowance < 0
-
     def layers(self, layer: Layer) -> Iterator[Layer]:
         """What the compressed streams in a decoded layer hold, as far as they are intact."""
         if not layer.encodings:

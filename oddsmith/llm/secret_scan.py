@@ -2,16 +2,16 @@
 
 Each text starts a worklist of layers. A layer is scanned for secrets and then offered to the
 decoders (percent and Unicode escapes, UTF-16, base64, compression), whose outputs join the list.
-Work ends when no decoder yields a layer that has not been seen, so a line costs its length times
-the depth of its nesting. Every character of a layer knows the span of the original text that it
-came from, so findings can be redacted there. Nothing is shuffled.
+Work ends when no decoder yields a layer that has not been seen. Every character of a layer knows
+the span of the original text that it came from, so findings can be redacted there. Nothing is
+shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,9 +22,10 @@ from pyspark.sql.types import StructType
 
 from oddsmith.llm.batches import as_strings
 from oddsmith.llm.corpus import texts
-from oddsmith.llm.decoding import Inflater, Layer, base64_layers, unescaped_layers, utf16_layers
+from oddsmith.llm.decoding import Inflater, Layer, Unescaper, base64_layers, utf16_layers
 
 MAX_INFLATED_BYTES = 16 * 2**20
+MAX_NESTED_CHARACTERS = 2**20
 
 _REPORT = (
     "findings array<struct<kind: string, start: int, end: int, encodings: array<string>>>, "
@@ -60,6 +61,7 @@ def scan_secrets(
     docs: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
     max_inflated_bytes: int = MAX_INFLATED_BYTES,
+    max_nested_characters: int = MAX_NESTED_CHARACTERS,
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``findings``, and whether the scan is ``complete``.
 
@@ -67,8 +69,10 @@ def scan_secrets(
     ``encodings`` that hid it, outermost first; none if it is in plain sight. A secret inside base64
     gets the span of the whole encoded run. Findings are sorted by start, detector and end.
 
-    ``complete`` is false if the text inflates to more than ``max_inflated_bytes``, as a
-    decompression bomb does. That much of it is scanned; treat such a document as suspect.
+    ``complete`` is false for a bomb; treat such a document as suspect. If its streams inflate to
+    more than ``max_inflated_bytes``, that much of them is scanned. If its escapes are nested so
+    deeply that the levels past the eighth add up to more than ``max_nested_characters``, the scan
+    goes on from their innermost level and leaves out those in between.
 
     Odd rows: a null or empty text has no findings. Every row is scanned on its own and in whole,
     whatever its id; other columns are ignored. An empty table gives no rows.
@@ -76,31 +80,34 @@ def scan_secrets(
     report = StructType.fromDDL(_REPORT)
     report_type = to_arrow_type(report)
 
+    def scan_one(text: str) -> tuple[list, bool]:
+        unescaper, inflater = Unescaper(max_nested_characters), Inflater(max_inflated_bytes)
+        decoders = unescaper.layers, utf16_layers, base64_layers, inflater.layers
+        findings = _findings(_layers(text, decoders), detectors)
+        return findings, not (unescaper.exhausted or inflater.exhausted)
+
     @F.arrow_udf(report)
     def scan(text: pa.Array) -> pa.Array:
-        reports = [_scan(one, detectors, max_inflated_bytes) for one in as_strings(text)]
-        return pa.array(reports, report_type)
+        return pa.array([scan_one(one) for one in as_strings(text)], report_type)
 
     return texts(docs).select("doc_id", scan("text").alias("report")).select("doc_id", "report.*")
 
 
-def _scan(text: str, detectors: Sequence[Detector], max_inflated_bytes: int) -> tuple[list, bool]:
-    inflater = Inflater(max_inflated_bytes)
+def _findings(layers: Iterator[Layer], detectors: Sequence[Detector]) -> list[tuple]:
     found: dict[tuple[int, int, int], tuple[str, ...]] = {}
-    for layer in _layers(text, inflater):
+    for layer in layers:
         for rank, detector in enumerate(detectors):
             for match in detector.pattern.finditer(layer.text):
                 if len(match[detector.group]) >= detector.min_length:
                     start, end = layer.origin(*match.span())
                     found.setdefault((start, rank, end), layer.encodings)
-    findings = [
+    return [
         (detectors[rank].kind, start, end, encodings)
         for (start, rank, end), encodings in sorted(found.items())
     ]
-    return findings, not inflater.exhausted
 
 
-def _layers(text: str, inflater: Inflater) -> Iterator[Layer]:
+def _layers(text: str, decoders: Sequence[Callable[[Layer], Iterator[Layer]]]) -> Iterator[Layer]:
     """The text and all that it decodes to, shallowest first.
 
     Content that comes from the same place a second time is a cycle or a detour, and is skipped.
@@ -109,7 +116,7 @@ def _layers(text: str, inflater: Inflater) -> Iterator[Layer]:
     while waiting:
         layer = waiting.popleft()
         yield layer
-        for decoder in (unescaped_layers, utf16_layers, base64_layers, inflater.layers):
+        for decoder in decoders:
             for inner in decoder(layer):
                 if inner.text and (identity := inner.identity()) not in seen:
                     seen.add(identity)

@@ -6,6 +6,7 @@ import gzip
 import lzma
 import tracemalloc
 import zlib
+from urllib.parse import quote_plus
 
 from oddsmith.llm.decoding import Layer, unescaped_layers
 from oddsmith.llm.secret_scan import scan_secrets
@@ -79,6 +80,17 @@ def test_wide_characters_and_escaped_bytes(spark):
     assert found == [[("access", 0, len(text), path)] for text, path in hidden.items()]
 
 
+def test_a_plus_sign_is_read_as_a_space_and_as_itself(spark):
+    form = quote_plus('password" : "made+up/value123')
+    kept = "token%3D+madeup+value"
+    assert scan(spark, [form, quote_plus(form), kept, "token+=+madeupvalue123"]) == [
+        [("assign", 0, len(form), ["url"])],
+        [("assign", 0, len(quote_plus(form)), ["url", "url"])],
+        [("assign", 0, len(kept), ["url"])],
+        [],
+    ]
+
+
 def test_each_place_is_reported_once(spark):
     assert scan(spark, [f"{KEY} %20 {b64(KEY)} {b64(KEY)}"]) == [
         [("access", 0, 20, []), ("access", 25, 53, ["base64"]), ("access", 54, 82, ["base64"])]
@@ -95,6 +107,23 @@ def test_broken_streams_and_bombs(spark):
     assert found == {1: (1, True), 2: (1, False), 3: (0, True)}
 
 
+def test_endlessly_nested_escapes_still_give_up_their_secret(spark):
+    # Deliberately hostile input: level by level, each of these would be gigabytes of text.
+    bombs = [
+        "&" + "amp;" * 50_000 + "#65;" + KEY[1:],
+        "&" + "#37;5Cx26" * 20_000 + "#65;" + KEY[1:],
+        KEY[:17] + "%3" * 50_000 + KEY[17:],
+        "&" + "amp;" * 50_000 + f"#{ord(b64(KEY)[0])};" + b64(KEY)[1:],
+    ]
+    long_but_shallow = percent(percent(KEY)) + " word" * 10_000
+    docs = documents(spark, enumerate([*bombs, long_but_shallow]))
+    found = by_id(scan_secrets(docs, max_nested_characters=10**4), "findings", "complete")
+    for number, text in enumerate(bombs):
+        findings, complete = found[number]
+        assert [one[:3] for one in findings] == [("access", 0, len(text))] and not complete
+    assert found[len(bombs)] == ([("access", 0, 9 * len(KEY), ["url", "url"])], True)
+
+
 def test_an_escape_in_a_very_long_line_costs_a_few_bytes_per_character():
     text = "word " * 400_000 + percent(KEY)
     tracemalloc.start()
