@@ -31,6 +31,13 @@ def summarise(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataF
     return rows.groupBy(*by).agg(*map(F.expr, _aliased(aggregates)))
 
 
+def fingerprint(*columns: str) -> str:
+    """An aggregate that changes with the content of these columns, but not with the rows' order."""
+    # A hash passes over nulls, so it could not tell which of two columns holds one.
+    parts = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    return f"concat_ws('/', count(*), sum(CAST(xxhash64({parts}) AS decimal(19))))"
+
+
 def explode_numbered(rows: DataFrame, items: str, *kept: str) -> DataFrame:
     """One row per array element, as ``item`` with its ``position`` from 1.
 

@@ -43,8 +43,11 @@ def join_lookup(
     hot_keys = ", ".join(f"{key}L" for key in sketch.first()[0])
     is_hot = f"{key_hash} IN ({hot_keys})" if hot_keys else "false"
 
+    # Spark refuses to hash maps and variants, also inside other types.
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    columns = ", ".join("`" + name.replace("`", "``") + "`" for name in hashable)
     # The partition id parts exact copies; neither term changes when a lost task runs again.
-    spread = f"pmod(bigint(hash(*)) + spark_partition_id(), {salts})"
+    spread = f"pmod(bigint(hash({columns})) + spark_partition_id(), {salts})"
     salted = project(facts, "*", _salt=f"IF({is_hot}, int({spread}), 0)")
     copies = derive(lookup, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

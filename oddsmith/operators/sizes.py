@@ -16,7 +16,8 @@ def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` come from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_bytes(sources.apply(index)) for index in range(sources.size()))
 
@@ -39,7 +40,7 @@ def has_small_input(rows: DataFrame) -> bool:
     Starting jobs and opening files then takes longer than handling the rows.
     """
     advised = _byte_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return _input_bytes(rows) * _EXPANSION <= advised
+    return input_bytes(rows) * _EXPANSION <= advised
 
 
 def spread_for_parsing(rows: DataFrame, key: str) -> DataFrame:
@@ -47,7 +48,7 @@ def spread_for_parsing(rows: DataFrame, key: str) -> DataFrame:
 
     Parsing a row costs far more than moving it. A large input is left as it is.
     """
-    size, cores = _input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_PARSING_BYTES)
     is_large = size > cores * _byte_setting(rows, "spark.sql.files.maxPartitionBytes")
     return rows if is_large or len(rows.inputFiles()) >= tasks else rows.repartition(tasks, key)

@@ -85,6 +85,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class WorkingTable:
+    """The rows that an iterative job carries from step to step, for use in a ``with`` block.
+
+    Each version is written to the shared folder, which cuts its lineage, and the one before it is
+    then removed. With ``cache`` it is also held on the executors, which re-read what they lose.
+    """
+
+    def __init__(self, rows: DataFrame, cache: bool = False):
+        self._spark, self._cache = rows.sparkSession, cache
+        self._folder: str | None = None
+        self.replace(rows)
+
+    def __enter__(self) -> WorkingTable:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._release()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may be derived from the present version, the next one."""
+        folder = scratch_folder(self._spark, "working")
+        rows.write.parquet(folder)
+        self._release()
+        self._folder = folder
+        self.rows = self._spark.read.schema(rows.schema).parquet(folder)
+        if self._cache:
+            self.rows.persist()
+        self.tasks = self.rows.rdd.getNumPartitions()
+
+    def _release(self) -> None:
+        if self._folder:
+            self.rows.unpersist()
+            Files(self._spark, self._folder).remove()
+
+
 class _WithItsCode:
     """Pickles a value together with its classes, which plain pickling would only name."""
 

@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -28,6 +29,19 @@ def day(days=0):
     return at(days).date()
 
 
+@contextmanager
+def settings(spark, changed):
+    """Change session settings inside the block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def records(frame):
     """The rows as dicts, with instants in UTC."""
     return frame.toArrow().to_pylist()

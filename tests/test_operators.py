@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from oddsmith.operators import summing
 from oddsmith.operators.frames import derive, keep_latest, local_frame, project, summarise
 from oddsmith.operators.history import as_of
 from oddsmith.operators.joins import join_lookup
@@ -96,3 +98,22 @@ def test_as_of_includes_the_day_itself_and_nothing_later(spark):
         (8, [5, 2]),
         (None, []),
     ]
+
+
+def test_a_salted_join_carries_columns_that_spark_cannot_hash(spark, as_if_large):
+    extras = ("map(id, 1) AS `a map`", "array(map(1, 2)) AS nested", "parse_json('1') AS parsed")
+    facts = spark.range(50).selectExpr("0L AS key", *extras)
+    joined = join_lookup(facts, spark.range(1).selectExpr("id AS key", "7 AS found"), ["key"])
+    assert [row.found for row in joined.collect()] == [7] * 50
+
+
+@pytest.mark.parametrize("collected_bytes", [0, 2**20])
+def test_arrays_add_up_alike_on_the_driver_and_level_by_level(spark, monkeypatch, collected_bytes):
+    def measure(batch):
+        for number in batch["id"].to_pylist():
+            yield number % 3, np.array([number, 0, 1.0])
+
+    monkeypatch.setattr(summing, "MAX_COLLECTED_BYTES", collected_bytes)
+    monkeypatch.setattr(summing, "FAN_IN", 3)
+    sums = summing.sum_arrays(spark.range(0, 9, 1, 11), measure, n_values=9)
+    assert [sums[key].tolist() for key in range(3)] == [[9, 0, 3], [12, 0, 3], [15, 0, 3]]
