@@ -11,6 +11,7 @@ from datetime import date
 from pathlib import Path
 
 from oddsmith.models.boosting import BoostingSettings
+from oddsmith.models.regularised.growth import TreeSettings
 from oddsmith.plans.directory import all_queries
 from oddsmith.runtime import build_session
 
@@ -23,10 +24,13 @@ _OPTION_STYLES = {
     "bool": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[date]": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "+"},
+    "Sequence[int]": {"type": int, "metavar": "N", "nargs": "+"},
     "BoostingSettings": {
         "type": lambda text: BoostingSettings(**json.loads(text)),
         "metavar": "JSON",
     },
+    "TreeSettings": {"type": lambda text: TreeSettings(**json.loads(text)), "metavar": "JSON"},
+    "Mapping[str, Any]": {"type": json.loads, "metavar": "JSON"},
     "Mapping[str, str]": {
         "type": lambda path: json.loads(Path(path).read_text()),
         "metavar": "JSON_FILE",

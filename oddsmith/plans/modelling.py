@@ -16,7 +16,7 @@ from oddsmith.evaluation.forecasts import BY_MODEL, scored
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.features.snapshots import labelled_snapshots, training_dataset
 from oddsmith.functions.numbers import denoise, double
-from oddsmith.jobs import experiments, training
+from oddsmith.jobs import experiments, training, tree_training
 from oddsmith.jobs.training import BOOSTED, LOGISTIC, TrainingData
 from oddsmith.models import dataset, platt
 from oddsmith.models.boosting import BoostingSettings, best_trial, fit_boosted_trees, search_budget
@@ -24,6 +24,9 @@ from oddsmith.models.calibrated import calibrate, fit_by_fold
 from oddsmith.models.dataset import SEED, Classifier, with_probability
 from oddsmith.models.isotonic import isotonic_map
 from oddsmith.models.logistic import fit_logistic, fit_logistic_by_fold, fit_tuned_logistic
+from oddsmith.models.regularised.growth import TreeSettings
+from oddsmith.models.regularised.model import NODE_SCHEMA
+from oddsmith.models.regularised.search import adaptive_budget
 from oddsmith.models.scaling import fit_scaling
 from oddsmith.operators.frames import local_frame, project
 from oddsmith.sources.tables import Tables
@@ -142,6 +145,40 @@ def train_boosted_trees(
     return with_probability(data.rows, model).selectExpr(*_ROW_COLUMNS, *_PREDICTED)
 
 
+def train_regularised_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train second-order trees with penalised leaves on all rows; save them and list every node."""
+    data = TrainingData.load(Tables(spark, data_dir), split=False)
+    if not data.is_enough:
+        return local_frame(spark, [], NODE_SCHEMA)
+    model = tree_training.train_trees(data.rows, Workspace(spark, output_dir), settings, seed)
+    return model.node_table(spark)
+
+
+def adaptive_tree_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: str = "full",
+    n_trials: int | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Search the regularised trees' ten settings, learning from earlier trials; train the best.
+
+    Here the small budget has 8 trials of 5 to 15 trees. A stopped search resumes in ``output_dir``.
+    """
+    chosen = adaptive_budget(budget, n_trials)
+    data = TrainingData.load(Tables(spark, data_dir), split=True)
+    if not data.is_enough:
+        return local_frame(spark, [], tree_training.TRIAL_SCHEMA)
+    return tree_training.search_and_train(data, Workspace(spark, output_dir), chosen, seed)
+
+
 def boosted_feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, importance_type: str = "gain"
 ) -> DataFrame:
@@ -232,6 +269,7 @@ def score_open_markets(
         if not data.is_enough:
             return local_frame(spark, [], _FORECAST_SCHEMA)
         training.refit_models(data, workspace)
+    workspace.seeded_store("predictions", tables["predictions"])
     inputs = (tables[name] for name in ("feature_store", "markets", "predictions"))
     return training.forecast_open_markets(*inputs, workspace)
 
