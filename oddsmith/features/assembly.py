@@ -14,20 +14,15 @@ from oddsmith.features.prices import price_features
 from oddsmith.features.sentiment import sentiment_features
 from oddsmith.features.trading import book_features, trade_features
 from oddsmith.features.trends import trend_features
-from oddsmith.functions.times import within_days
 from oddsmith.operators.frames import derive, project
 from oddsmith.operators.history import history_keys
 from oddsmith.operators.joins import join_lookup
 from oddsmith.runtime import materialize, run_concurrently
+from oddsmith.schemas import DATED_BY
+from oddsmith.sources.tables import Tables, dated_within
 
-# The tables that features are computed from, and the column that dates each row.
-HISTORY_TABLES = {
-    "price_history": "ts",
-    "trades": "ts",
-    "order_books": "fetched_at",
-    "sentiment_scores": "ts",
-    "search_interest": "interest_date",
-}
+# The tables that features are computed from.
+HISTORY_TABLES = ("price_history", "trades", "order_books", "sentiment_scores", "search_interest")
 
 # least() and greatest() skip nulls, so their inputs are tested first.
 INTERACTIONS = {
@@ -70,13 +65,11 @@ class Excerpt:
     last_day: date | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows, dated_by = self.history[name], HISTORY_TABLES[name]
-        if self.market_id is not None:
-            rows = rows.where(F.col("market_id") == self.market_id)
-        if dict(rows.dtypes)[dated_by] != "date":
-            return rows.where(within_days(dated_by, self.first_day, self.last_day))
-        rows = rows.where(f"{dated_by} >= DATE '{self.first_day}'" if self.first_day else "true")
-        return rows.where(f"{dated_by} <= DATE '{self.last_day}'" if self.last_day else "true")
+        if isinstance(self.history, Tables):
+            rows = self.history.during(name, self.first_day, self.last_day)
+        else:
+            rows = dated_within(self.history[name], DATED_BY[name], self.first_day, self.last_day)
+        return rows if self.market_id is None else rows.where(F.col("market_id") == self.market_id)
 
 
 def _priced_markets(history: History, cutoffs: DataFrame | None, with_books: bool) -> DataFrame:

@@ -19,6 +19,9 @@ from oddsmith.runtime import materialize
 
 # The lengths of the arrays recent_prices and recent_returns, which list the newest value first.
 TAIL_LENGTHS = {"price": 60, "return": 30}
+# The returns between the prices of the array moves, newest first.
+RECENT_RETURNS = f"""transform(slice(moves, 2, {TAIL_LENGTHS["return"]}),
+    (previous, at) -> IF(previous > 0, moves[at] / previous - 1, double('inf')))"""
 
 
 def _newest_first(value: str, age: str, condition: str = "true") -> str:
@@ -64,8 +67,7 @@ def latest_tails(prices: DataFrame) -> DataFrame:
         moves="array_prepend(recent_prices, 0D)",
     )
     moving = derive(tails.join(falls, "market_id", "left"), moves="nvl(moves, recent_prices)")
-    step = "(previous, at) -> IF(previous > 0, moves[at] / previous - 1, double('inf'))"
-    return derive(moving, recent_returns=f"transform(slice(moves, 2, {n_returns}), {step})")
+    return derive(moving, recent_returns=RECENT_RETURNS)
 
 
 def chunked_series(prices: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:

@@ -41,30 +41,33 @@ EXTREMITY = {
     "is_extreme_price": "int(price < 0.1D OR price > 0.9D)",
 }
 
+# The statistics themselves, from the arrays recent_prices and recent_returns.
+PRICE_STATISTICS = {
+    "price": "get(recent_prices, 0)",
+    "n_points": "size(recent_prices)",
+    **{f"back_{span}": f"get(recent_prices, {span - 1})" for span in SPANS},
+    **{f"low_{span}": f"array_min(slice(recent_prices, 1, {span}))" for span in RANGE_SPANS},
+    **{f"high_{span}": f"array_max(slice(recent_prices, 1, {span}))" for span in RANGE_SPANS},
+    **{f"mean_{n}": f"{array_sum(f'slice(recent_prices, 1, {n})')} / {n}" for n in AVERAGE_SPANS},
+}
+RETURN_MEANS = {
+    f"mean_return_{n}": f"{array_sum(f'slice(recent_returns, 1, {n})')} / {n}" for n in SPANS
+}
+RETURN_DEVIATIONS = {
+    f"deviation_{n}": f"""IF(size(recent_returns) < {n}, double('NaN'), sqrt(aggregate(
+        slice(recent_returns, 1, {n}), 0D,
+        (total, r) -> total + (r - mean_return_{n}) * (r - mean_return_{n})) / {n - 1}))"""
+    for n in SPANS
+}
+
 
 def with_price_statistics(tails: DataFrame) -> DataFrame:
     """Add the price statistics that the formulas read, from the array ``recent_prices``."""
-    statistics = {"price": "get(recent_prices, 0)", "n_points": "size(recent_prices)"}
-    for span in SPANS:
-        statistics[f"back_{span}"] = f"get(recent_prices, {span - 1})"
-    for span in RANGE_SPANS:
-        statistics[f"low_{span}"] = f"array_min(slice(recent_prices, 1, {span}))"
-        statistics[f"high_{span}"] = f"array_max(slice(recent_prices, 1, {span}))"
-    for span in AVERAGE_SPANS:
-        statistics[f"mean_{span}"] = f"{array_sum(f'slice(recent_prices, 1, {span})')} / {span}"
-    return derive(tails, **statistics)
+    return derive(tails, **PRICE_STATISTICS)
 
 
 def _with_return_statistics(tails: DataFrame) -> DataFrame:
-    means, deviations = {}, {}
-    for span in SPANS:
-        returns, mean = f"slice(recent_returns, 1, {span})", f"mean_return_{span}"
-        means[mean] = f"{array_sum(returns)} / {span}"
-        squares = f"aggregate({returns}, 0D, (total, r) -> total + (r - {mean}) * (r - {mean}))"
-        deviations[f"deviation_{span}"] = (
-            f"IF(size(recent_returns) >= {span}, sqrt({squares} / {span - 1}), double('NaN'))"
-        )
-    return derive(derive(tails, **means), **deviations)
+    return derive(derive(tails, **RETURN_MEANS), **RETURN_DEVIATIONS)
 
 
 def price_momentum(prices: DataFrame) -> DataFrame:

@@ -5,22 +5,23 @@ their decimal value, so with ten bins 0.3, 0.6 and 0.7 belong to bins 2, 5 and 6
 are found by comparing with the edges and not by ``floor(p * n_bins)``.
 """
 
-from oddsmith.functions.numbers import double
 
+def bin_edge(index: str, n_bins: int | str) -> str:
+    """The lower edge of a bin; the edge after the last bin is exactly 1.
 
-def bin_edge(index: str, n_bins: int) -> str:
-    """The lower edge of a bin; the edge after the last bin is exactly 1."""
-    if n_bins < 1:
+    Here and below, ``n_bins`` is a number or a SQL expression.
+    """
+    if isinstance(n_bins, int) and n_bins < 1:
         raise ValueError("n_bins must be at least 1")
-    return f"IF({index} = {n_bins}, 1D, ({index}) * {double(1 / n_bins)})"
+    return f"IF({index} = {n_bins}, 1D, ({index}) * (1D / {n_bins}))"
 
 
-def bin_center(index: str, n_bins: int) -> str:
+def bin_center(index: str, n_bins: int | str) -> str:
     """The midpoint of a bin's edges."""
     return f"({bin_edge(index, n_bins)} + {bin_edge(f'{index} + 1', n_bins)}) / 2"
 
 
-def bin_index(probability: str, n_bins: int, closed: str = "left") -> str:
+def bin_index(probability: str, n_bins: int | str, closed: str = "left") -> str:
     """The bin of a probability, from 0. Bins own the edge on their ``closed`` side.
 
     0 always falls in the first bin and 1 in the last.
@@ -28,4 +29,4 @@ def bin_index(probability: str, n_bins: int, closed: str = "left") -> str:
     passed = {"left": ">=", "right": ">"}[closed]
     nearest = f"int(rint({probability} * {n_bins}))"
     index = f"{nearest} - IF({probability} {passed} {bin_edge(nearest, n_bins)}, 0, 1)"
-    return f"greatest(0, least({n_bins - 1}, {index}))"
+    return f"greatest(0, least({n_bins} - 1, {index}))"

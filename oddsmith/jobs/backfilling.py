@@ -39,7 +39,7 @@ def backfill_snapshots(
     )
     save_snapshots(store, features)
 
-    in_range = store.read().where(f"snapshot_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    in_range = Tables(tables.spark, workspace.root).during("feature_store", first_day, last_day)
     saved = keep_latest(in_range, key, ["snapshot_id"]).join(wanted, key)
     typed = {name: f"{kind}({name})" for name, kind in FEATURE_TYPES.items()}
     return project(parse_features(saved, *key, "action"), *key, "action", **typed)

@@ -39,7 +39,7 @@ steps AS (
     FROM series
 )"""
 
-_PRICES = f"""{_STEPS},
+PRICES = f"""{_STEPS},
 price_lists AS (
     SELECT market_id, upto, list(price ORDER BY ts DESC) AS p, max(ts) AS last_ts,
            coalesce(list(step ORDER BY ts DESC) FILTER (step IS NOT NULL), []) AS r
@@ -87,7 +87,7 @@ book_features AS (
     FROM latest_books
 )"""
 
-_MARKET = f"""{_PRICES}, {_TRADES}, {_BOOKS},
+_MARKET = f"""{PRICES}, {_TRADES}, {_BOOKS},
 market_features AS (
     SELECT * REPLACE (coalesce(trade_count_24h, 0) AS trade_count_24h,
                       coalesce(volume_total, 0) AS volume_total,
@@ -176,7 +176,7 @@ everything AS (
     LEFT JOIN trend_features USING (market_id, upto)
 )"""
 
-WITH_PRICE_FEATURES = f"WITH {_all_history('price_history')}, {_PRICES}"
+WITH_PRICE_FEATURES = f"WITH {_all_history('price_history')}, {PRICES}"
 _WITH_TRADES = f"WITH {_all_history('trades')}, {_TRADES}"
 _WITH_SENTIMENT = f"WITH {_all_history('sentiment_scores')}, {_SENTIMENT}"
 _WITH_TRENDS = f"WITH {_all_history('search_interest')}, {_TRENDS}"

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.evaluation import browsing
-from oddsmith.features import snapshots
+from oddsmith.features import activity, snapshots
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.jobs import updating
 from oddsmith.jobs.backfilling import backfill_snapshots
 from oddsmith.jobs.loading import load_store
 from oddsmith.jobs.syncing import sync_database
+from oddsmith.operators.frames import local_frame, union_all
 from oddsmith.plans.arguments import as_date, matching
+from oddsmith.schemas import TABLE_SCHEMAS
 from oddsmith.sources.database import Database, embedded_database
+from oddsmith.sources.indexed import Arrangement, IndexedStore
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
+from oddsmith.sql.screens import MARKET_SCREEN
+from oddsmith.sql.surface import SqlSurface
 
 # Fixed rather than today, so that a run without arguments is repeatable.
 DEFAULT_SNAPSHOT_DATE = date(2024, 12, 31)
@@ -103,6 +109,53 @@ def database_sync(
         return sync_database(tables, database)
 
 
+def indexed_store_reads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    market_id: str | None = None,
+    day: date = DEFAULT_SNAPSHOT_DATE.replace(day=30),
+    database: str | None = None,
+) -> DataFrame:
+    """Keep the histories as named tables; read the daily activity of all, one market and one day.
+
+    The market is by default the one with the most prices. SQL finds the tables in ``database``.
+    """
+    tables, folder = Tables(spark, data_dir), f"{Workspace(spark, output_dir).root}/indexed"
+    store = IndexedStore(spark, folder, database, Arrangement.sized_for(tables["price_history"]))
+    store.load(tables)
+    scopes = {"all": {}, "day": {"day": as_date(day)}}
+    market_id = activity.most_priced_market(store) if market_id is None else market_id
+    if market_id is not None:
+        scopes["market"] = {"market_id": market_id}
+    return union_all(
+        activity.daily_activity(store, **choice).selectExpr(f"'{scope}' AS scope", "*")
+        for scope, choice in scopes.items()
+    )
+
+
+def sql_market_screen(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = DEFAULT_SNAPSHOT_DATE,
+    model: str | None = None,
+    statement: str | None = None,
+    parameters: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Answer a SQL statement; by default, the latest forecasts beside prices and model records.
+
+    Any ``statement`` may read every table by name, call the functions of ``oddsmith.sql`` and use
+    ``:day``, ``:model`` and further named ``parameters``.
+    """
+    tables = Tables(spark, data_dir)
+    frames = {
+        name: tables[name] if name in tables else local_frame(spark, [], schema)
+        for name, schema in TABLE_SCHEMAS.items()
+    }
+    values = {"day": as_date(day), "model": model, **(parameters or {})}
+    return SqlSurface(spark, frames).query(statement or MARKET_SCREEN, values)
+
+
 def latest_predictions(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """The highest forecasts of the latest prediction date, with question and display band."""
     tables = Tables(spark, data_dir)

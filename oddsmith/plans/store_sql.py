@@ -3,7 +3,14 @@
 from oddsmith.features.catalog import CATALOG, FEATURE_NAMES
 from oddsmith.plans import features_sql
 from oddsmith.plans.ingestion_sql import LANDED_POINTS
-from oddsmith.plans.shared_sql import IS_SCORED, LABELLED, TOKEN_PRICES, elements, unless_nan
+from oddsmith.plans.shared_sql import (
+    IS_SCORED,
+    LABELLED,
+    TOKEN_PRICES,
+    day_of,
+    elements,
+    unless_nan,
+)
 
 _FEATURE_COLUMNS = ", ".join(
     f"CASE WHEN json_type(doc, '$.{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
@@ -180,3 +187,49 @@ SELECT feature_name, family, description, count(number) AS n_present,
        min(number) AS min_value, avg(number) AS mean_value, max(number) AS max_value
 FROM catalog LEFT JOIN numbers USING (feature_name) GROUP BY 1, 2, 3
 """
+
+INDEXED_STORE_READS = f"""
+WITH events AS (
+    SELECT market_id, {day_of("ts")} AS day, 'price' AS kind FROM price_history
+    UNION ALL SELECT market_id, {day_of("ts")}, 'mention' FROM sentiment_scores
+    UNION ALL SELECT market_id, snapshot_date, 'snapshot' FROM feature_store
+    UNION ALL SELECT market_id, prediction_date, 'forecast' FROM predictions
+),
+counted AS (
+    SELECT market_id, day, count(*) FILTER (kind = 'price') AS n_prices,
+           count(*) FILTER (kind = 'mention') AS n_mentions,
+           count(*) FILTER (kind = 'snapshot') AS n_snapshots,
+           count(*) FILTER (kind = 'forecast') AS n_forecasts
+    FROM events WHERE day IS NOT NULL GROUP BY 1, 2
+),
+activity AS (
+    SELECT counted.*, category, price, vader_mean FROM counted JOIN markets USING (market_id)
+    LEFT JOIN ({features_sql.DAILY_SENTIMENT_VS_PRICE}) USING (market_id, day)
+)
+SELECT 'all' AS scope, * FROM activity
+UNION ALL SELECT 'day', * FROM activity WHERE day = DATE '2024-12-30'
+UNION ALL SELECT 'market', * FROM activity WHERE market_id = (
+    SELECT market_id FROM markets LEFT JOIN price_history USING (market_id)
+    GROUP BY 1 ORDER BY count(token_id) DESC, market_id LIMIT 1)
+"""
+
+SQL_MARKET_SCREEN = f"""
+WITH cases AS (SELECT market_id, DATE '2024-12-31' AS upto FROM markets), {features_sql.PRICES},
+valid AS (
+    SELECT *, len([i FOR i IN range(1, 10) IF i * 0.1::DOUBLE <= predicted_probability])::INT AS bin
+    FROM predictions WHERE predicted_probability BETWEEN 0 AND 1
+        AND NOT isnan(predicted_probability) AND prediction_date <= DATE '2024-12-31'
+),
+records AS (
+    SELECT model_name, bin, count(*) AS n,
+           avg(pow(predicted_probability - actual_outcome, 2)) AS bin_brier
+    FROM valid WHERE actual_outcome IN (0, 1) GROUP BY 1, 2
+)
+SELECT market_id, model_name, question, prediction_id, prediction_date, predicted_probability, bin,
+       coalesce(n, 0) AS bin_samples, bin_brier, current_price, price_momentum_7d, volatility_7d,
+       predicted_probability - current_price AS edge
+FROM valid JOIN markets USING (market_id) LEFT JOIN price_features USING (market_id)
+LEFT JOIN records USING (model_name, bin)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY market_id, model_name ORDER BY prediction_date DESC, prediction_id DESC)
+"""

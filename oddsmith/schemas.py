@@ -56,3 +56,14 @@ TABLE_SCHEMAS = {
     ),
     "lexicon": "word string, lemma string, word_class string, valence double",
 }
+
+# The column that dates each row of the tables that grow with time.
+DATED_BY = {
+    "price_history": "ts",
+    "trades": "ts",
+    "order_books": "fetched_at",
+    "sentiment_scores": "ts",
+    "search_interest": "interest_date",
+    "feature_store": "snapshot_date",
+    "predictions": "prediction_date",
+}

@@ -46,6 +46,10 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def qualified(self) -> str:
+        """The folder as an absolute path with its scheme and host."""
+        return self._system.makeQualified(self._folder).toString()
+
     def uri(self) -> str:
         """The folder with its scheme and host, as readers outside the JVM need it."""
         return self._system.makeQualified(self._folder).toUri().toString()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,13 @@ from pyspark.sql.types import StructType
 
 from oddsmith.operators.frames import derive, keep_latest, local_frame, project, union_all
 from oddsmith.operators.joins import join_null_safe
-from oddsmith.operators.sizes import cluster_for_write, has_small_input
+from oddsmith.operators.sizes import cluster_for_write
 from oddsmith.runtime import cached
 from oddsmith.sources.files import Files
 from oddsmith.sources.versions import Versions, fresh_name
 
 ACTION = "action"
 _PARTITION = "part"
-# A small write to more partitions than this packs them into one folder, whose name has this ending.
-# Each row there names its folder and partition, so that superseded ones can be passed over.
-_MOST_TINY_FILES, _PACKED, _HOME = 32, "-packed", "home"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -55,16 +53,13 @@ def replace_keys(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
 class Partitioning(NamedTuple):
     """An integer SQL ``expression`` with a modest number of values, and the columns it reads.
 
-    It ``is_fine`` if even a few rows may fall into hundreds of partitions.
+    With ``days``, it is the number of a run of so many days, times ``buckets``, plus a bucket.
     """
 
     columns: Sequence[str] = ()
     expression: str = "0"
-    is_fine: bool = False
-
-
-def _partition_names(values: DataFrame) -> set[str]:
-    return {f"{_PARTITION}={value}" for (value,) in values.distinct().collect()}
+    days: int | None = None
+    buckets: int = 1
 
 
 class StoredTable:
@@ -91,9 +86,19 @@ class StoredTable:
         if not self.exists():
             self._commit(self._state(), None, {})
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes do not affect the returned frame."""
-        return self._scan(self._state()["partitions"].items(), self.schema)
+    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The current rows of the partitions that overlap these days; no other folder is listed.
+
+        Later changes do not affect the returned frame.
+        """
+        state = self._state()
+        partitions, (days, buckets) = state["partitions"].items(), state.get("grid", (None, 1))
+        if days and (first_day or last_day):
+            bounds = (first_day or date.min, last_day or date.max)
+            first, last = (int((day - date(1970, 1, 1)).days / days) for day in bounds)
+            wanted = range(first * buckets, (last + 1) * buckets)
+            partitions = [item for item in partitions if int(item[0].split("=")[1]) in wanted]
+        return self._scan(partitions, self.schema)
 
     def read_actions(self) -> DataFrame:
         """The current rows with what the last change did to each: inserted, updated or kept."""
@@ -144,6 +149,7 @@ class StoredTable:
             "folder": None,
             "partition_by": f"nvl(bigint({self._partitioning.expression}), 0)",
             "partition_columns": list(self._partitioning.columns),
+            "grid": (self._partitioning.days, self._partitioning.buckets),
             "partitions": {},
         }
 
@@ -155,21 +161,16 @@ class StoredTable:
             stored = self._scan(state["partitions"].items(), self.schema)
             matches = join_null_safe(stored, source.select(*keys), keys, "semi")
             values = values.union(matches.selectExpr(state["partition_by"]))
-        return _partition_names(values)
+        return {f"{_PARTITION}={value}" for (value,) in values.distinct().collect()}
 
     def _folders(self, partitions: Collection[tuple[str, str]]) -> list[str]:
-        folders = {at if at.endswith(_PACKED) else f"{at}/{name}" for name, at in partitions}
-        return [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return sorted(f"{self.path}/{at}/{name}" for name, at in partitions)
 
     def _scan(self, partitions: Collection[tuple[str, str]], schema: str) -> DataFrame:
         folders = self._folders(partitions)
         if not folders:
             return local_frame(self.spark, [], schema)
-        packed = ", ".join(f"'{at}/{name}'" for name, at in partitions if at.endswith(_PACKED))
-        if not packed:
-            return self.spark.read.schema(schema).parquet(*folders)
-        rows = self.spark.read.schema(f"{schema}, {_HOME} string").parquet(*folders)
-        return rows.where(f"{_HOME} IS NULL OR {_HOME} IN ({packed})").drop(_HOME)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, state: dict, rows: DataFrame, kept: dict[str, str]) -> None:
         supplied = set(rows.columns)
@@ -179,36 +180,14 @@ class StoredTable:
             for field in StructType.fromDDL(f"{self.schema}, {ACTION} string")
         }
         placed = derive(project(rows, **typed), **{_PARTITION: state["partition_by"]})
-        if self._partitioning.is_fine and has_small_input(placed):
-            folder, names = self._write_few_rows(placed)
-        else:
-            folder, names = self._write_by_partition(placed)
-        self._commit(state, folder, kept | dict.fromkeys(sorted(names), folder))
-
-    def _write_few_rows(self, placed: DataFrame) -> tuple[str, Collection[str]]:
-        with cached(placed):
-            names = _partition_names(placed.select(_PARTITION))
-            if len(names) <= _MOST_TINY_FILES:
-                return self._write_by_partition(placed)
-            folder = fresh_name() + _PACKED
-            homed = derive(placed, **{_HOME: f"concat('{folder}/{_PARTITION}=', {_PARTITION})"})
-            cluster_for_write(homed.drop(_PARTITION), []).write.parquet(f"{self.path}/{folder}")
-        return folder, names
-
-    def _write_by_partition(self, placed: DataFrame) -> tuple[str, Collection[str]]:
         folder = fresh_name()
         target = f"{self.path}/{folder}"
         clustered = cluster_for_write(placed, [_PARTITION] if self._partitioning.columns else [])
         clustered.write.partitionBy(_PARTITION).parquet(target)
         names = [name for name in Files(self.spark, target).names() if name.startswith(_PARTITION)]
-        return folder, names
+        self._commit(state, folder, kept | dict.fromkeys(names, folder))
 
     def _commit(self, state: dict, folder: str | None, partitions: dict[str, str]) -> None:
-        self._versions.commit(
-            state,
-            schema=self.schema,
-            partition_by=state["partition_by"],
-            partition_columns=state.get("partition_columns"),
-            folder=folder,
-            partitions=partitions,
-        )
+        layout = {name: value for name, value in state.items() if name != "version"}
+        changes = {"schema": self.schema, "folder": folder, "partitions": partitions}
+        self._versions.commit(state, **layout | changes)

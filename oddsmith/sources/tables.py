@@ -5,17 +5,25 @@ The output folder of the jobs can stand in for that, so every query can read wha
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.schemas import TABLE_SCHEMAS
+from oddsmith.functions.times import within_days
+from oddsmith.schemas import DATED_BY, TABLE_SCHEMAS
 from oddsmith.sources.files import Files
 from oddsmith.sources.stored_table import Partitioning, StoredTable
 
 
+def dated_within(rows: DataFrame, column: str, first: date | None, last: date | None) -> DataFrame:
+    """The rows whose date or instant lies in a range of UTC days. The filter reaches the scan."""
+    if dict(rows.dtypes)[column] != "date":
+        return rows.where(within_days(column, first, last))
+    rows = rows.where(f"{column} >= DATE '{first}'" if first else "true")
+    return rows.where(f"{column} <= DATE '{last}'" if last else "true")
+
+
 @dataclass(frozen=True)
 class Tables:
     """Reads the tables in ``folder`` with their declared schemas: ``tables["markets"]``."""
@@ -24,11 +32,24 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema, files = TABLE_SCHEMAS[name], Files(self.spark, str(self.folder))
-        if not files.exists(f"{name}.parquet") and files.exists(f"store/{name}"):
-            path = f"{self.folder}/store/{name}"
-            return StoredTable(self.spark, path, schema, Partitioning()).read()
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        if stored := self._stored(name):
+            return stored.read()
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def __contains__(self, name: str) -> bool:
+        files = Files(self.spark, str(self.folder))
+        return files.exists(f"{name}.parquet") or files.exists(f"store/{name}")
+
+    def during(self, name: str, first_day: date | None, last_day: date | None) -> DataFrame:
+        """A dated table's rows in a range of UTC days. Of a stored one, only those are opened."""
+        stored = self._stored(name)
+        rows = stored.read(first_day, last_day) if stored else self[name]
+        return dated_within(rows, DATED_BY[name], first_day, last_day)
+
+    def locations(self, name: str) -> list[str]:
+        """The files or folders that hold a table."""
+        stored = self._stored(name)
+        return stored.live_folders() if stored else [f"{self.folder}/{name}.parquet"]
 
     def stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
         """The table as a stream of its files, which also picks up files that are added later."""
@@ -39,17 +60,8 @@ class Tables:
         # A plain path must be a folder; a pattern may match a single file as well.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-
-def run_sql(
-    spark: SparkSession,
-    tables: Mapping[str, DataFrame],
-    statement: str,
-    parameters: Mapping[str, Any] | None = None,
-) -> DataFrame:
-    """Run SQL over ``tables``, which become temporary views under their names.
-
-    ``:name`` markers are bound to ``parameters`` as values; they never become SQL text.
-    """
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(statement, args=dict(parameters or {}))
+    def _stored(self, name: str) -> StoredTable | None:
+        files, path = Files(self.spark, str(self.folder)), f"{self.folder}/store/{name}"
+        if files.exists(f"{name}.parquet") or not files.exists(f"store/{name}"):
+            return None
+        return StoredTable(self.spark, path, TABLE_SCHEMAS[name], Partitioning())

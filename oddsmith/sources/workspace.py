@@ -15,15 +15,16 @@ from oddsmith.runtime import scratch_folder, shuffle_partitions
 from oddsmith.schemas import TABLE_SCHEMAS
 from oddsmith.sources.lake import Lake
 from oddsmith.sources.stored_table import Partitioning, StoredTable
-from oddsmith.sources.tables import run_sql
 from oddsmith.sources.versions import Versions, read_document, write_document
+from oddsmith.sql.surface import SqlSurface
 
 # Session settings for newly created tables: how many days share a partition, and into how many
-# buckets of tokens a day of prices is cut.
+# buckets of tokens a partition of prices is cut. Where they are unset, the shuffle width tells how
+# large tables are: every 256 shuffle partitions divide the days once more and add a bucket.
 PARTITION_DAYS_SETTING = "spark.oddsmith.partitionDays"
 DAY_BUCKETS_SETTING = "spark.oddsmith.dayBuckets"
-DEFAULT_PARTITION_DAYS = 28
-_SHUFFLE_PARTITIONS_PER_DAY_BUCKET = 256
+MAX_PARTITION_DAYS = 28
+_SHUFFLE_PARTITIONS_PER_CUT = 256
 
 
 class StoreLayout(NamedTuple):
@@ -75,16 +76,15 @@ class Workspace:
         period, span, buckets = "0", None, shuffle_partitions(self.spark)
         if dated_by:
             is_date = StructType.fromDDL(schema)[dated_by].dataType == DateType()
-            # A table that is large enough for buckets has single days unless told otherwise.
-            usual_span = 1 if bucketed_by else DEFAULT_PARTITION_DAYS
+            cuts = buckets // _SHUFFLE_PARTITIONS_PER_CUT + 1
+            usual_span = max(1, MAX_PARTITION_DAYS // cuts)
             span = int(self.spark.conf.get(PARTITION_DAYS_SETTING, str(usual_span)))
             period = f"unix_date({dated_by if is_date else utc_day(dated_by)}) DIV {span}"
-            usual = buckets // _SHUFFLE_PARTITIONS_PER_DAY_BUCKET + 1
-            buckets = int(self.spark.conf.get(DAY_BUCKETS_SETTING, str(usual)))
+            buckets = int(self.spark.conf.get(DAY_BUCKETS_SETTING, str(cuts)))
         if bucketed_by:
             period = f"{period} * {buckets} + pmod(xxhash64({', '.join(bucketed_by)}), {buckets})"
         columns = [*filter(None, [dated_by]), *bucketed_by]
-        partitioning = Partitioning(columns, period, is_fine=span == 1)
+        partitioning = Partitioning(columns, period, span, buckets if bucketed_by else 1)
         return StoredTable(self.spark, f"{self.root}/{name}", schema, partitioning)
 
     def store(self, name: str) -> StoredTable:
@@ -98,6 +98,8 @@ class Workspace:
         if table.is_empty():
             table.replace(given)
             return table
+        if given.isEmpty():
+            return table
         missing = join_null_safe(given, table.read().select(*layout.key), layout.key, "anti")
         if layout.keyless:
             unseen = given.where(layout.keyless).exceptAll(table.read().where(layout.keyless))
@@ -113,9 +115,9 @@ class Workspace:
         return [name for name in STORE_TABLES if self.store(name).exists()]
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Query the store tables by name, with ``:name`` markers bound as values."""
-        tables = {name: self.store(name).read() for name in STORE_TABLES}
-        return run_sql(self.spark, tables, statement, parameters)
+        """Query the store tables by name, as ``SqlSurface`` describes."""
+        tables = {name: self.store(name).read() for name in LAYOUTS}
+        return SqlSurface(self.spark, tables).query(statement, parameters)
 
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``reports/<name>`` by ``rows`` and return them as written."""

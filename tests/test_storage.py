@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from oddsmith.operators.frames import derive, local_frame
-from oddsmith.runtime import materialize, shared_folder
+from oddsmith.operators.frames import derive, keep_latest, local_frame
+from oddsmith.runtime import WorkingTable, materialize, shared_folder
+from oddsmith.sources.batch_log import SEGMENTS_PER_TIER, BatchLog
 from oddsmith.sources.database import Database, embedded_database
+from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import DAY_BUCKETS_SETTING, PARTITION_DAYS_SETTING, Workspace
-from tests.support import at, by_key, day, only_row, records, table
+from tests.support import at, by_key, day, only_row, records, settings, table
 
 SCHEMA = "id int, due date, note string, author string"
 
@@ -65,9 +67,8 @@ def test_a_row_whose_date_changes_leaves_its_old_partition(spark, notes):
 
 def test_a_late_price_rewrites_only_its_own_day_and_bucket(spark, workspace):
     points = [{"token_id": str(n), "ts": at(d), "price": 0.5} for n in range(30) for d in (0, 1)]
-    spark.conf.set(DAY_BUCKETS_SETTING, "4")
-    prices = workspace.seeded_store("price_history", table(spark, "price_history", points))
-    spark.conf.unset(DAY_BUCKETS_SETTING)
+    with settings(spark, {DAY_BUCKETS_SETTING: "4", PARTITION_DAYS_SETTING: "1"}):
+        prices = workspace.seeded_store("price_history", table(spark, "price_history", points))
     before = set(prices.live_folders())
     late = table(spark, "price_history", [{"token_id": "7", "ts": at(hours=3), "price": 0.1}])
     prices.upsert(late, ["ts", "token_id"])
@@ -75,22 +76,55 @@ def test_a_late_price_rewrites_only_its_own_day_and_bucket(spark, workspace):
     assert prices.read().count() == 61
 
 
-def test_few_prices_on_many_days_share_files_and_still_change_day_by_day(spark, workspace):
+def test_the_live_folders_hold_exactly_the_table_after_every_upsert(spark, workspace):
     def points(days, price):
         rows = [{"token_id": "7", "ts": at(d), "price": price} for d in days]
         return table(spark, "price_history", rows)
 
     prices = workspace.seeded_store("price_history", points(range(100), 0.5))
-    assert len(prices.read().inputFiles()) == 1
     for days, price in ((range(60, 110), 0.6), ([70], 0.7)):
-        before = set(prices.live_folders())
         prices.upsert(points(days, price), ["ts", "token_id"])
-        (written,) = set(prices.live_folders()) - before
-        assert spark.read.parquet(written).count() == len(days)
+        assert spark.read.parquet(*prices.live_folders()).count() == 110
     found = prices.read_actions().groupBy("price", "action").count().collect()
     assert sorted(found) == [(0.5, "kept", 60), (0.6, "kept", 49), (0.7, "updated", 1)]
 
 
+@pytest.mark.parametrize("width, days_per_partition", [("4", 28), ("8000", 1)])
+def test_a_read_of_one_day_opens_only_its_partition(spark, workspace, width, days_per_partition):
+    points = [{"token_id": "7", "ts": at(d, hours=23)} for d in (*range(60), -19724, -19723)]
+    with settings(spark, {"spark.sql.shuffle.partitions": width}):
+        workspace.store("price_history").create()
+    workspace.seeded_store("price_history", table(spark, "price_history", points))
+    for wanted in (30, -19724):
+        rows = Tables(spark, workspace.root).during("price_history", day(wanted), day(wanted))
+        assert only_row(rows)["ts"] == at(wanted, hours=23)
+        assert spark.read.parquet(*rows.inputFiles()).count() <= days_per_partition
+
+
+def test_a_log_takes_each_batch_once_and_merges_old_segments(spark, tmp_path):
+    def newest(rows):
+        return keep_latest(rows, ["id"], ["due"])
+
+    log, folders = BatchLog(spark, str(tmp_path), SCHEMA, newest), []
+    for batch in [0, 0, *range(1, SEGMENTS_PER_TIER + 1), 3]:
+        rows = [(0, day(batch), "hot", str(len(folders))), (batch + 1, day(), "own", "a")]
+        log.append(local_frame(spark, rows, SCHEMA), batch, last=batch)
+        folders.append(len(log.live_folders()))
+    assert folders == [1, *range(1, SEGMENTS_PER_TIER), 1, 2, 2]
+    assert spark.read.parquet(log.live_folders()[-1]).count() == 2
+    assert len(summary(log.read())) == 10 and summary(log.read())[0] == ("hot", "9")
+    assert log.facts() == {"last": SEGMENTS_PER_TIER}
+
+
+def test_a_working_table_keeps_only_its_present_version(spark):
+    with WorkingTable(spark.range(3), cache=True) as working:
+        folder = Path(shared_folder(spark))
+        working.replace(working.rows.selectExpr("id + 1 AS id"))
+        assert sorted(row.id for row in working.rows.collect()) == [1, 2, 3]
+        assert len(list(folder.glob("working-*"))) == 1
+    assert not list(folder.glob("working-*"))
+
+
 def test_seeding_again_adds_only_what_is_new_even_without_a_key(spark, workspace):
     mention = {"market_id": "m", "source": "news", "ts": at()}
     first = [mention, mention | {"text_id": "a"}, mention | {"text_id": "a"}]
