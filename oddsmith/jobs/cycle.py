@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
@@ -13,18 +13,42 @@ from oddsmith.evaluation.forecasts import ROW_BRIER, scored
 from oddsmith.features.assembly import features_as_of, narrowed
 from oddsmith.features.snapshots import labelled_snapshots, save_snapshots
 from oddsmith.jobs import training
-from oddsmith.jobs.landing import Landing
+from oddsmith.jobs.landing import FETCH_DAY, Landing
 from oddsmith.jobs.merging import merge_landed
 from oddsmith.jobs.updating import settle_predictions
 from oddsmith.models.boosting import SearchBudget
-from oddsmith.operators.frames import project, summarise
+from oddsmith.operators.frames import project, summarise, union_all
 from oddsmith.runtime import run_concurrently
+from oddsmith.sources.arrivals import Arrivals
 from oddsmith.sources.tables import Tables
-from oddsmith.sources.workspace import Workspace
+from oddsmith.sources.workspace import LAYOUTS, Workspace
 
 log = logging.getLogger(__name__)
 
-_PROGRESS = "forecast_cycle"
+_PROGRESS = "cycle_progress"
+
+
+@dataclass
+class _Progress:
+    """What the runs on a store have done. Days are ISO text."""
+
+    seen_files: list[int] = field(default_factory=list)
+    # Every day on which something was fetched, and whether the store holds all of that.
+    is_merged: dict[str, bool] = field(default_factory=dict)
+    # The latest day whose fetches the store may hold in part.
+    reached: str = ""
+    # Every run date that was begun, and whether its run came to an end.
+    is_complete: dict[str, bool] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class _Unseeded(Tables):
+    """The given tables, but of those that the store copies only the files that are new."""
+
+    arrivals: Arrivals
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.arrivals[name] if name in LAYOUTS else super().__getitem__(name)
 
 
 @dataclass(frozen=True)
@@ -32,7 +56,8 @@ class ForecastCycle:
     """Keeps the store in ``workspace`` current from the ``given`` tables and what lands in them.
 
     Every stage reads what earlier stages and runs stored, and can be repeated without effect. So a
-    run that stopped is simply started again. With a ``budget``, each run first tunes the trees.
+    run that stopped is simply started again. A run parses only the days that have new responses,
+    and copies only the given files that are new. With a ``budget``, it first tunes the trees.
     """
 
     given: Tables
@@ -46,21 +71,21 @@ class ForecastCycle:
         return Tables(self.workspace.spark, self.workspace.root)
 
     def run(self, run_date: date) -> None:
-        """Run on what was fetched through this day. A day before the latest run is skipped."""
-        workspace, today = self.workspace, run_date.isoformat()
-        if workspace.has_document(_PROGRESS) and workspace.read_document(_PROGRESS)["day"] > today:
-            log.warning("The store has moved past %s, so that run is skipped.", today)
+        """Run on what was fetched through this day, after finishing earlier runs that stopped.
+
+        Once the store holds later fetches, a complete run is left as it is. Any other is refused,
+        since its forecasts would know their future.
+        """
+        progress, today = self._load(), run_date.isoformat()
+        if progress.reached > today:
+            if not progress.is_complete.get(today):
+                raise ValueError(f"The store holds fetches of {progress.reached}, after {today}.")
+            log.info("The run of %s is complete already.", today)
             return
-        workspace.save_document(_PROGRESS, {"day": today})
-
-        self._merge(run_date)
-        self._snapshot(run_date)
-        forecasts, markets = self.given["predictions"], self.stored["markets"]
-        if self._train(run_date):
-            snapshots = self.stored["feature_store"].where(f"snapshot_date = DATE '{today}'")
-            training.forecast_open_markets(snapshots, markets, forecasts, workspace)
-        settled = settle_predictions(forecasts, markets, workspace).read()
-        workspace.save_report("brier_summary", brier_summary(scored(settled)))
+        for earlier, is_complete in sorted(progress.is_complete.items()):
+            if earlier < today and not is_complete:
+                self._run(date.fromisoformat(earlier), progress)
+        self._run(run_date, progress)
 
     def scorecard(self) -> DataFrame:
         """Per model: the scores of its given forecasts as settled, and of those made here."""
@@ -82,15 +107,50 @@ class ForecastCycle:
             f"{labelled.count()}L AS training_rows",
         )
 
-    def _merge(self, run_date: date) -> None:
-        landing, seed = Landing(self.given, self.workspace), self.workspace.seeded_store
-        fetched = {*landing.fetch_days("api_responses"), *landing.fetch_days("posts")}
+    def _load(self) -> _Progress:
+        saved = self.workspace.has_document(_PROGRESS)
+        return _Progress(**self.workspace.read_document(_PROGRESS)) if saved else _Progress()
+
+    def _save(self, progress: _Progress) -> None:
+        self.workspace.save_document(_PROGRESS, asdict(progress))
+
+    def _run(self, run_date: date, progress: _Progress) -> None:
+        self._merge(run_date, progress)
+        self._snapshot(run_date)
+        workspace = self.workspace
+        given, markets = self.given["predictions"], self.stored["markets"]
+        if self._train(run_date):
+            snapshots = self.stored.during("feature_store", run_date, run_date)
+            training.forecast_open_markets(snapshots, markets, given, workspace)
+        # The merge has stored the given forecasts.
+        settled = settle_predictions(given.limit(0), markets, workspace).read()
+        workspace.save_report("brier_summary", brier_summary(scored(settled)))
+        progress.is_complete[run_date.isoformat()] = True
+        self._save(progress)
+
+    def _merge(self, run_date: date, progress: _Progress) -> None:
+        arrivals, today = Arrivals(self.given, progress.seen_files), run_date.isoformat()
+        fetches = union_all(project(arrivals[n], day=FETCH_DAY) for n in ("api_responses", "posts"))
+        touched = sorted(day.isoformat() for (day,) in fetches.distinct().collect())
+        # The later fetch must win, so the days after a touched one are merged again with it.
+        stale = [day for day in progress.is_merged if touched and day > touched[0]]
+        progress.is_merged |= dict.fromkeys([*touched, *stale], False)
+        due = [day for day, merged in progress.is_merged.items() if day <= today and not merged]
+        progress.reached, progress.is_complete[today] = max([progress.reached, *due]), False
+        self._save(progress)
+
+        tables, seed = _Unseeded(**vars(self.given), arrivals=arrivals), self.workspace.seeded_store
+        landing = Landing(tables, self.workspace, list(map(date.fromisoformat, due)))
         run_concurrently(
             self.workspace.spark,
-            lambda: merge_landed(landing.on([day for day in fetched if day <= run_date])),
-            lambda: seed("feature_store", self.given["feature_store"]),
-            lambda: seed("model_metadata", self.given["model_metadata"]),
+            lambda: merge_landed(landing),
+            lambda: seed("feature_store", tables["feature_store"]),
+            lambda: seed("predictions", tables["predictions"]),
+            lambda: seed("model_metadata", tables["model_metadata"]),
         )
+        progress.seen_files = arrivals.signatures
+        progress.is_merged |= dict.fromkeys(due, True)
+        self._save(progress)
 
     def _snapshot(self, run_date: date) -> None:
         still_open = self.stored["markets"].where("resolved IS NOT TRUE")

@@ -211,8 +211,8 @@ def forecast_open_markets(
 ) -> DataFrame:
     """Score each unresolved market's latest snapshot with the saved models and store the forecasts.
 
-    They join the ``given`` forecasts and never replace one. A forecast's id follows from its
-    market, model and date, so a rerun replaces it and no other.
+    They never replace one of the ``given`` forecasts. A forecast's id follows from its market,
+    model and date, so a rerun replaces it and no other.
     """
     models = {name: load_model(workspace, name) for name in MODEL_TYPES}
     unresolved = markets.where("resolved IS NOT TRUE")
@@ -223,11 +223,7 @@ def forecast_open_markets(
         *("market_id", f"'{MODEL_VERSION}' AS model_version", "snapshot_date AS prediction_date"),
     )
     identity = ["market_id", "model_name", "model_version", "prediction_date"]
-    forecasts, store = run_concurrently(
-        workspace.spark,
-        lambda: materialize(scored.select(*identity, "predicted_probability")),
-        lambda: workspace.seeded_store("predictions", given),
-    )
+    forecasts = materialize(scored.select(*identity, "predicted_probability"))
     rows = derive(
         forecasts,
         prediction_id=derived_id(*identity),
@@ -236,5 +232,6 @@ def forecast_open_markets(
         created_at="current_timestamp()",
     )
     new = rows.join(given.select("prediction_id"), "prediction_id", "left_anti")
+    store = workspace.store("predictions")
     store.upsert(new, ["prediction_id", *identity], insert_only=["created_at"])
     return forecasts

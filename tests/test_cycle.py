@@ -5,11 +5,23 @@ from pathlib import Path
 
 import pytest
 
+from oddsmith.jobs import cycle as cycle_job
 from oddsmith.jobs.cycle import ForecastCycle
+from oddsmith.jobs.landing import Landing
 from oddsmith.plans import evaluation, features_sql, modelling, runs, store
+from oddsmith.sources.arrivals import Arrivals
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import LAYOUTS, Workspace
-from tests.support import assert_same_rows, at, by_key, day, records, run_duckdb, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    by_key,
+    day,
+    records,
+    run_duckdb,
+    write_tables,
+)
 
 
 def landed(*responses):
@@ -137,6 +149,63 @@ def test_one_runs_forecast_is_settled_and_learned_from_in_the_next(spark, tmp_pa
         assert_same_rows(records(Tables(spark, output)[name]), rows)
 
 
+@pytest.fixture
+def merging_cycle(spark, tmp_path, monkeypatch):
+    """A cycle over two days of prices, and the days that it has snapshot and parsed so far."""
+    responses = landed((5, "prices", "m", history(day1=0.1)), (7, "prices", "m", history(day1=0.2)))
+    folder = write_tables(spark, tmp_path / "in", api_responses=responses)
+    snapshot, parsed, prices = [], [], Landing.prices
+
+    def noting_prices(landing):
+        parsed.append(sorted(row["fetched_at"].day - 1 for row in records(landing.fetched())))
+        return prices(landing)
+
+    monkeypatch.setattr(ForecastCycle, "_snapshot", lambda _, run_date: snapshot.append(run_date))
+    monkeypatch.setattr(ForecastCycle, "_train", lambda *_: False)
+    monkeypatch.setattr(Landing, "prices", noting_prices)
+    cycle = ForecastCycle(Tables(spark, folder), Workspace(spark, tmp_path / "out"))
+    return cycle, snapshot, parsed
+
+
+def test_a_run_parses_and_copies_only_what_is_new(spark, merging_cycle, monkeypatch):
+    cycle, _, parsed = merging_cycle
+    add_file(spark, cycle.given.folder, "trades", [{"trade_id": "old", "ts": at()}])
+    cycle.run(day(5))
+    seed, offered = Workspace.seeded_store, []
+
+    def noting_seed(workspace, name, given):
+        offered.extend(row["trade_id"] for row in records(given))
+        return seed(workspace, name, given)
+
+    monkeypatch.setattr(Workspace, "seeded_store", noting_seed)
+    cycle.run(day(8))
+    late = landed((6, "prices", "m", history(day1=0.9, day2=0.3)))
+    add_file(spark, cycle.given.folder, "api_responses", late)
+    add_file(spark, cycle.given.folder, "trades", [{"trade_id": "new", "ts": at()}])
+    cycle.run(day(9))
+    assert parsed == [[5], [7], [6, 7]] and offered == ["new"]
+    assert sorted(row["price"] for row in records(cycle.stored["price_history"])) == [0.2, 0.3]
+    assert cycle.stored["trades"].count() == 2
+
+
+def test_failed_runs_block_no_other_date_and_are_finished_later(merging_cycle, monkeypatch):
+    cycle, snapshot, _ = merging_cycle
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    failures = {day(370): (Arrivals, "__getitem__"), day(5): (cycle_job, "brier_summary")}
+    for run_date, stage in failures.items():
+        with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+            patched.setattr(*stage, stop)
+            cycle.run(run_date)
+    cycle.run(day(8))
+    cycle.run(day(5))
+    assert snapshot == [day(5), day(5), day(8)]
+    with pytest.raises(ValueError, match="holds fetches of 2024-01-08"):
+        cycle.run(day(6))
+
+
 def test_a_backfill_in_pieces_stores_the_features_of_each_priced_day(spark, awkward_dir, tmp_path):
     first, middle, last = day(3), day(15), day(40)
     days = f"""(SELECT market_id, ts::DATE AS snapshot_date FROM price_history
