@@ -6,13 +6,16 @@ Run again with the same ``output_dir``, a job reads only new files. With an ``in
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.ingestion.forum import FETCH_ORDER
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
-from oddsmith.streaming import latest, totals
+from oddsmith.streaming import latest, scoring, totals
 from oddsmith.streaming.runner import StreamRunner
+from oddsmith.streaming.windows import Sliding, TradeWindows
 from oddsmith.text.cleaning import SCORING_LENGTH
 
 
@@ -37,6 +40,33 @@ def stream_trade_vwap(
     return totals.track_trading(_runner(spark, data_dir, output_dir, interval)).read()
 
 
+def stream_trade_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    window_hours: float = 24,
+    step_hours: float = 6,
+    lateness_hours: float = 48,
+) -> DataFrame:
+    """Sliding windows of trade activity, each published once; late trades are added on reading."""
+    spans = (timedelta(hours=hours) for hours in (window_hours, step_hours, lateness_hours))
+    windows = TradeWindows(_runner(spark, data_dir, output_dir, interval), Sliding(*spans))
+    windows.run()
+    return windows.corrected()
+
+
+def stream_snapshot_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    refit: bool = True,
+) -> DataFrame:
+    """Tune and save one pipeline from raw snapshots to probabilities; score a stream with it."""
+    return scoring.fit_and_score(_runner(spark, data_dir, output_dir, interval), refit)
+
+
 def stream_daily_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

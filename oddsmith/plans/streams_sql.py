@@ -30,3 +30,19 @@ SELECT model_name, model_version, count(*) AS n_samples, {BRIER} AS brier_score,
        avg(y) AS base_rate, avg(p) - avg(y) AS mean_bias, {SKILL} AS skill_score
 FROM scored GROUP BY 1, 2
 """
+
+# Trades that arrive in one batch are never late.
+STREAM_TRADE_WINDOWS = """
+WITH usable AS (
+    SELECT DISTINCT ON (trade_id) market_id, ts, price, size FROM trades
+    WHERE ts IS NOT NULL AND isfinite(price) AND isfinite(size)
+),
+placed AS (
+    SELECT *, time_bucket(INTERVAL 6 HOURS, ts) - to_hours(6 * unnest(range(4))) AS window_start
+    FROM usable
+)
+SELECT market_id, window_start, window_start + INTERVAL 24 HOURS AS window_end,
+       count(*) AS trade_count, sum(size) AS volume,
+       sum(price * size) / nullif(sum(size), 0) AS vwap, 0::BIGINT AS late_trades
+FROM placed WHERE window_start + INTERVAL 72 HOURS <= (SELECT max(ts) FROM usable) GROUP BY 1, 2
+"""

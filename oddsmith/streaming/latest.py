@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from oddsmith.features.price_series import IS_USABLE, price_series
 from oddsmith.features.prices import MOMENTUM, SPANS, with_price_statistics
-from oddsmith.ingestion.forum import FETCH_ORDER, as_mentions, normalise_posts
+from oddsmith.ingestion.forum import as_mentions, latest_fetch, normalise_posts
 from oddsmith.jobs.updating import PRICE_KEY, PRICE_REVISION_ORDER
 from oddsmith.operators.frames import derive, project, summarise, top_per_group
 from oddsmith.runtime import run_concurrently
+from oddsmith.sources.batch_log import BatchLog
 from oddsmith.sources.stored_table import StoredTable
 from oddsmith.streaming.runner import StreamRunner
 from oddsmith.text.cleaning import SCORING_LENGTH
@@ -86,15 +87,22 @@ def track_momentum(runner: StreamRunner) -> StoredTable:
     return table
 
 
-def score_posts(runner: StreamRunner, max_length: int | None = SCORING_LENGTH) -> StoredTable:
-    """One sentiment row per market and post, from its latest fetch that has a creation time."""
-    keys = ["market_id", "text_id"]
-    table = runner.workspace.table("live/post_scores", _POST_SCORES_SCHEMA, bucketed_by=keys)
+def score_posts(runner: StreamRunner, max_length: int | None = SCORING_LENGTH) -> BatchLog:
+    """One sentiment row per market and post, from its latest fetch that has a creation time.
 
-    def handle(batch: DataFrame, _: int) -> None:
+    A batch touches posts all over the table, so it is appended and the newest row wins on reading.
+    """
+    table = BatchLog(
+        runner.tables.spark,
+        f"{runner.workspace.root}/live/scored_posts",
+        _POST_SCORES_SCHEMA,
+        lambda rows: latest_fetch(rows, ["market_id", "text_id"]),
+    )
+
+    def handle(batch: DataFrame, number: int) -> None:
         scored = with_sentiment(batch, runner.tables["lexicon"], "title", max_length)
-        table.upsert_latest(as_mentions(scored), keys, FETCH_ORDER)
+        table.append(as_mentions(scored), number)
 
     posts = normalise_posts(runner.read("posts")).drop("comments", "selftext")
-    runner.run("post_scoring", posts, handle)
+    runner.run("scored_posts", posts, handle)
     return table

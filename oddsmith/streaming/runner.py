@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
@@ -56,12 +57,17 @@ class StreamRunner:
         """An input table as a stream with its declared schema."""
         return self.tables.stream(table, self.max_bytes_per_batch)
 
-    def run(self, name: str, rows: DataFrame, handle_batch: BatchHandler) -> None:
-        """Hand each batch of new or changed rows to ``handle_batch``."""
+    def run(
+        self, name: str, rows: DataFrame, handle_batch: BatchHandler, output_mode: str = "update"
+    ) -> list[StreamingQueryProgress]:
+        """Hand each batch of new or changed rows, or with 'append' of final ones, to a handler.
+
+        Returns Spark's reports on the last batches.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with _state_on_disk(self.tables.spark):
             query = (
-                rows.writeStream.outputMode("update")
+                rows.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", f"{self.workspace.root}/checkpoints/{name}")
                 .trigger(**trigger)
                 .foreachBatch(handle_batch)
@@ -71,3 +77,4 @@ class StreamRunner:
             query.awaitTermination()
         finally:
             query.stop()
+        return query.recentProgress

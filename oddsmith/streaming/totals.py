@@ -32,15 +32,21 @@ def _distinct_per_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield from rows.aggregate([]).to_batches()
 
 
+def without_close_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row within each block of a task's rows.
+
+    A stream's distinct does not combine before its shuffle, so all copies would meet in one task.
+    """
+    return rows.mapInArrow(_distinct_per_block, rows.schema)
+
+
 def track_trading(runner: StreamRunner) -> StoredTable:
     """Daily trade count, volume and weighted price per market.
 
     A repeated trade counts once however late it comes, so every trade stays in the state.
     """
-    trades = runner.read("trades").drop("token_id", "side")
-    # A stream's distinct does not combine before its shuffle, so all copies would meet in one task.
-    thinned = trades.mapInArrow(_distinct_per_block, trades.schema)
-    daily = derive(daily_trading(thinned), vwap="try_divide(turnover, volume)")
+    trades = without_close_copies(runner.read("trades").drop("token_id", "side"))
+    daily = derive(daily_trading(trades), vwap="try_divide(turnover, volume)")
     return _publish(runner, "daily_trading", daily.drop("turnover"), ["market_id", "day"])
 
 

@@ -5,10 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from oddsmith.plans import streams
 from oddsmith.plans.directory import all_queries
+from oddsmith.sources.batch_log import BatchLog
 from oddsmith.sources.stored_table import StoredTable
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
-from oddsmith.streaming.latest import track_momentum
+from oddsmith.streaming.latest import score_posts, track_momentum
 from oddsmith.streaming.runner import StreamRunner
 from tests.awkward import LEXICON, awkward_tables
 from tests.support import (
@@ -38,15 +39,16 @@ def test_three_deliveries_and_a_crash(spark, awkward_dir, tmp_path, monkeypatch,
     add_file(spark, folder, source, rows[0::3])
     query(spark, folder, output)
 
-    merge = StoredTable.merge
+    writer = (BatchLog, "append") if name == "stream_post_scoring" else (StoredTable, "merge")
+    write = getattr(*writer)
 
     def crash_after_writing(*arguments):
-        merge(*arguments)
+        write(*arguments)
         raise RuntimeError("crash")
 
     add_file(spark, folder, source, rows[1::3])
     with monkeypatch.context() as patched:
-        patched.setattr(StoredTable, "merge", crash_after_writing)
+        patched.setattr(*writer, crash_after_writing)
         with pytest.raises(StreamingQueryException, match="crash"):
             query(spark, folder, output)
 
@@ -75,9 +77,7 @@ def test_rejects_are_set_aside_and_never_replace_a_good_price(spark, tmp_path):
     assert {row["reason"] for row in rejects} == {"no price", "price out of range", "no time"}
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_price_upsert", "stream_price_momentum", "stream_post_scoring"]
-)
+@pytest.mark.parametrize("name", ["stream_price_upsert", "stream_price_momentum"])
 def test_a_batch_reads_no_partition_that_it_does_not_touch(spark, tmp_path, monkeypatch, name):
     def row(number):
         ids = dict.fromkeys(["market_id", "token_id", "post_id"], str(number)) | {"hit_id": number}
@@ -96,3 +96,16 @@ def test_a_batch_reads_no_partition_that_it_does_not_touch(spark, tmp_path, monk
     assert all_queries()[name](spark, folder, tmp_path / "out").count() == 12
     in_batch, for_the_result = scanned
     assert in_batch == 1 < for_the_result
+
+
+def test_a_batch_of_posts_writes_only_its_own_scores(spark, tmp_path):
+    post = {"market_id": "m", "created_utc": 1.0, "fetched_at": at()}
+    posts = [post | {"hit_id": n, "post_id": str(n % 40), "score": n} for n in range(43)]
+    folder = write_tables(spark, tmp_path / "in", posts=posts[:40])
+    runner = StreamRunner(Tables(spark, folder), Workspace(spark, tmp_path / "out"))
+    before = score_posts(runner).live_folders()
+    add_file(spark, folder, "posts", posts[40:])
+    scores = score_posts(runner)
+    *kept, written = scores.live_folders()
+    assert kept == before and spark.read.parquet(written).count() == 3
+    assert sorted(row["score"] for row in records(scores.read())) == list(range(3, 43))
