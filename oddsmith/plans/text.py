@@ -6,11 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.jobs import text_learning
 from oddsmith.operators.sizes import spread_for_parsing
 from oddsmith.sources.tables import Tables
+from oddsmith.sources.workspace import Workspace
 from oddsmith.text import keywords, stars
 from oddsmith.text.cleaning import SCORING_LENGTH, clean_text
 from oddsmith.text.sentiment import NEUTRAL_SCORES, with_sentiment
+from oddsmith.text.star_model import StarModel
 
 _STAR_COLUMNS = ("hit_id", "bert_score", "bert_label")
 
@@ -62,8 +65,13 @@ def text_model_inference(
     load_model: Callable[[], stars.TextModel] | None = None,
     batch_size: int = stars.DEFAULT_BATCH_SIZE,
     max_length: int | None = SCORING_LENGTH,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Run a five-class text model over all titles; by default one made from the lexicon."""
+    """Run a five-class text model over all titles; by default one made from the lexicon.
+
+    ``model_dir`` names one that ``train_text_model`` saved, as ``models/star_model``.
+    """
+    load_model = StarModel.load(model_dir).loader() if model_dir else load_model
     tables = Tables(spark, data_dir)
     posts, lexicon = spread_for_parsing(tables["posts"], "hit_id"), tables["lexicon"]
     if load_model:
@@ -71,3 +79,30 @@ def text_model_inference(
     else:
         scored = stars.with_word_list_scores(posts, lexicon, "title", batch_size, max_length)
     return scored.select(*_STAR_COLUMNS)
+
+
+def train_text_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_size: int = stars.DEFAULT_BATCH_SIZE,
+    max_length: int | None = SCORING_LENGTH,
+) -> DataFrame:
+    """Train a five-star model on the rated posts, judge it on held-out ones and score them all."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    return text_learning.rate_posts(tables, workspace, batch_size, max_length)
+
+
+def tag_post_words(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hold_out: bool = True
+) -> DataFrame:
+    """Give every word of every post a word class, learned from spelling and context."""
+    return text_learning.tag_posts(Tables(spark, data_dir), Workspace(spark, output_dir), hold_out)
+
+
+def learn_base_forms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hold_out: bool = True
+) -> DataFrame:
+    """Learn from the word list how words reduce, and give a base form to every word in use."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    return text_learning.learn_base_forms(tables, workspace, hold_out)

@@ -72,6 +72,11 @@ def clean_text(column: str, max_length: int | None = SCORING_LENGTH) -> Column:
     return _plain(decode_entities(column), max_length)
 
 
+def word_array(*cleaned: Column) -> Column:
+    """The lower-case tokens of cleaned texts, one text after the other."""
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *cleaned)), F.lit(_TOKEN), 0)
+
+
 def tokens(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per lower-case ``word`` of the cleaned ``columns``, with its ``position`` from 1.
 
@@ -80,11 +85,16 @@ def tokens(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Data
     """
     decoded = rows.select(*keys, *(decode_entities(column).alias(column) for column in columns))
     texts = decoded.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    cleaned = F.concat_ws(" ", *(_plain(column, None) for column in columns))
-    listed = texts.withColumn("words", F.regexp_extract_all(F.lower(cleaned), F.lit(_TOKEN), 0))
+    listed = texts.withColumn("words", word_array(*(_plain(column, None) for column in columns)))
     return explode_numbered(listed, "words", *keys).withColumnRenamed("item", "word")
 
 
+def endings(word: str, longest: int) -> str:
+    """One row per ending of a word, from the empty one up to ``longest`` characters."""
+    lengths = f"sequence(0, least(length({word}), {longest}))"
+    return f"explode(transform({lengths}, n -> right({word}, n)))"
+
+
 def look_up_words(
     words: DataFrame, lexicon: DataFrame, wanted: str, how: str = "inner"
 ) -> DataFrame:

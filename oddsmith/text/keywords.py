@@ -10,6 +10,7 @@ from oddsmith.text.cleaning import look_up_words, tokens
 
 MIN_WORD_LENGTH = 3
 _BASE_FORM = "nvl(lemma, word)"
+_IS_KEYWORD = "word_class IN ('noun', 'name')"
 
 
 def _words(posts: DataFrame, *keys: str) -> DataFrame:
@@ -17,7 +18,10 @@ def _words(posts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _keywords_per_post(posts: DataFrame, lexicon: DataFrame, *keys: str) -> DataFrame:
-    nouns = look_up_words(_words(posts, *keys), lexicon, "word_class IN ('noun', 'name')")
+    return _counted(look_up_words(_words(posts, *keys), lexicon, _IS_KEYWORD), *keys)
+
+
+def _counted(nouns: DataFrame, *keys: str) -> DataFrame:
     return summarise(
         derive(nouns, keyword=_BASE_FORM),
         [*keys, "keyword"],
@@ -46,7 +50,17 @@ def lemmatize(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def post_keywords(posts: DataFrame, lexicon: DataFrame, top_n: int = 5) -> DataFrame:
     """The most frequent nouns and names of each post; the earlier word wins a tie."""
-    counts = _keywords_per_post(posts, lexicon, "hit_id")
+    return _most_frequent(_keywords_per_post(posts, lexicon, "hit_id"), top_n)
+
+
+def tagged_keywords(words: DataFrame, lexicon: DataFrame, top_n: int = 5) -> DataFrame:
+    """The same from tokens that bring their own ``word_class``, be they in the lexicon or not."""
+    nouns = words.where(f"{_IS_KEYWORD} AND length(word) >= {MIN_WORD_LENGTH}")
+    reduced = look_up_words(nouns, lexicon.select("word", "lemma"), "lemma != word", "left")
+    return _most_frequent(_counted(reduced, "hit_id"), top_n)
+
+
+def _most_frequent(counts: DataFrame, top_n: int) -> DataFrame:
     order = "occurrences DESC, first_position"
     ranked = top_per_group(counts, ["hit_id"], order, top_n, "keyword_rank")
     return ranked.select("hit_id", "keyword_rank", "keyword", "occurrences")

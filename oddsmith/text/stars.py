@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.functions.numbers import is_finite
+from oddsmith.functions.numbers import array_sum, is_finite
 from oddsmith.operators.frames import derive
 from oddsmith.text.cleaning import (
     MAX_SHIPPED_WORDS,
@@ -43,6 +43,12 @@ def with_star_scores(rows: DataFrame, logits: str = "star_logits") -> DataFrame:
     ).drop("_peak")
 
 
+def probabilities(logits: str) -> str:
+    """The softmax of an array of finite logits."""
+    weights = f"transform({logits}, logit -> exp(logit - array_max({logits})))"
+    return f"transform({weights}, weight -> weight / {array_sum(weights)})"
+
+
 def with_model_scores(
     rows: DataFrame,
     text: str,
@@ -50,7 +56,15 @@ def with_model_scores(
     batch_size: int = DEFAULT_BATCH_SIZE,
     max_length: int | None = SCORING_LENGTH,
 ) -> DataFrame:
-    """Clean the column ``text``, run a model over it in batches and add the star scores.
+    """Clean the column ``text``, run a model over it in batches and add the star scores."""
+    logits = model_logits(clean_text(text, max_length), load_model, batch_size)
+    return with_star_scores(rows.withColumn("_logits", logits), "_logits").drop("_logits")
+
+
+def model_logits(
+    cleaned: Column, load_model: Callable[[], TextModel], batch_size: int = DEFAULT_BATCH_SIZE
+) -> Column:
+    """The five logits of each text, from a model that is run over batches of them.
 
     ``load_model`` is called once per task, on the executor, so weights need not be picklable.
     """
@@ -70,8 +84,7 @@ def with_model_scores(
                 logits.extend(answer)
             yield pd.Series(logits, dtype=object)
 
-    logits = F.pandas_udf(infer, "array<double>")(clean_text(text, max_length))
-    return with_star_scores(rows.withColumn("_logits", logits), "_logits").drop("_logits")
+    return F.pandas_udf(infer, "array<double>")(cleaned)
 
 
 def with_word_list_scores(
