@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.evaluation import bias, brier, calibration, market_prices, paired, ranking
+from oddsmith.evaluation import bias, brier, calibration, efficiency, market_prices, paired, ranking
 from oddsmith.evaluation.forecasts import scored
 from oddsmith.functions.times import period_label
 from oddsmith.operators.frames import derive
@@ -129,3 +131,13 @@ def model_vs_market_price(
     """Whether each model beats the market price that stood when its forecast was made."""
     prices = Tables(spark, data_dir)["price_history"]
     return market_prices.model_vs_market(_forecasts(spark, data_dir, model), prices)
+
+
+def market_efficiency_signals(
+    spark: SparkSession, data_dir: str, horizon_days: Sequence[int] = (1, 7, 30)
+) -> DataFrame:
+    """By category, whether a day's change in price, sentiment or interest foretells the price."""
+    tables = Tables(spark, data_dir)
+    histories = (tables[name] for name in ("price_history", "sentiment_scores", "search_interest"))
+    daily = efficiency.daily_signals(*histories)
+    return efficiency.efficiency_signals(daily, tables["markets"], horizon_days)

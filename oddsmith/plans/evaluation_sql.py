@@ -1,5 +1,6 @@
 """The evaluation reports in DuckDB SQL. The significance tests need tails that SQL lacks."""
 
+from oddsmith.plans.features_sql import DAILY_SENTIMENT_VS_PRICE
 from oddsmith.plans.shared_sql import BRIER, LABELLED, SCORED, SERIES, SKILL, day_of, zeroed
 
 _BIN = "len([i FOR i IN range(1, 10) IF i * 0.1::DOUBLE <= p])::INT"
@@ -179,3 +180,32 @@ FROM scored f ASOF JOIN series s
     ON f.market_id = s.market_id AND epoch_us(f.prediction_date) >= epoch_us(s.ts)
 GROUP BY model_name
 """
+
+MARKET_EFFICIENCY_SIGNALS = f"""
+WITH daily AS ({DAILY_SENTIMENT_VS_PRICE}),
+searches AS (
+    SELECT market_id, interest_date AS day, interest_value FROM search_interest
+    WHERE interest_value IS NOT NULL
+    QUALIFY keyword = min(keyword) OVER (PARTITION BY market_id) AND 1 = row_number() OVER (
+        PARTITION BY market_id, keyword, day ORDER BY fetched_at DESC, interest_value DESC)
+),
+signals AS (
+    SELECT market_id, day, 'price' AS signal, price AS value FROM daily
+    UNION ALL SELECT market_id, day, 'sentiment', vader_mean FROM daily
+    UNION ALL SELECT market_id, day, 'interest', interest_value FROM searches
+),
+pairs AS (
+    SELECT own.market_id, own.signal, horizon_days, own.value - earlier.value AS x,
+           later.price - today.price AS y
+    FROM (SELECT *, unnest([1, 7, 30]) AS horizon_days FROM signals) own
+    JOIN signals earlier ON (earlier.market_id, earlier.signal) = (own.market_id, own.signal)
+        AND earlier.day = own.day - 1
+    JOIN daily today ON today.market_id = own.market_id AND today.day = own.day
+    JOIN daily later ON later.market_id = own.market_id AND later.day = own.day + horizon_days
+    WHERE x IS NOT NULL AND y IS NOT NULL
+)
+SELECT category, signal, horizon_days, count(*) AS n_pairs, count(DISTINCT market_id) AS n_markets,
+       CASE WHEN least(stddev_pop(x), stddev_pop(y)) >= 1e-9 THEN corr(y, x) END AS correlation,
+       CASE WHEN least(stddev_pop(x), stddev_pop(y)) >= 1e-9 THEN regr_slope(y, x) END AS slope
+FROM pairs JOIN markets USING (market_id) GROUP BY 1, 2, 3 HAVING n_pairs >= 10
+"""

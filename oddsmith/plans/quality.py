@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.ingestion import listings, quality, responses
+from oddsmith.ingestion import listings, paging, quality, responses
 from oddsmith.operators.frames import union_all
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
@@ -60,3 +62,17 @@ def orphan_market_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     names = (*_FLAT_TABLES, "order_books", "posts", "feature_store")
     return quality.orphan_market_ids({name: tables[name] for name in names}, tables["markets"])
+
+
+def fetch_completeness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_gap_minutes: float = 5
+) -> DataFrame:
+    """Rebuild each paged fetch of trades and listings, and tell whether it reached its last page.
+
+    Those that did not are saved as the report ``incomplete_fetches``, to be fetched again.
+    """
+    workspace, landed = Workspace(spark, output_dir), Tables(spark, data_dir)["api_responses"]
+    runs = paging.fetch_runs(landed, timedelta(minutes=max_gap_minutes))
+    saved = workspace.save_report("fetch_runs", runs)
+    workspace.save_report("incomplete_fetches", saved.where("status != 'complete'"))
+    return saved

@@ -71,3 +71,32 @@ ORPHAN_MARKET_IDS = " UNION ALL ".join(
     GROUP BY market_id"""
     for table in (*list(_DOUBLE_COLUMNS)[1:], "order_books", "posts", "feature_store")
 )
+
+FETCH_COMPLETENESS = """
+WITH pages AS (
+    SELECT endpoint, token_id, fetched_at, CASE WHEN json_valid(body) THEN body END AS doc,
+           CASE WHEN endpoint = 'trades' THEN doc -> 'data' ELSE doc::JSON END AS listed,
+           CASE WHEN json_type(listed) = 'ARRAY' THEN json_array_length(listed) END AS items,
+           CASE WHEN endpoint != 'trades' THEN items < 100
+                WHEN items >= 0 THEN items = 0 OR coalesce(doc ->> 'next_cursor', '') = ''
+                END AS is_final,
+           fetched_at - lag(fetched_at) OVER (PARTITION BY endpoint, token_id ORDER BY fetched_at)
+               > INTERVAL 5 MINUTES AS starts_run
+    FROM api_responses WHERE endpoint IN ('trades', 'open_markets', 'closed_markets')
+),
+numbered AS (
+    SELECT *, count(*) FILTER (starts_run)
+        OVER (PARTITION BY endpoint, token_id ORDER BY fetched_at) AS run
+    FROM pages
+),
+marked AS (
+    SELECT *, fetched_at = max(fetched_at) OVER (PARTITION BY endpoint, token_id, run) AS is_last
+    FROM numbered
+)
+SELECT endpoint, token_id, min(fetched_at) AS run_start, max(fetched_at) AS run_end,
+       count(items) AS n_pages, coalesce(sum(items), 0)::BIGINT AS n_items,
+       count(*) - count(items) AS n_unreadable,
+       CASE WHEN bool_or(is_last AND is_final) THEN 'complete'
+            WHEN bool_or(is_last AND items >= 0) THEN 'open' ELSE 'unreadable' END AS status
+FROM marked GROUP BY endpoint, token_id, run
+"""
