@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from oddsmith.llm.clustering import cluster_embeddings
 from oddsmith.llm.corpus import read_table
 from oddsmith.llm.decontamination import Decontaminator
+from oddsmith.llm.divergence import audit_sources
 from oddsmith.llm.exact_dedup import find_exact_copies
 from oddsmith.llm.jaccard_join import jaccard_join
 from oddsmith.llm.mixing import Mixture, repeating_weights
+from oddsmith.llm.quality import describe, train_quality_model
 from oddsmith.llm.secret_scan import scan_secrets
 from oddsmith.llm.substring_dedup import remove_repeated_words
 from oddsmith.llm.suffix_dedup import remove_repeated_bytes
@@ -18,8 +22,10 @@ from oddsmith.llm.token_counts import count_tokens
 from oddsmith.llm.toxicity import train_toxicity_model
 from oddsmith.llm.url_filter import judge_urls, rule_table
 from oddsmith.operators.frames import project
+from oddsmith.runtime import materialize
 
 TOXICITY_THRESHOLD = 0.7
+QUALITY_THRESHOLD = 0.7
 TRAINING_MIXTURE = Mixture(repeating_weights([1, 2, 3]), budget_share=1.0, max_epochs=3)
 URL_RULES = (
     ("allow", "com", "/"),
@@ -30,6 +36,7 @@ URL_RULES = (
 )
 
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
+_HELD_OUT_OF_QUALITY = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 _REMOVED = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
 
 
@@ -137,3 +144,42 @@ def token_counts(
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counts = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
     return project(counts, "*", over_limit=f"n_tokens > {int(limit)}")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance to the others of its language, and its 50 most telling terms."""
+    audit = audit_sources(
+        read_table(spark, data_dir, "documents"), min_documents=30, smoothing=5, top_terms=50
+    )
+    group = ("lang", "source")
+    pairs = project(audit.pairs, *group, part="'pair'", item="other", value="distance", rank="rank")
+    terms = project(audit.terms, *group, part="'term'", item="term", value="excess", rank="rank")
+    return pairs.union(terms)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16 after three rounds, with its distance and the inertias."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = cluster_embeddings(embeddings, n_clusters=16, dimensions=64, rounds=3, scale=64, seed=1)
+    clusters = project(
+        found.clusters,
+        "cluster",
+        cluster_inertia="inertia",
+        inertia=f"{found.inertia}L",
+        centroid_sha256="sha2(array_join(CAST(centroid AS array<string>), ','), 256)",
+    )
+    joined = found.assignments.join(F.broadcast(clusters), "cluster")
+    return joined.select(*found.assignments.columns, *clusters.columns[1:])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a model that never saw the labels of a quarter of them."""
+    described = materialize(describe(read_table(spark, data_dir, "documents")))
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT_OF_QUALITY}")
+    return project(
+        train_quality_model(described, labels).score(described),
+        "doc_id",
+        held_out=_HELD_OUT_OF_QUALITY,
+        score="score",
+        predicted=f"int(score >= {QUALITY_THRESHOLD}D)",
+    )

@@ -54,3 +54,36 @@ FROM parts LEFT JOIN rules
     ON ends_with('.' || parts.host, '.' || rules.host) AND starts_with(parts.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rules.host || rules.path) DESC) = 1
 """
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_LOWER('text')}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS MATERIALIZED (SELECT doc, lang, source, unnest(terms) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT + 5 AS smoothed FROM uses
+    GROUP BY 1, 2 HAVING count(DISTINCT doc) >= 30
+), lang_shares AS (
+    SELECT lang, term, 1 + 1000000000 * smoothed // sum(smoothed) OVER (PARTITION BY lang) AS q
+    FROM kept
+), sources AS (SELECT DISTINCT lang, source FROM docs
+), counted AS (
+    SELECT lang, source, term, q, count(doc)::HUGEINT AS n
+    FROM sources JOIN lang_shares USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+    FROM counted
+), distances AS (
+    SELECT lang, own.source, other.source AS item, sum(abs(own.p - other.p)) AS value
+    FROM shares own JOIN shares other USING (lang, term) GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN distances USING (lang, source, item) WHERE source != item
+    UNION ALL SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50
+"""

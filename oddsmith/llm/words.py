@@ -51,15 +51,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return mix(sums + lengths.view(np.uint64))
 
 
+def spans_of(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of every run of bytes that are ``inside``; none goes beyond its text."""
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[offsets] = False
+    starts = np.flatnonzero(inside & ~joined[:-1])
+    return starts, np.flatnonzero(inside & ~joined[1:]) + 1 - starts
+
+
 def word_hashes(text: pa.Array) -> Hashes:
     """The words of each text, which ASCII white space parts."""
     data, offsets = byte_view(text)
     in_word = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = in_word[1:] & in_word[:-1]
-    joined[offsets] = False
-    starts = np.flatnonzero(in_word & ~joined[:-1])
-    lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
+    starts, lengths = spans_of(in_word, offsets)
     return Hashes(span_hashes(data, starts, lengths), np.diff(np.searchsorted(starts, offsets)))
 
 

@@ -6,10 +6,13 @@ import zlib
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from oddsmith.llm import queries, queries_sql
 from tests.llm.corpora import by_id
+from tests.llm.test_clustering import plain_k_means
 from tests.llm.test_jaccard_join import all_pairs
 from tests.llm.test_repeats import without_repeated_bytes
 from tests.llm.test_token_counts import library_counts, vocabulary
@@ -30,7 +33,9 @@ def texts(small_dir):
     return {row["doc_id"]: row["text"] for row in read_table(small_dir, "documents")}
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "repeated_passage_removal", "url_verdicts"])
+@pytest.mark.parametrize(
+    "name", ["exact_copies", "repeated_passage_removal", "url_verdicts", "source_divergence"]
+)
 def test_query_matches_its_sql(spark, small_dir, name):
     with duckdb.connect() as connection:
         for table in ("documents", "pages"):
@@ -106,6 +111,40 @@ def test_token_counts(spark, small_dir, texts):
     assert found == {doc_id: (count, count > 2048) for doc_id, count in counts.items()}
 
 
+def test_embedding_clusters(spark, small_dir):
+    rows = [(row["vec_id"], row["embedding"]) for row in read_table(small_dir, "embeddings")]
+    assignments, centroids = plain_k_means(rows, n_clusters=16, rounds=3)
+    inertias = Counter()
+    for _, cluster, distance in assignments:
+        inertias[cluster] += distance
+    digests = [hashlib.sha256(",".join(map(str, own)).encode()).hexdigest() for own in centroids]
+    expected = [(*own, inertias[own[1]], inertias.total(), digests[own[1]]) for own in assignments]
+    assert sorted(queries.embedding_clusters(spark, small_dir).collect()) == sorted(expected)
+
+
+def test_quality_on_held_out_labels(spark, data_dir):
+    found = by_id(queries.quality_scores(spark, data_dir), "held_out", "score", "predicted")
+    for doc_id, (held_out, score, predicted) in found.items():
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
+        assert 0 <= score <= 1 and predicted == (score >= 0.7)
+    labels = [row for row in read_table(data_dir, "labels") if found[row["doc_id"]][0]]
+    truth, scores = [row["quality"] for row in labels], [found[row["doc_id"]][1] for row in labels]
+    assert pairwise_auc(truth, scores) > 0.95
+    assert sum(good == (score >= 0.7) for good, score in zip(truth, scores)) > 0.95 * len(truth)
+
+
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
+def test_flipping_all_held_out_labels_changes_no_score(spark, small_dir, tmp_path, query):
+    before, labels = by_id(query(spark, small_dir), "held_out", "score"), []
+    for row in read_table(small_dir, "labels"):
+        flipped = {name: 1 - row[name] for name in ("quality", "toxic")}
+        labels.append(row | flipped if before[row["doc_id"]][0] else row)
+    for name, rows in (("labels", labels), ("documents", read_table(small_dir, "documents"))):
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    after = by_id(query(spark, str(tmp_path)), "held_out", "score")
+    assert [after[n][1] for n in before] == pytest.approx([score for _, score in before.values()])
+
+
 @pytest.mark.parametrize(
     "query, unwanted",
     [
