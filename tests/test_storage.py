@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -117,12 +118,15 @@ def test_a_log_takes_each_batch_once_and_merges_old_segments(spark, tmp_path):
 
 
 def test_a_working_table_keeps_only_its_present_version(spark):
-    with WorkingTable(spark.range(3), cache=True) as working:
-        folder = Path(shared_folder(spark))
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    with WorkingTable(spark.range(3)) as working:
+        first = folder_of(working.rows)
         working.replace(working.rows.selectExpr("id + 1 AS id"))
         assert sorted(row.id for row in working.rows.collect()) == [1, 2, 3]
-        assert len(list(folder.glob("working-*"))) == 1
-    assert not list(folder.glob("working-*"))
+        assert (second := folder_of(working.rows)).exists() and not first.exists()
+    assert not second.exists()
 
 
 def test_seeding_again_adds_only_what_is_new_even_without_a_key(spark, workspace):
