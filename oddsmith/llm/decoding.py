@@ -23,11 +23,12 @@ _ESCAPE = re.compile(
     r"|&(?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|amp|apos|colon|equals|quot);"
     r"|[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
 )
-_LONGEST_ESCAPE = 12
 # A plus sign beside a percent escape suggests a submitted form, where it stands for a space.
 _FORM = re.compile(r"\+%[0-9A-Fa-f]{2}|%[0-9A-Fa-f]{2}\+")
-# Ordinary text is not nested deeper than this, so these layers are free however long they are.
-_ORDINARY_DEPTH = 8
+# A piece of a line is decoded and scanned with this many words on either side.
+CONTEXT_WORDS = 4
+_REST_OF_WORD = re.compile(r"[^ \n]*+")
+_CONTEXT = re.compile(rf"{_REST_OF_WORD.pattern}(?: ++[^ \n]++){{0,{CONTEXT_WORDS}}}")
 # 22 characters hold 16 bytes, the shortest secret. Long lines may go on after a line break.
 _BASE64 = re.compile(r"[\w+/-]{22,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
 # ASCII in UTF-16 of either byte order: a zero byte between each two of at least 16 characters.
@@ -37,6 +38,19 @@ _COMPRESSED = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ)"
 )
 _INFLATION_STEP = 64
+# Inflated content is handed on in pieces of about this size, if there is a safe place to cut it.
+PIECE_BYTES = 2**20
+# Read backwards: two zero bytes, a line break that cannot lie within base64, or some whole words.
+_SAFE_CUT = re.compile(
+    rb"\x00\x00|\n(?!\r?[\w+/-]{60})|(?<! ) ++(?:[^ \n]++ ++){%d}" % CONTEXT_WORDS
+)
+_CUT_REACH = 2**14
+# The most inflated content that is held in memory for want of such a place.
+MAX_UNBROKEN_BYTES = 2**27
+
+
+class DecodingBombError(ValueError):
+    """A text decodes to far more than can be scanned."""
 
 
 class Layer(NamedTuple):
@@ -90,21 +104,29 @@ def _kind(escape: str) -> str:
     return "url" if escape[0] == "%" else "unicode"
 
 
-def _escaped_lines(layer: Layer) -> Iterator[Layer]:
-    """Each line that holds escapes; one that may be a form comes again with its spaces."""
-    text, line_end = layer.text, 0
-    while first := _ESCAPE.search(text, line_end):
-        line_start = text.rfind("\n", 0, first.start()) + 1
-        line_end = text.find("\n", first.end()) + 1 or len(text)
-        line = layer.part(slice(line_start, line_end))
-        yield line
-        if "+" in line.text and _FORM.search(line.text):
-            yield line._replace(text=line.text.replace("+", " "))
+def _escaped_stretches(layer: Layer) -> Iterator[Layer]:
+    """The words that hold escapes, with their context in the line. Neighbours are joined."""
+    text, spans = layer.text, []
+    escape = _ESCAPE.search(text)
+    backwards = text[::-1] if escape else ""
+    while escape:
+        start = len(text) - _CONTEXT.match(backwards, len(text) - escape.start()).end()
+        if spans and start <= spans[-1].stop:
+            start = spans.pop().start
+        spans.append(slice(start, _CONTEXT.match(text, escape.end()).end()))
+        escape = _ESCAPE.search(text, _REST_OF_WORD.match(text, escape.end()).end())
+    return map(layer.part, spans)
 
 
 def unescaped_layers(layer: Layer) -> Iterator[Layer]:
-    """Each line that holds escapes, with one level of them decoded in place."""
-    return map(_unescaped, _escaped_lines(layer))
+    """Each stretch that holds escapes, with one level of them decoded in place.
+
+    One that may be a form comes again with its spaces.
+    """
+    for stretch in _escaped_stretches(layer):
+        yield _unescaped(stretch)
+        if "+" in stretch.text and _FORM.search(stretch.text):
+            yield _unescaped(stretch._replace(text=stretch.text.replace("+", " ")))
 
 
 def _unescaped(line: Layer) -> Layer:
@@ -123,52 +145,6 @@ def _unescaped(line: Layer) -> Layer:
     return Layer(text, starts[stays], ends[stays], (*line.encodings, "+".join(sorted(kinds))))
 
 
-def _innermost(line: Layer) -> Layer:
-    """The line with all levels of escapes decoded, in time that follows its length alone."""
-    ahead = list(zip(line.text, line.starts.tolist(), line.ends.tolist()))[::-1]
-    behind, kinds = [], set()
-    while ahead:
-        is_plain = ahead[-1][0].isascii() and ahead[-1][0] not in "%&\\"
-        coming = () if is_plain else reversed(ahead[-_LONGEST_ESCAPE:])
-        if not coming or not (escape := _ESCAPE.match("".join(one[0] for one in coming))):
-            behind.append(ahead.pop())
-            continue
-        start, end = ahead[-1][1], ahead[-escape.end()][2]
-        ahead[-escape.end() :] = [(one, start, end) for one in reversed(_unescape(escape[0]))]
-        kinds.add(_kind(escape[0]))
-        # What was decoded may complete an escape that began before it.
-        ahead += reversed(behind[-_LONGEST_ESCAPE:])
-        del behind[-_LONGEST_ESCAPE:]
-    starts, ends = np.array([one[1:] for one in behind], np.int32).reshape(-1, 2).T
-    encodings = (*line.encodings, "+".join(sorted(kinds)))
-    return Layer("".join(one[0] for one in behind), starts, ends, encodings)
-
-
-class _Metered:
-    """A decoder whose output for one document comes out of an allowance."""
-
-    def __init__(self, allowance: int):
-        self._allowance = allowance
-
-    @property
-    def exhausted(self) -> bool:
-        """Whether there was more to decode than allowed."""
-        return self._allowance < 0
-
-
-class Unescaper(_Metered):
-    """Decodes the escapes of one document, whose levels can add up to its length squared."""
-
-    def layers(self, layer: Layer) -> Iterator[Layer]:
-        """The next level of each line; its innermost one once the allowance is used up."""
-        if len(layer.encodings) < _ORDINARY_DEPTH:
-            yield from unescaped_layers(layer)
-            return
-        for line in _escaped_lines(layer):
-            self._allowance -= len(line.text)
-            yield _innermost(line) if self.exhausted else _unescaped(line)
-
-
 def base64_layers(layer: Layer) -> Iterator[Layer]:
     """Each run of standard or URL-safe base64, at all four alignments: text may run into it."""
     for run in _BASE64.finditer(layer.text):
@@ -187,31 +163,65 @@ def utf16_layers(layer: Layer) -> Iterator[Layer]:
         yield layer.part(slice(*run.span(), 2))._replace(encodings=(*layer.encodings, "utf16"))
 
 
-class Inflater(_Metered):
-    """Decompresses the layers of one document out of a shared allowance of bytes."""
+def inflated_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
+    """What the compressed streams in a decoded layer hold, as far as they are intact.
 
-    def layers(self, layer: Layer) -> Iterator[Layer]:
-        """What the compressed streams in a decoded layer hold, as far as they are intact."""
-        if not layer.encodings:
+    A first pass finds where a stream ends, and refuses one that holds more than ``max_bytes``.
+    """
+    if not layer.encodings:
+        return
+    content, byte_ends = layer.text.encode(errors="surrogateescape"), None
+    for header in _COMPRESSED.finditer(content):
+        stream, kind, size = memoryview(content)[header.start() :], header.lastgroup, 0
+        for output, consumed in _inflate(stream, kind):
+            if (size := size + len(output)) > max_bytes:
+                raise DecodingBombError(f"a {kind} stream holds over {max_bytes} bytes")
+        if size:
+            byte_ends = _byte_ends(layer.text) if byte_ends is None else byte_ends
+            first, last = np.searchsorted(byte_ends, header.start() + np.array([1, consumed]))
+            for piece in _pieces(output for output, _ in _inflate(stream, kind)):
+                yield layer.unpacked(piece, first, last + 1, kind)
+
+
+def _byte_ends(text: str) -> np.ndarray:
+    """Where each character ends in UTF-8, in which a surrogate is the stray byte it stands for."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    lengths = np.ones(len(codes), np.uint8)
+    for least in (0x80, 0x800, 0x10000):
+        lengths += (codes >= least) & (codes >> 8 != 0xDC)
+    return np.cumsum(lengths, dtype=np.int32)
+
+
+def _inflate(stream: memoryview, kind: str) -> Iterator[tuple[bytes, int]]:
+    """The output bit by bit, each with how much of the stream has been used."""
+    if kind in ("gzip", "zlib"):
+        reader = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    else:
+        reader = bz2.BZ2Decompressor() if kind == "bzip2" else lzma.LZMADecompressor()
+    fed = 0
+    # A step of zlib's gives far less than a piece, so it never holds output back.
+    while not reader.eof and (fed < len(stream) or not getattr(reader, "needs_input", True)):
+        step = stream[fed : fed + _INFLATION_STEP * getattr(reader, "needs_input", True)]
+        fed += len(step)
+        try:
+            output = reader.decompress(step, PIECE_BYTES)
+        except (zlib.error, lzma.LZMAError, OSError):
             return
-        content = layer.text.encode(errors="surrogateescape")
-        for header in _COMPRESSED.finditer(content):
-            inflated = self._inflate(memoryview(content)[header.start() :], header.lastgroup)
-            yield layer.unpacked(inflated, 0, len(layer.text), header.lastgroup)
-
-    def _inflate(self, stream: memoryview, kind: str) -> bytes:
-        if kind in ("gzip", "zlib"):
-            reader = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        else:
-            reader = bz2.BZ2Decompressor() if kind == "bzip2" else lzma.LZMADecompressor()
-        pieces = []
-        for start in range(0, len(stream), _INFLATION_STEP):
-            if reader.eof or self.exhausted:
-                break
-            step = stream[start : start + _INFLATION_STEP]
-            try:
-                pieces.append(reader.decompress(step, self._allowance + 1))
-            except (zlib.error, lzma.LZMAError, OSError):
-                break
-            self._allowance -= len(pieces[-1])
-        return b"".join(pieces)
+        yield output, fed - len(reader.unused_data)
+
+
+def _pieces(outputs: Iterator[bytes]) -> Iterator[bytes]:
+    """The content in overlapping pieces, none of which ends inside a secret or an encoded run."""
+    held, due, holds_stream = bytearray(), PIECE_BYTES, False
+    for output in outputs:
+        holds_stream = holds_stream or bool(_COMPRESSED.search(held[-4:] + output))
+        held += output
+        if len(held) >= due and not holds_stream:
+            backwards = held[-_CUT_REACH:][::-1]
+            if (cut := _SAFE_CUT.search(backwards)) and cut.end() < len(backwards) // 2:
+                yield bytes(held[: len(held) - cut.start()])
+                del held[: len(held) - cut.end()]
+            due = len(held) + PIECE_BYTES
+        if len(held) > MAX_UNBROKEN_BYTES:
+            raise DecodingBombError(f"over {MAX_UNBROKEN_BYTES} inflated bytes belong together")
+    yield bytes(held)

@@ -133,7 +133,6 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         n_hex=count("hex"),
         base_sha256=f"sha2({listed(plain)}, 256)",
         spans=listed("findings"),
-        complete="complete",
     )
 
 

@@ -9,32 +9,41 @@ shuffled.
 
 from __future__ import annotations
 
+import math
 import re
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
 from oddsmith.llm.batches import as_strings
 from oddsmith.llm.corpus import texts
-from oddsmith.llm.decoding import Inflater, Layer, Unescaper, base64_layers, utf16_layers
+from oddsmith.llm.decoding import (
+    DecodingBombError,
+    Layer,
+    base64_layers,
+    inflated_layers,
+    unescaped_layers,
+    utf16_layers,
+)
 
-MAX_INFLATED_BYTES = 16 * 2**20
-MAX_NESTED_CHARACTERS = 2**20
+# Scanning this much takes minutes.
+BOMB_CHARACTERS = 2**30
+BOMB = "bomb"
 
-_REPORT = (
-    "findings array<struct<kind: string, start: int, end: int, encodings: array<string>>>, "
-    "complete boolean"
-)
+_FINDINGS = "array<struct<kind: string, start: int, end: int, encodings: array<string>>>"
 
 
 class Detector(NamedTuple):
-    """A kind of secret: the leftmost matches of a pattern whose ``group`` is long enough."""
+    """A kind of secret: the leftmost matches of a pattern whose ``group`` is long enough.
+
+    To be found under an encoding, a match must lie within five words of one line.
+    """
 
     kind: str
     pattern: re.Pattern[str]
@@ -60,64 +69,76 @@ DETECTORS = (
 def scan_secrets(
     docs: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
-    max_inflated_bytes: int = MAX_INFLATED_BYTES,
-    max_nested_characters: int = MAX_NESTED_CHARACTERS,
+    bomb_characters: int = BOMB_CHARACTERS,
+    report_bombs: bool = False,
 ) -> DataFrame:
-    """Per row: ``doc_id``, its ``findings``, and whether the scan is ``complete``.
+    """Per row: ``doc_id`` and its ``findings``, from every layer of the text.
 
     A finding has a ``kind``, a span of the text in code points (``end`` exclusive), and the
     ``encodings`` that hid it, outermost first; none if it is in plain sight. A secret inside base64
-    gets the span of the whole encoded run. Findings are sorted by start, detector and end.
+    or a compressed stream gets the span of that. Findings are sorted by start, detector and end.
 
-    ``complete`` is false for a bomb; treat such a document as suspect. If its streams inflate to
-    more than ``max_inflated_bytes``, that much of them is scanned. If its escapes are nested so
-    deeply that the levels past the eighth add up to more than ``max_nested_characters``, the scan
-    goes on from their innermost level and leaves out those in between.
+    No layer is ever left out. A text whose layers add up to more than ``bomb_characters``, or that
+    inflates to 128 MB without a place to cut it, is a bomb and raises ``DecodingBombError``. With
+    ``report_bombs`` it gets one finding of the kind 'bomb' over its whole text instead.
 
     Odd rows: a null or empty text has no findings. Every row is scanned on its own and in whole,
     whatever its id; other columns are ignored. An empty table gives no rows.
     """
-    report = StructType.fromDDL(_REPORT)
-    report_type = to_arrow_type(report)
+    findings_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
-    def scan_one(text: str) -> tuple[list, bool]:
-        unescaper, inflater = Unescaper(max_nested_characters), Inflater(max_inflated_bytes)
-        decoders = unescaper.layers, utf16_layers, base64_layers, inflater.layers
-        findings = _findings(_layers(text, decoders), detectors)
-        return findings, not (unescaper.exhausted or inflater.exhausted)
+    def scan_one(doc_id: int | None, text: str) -> list[tuple]:
+        try:
+            return find_secrets(text, detectors, bomb_characters)
+        except DecodingBombError as error:
+            if report_bombs:
+                return [(BOMB, 0, len(text), ())]
+            raise DecodingBombError(f"Document {doc_id} is a bomb: {error}.") from None
 
-    @F.arrow_udf(report)
-    def scan(text: pa.Array) -> pa.Array:
-        return pa.array([scan_one(one) for one in as_strings(text)], report_type)
+    @F.arrow_udf(_FINDINGS)
+    def scan(doc_id: pa.Array, text: pa.Array) -> pa.Array:
+        return pa.array(list(map(scan_one, doc_id.to_pylist(), as_strings(text))), findings_type)
 
-    return texts(docs).select("doc_id", scan("text").alias("report")).select("doc_id", "report.*")
+    return texts(docs).select("doc_id", scan("doc_id", "text").alias("findings"))
 
 
-def _findings(layers: Iterator[Layer], detectors: Sequence[Detector]) -> list[tuple]:
+def find_secrets(
+    text: str, detectors: Sequence[Detector] = DETECTORS, bomb_characters: int = BOMB_CHARACTERS
+) -> list[tuple]:
+    """The findings of one text, each with the shortest chain of encodings that led to it."""
     found: dict[tuple[int, int, int], tuple[str, ...]] = {}
-    for layer in layers:
+    for layer in _layers(text, bomb_characters):
         for rank, detector in enumerate(detectors):
             for match in detector.pattern.finditer(layer.text):
                 if len(match[detector.group]) >= detector.min_length:
                     start, end = layer.origin(*match.span())
-                    found.setdefault((start, rank, end), layer.encodings)
+                    known = found.get((start, rank, end), layer.encodings)
+                    found[start, rank, end] = min(known, layer.encodings, key=len)
     return [
         (detectors[rank].kind, start, end, encodings)
         for (start, rank, end), encodings in sorted(found.items())
     ]
 
 
-def _layers(text: str, decoders: Sequence[Callable[[Layer], Iterator[Layer]]]) -> Iterator[Layer]:
-    """The text and all that it decodes to, shallowest first.
+def _layers(text: str, limit: int) -> Iterator[Layer]:
+    """The text and all that it decodes to. Layers are made as they are needed, deepest first.
 
-    Content that comes from the same place a second time is a cycle or a detour, and is skipped.
+    Content that comes from the same place again, and by no shorter way, is a cycle or a detour.
     """
-    waiting, seen = deque([Layer.of(text)]), set()
+    waiting, depths, decoded = [(Layer.of(text), iter(()))], {}, -len(text)
+
+    def queue_next(layers: Iterator[Layer]) -> None:
+        for layer in layers:
+            if layer.text and len(layer.encodings) < depths.get(key := layer.identity(), math.inf):
+                depths[key] = len(layer.encodings)
+                waiting.append((layer, layers))
+                return
+
     while waiting:
-        layer = waiting.popleft()
+        layer, siblings = waiting.pop()
+        if (decoded := decoded + len(layer.text) + len(layer.encodings)) > limit:
+            raise DecodingBombError(f"its layers hold over {limit} characters")
         yield layer
-        for decoder in decoders:
-            for inner in decoder(layer):
-                if inner.text and (identity := inner.identity()) not in seen:
-                    seen.add(identity)
-                    waiting.append(inner)
+        queue_next(siblings)
+        plain = (decoder(layer) for decoder in (base64_layers, utf16_layers, unescaped_layers))
+        queue_next(chain(inflated_layers(layer, limit), *plain))

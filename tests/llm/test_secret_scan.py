@@ -4,12 +4,17 @@ import base64
 import bz2
 import gzip
 import lzma
+import random
+import re
 import tracemalloc
 import zlib
 from urllib.parse import quote_plus
 
-from oddsmith.llm.decoding import Layer, unescaped_layers
-from oddsmith.llm.secret_scan import scan_secrets
+import pytest
+from pyspark.errors import PythonException
+
+from oddsmith.llm.decoding import PIECE_BYTES, Layer, inflated_layers, unescaped_layers
+from oddsmith.llm.secret_scan import DETECTORS, find_secrets, scan_secrets
 from tests.llm.corpora import by_id, documents, with_clashing_columns
 
 # A made-up access key.
@@ -77,7 +82,9 @@ def test_wide_characters_and_escaped_bytes(spark):
         f"\\ud800 {percent_bytes(packed)}": ["unicode+url", "gzip"],
     }
     found = scan(spark, hidden)
-    assert found == [[("access", 0, len(text), path)] for text, path in hidden.items()]
+    assert found == [
+        [("access", text.rfind(" ") + 1, len(text), path)] for text, path in hidden.items()
+    ]
 
 
 def test_a_plus_sign_is_read_as_a_space_and_as_itself(spark):
@@ -97,31 +104,107 @@ def test_each_place_is_reported_once(spark):
     ]
 
 
-def test_broken_streams_and_bombs(spark):
-    # Deliberately corrupted input: a stream that is cut off, and one that inflates too far.
+def naive_spans(text, places):
+    """Decode whole texts by recursion; ``places`` are the characters' spans in the original."""
+    found = {
+        (detector.kind, places[match.start()][0], places[match.end() - 1][1])
+        for detector in DETECTORS
+        for match in detector.pattern.finditer(text)
+        if len(match[detector.group]) >= detector.min_length
+    }
+    units = list(re.finditer(r"%[0-7][0-9A-F]|\\u00[0-7][0-9a-f]|.", text, re.DOTALL))
+    if len(units) < len(text):
+        letters = (chr(int(unit[0][-2:], 16)) if len(unit[0]) > 1 else unit[0] for unit in units)
+        spans = [(places[unit.start()][0], places[unit.end() - 1][1]) for unit in units]
+        found |= naive_spans("".join(letters), spans)
+    for run in re.finditer("([A-Za-z0-9+/]{22,})={0,2}", text):
+        for digits in (run[1][skipped:] for skipped in range(4)):
+            content = base64.b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
+            if 0 <= (header := content.find(b"\x78\x9c")) < 6:
+                content += b"\n" + zlib.decompressobj().decompress(content[header:])
+            span = places[run.start()][0], places[run.end() - 1][1]
+            found |= naive_spans(content.decode("latin-1"), [span] * len(content))
+    return found
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_spans_are_those_of_a_naive_recursive_decoder(seed):
+    rng = random.Random(seed)
+    encoders = [
+        b64,
+        percent,
+        lambda text: b64(zlib.compress(text.encode())),
+        lambda text: "".join(f"\\u{ord(c):04x}" if c in ": %" else c for c in text),
+    ]
+
+    def nested(depth):
+        plain = [KEY, "token : made.up.value.1", "0123456789abcdef", *"a few plain words".split()]
+        return " ".join(
+            rng.choice(encoders)(nested(depth - 1)) if depth > 4 * rng.random() else word
+            for word in rng.choices(plain, k=5)
+        )
+
+    text = nested(3)
+    expected = naive_spans(text, [(at, at + 1) for at in range(len(text))])
+    assert {finding[:3] for finding in find_secrets(text)} == expected
+
+
+def test_broken_streams():
+    # Deliberately corrupted input.
     cut = b64(gzip.compress(f"{KEY} {'z' * 500}".encode())[:-9])
-    bomb = b64(gzip.compress(f"{KEY} ".encode() + b"\n" * 10**6))
     junk = f"{b64(bytes([0x1F, 0x8B, 8]) + b'not a stream at all')} %ff%80 \\ud800 &#9999999;"
-    rows = scan_secrets(documents(spark, {1: cut, 2: bomb, 3: junk}), max_inflated_bytes=10**4)
-    found = {row.doc_id: (len(row.findings), row.complete) for row in rows.collect()}
-    assert found == {1: (1, True), 2: (1, False), 3: (0, True)}
+    assert (len(find_secrets(cut)), find_secrets(junk)) == (1, [])
+
+
+@pytest.mark.parametrize("filler", [b"\n", b"\0", b"some words "])
+def test_a_large_stream_hides_no_key_after_it_or_at_its_end(filler):
+    large = b64(gzip.compress(filler * (17 * 2**20 // len(filler)) + KEY.encode()))
+    small = b64(gzip.compress(f"{KEY}{' ' * 99}".encode()))
+    spans = [finding[1:3] for finding in find_secrets(f"{large} {small}")]
+    assert spans == [(0, len(large)), (len(large) + 1, len(large) + 1 + len(small))]
+
+
+@pytest.mark.parametrize("compress", [zlib.compress, bz2.compress, lzma.compress])
+def test_no_piece_of_a_stream_ends_inside_what_belongs_together(compress):
+    wrapped = base64.encodebytes(random.Random(0).randbytes(3000))
+    inner_stream = gzip.compress(wrapped + b" a b c d e ", compresslevel=0)
+    for whole in (b"token  =  made.up.value.1", wrapped, inner_stream):
+        content = b"z " * (PIECE_BYTES // 2 - 6) + whole + b" z" * PIECE_BYTES
+        packed = Layer.of("?").unpacked(compress(content), 0, 1, "base64")
+        layers = inflated_layers(packed, max_bytes=2**30)
+        pieces = [layer.text.encode(errors="surrogateescape") for layer in layers]
+        assert any(whole in piece for piece in pieces)
+        assert whole.startswith(b"\x1f") or max(map(len, pieces)) < 2.1 * PIECE_BYTES
+
+
+def test_a_stream_in_a_long_line_gets_its_own_span():
+    packed = percent_bytes(gzip.compress(f"{KEY}{' ' * 99}".encode()))
+    for around in ("word " * 2000, "é漢😀," * 2500):
+        found = find_secrets(around + packed + around)
+        assert found == [("access", 10_000, 10_000 + len(packed), ("url", "gzip"))]
+
+
+def test_deep_escapes_cost_only_their_surroundings_and_every_level_is_scanned():
+    # Its last level reads %20, which takes two of the sixteen digits away again.
+    only_midway = f"%{'25' * 300}25%{'25' * 300}32" + "0123456789abcde"
+    text = f"%{'25' * 92}2B%2B {'word ' * 20_000}{only_midway}"
+    assert find_secrets(text, bomb_characters=10**7)[-1][::2] == ("hex", len(text))
 
 
-def test_endlessly_nested_escapes_still_give_up_their_secret(spark):
-    # Deliberately hostile input: level by level, each of these would be gigabytes of text.
+def test_a_bomb_is_refused_or_reported_but_never_passed_as_clean(spark):
+    # Deliberately hostile input: level by level, the first three would be gigabytes of text.
     bombs = [
         "&" + "amp;" * 50_000 + "#65;" + KEY[1:],
         "&" + "#37;5Cx26" * 20_000 + "#65;" + KEY[1:],
         KEY[:17] + "%3" * 50_000 + KEY[17:],
-        "&" + "amp;" * 50_000 + f"#{ord(b64(KEY)[0])};" + b64(KEY)[1:],
+        b64(bz2.compress(bytes(10**7))),
     ]
-    long_but_shallow = percent(percent(KEY)) + " word" * 10_000
-    docs = documents(spark, enumerate([*bombs, long_but_shallow]))
-    found = by_id(scan_secrets(docs, max_nested_characters=10**4), "findings", "complete")
-    for number, text in enumerate(bombs):
-        findings, complete = found[number]
-        assert [one[:3] for one in findings] == [("access", 0, len(text))] and not complete
-    assert found[len(bombs)] == ([("access", 0, 9 * len(KEY), ["url", "url"])], True)
+    docs = documents(spark, enumerate([*bombs, percent(percent(KEY)) + " word" * 400_000]))
+    found = by_id(scan_secrets(docs, bomb_characters=10**6, report_bombs=True), "findings")
+    assert found.pop(len(bombs)) == ([("access", 0, 9 * len(KEY), ["url", "url"])],)
+    assert found == {n: ([("bomb", 0, len(text), [])],) for n, text in enumerate(bombs)}
+    with pytest.raises(PythonException, match="Document 3 is a bomb"):
+        scan_secrets(docs.where("doc_id = 3"), bomb_characters=10**6).collect()
 
 
 def test_an_escape_in_a_very_long_line_costs_a_few_bytes_per_character():
