@@ -26,15 +26,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from oddsmith.llm.arrays import KeySet, offsets_of
-from oddsmith.llm.batches import as_strings, text_portions
-from oddsmith.llm.corpus import text_bytes, texts
+from oddsmith.llm.batches import as_strings, small_batches, text_portions
+from oddsmith.llm.corpus import texts
 from oddsmith.llm.scratch import Scratch
 from oddsmith.llm.simhash import HammingIndex, fingerprints
 from oddsmith.llm.words import Hashes, window_hashes, word_hashes
-from oddsmith.operators.frames import project
+from oddsmith.operators.frames import project, summarise
 from oddsmith.operators.sizes import spread_for_parsing
 from oddsmith.runtime import share
 
+MAX_SHARED_SHINGLES = 2**22
+
 _MATCHES = "array<struct<similarity: double, item_id: bigint, first_word: int, n_words: int>>"
 _WIDE_SIGN = re.compile(r"[^\x00-\x7f\w]")
 _SIGNS_TO_SPACES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
@@ -46,9 +48,13 @@ _WEIGHT_UNITS = 16
 class Decontaminator:
     """Finds the items of ``benchmark``, which has an integer ``item_id`` and a ``text``.
 
-    A verbatim passage has its item's fingerprint and is always found. At a similarity of 0.8, the
-    fingerprints lie within the default radius about 99 times in 100. A benchmark of more than
-    ``shard_bytes`` is broadcast in shards of that size, with one pass over the documents for each.
+    A verbatim passage has its item's fingerprint and is always found. The defaults also find about
+    19 in 20 items of 15 to 60 words in which one word was replaced, added or dropped; with shingles
+    of five words and a threshold of 0.8 it is one in three.
+
+    A benchmark of more than ``shard_bytes`` is broadcast in shards of that size, with one pass over
+    the documents for each. Weights are those of the whole benchmark, so this changes no result. One
+    with more than ``MAX_SHARED_SHINGLES`` that several items have is refused.
 
     Odd rows: a null or wordless text, of a document or an item, matches nothing. An item shorter
     than a shingle must appear verbatim. A document shorter than an item is one window. Every row
@@ -56,10 +62,10 @@ class Decontaminator:
     """
 
     benchmark: DataFrame
-    shingle_words: int = 5
-    threshold: float = 0.8
-    radius: int = 17
-    blocks: int = 6
+    shingle_words: int = 3
+    threshold: float = 0.65
+    radius: int = 20
+    blocks: int = 7
     shard_bytes: int = 16 * 2**20
 
     def find(self, docs: DataFrame) -> DataFrame:
@@ -79,11 +85,13 @@ class Decontaminator:
     def _with_matches(self, rows: DataFrame) -> DataFrame:
         items = project(self.benchmark, item_id="bigint(item_id)", text="string(text)")
         items = items.where("text != ''").distinct()
-        shards = text_bytes(items) // self.shard_bytes + 1
+        n_items, size = items.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first()
+        shards = size // self.shard_bytes + 1
+        rarity = _Rarity(n_items, *_shared_shingles(items, self.shingle_words))
 
         def matches(shard: int) -> Column:
             own = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}")
-            return self._matcher(own.toArrow())(F.expr("coalesce(string(row.text), '')"))
+            return self._matcher(own.toArrow(), rarity)(F.expr("coalesce(string(row.text), '')"))
 
         rows = rows.withColumn("matches", matches(0))
         if shards == 1:
@@ -94,16 +102,13 @@ class Decontaminator:
                 rows = found_so_far.withColumn("matches", F.concat("matches", matches(shard)))
             return scratch.result(rows)
 
-    def _matcher(self, items: pa.Table):
+    def _matcher(self, items: pa.Table, rarity: _Rarity):
         """A column function from a text to its matches among ``items``."""
         ids = np.array(items["item_id"].to_pylist(), object)
-        words = _plain_words(items["text"].combine_chunks())
-        widths = np.minimum(words.counts, self.shingle_words)
-        indexes = []
-        for width in np.unique(widths[widths > 0]).tolist():
-            chosen = widths == width
-            own = Hashes(words.values[np.repeat(chosen, words.counts)], words.counts[chosen])
-            indexes.append(_ItemIndex(ids[chosen], own, width, self))
+        indexes = [
+            _ItemIndex(ids[chosen], shingles, width, rarity, self)
+            for chosen, shingles, width in _by_width(items["text"], self.shingle_words)
+        ]
         shared = share(self.benchmark.sparkSession, indexes)
         matches_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 
@@ -127,16 +132,63 @@ def _plain_words(text: pa.Array) -> Hashes:
     return word_hashes(pa.array(spaced, pa.large_binary()))
 
 
+def _by_width(items: pa.Array, shingle_words: int) -> Iterator[tuple[np.ndarray, Hashes, int]]:
+    """Which items have shingles of each width, and those; a short item is one shingle."""
+    words = _plain_words(items)
+    widths = np.minimum(words.counts, shingle_words)
+    for width in np.unique(widths[widths > 0]).tolist():
+        chosen = widths == width
+        own = Hashes(words.values[np.repeat(chosen, words.counts)], words.counts[chosen])
+        yield chosen, window_hashes(own, width), width
+
+
+def _shared_shingles(items: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several items have, and how many have each."""
+
+    def once_per_item(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            for _, shingles, _ in _by_width(batch["text"], shingle_words):
+                hashes = np.concatenate(shingles.as_sets())
+                yield pa.record_batch({"shingle": hashes.view(np.int64)})
+
+    listed = items.mapInArrow(once_per_item, "shingle bigint")
+    shared = summarise(listed, ["shingle"], n="count(*)").where("n > 1")
+    found = shared.limit(MAX_SHARED_SHINGLES + 1).toArrow()
+    if len(found) > MAX_SHARED_SHINGLES:
+        raise ValueError("The benchmark's items share too many shingles; take it in parts.")
+    return found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
+
+
+class _Rarity:
+    """The weight of any shingle. One that no item has weighs like one that a single item has."""
+
+    def __init__(self, n_items: int, shared: np.ndarray, items_with_it: np.ndarray):
+        self._shared, counts = KeySet(shared), np.append(items_with_it[np.argsort(shared)], 1)
+        self._weights = np.rint(_WEIGHT_UNITS * np.log2(1 + n_items / counts)).astype(np.int32)
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        weights = np.full(len(shingles), self._weights[-1])
+        places, found = self._shared.find(shingles)
+        weights[places] = self._weights[found]
+        return weights
+
+
 class _ItemIndex:
     """Shingles, weights and fingerprints of the items whose shingles have ``width`` words."""
 
-    def __init__(self, ids: np.ndarray, words: Hashes, width: int, settings: Decontaminator):
-        self._ids, self._width, self._threshold = ids, width, settings.threshold
-        shingles = window_hashes(words, width)
+    def __init__(
+        self,
+        ids: np.ndarray,
+        shingles: Hashes,
+        width: int,
+        rarity: _Rarity,
+        settings: Decontaminator,
+    ):
+        self._ids, self._width = ids, width
+        self._rarity, self._threshold = rarity, settings.threshold
         self._known, self._offsets = KeySet(shingles.values), offsets_of(shingles.counts)
         self._numbers = self._known.find(shingles.values)[1].astype(np.int32)
-        once_per_item = map(np.unique, Hashes(self._numbers, shingles.counts).per_text())
-        self._weights = self._weight(np.bincount(np.concatenate(list(once_per_item))))
+        self._weights = rarity.of(self._known.keys)
 
         weights, starts, ends = self._weights[self._numbers], self._offsets[:-1], self._offsets[1:]
         self._totals = np.add.reduceat(weights, starts, dtype=np.int64)
@@ -147,23 +199,34 @@ class _ItemIndex:
             for size in np.unique(shingles.counts).tolist()
         }
 
-    def _weight(self, items_with_it: np.ndarray | int) -> np.ndarray:
-        return np.rint(_WEIGHT_UNITS * np.log2(1 + len(self._ids) / items_with_it)).astype(np.int32)
-
     def search(self, words: Hashes) -> Iterator[tuple[int, tuple]]:
         """The number of a text and one of its matches, for all matches."""
         shingles = window_hashes(words, self._width)
         offsets, numbers = offsets_of(shingles.counts), np.full(len(shingles.values), -1)
         places, found = self._known.find(shingles.values)
         numbers[places] = found
-        for row in np.unique(np.searchsorted(offsets, places, "right") - 1).tolist():
+        weights = self._rarity.of(shingles.values)
+        for row in self._hopeful_texts(weights * ((numbers >= 0) - self._threshold), offsets):
             own = slice(offsets[row], offsets[row + 1])
-            for match in self._matches(shingles.values[own], numbers[own]):
+            for match in self._matches(shingles.values[own], numbers[own], weights[own]):
                 yield row, match
 
-    def _matches(self, shingles: np.ndarray, numbers: np.ndarray) -> Iterator[tuple]:
+    def _hopeful_texts(self, surplus: np.ndarray, offsets: np.ndarray) -> list[int]:
+        """Those with a stretch, at least as long as the least window, that has no deficit.
+
+        ``surplus`` is what each shingle adds to the known weight beyond the threshold's share.
+        """
+        least, running = min(self._lightest_by_size), np.append(0, np.cumsum(surplus))
+        # One unit of weight makes up for any rounding.
+        ends = np.flatnonzero(running[least:] + 1 >= np.minimum.accumulate(running[:-least]))
+        is_whole = (np.diff(offsets) > 0) & (np.diff(running[offsets]) + 1 >= 0)
+        rows = np.searchsorted(offsets, ends + least) - 1
+        return np.union1d(rows, np.flatnonzero(is_whole)).tolist()
+
+    def _matches(
+        self, shingles: np.ndarray, numbers: np.ndarray, weights: np.ndarray
+    ) -> Iterator[tuple]:
         """The best window of one text for each item; ``numbers`` is -1 for unknown shingles."""
-        weights = np.where(numbers >= 0, self._weights[numbers], self._weight(1))
         total, known = offsets_of(weights), offsets_of(weights * (numbers >= 0))
         best: dict[int, tuple] = {}
         for starts, sizes in self._windows(total, known):

@@ -11,15 +11,16 @@ from oddsmith.llm.decontamination import Decontaminator
 from oddsmith.llm.simhash import HammingIndex, fingerprints
 from oddsmith.operators.frames import local_frame
 from tests.llm.corpora import by_id, documents, edited, prose, with_clashing_columns
+from tests.support import read_table
 
 
 def benchmark(spark, items):
     return local_frame(spark, items, "item_id bigint, text string")
 
 
-def best_similarities(texts, items):
+def best_similarities(texts, items, width, threshold):
     def shingles(words):
-        return Counter(zip(*(words[shift:] for shift in range(5))))
+        return Counter(zip(*(words[shift:] for shift in range(width))))
 
     spread = Counter(shingle for words in items for shingle in shingles(words))
 
@@ -34,10 +35,14 @@ def best_similarities(texts, items):
                 starts = range(max(len(words) - len(item), 0) + 1)
                 windows = (shingles(words[at : at + len(item)]) for at in starts)
                 best[doc_id, item_id] = max(weigh(own & w) / weigh(own | w) for w in windows)
-    return {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
+    return {pair: similarity for pair, similarity in best.items() if similarity >= threshold}
 
 
-def test_matches_equal_those_of_all_windows(spark):
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"shard_bytes": 2500}, {"shingle_words": 5, "threshold": 0.8, "radius": 17, "blocks": 6}],
+)
+def test_matches_equal_those_of_all_windows(spark, settings):
     rng = random.Random(5)
     template = prose(rng, 12)
     items = [template * (n % 2) + prose(rng, rng.randrange(15, 90)) for n in range(20)]
@@ -46,13 +51,38 @@ def test_matches_equal_those_of_all_windows(spark):
         for n in range(120)
     }
     texts |= {200 + n: template + prose(rng, 60) for n in range(10)}
-    finder = Decontaminator(benchmark(spark, list(enumerate(map(" ".join, items)))))
+    finder = Decontaminator(benchmark(spark, list(enumerate(map(" ".join, items)))), **settings)
     rows = finder.find(documents(spark, {n: " ".join(own) for n, own in texts.items()})).collect()
     found = {(row.doc_id, match.item_id): match.similarity for row in rows for match in row.matches}
-    assert found == pytest.approx(best_similarities(texts, items))
+    expected = best_similarities(texts, items, finder.shingle_words, finder.threshold)
+    assert found == pytest.approx(expected)
     assert min(found.values()) < 0.85 and all(doc_id < 200 for doc_id, _ in found)
 
 
+def test_nine_in_ten_items_are_found_after_an_edit_of_one_word(spark, small_dir):
+    rng, items = random.Random(6), read_table(small_dir, "benchmark")
+    edits, planted = {"replace": (1, ["odd"]), "insert": (0, ["odd"]), "delete": (1, [])}, []
+    for kind, (dropped, added) in edits.items():
+        for item in items:
+            words = item["text"].split()
+            at = rng.randrange(len(words))
+            words[at : at + dropped] = added
+            planted.append((kind, item["item_id"], " ".join(prose(rng, 9) + words + prose(rng, 9))))
+    docs = documents(spark, enumerate(text for *_, text in planted))
+    found = Counter(
+        planted[row.doc_id][0]
+        for row in Decontaminator(benchmark(spark, items)).find(docs).collect()
+        if [match.item_id for match in row.matches] == [planted[row.doc_id][1]]
+    )
+    assert all(found[kind] >= 0.9 * len(items) for kind in edits)
+
+
+def test_of_equally_good_windows_the_first_is_reported(spark):
+    finder = Decontaminator(benchmark(spark, [(1, "a b c d e f")]))
+    found = by_id(finder.find(documents(spark, {1: "x a b c d e f y a b c d e f"})), "matches")
+    assert found == {1: ([(1.0, 1, 1, 6)],)}
+
+
 @pytest.mark.parametrize("shard_bytes", [2**20, 60], ids=["one shard", "several shards"])
 def test_odd_rows_case_punctuation_and_very_long_texts(spark, shard_bytes):
     question = "Welche Straße führt über den großen Fluss nach Süden?"
