@@ -2,16 +2,17 @@
 
 Training first learns a lexicon: the words and stems that mark the labelled toxic documents, in
 whatever language. The trees must see that lexicon as it works on new text, so each training row is
-described with the lexicon of the other folds. Some folds are kept from the trees, and an isotonic
-regression on these turns the trees' output into a probability. Scoring shuffles nothing.
+described with the lexicon of the other folds. Some folds are kept from the trees. They choose the
+least size of a leaf, and an isotonic regression on them turns the trees' output into a probability.
+Scoring shuffles nothing.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +40,16 @@ from oddsmith.llm.toxicity_features import (
 from oddsmith.llm.words import shingle_hashes, word_hashes
 from oddsmith.operators.frames import derive, keep_latest, local_frame, project, summarise
 from oddsmith.operators.sizes import spread_for_parsing
-from oddsmith.runtime import share
+from oddsmith.runtime import cached, map_concurrently, share
 
 MAX_TRAINING_ROWS = 30_000
+# A lexicon with more terms is refused. Candidates are broadcast in lots of about the same size.
 MAX_TERMS = 500_000
 FOLDS, CALIBRATION_FOLDS = 10, 3
 # A term's strength is its share of toxic documents after adding this many clean ones.
 _PRIOR_DOCUMENTS = 4
+# A leaf holds at least the number of rows to one of these powers.
+_LEAF_EXPONENTS = (1 / 3, 1 / 2)
 _TOKENIZED_BYTES = 2 * 2**20
 _TRAINING_ROWS_PER_TASK = 10_000
 
@@ -109,7 +113,7 @@ def train_toxicity_model(
         if sum(for_trees for _, for_trees, _ in counts) < 2:
             return ToxicityModel(base_rate)
 
-        lexicon, fold_lexicons = _learn_lexicons(sample)
+        lexicon, fold_lexicons = _learn_lexicons(sample, scratch)
         features = _features(spark, fold_lexicons, "text", F.col("fold"))
         described = scratch.table(sample.withColumn("features", features).drop("text"))
         # The layout follows from the rows alone, so that any cluster grows the same trees.
@@ -119,14 +123,18 @@ def train_toxicity_model(
             .sortWithinPartitions("signature", "label")
             .withColumn("features", array_to_vector("features"))
         )
-        # Leaves of this size cannot single out the odd wrong label.
-        leaf_rows = max(1, math.isqrt(total // 6))
-        booster = GBTClassifier(
-            maxIter=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=leaf_rows, seed=seed
-        )
-        fitted = booster.fit(described.where(f"fold >= {CALIBRATION_FOLDS}"))
-        unseen = _with_raw_score(described.where(f"fold < {CALIBRATION_FOLDS}"), fitted)
-        return ToxicityModel(base_rate, lexicon, fitted, _calibrate(unseen))
+        unseen = described.where(f"fold < {CALIBRATION_FOLDS}")
+
+        def grow(exponent: float) -> tuple[float, GBTClassificationModel]:
+            booster = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=128, seed=seed)
+            booster.setMinInstancesPerNode(int(total**exponent))
+            fitted = booster.fit(described.where(f"fold >= {CALIBRATION_FOLDS}"))
+            error = "nvl(avg(pow(raw_score - label, 2)), 0)"
+            return _with_raw_score(unseen, fitted).selectExpr(error).first()[0], fitted
+
+        with cached(described):
+            _, best = min(map_concurrently(spark, grow, _LEAF_EXPONENTS), key=lambda own: own[0])
+        return ToxicityModel(base_rate, lexicon, best, _calibrate(_with_raw_score(unseen, best)))
 
 
 def _distinct_in_folds(labelled: DataFrame, seed: int) -> DataFrame:
@@ -175,18 +183,33 @@ def _count_by_fold(
         yield pa.record_batch({"cell": cells[starts], "count": counts})
 
 
-def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
+def _strong_terms(sample: DataFrame, candidates: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The candidates that enter any lexicon, with their documents by fold and label."""
+    count = partial(_count_by_fold, terms=share(sample.sparkSession, candidates))
+    cells = derive(sample.mapInArrow(count, "cell long, count long"), term=f"cell DIV {2 * FOLDS}")
+    counters = {f"n{k}": f"sum(IF(cell % {2 * FOLDS} = {k}, count, 0))" for k in range(2 * FOLDS)}
+    totals = summarise(cells, ["term"], **counters, toxic="sum(cell % 2 * count)", n="sum(count)")
+    strength = f"(toxic - {{1}}) / (n - {{0}} - {{1}} + {_PRIOR_DOCUMENTS})".format
+    strengths = [strength(0, 0), *(strength(*fold) for fold in batched(counters, 2))]
+    strong = totals.where(f"greatest({', '.join(strengths)}) >= {STRENGTH_TIERS[0]}D")
+    found = strong.selectExpr("term", *(f"int({name})" for name in counters)).toArrow()
+    table = np.column_stack(numbers(found, *counters)).reshape(-1, FOLDS, 2)
+    return candidates.take(found["term"].to_numpy()), table
+
+
+def _learn_lexicons(sample: DataFrame, scratch: Scratch) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of all rows, and for each fold that of the other folds."""
     in_toxic = sample.where("label = 1").mapInArrow(_count_all_terms, "term string, count long")
-    recurring = summarise(in_toxic, ["term"], count="sum(count)").where("count > 1")
-    chosen = recurring.orderBy(F.desc("count"), "term").limit(MAX_TERMS)
-    terms = chosen.toArrow()["term"].combine_chunks()
-
-    count = partial(_count_by_fold, terms=share(sample.sparkSession, terms))
-    totals = summarise(sample.mapInArrow(count, "cell long, count long"), ["cell"], n="sum(count)")
-    cells, counts = numbers(project(totals, cell="int(cell)", n="int(n)").toArrow(), "cell", "n")
-    table = np.zeros((len(terms), FOLDS, 2), np.int32)
-    table.flat[cells] = counts
+    # A term of a single toxic document cannot be strong enough.
+    recurring = scratch.table(summarise(in_toxic, ["term"], count="sum(count)").where("count > 1"))
+    lots, terms = recurring.count() // MAX_TERMS + 1, pa.array([], pa.string())
+    table = np.zeros((0, FOLDS, 2), np.int32)
+    for lot in range(lots):
+        candidates = recurring.where(f"pmod(xxhash64(term), {lots}) = {lot}").select("term")
+        strong, counts = _strong_terms(sample, candidates.toArrow()["term"].combine_chunks())
+        terms, table = pa.concat_arrays([terms, strong]), np.concatenate([table, counts])
+        if len(terms) > MAX_TERMS:
+            raise ValueError(f"Over {MAX_TERMS} terms mark toxic texts; lower max_training_rows.")
 
     def lexicon(documents: np.ndarray) -> Lexicon:
         strengths = documents[:, 1] / (documents.sum(axis=1) + _PRIOR_DOCUMENTS)

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from oddsmith.llm import toxicity
+from oddsmith.llm.scratch import Scratch
 from oddsmith.llm.toxicity import train_toxicity_model
 from oddsmith.llm.toxicity_features import FEATURE_NAMES, Lexicon, text_features
 from oddsmith.operators.frames import local_frame
@@ -89,6 +91,27 @@ def test_odd_rows_and_insults_at_the_far_end_of_a_very_long_text(spark, model):
     assert model.score(documents(spark, {})).collect() == []
 
 
+def test_the_lexicon_is_that_of_a_plain_count_and_is_never_cut_short(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [first + second for first in "abcdefgh" for second in "klmnop"]
+    rows = [(set(rng.choices(words[8 * (n % 4 > 0) :], k=9)), int(n % 4 == 0)) for n in range(200)]
+    listed = [(" ".join(own), label, n % 10) for n, (own, label) in enumerate(rows)]
+    sample = local_frame(spark, listed, "text string, label int, fold bigint")
+    strengths = {
+        word: sum(label for own, label in rows if word in own)
+        / (sum(word in own for own, _ in rows) + 4)
+        for word in words
+    }
+    with Scratch(spark) as scratch:
+        monkeypatch.setattr(toxicity, "MAX_TERMS", 30)
+        lexicon, _ = toxicity._learn_lexicons(sample, scratch)
+        monkeypatch.setattr(toxicity, "MAX_TERMS", 7)
+        with pytest.raises(ValueError, match="Over 7 terms"):
+            toxicity._learn_lexicons(sample, scratch)
+    learned = {t: s for t, s in zip(lexicon.terms.tolist(), lexicon.strengths) if t in words}
+    assert learned == {word: strength for word, strength in strengths.items() if strength >= 0.3}
+
+
 def test_the_model_does_not_depend_on_the_layout(training, model):
     docs, known = training
     again = train_toxicity_model(docs.repartition(7), known.repartition(2))
