@@ -36,11 +36,11 @@ def sort_suffixes(
     """Chunks of suffix positions, greatest first, each with the prefix shared with the one before.
 
     A page holds whole strings, each ended by a zero byte; positions count through all pages. No
-    prefix reaches past the end of a string, and none is reported as longer than ``depth``.
+    prefix reaches past the end of a string, and none is reported as longer than ``depth``. The
+    pages are taken in at once, the rest is done as the chunks are asked for.
     """
     text = _Text(deque(map(spill.keep, pages)), np.dtype(np.uint8), stride=6, splitters=None)
-    for suffixes in _sorted_suffixes(text, depth, spill):
-        yield suffixes["position"], suffixes["common"]
+    return ((own["position"], own["common"]) for own in _sorted_suffixes(text, depth, spill))
 
 
 class _Text(NamedTuple):

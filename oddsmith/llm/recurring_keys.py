@@ -6,10 +6,14 @@ of about six bytes apiece. A lane's owner holds the lane's index and lets the pr
 
 A hash that is frequent within one task's batch is settled there: it joins the index as one mark,
 and its occurrences pass through all lanes evenly. No hash can therefore swamp its owner.
+
+No task sends to more than ``FAN_OUT`` places, so parcels stay large. With more lanes than that they
+travel through hubs, which sort them on.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -19,10 +23,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from oddsmith.llm.arrays import LOW_HALF, KeySet, runs
+from oddsmith.llm.arrays import LOW_HALF, KeySet, mix, runs
+from oddsmith.operators.frames import derive
 
 OCCURRENCES_PER_LANE = 2**21
+FAN_OUT = 2**12
+# An occurrence is named after its home only if its hash has no more than this many.
+MAX_AT_HOME = 64
+
+_LANES_PER_TASK = 16
 _OCCURRENCES_PER_BATCH = 2**20
+_PARCELS = "lane int, kind int, count int, parcel binary"
 _FREQUENT = 8
 _INDEX, _PROBES, _SETTLED = range(3)
 _MARK = -1
@@ -40,21 +51,37 @@ class Occurrences(NamedTuple):
 Extractor = Callable[[Iterator[pa.RecordBatch]], Iterable[Occurrences]]
 
 
-def recurring_keys(rows: DataFrame, extract: Extractor, expected: int) -> DataFrame:
+def recurring_keys(
+    rows: DataFrame, extract: Extractor, expected: int, home_bits: int | None = None
+) -> DataFrame:
     """``key``, ``doc_id`` and ``place`` of all occurrences of indexed hashes that occur twice.
 
     ``key`` is the hash cut short, and a few other hashes may come along, but always with all their
     occurrences. ``expected`` is about how many occurrences there are, and sets the number of lanes.
     The first column of ``rows`` must be a unique id.
+
+    With ``home_bits``, for which all occurrences must be indexed, a rare hash takes the key of its
+    *home*: the document of its earliest occurrence, and that place without these low bits. The
+    hashes along a copied passage then share one key.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     lanes = max(cores, expected // OCCURRENCES_PER_LANE + 1)
-    send = partial(_send, extract=extract, lanes=lanes)
+    hops = max(1, math.ceil(math.log(lanes, FAN_OUT)))
+    fan_out = math.ceil(lanes ** (1 / hops))
+    span = fan_out ** (hops - 1)
     # Routes depend on the batches, so a task that runs again must see its rows in the same order.
     ordered = rows.sortWithinPartitions(rows.columns[0])
-    parcels = ordered.mapInArrow(send, "lane int, kind int, count int, parcel binary")
-    owned = parcels.repartitionById(lanes, "lane").sortWithinPartitions("lane", "kind")
-    return owned.mapInArrow(_receive, "key bigint, doc_id bigint, place bigint")
+    parcels = ordered.mapInArrow(partial(_send, extract=extract, lanes=lanes, span=span), _PARCELS)
+    while span > 1:
+        # A hub serves ``span`` lanes, and its tasks share its senders among them.
+        hubs, tasks, span = -(-lanes // span), -(-span // _LANES_PER_TASK), span // fan_out
+        addressed = derive(parcels, task=f"lane * {tasks} + spark_partition_id() % {tasks}")
+        at_hubs = addressed.repartitionById(hubs * tasks, "task").drop("task")
+        parcels = at_hubs.mapInArrow(partial(_relay, lanes=lanes, span=span), _PARCELS)
+    owners = min(lanes, max(FAN_OUT, cores, lanes // _LANES_PER_TASK))
+    owned = parcels.repartitionById(owners, "lane").sortWithinPartitions("lane", "kind")
+    receive = partial(_receive, home_bits=home_bits)
+    return owned.mapInArrow(receive, "key bigint, doc_id bigint, place bigint")
 
 
 def _pack(table: np.ndarray) -> bytes:
@@ -74,33 +101,46 @@ def _unpack(parcel: pa.Buffer, count: int) -> np.ndarray:
     return table
 
 
-def _gathered(found: Iterable[Occurrences]) -> Iterator[Occurrences]:
+def _gathered(found: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """The same columns in full batches."""
     held, count = [], 0
-    for occurrences in found:
-        held.append(occurrences)
-        count += len(occurrences.hashes)
+    for columns in found:
+        held.append(columns)
+        count += len(columns[0])
         if count >= _OCCURRENCES_PER_BATCH:
-            whole, held, count = Occurrences(*map(np.concatenate, zip(*held))), [], 0
+            whole, held, count = list(map(np.concatenate, zip(*held))), [], 0
             yield whole
     if count:
-        yield Occurrences(*map(np.concatenate, zip(*held)))
+        yield list(map(np.concatenate, zip(*held)))
 
 
 def _send(
-    batches: Iterator[pa.RecordBatch], extract: Extractor, lanes: int
+    batches: Iterator[pa.RecordBatch], extract: Extractor, lanes: int, span: int
 ) -> Iterator[pa.RecordBatch]:
     for hashes, doc_ids, places, indexed in _gathered(extract(batches)):
         keys = (((hashes >> 32) * np.uint64(lanes)) & ~LOW_HALF | hashes & LOW_HALF).view(np.int64)
         ordered = np.sort(keys)
         later = ordered[_FREQUENT - 1 :]
         frequent = KeySet(later[later == ordered[: len(later)]])
-        settled, _ = frequent.find(keys)
-        routes = 3 * (keys >> 32) + np.where(indexed, _INDEX, _PROBES)
-        routes[settled] = 3 * (settled * lanes // len(keys)) + _SETTLED
-        yield _parcels(routes, keys, doc_ids, places)
+        kinds = np.where(indexed, _INDEX, _PROBES)
+        kinds[frequent.find(keys)[0]] = _SETTLED
+        yield _routed(lanes, span, kinds, keys, doc_ids, places)
         if len(marked := frequent.keys):
             marks = np.full(len(marked), _MARK)
-            yield _parcels(3 * (marked >> 32) + _INDEX, marked, marks, marks)
+            yield _routed(lanes, span, np.full(len(marked), _INDEX), marked, marks, marks)
+
+
+def _relay(batches: Iterator[pa.RecordBatch], lanes: int, span: int) -> Iterator[pa.RecordBatch]:
+    opened = ((np.full(table.shape[1], kind), *table) for _, kind, table in _opened(batches))
+    return (_routed(lanes, span, *columns) for columns in _gathered(opened))
+
+
+def _routed(lanes: int, span: int, kinds: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One parcel per kind and run of ``span`` lanes. Settled occurrences go by their document."""
+    keys, doc_ids, _ = columns
+    lane, settled = keys >> 32, np.flatnonzero(kinds == _SETTLED)
+    lane[settled] = mix(doc_ids[settled].view(np.uint64)) % np.uint64(lanes)
+    return _parcels(3 * (lane // span) + kinds, *columns)
 
 
 def _parcels(routes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -117,18 +157,21 @@ def _parcels(routes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     })
 
 
-def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels = (
-        (lane.as_py(), kind.as_py(), _unpack(parcel.as_buffer(), count.as_py()))
-        for batch in batches
-        for lane, kind, count, parcel in zip(*batch.columns)
-    )
-    for _, own in groupby(parcels, key=lambda parcel: parcel[0]):
-        for table in _recurring_in_lane(own):
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    for batch in batches:
+        for lane, kind, count, parcel in zip(*batch.columns):
+            yield lane.as_py(), kind.as_py(), _unpack(parcel.as_buffer(), count.as_py())
+
+
+def _receive(batches: Iterator[pa.RecordBatch], home_bits: int | None) -> Iterator[pa.RecordBatch]:
+    for _, own in groupby(_opened(batches), key=lambda parcel: parcel[0]):
+        for table in _recurring_in_lane(own, home_bits):
             yield pa.record_batch(list(np.ascontiguousarray(table)), ["key", "doc_id", "place"])
 
 
-def _recurring_in_lane(parcels: Iterable[tuple[int, int, np.ndarray]]) -> Iterator[np.ndarray]:
+def _recurring_in_lane(
+    parcels: Iterable[tuple[int, int, np.ndarray]], home_bits: int | None
+) -> Iterator[np.ndarray]:
     index = np.empty((3, 0), np.int64)
     known, probed = KeySet(index[0]), np.zeros(0, bool)
     for kind, same_kind in groupby(parcels, key=lambda parcel: parcel[1]):
@@ -146,4 +189,17 @@ def _recurring_in_lane(parcels: Iterable[tuple[int, int, np.ndarray]]) -> Iterat
             yield from tables
     entries, is_mark = np.searchsorted(known.keys, index[0]), index[2] == _MARK
     recurs = probed | (np.bincount(entries, 1 + is_mark, len(probed)) > 1)
-    yield index[:, recurs[entries] & ~is_mark]
+    found = index[:, recurs[entries]]
+    found = found if home_bits is None else _at_home(found, home_bits)
+    yield found[:, found[2] != _MARK]
+
+
+def _at_home(table: np.ndarray, home_bits: int) -> np.ndarray:
+    """A marked hash keeps its key, since some of its occurrences never came here."""
+    keys, doc_ids, places = table = table[:, np.lexsort(table[::-1])]
+    firsts, counts = runs(keys)
+    regions = (places[firsts] >> home_bits).view(np.uint64)
+    homes = mix(mix(doc_ids[firsts].view(np.uint64)) + regions).view(np.int64)
+    is_rare = (counts <= MAX_AT_HOME) & ~np.isin(keys[firsts], keys[places == _MARK])
+    keys[:] = np.repeat(np.where(is_rare, homes, keys[firsts]), counts)
+    return table

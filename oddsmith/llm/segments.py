@@ -16,46 +16,48 @@ from pyspark.sql import DataFrame
 
 from oddsmith.llm.batches import lists
 from oddsmith.llm.scratch import Scratch
-from oddsmith.operators.frames import project, summarise
+from oddsmith.operators.frames import project, summarise, top_per_group
 
 # ``lead`` is how much of the body comes before the anchor, and ``start`` where the body begins.
 SEGMENTS = "anchor bigint, lead bigint, body binary, doc_id bigint, start bigint"
 EDGES = "doc_id bigint, start bigint, end bigint"
 SPANS = "array<struct<start: bigint, end: bigint>>"
-MAX_SEGMENTS_PER_ANCHOR = 2**17
+MAX_SEGMENTS_PER_ANCHOR = 2**15
 
+# About how many windows a segment has.
+_GROUPS_PER_SPLIT = 32
 
-def distinct_segments(
-    segments: DataFrame, windows: str, scratch: Scratch, max_per_anchor: int
+
+def dealt_segments(
+    segments: DataFrame, windows: str, scratch: Scratch, max_copies: int, max_per_anchor: int
 ) -> DataFrame:
-    """The earliest of equal segments, with their number in ``copies``, dealt and sorted by anchor.
+    """The segments that must be compared, dealt and sorted by anchor.
 
-    Copies are folded before the shuffle. An anchor that still has over ``max_per_anchor`` segments,
-    as at the rim of a very common passage, is given up: the SQL ``windows`` cuts each ``body`` into
-    single windows, which are their own anchors.
+    Of equal segments the earliest ``max_copies`` are sent, at least two. The rest can only repeat
+    those, and would swamp a task. An anchor that still has over ``max_per_anchor`` segments, as at
+    the rim of a very common passage, is split. The SQL ``windows`` cuts each of its bodies into
+    single windows, and their hash deals them to as many groups as their number needs.
     """
-    distinct = scratch.table(_fold(project(segments, "*", copies="1L")))
-    sizes = summarise(distinct, ["anchor"], segments="count(*)")
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        same, order = ["anchor", "lead", "body"], "doc_id, start"
+        return top_per_group(rows, same, order, max(2, max_copies), "copy").drop("copy")
+
+    sent = scratch.table(thinned(segments))
+    sizes = summarise(sent, ["anchor"], segments="count(*)")
     crowded = scratch.table(sizes.where(f"segments > {int(max_per_anchor)}"))
     if not crowded.isEmpty():
-        cut = distinct.join(crowded, "anchor", "left_semi").selectExpr(
-            "doc_id", "start", "copies", f"posexplode({windows}) AS (step, body)"
-        )
+        groups = f"{_GROUPS_PER_SPLIT} * segments DIV {int(max_per_anchor)}"
         single = project(
-            cut,
-            *("body", "doc_id", "copies"),
-            anchor="xxhash64(body)",
-            lead="0L",
+            sent.join(crowded, "anchor").selectExpr("*", f"posexplode({windows}) AS (step, piece)"),
+            anchor=f"xxhash64(anchor, pmod(xxhash64(piece), {groups}))",
+            lead="greatest(lead - step, 0)",
+            body="piece",
+            doc_id="doc_id",
             start="start + step",
         )
-        distinct = distinct.join(crowded, "anchor", "left_anti").unionByName(_fold(single))
-    return distinct.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-
-
-def _fold(segments: DataFrame) -> DataFrame:
-    same = ["anchor", "lead", "body"]
-    folded = summarise(segments, same, first="min(struct(doc_id, start))", copies="sum(copies)")
-    return folded.select(*same, "first.*", "copies")
+        sent = sent.join(crowded, "anchor", "left_anti").unionByName(thinned(single))
+    return sent.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
 
 
 def edges_per_document(edges: DataFrame) -> DataFrame:

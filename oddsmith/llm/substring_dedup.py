@@ -7,7 +7,7 @@ that reaches a window's length the words are a repeat, and repeats that touch jo
 ones. Hashes only say where to look; extension compares the words themselves.
 
 Hits are never paired. Those of one block are sorted by their surroundings, which puts each beside
-the ones that it extends furthest with, and equal surroundings are folded before they are sent (see
+the ones that it extends furthest with, and of equal surroundings only two are sent (see
 :mod:`oddsmith.llm.segments`). A passage in a million documents costs a million, not its square.
 """
 
@@ -48,7 +48,7 @@ from oddsmith.llm.segments import (
     SEGMENTS,
     SPANS,
     covered_spans,
-    distinct_segments,
+    dealt_segments,
     edges_per_document,
     gaps,
     span_lists,
@@ -57,6 +57,7 @@ from oddsmith.llm.words import window_hashes, word_hashes
 from oddsmith.operators.frames import derive, summarise
 
 _BYTES_PER_WORD = 6
+_MAX_COPIES = 2
 _HITS_AT_ONCE = 2**13
 _NO_HIT = np.iinfo(np.uint64).max
 
@@ -72,7 +73,8 @@ def remove_repeated_words(
 
     Odd rows: a null text has no words, and bytes that are not UTF-8 count as U+FFFD. Rows that
     share a ``doc_id`` are one document with the greatest of their texts, and rows without an id
-    are left out. Other columns are ignored. An empty table gives no rows.
+    are left out. Very long texts are read whole. Other columns are ignored. An empty table gives no
+    rows.
     """
     if window < 1:
         raise ValueError("window must be at least one word.")
@@ -87,8 +89,8 @@ def remove_repeated_words(
         windows = f"""transform(
             sequence(1, size({words}) - {window - 1}),
             start -> binary(array_join(slice({words}, start, {window}), ' ')))"""
-        distinct = distinct_segments(segments, windows, scratch, max_per_anchor)
-        unique = edges_per_document(distinct.mapInArrow(blocks.unique_windows, EDGES))
+        dealt = dealt_segments(segments, windows, scratch, _MAX_COPIES, max_per_anchor)
+        unique = edges_per_document(dealt.mapInArrow(blocks.unique_windows, EDGES))
         verdicts = scratch.result(hits.drop("anchors").join(unique, "doc_id", "left"))
     return docs.join(verdicts, "doc_id", "left").mapInArrow(
         blocks.remove, f"doc_id bigint, n_words bigint, spans {SPANS}, kept string"
@@ -167,7 +169,7 @@ class _Blocks:
 
     def _unmatched(self, hits: pa.RecordBatch) -> np.ndarray:
         """By hit and window around it, left to right: whether that is its own and occurs once."""
-        anchors, leads, copies = numbers(hits, "anchor", "lead", "copies")
+        anchors, leads = numbers(hits, "anchor", "lead")
         words, group = pc.split_pattern(hits["body"], " "), owners_of(runs(anchors)[1])
         sizes, first = list_lengths(words), self.margin - leads
         # One row of word numbers per hit, with the blocks aligned and -1 for no word.
@@ -181,7 +183,7 @@ class _Blocks:
             left = leftward.classes(self.margin - column)
             right = rightward.classes(self.block + column)
             same = np.unique_inverse(left * (len(hits) + 1) + right).inverse_indices
-            unmatched[:, column] &= np.bincount(same, copies)[same] == 1
+            unmatched[:, column] &= np.bincount(same)[same] == 1
         return unmatched
 
     def remove(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,8 @@
 One suffix array cannot span a cluster, so the corpus is cut into shards in a way that keeps all
 occurrences of any ``length`` bytes in one shard (see :mod:`oddsmith.llm.segments`). A window's
 anchor is the stretch in it that starts with the least hash. Anchors that occur once in the whole
-corpus are weeded out by their hashes, and no text is sent for them.
+corpus are weeded out by their hashes, and no text is sent for them. A rare one leads to the shard
+of the place where it first occurs, so a passage and its copies arrive there whole and together.
 
 Each shard's suffixes are sorted by :mod:`~oddsmith.llm.induced_sorting`, whose queues move to the
 shared folder when they outgrow their memory. Neighbours in that order with a common prefix of
@@ -14,21 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from oddsmith.llm.arrays import GOLDEN, offsets_of, portions, runs, starts_run, window_minima
-from oddsmith.llm.batches import (
-    PORTION_BYTES,
-    as_arrays,
-    as_bytes,
-    numbers,
-    small_batches,
-    whole_groups,
-)
+from oddsmith.llm.arrays import GOLDEN, offsets_of, runs, starts_run, window_minima
+from oddsmith.llm.batches import PORTION_BYTES, as_arrays, as_bytes, numbers, small_batches
 from oddsmith.llm.corpus import identified_texts, text_bytes
 from oddsmith.llm.disk_queue import BucketQueue, Spill
 from oddsmith.llm.induced_sorting import sort_suffixes
@@ -40,7 +35,7 @@ from oddsmith.llm.segments import (
     SEGMENTS,
     SPANS,
     covered_spans,
-    distinct_segments,
+    dealt_segments,
     edges_per_document,
     gaps,
     span_lists,
@@ -51,6 +46,10 @@ from oddsmith.sources.files import Files
 
 # A segment's place holds its start above this many bits for its number of windows.
 _COUNT_BITS = 14
+# What first occurs within the same 16 kB of a document meets in one shard.
+_HOME_BITS = _COUNT_BITS + 14
+# Further copies of one and the same segment are repeats whatever the sort finds.
+_MAX_COPIES = 8
 _POSITION = np.dtype([("key", np.int64)])
 
 
@@ -68,11 +67,11 @@ def remove_repeated_bytes(
     and are judged on the input. Spans are maximal, count UTF-8 bytes and may cut a character.
 
     Shards hold about ``shard_bytes``, or more where one anchor needs it. Sorting one keeps at most
-    ``memory_bytes`` of queues in memory. Neither setting changes the result.
+    ``memory_bytes`` of its text and queues in memory. Neither setting changes the result.
 
     Odd rows: a null text is empty, and bytes that are not UTF-8 count as U+FFFD. Rows that share a
     ``doc_id`` are one document with the greatest of their texts, and rows without an id are left
-    out. Other columns are ignored. An empty table gives no rows.
+    out. Very long texts are read whole. Other columns are ignored. An empty table gives no rows.
     """
     if not 8 <= length < 2**_COUNT_BITS:
         raise ValueError(f"length must be from 8 to {2**_COUNT_BITS - 1} bytes.")
@@ -81,7 +80,8 @@ def remove_repeated_bytes(
     anchor_bytes = max(8, 2 * length // 5)
     with Scratch(spark) as scratch:
         anchors = partial(_anchors, length=length, anchor_bytes=anchor_bytes)
-        shared = recurring_keys(docs, anchors, 2 * text_bytes(docs) // (length - anchor_bytes + 2))
+        n_anchors = 2 * text_bytes(docs) // (length - anchor_bytes + 2)
+        shared = recurring_keys(docs, anchors, n_anchors, _HOME_BITS)
         suspects = scratch.table(
             summarise(shared, ["doc_id"], anchors="collect_list(key)", places="collect_list(place)")
         )
@@ -94,8 +94,8 @@ def remove_repeated_bytes(
             shard_bytes=shard_bytes,
             spill=Spill(Files(spark, f"{scratch.folder}/queues").uri(), memory_bytes),
         )
-        distinct = distinct_segments(segments, windows, scratch, max_per_anchor)
-        firsts = edges_per_document(distinct.mapInArrow(sort_shards, EDGES))
+        dealt = dealt_segments(segments, windows, scratch, _MAX_COPIES, max_per_anchor)
+        firsts = edges_per_document(dealt.mapInArrow(sort_shards, EDGES))
         verdicts = scratch.result(suspects.drop("anchors").join(firsts, "doc_id", "left"))
     return docs.join(verdicts, "doc_id", "left").mapInArrow(
         partial(_remove, length=length),
@@ -132,12 +132,18 @@ def _window_runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """One segment for each stretch of windows that are bound for the same shard."""
     for batch in small_batches(batches):
         texts, rows = list(as_bytes(batch["text"])), pc.list_parent_indices(batch["places"])
-        starts, ends = _window_runs(batch["places"].flatten().to_numpy())
-        cuts = zip(rows.to_numpy().tolist(), starts.tolist(), (ends + length - 1).tolist())
+        places, anchors = (batch[name].flatten().to_numpy() for name in ("places", "anchors"))
+        order = np.lexsort([places, rows := rows.to_numpy()])
+        anchors, (starts, ends) = anchors[order], _window_runs(places[order])
+        skipped = starts - offsets_of(ends - starts)[:-1]
+        firsts, counts = runs(rows, anchors, skipped)
+        rows, starts, ends = rows[firsts], starts[firsts], ends[firsts + counts - 1]
+        cuts = zip(rows.tolist(), starts.tolist(), (ends + length - 1).tolist())
         yield pa.record_batch({
-            "anchor": batch["anchors"].flatten(),
+            "anchor": anchors[firsts],
             "lead": np.zeros_like(starts),
             "body": pa.array([texts[row][start:end] for row, start, end in cuts], pa.binary()),
             "doc_id": batch["doc_id"].take(rows),
@@ -145,47 +151,56 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
         })
 
 
+def _by_shard(
+    batches: Iterator[pa.RecordBatch], shard_bytes: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows with the number of their shard, which ends at the first new anchor once full."""
+    number, held, last_anchor = 0, 0, None
+    for batch in batches:
+        while len(batch):
+            anchors, offsets = batch["anchor"].to_numpy(), byte_view(batch["body"])[1]
+            is_new = np.append(anchors[0] != last_anchor, starts_run(anchors)[1:])
+            cut = np.append(is_new & (held + offsets[:-1] > shard_bytes), True).argmax()
+            if cut:
+                yield number, batch[:cut]
+            number, held = (number + 1, 0) if cut < len(batch) else (number, held + offsets[-1])
+            batch, last_anchor = batch[cut:], anchors[-1]
+
+
 def _first_windows(
     batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int, spill: Spill
 ) -> Iterator[pa.RecordBatch]:
-    """Edges of the windows that occur for the first time: all of each segment's, less repeats."""
-    for batch in whole_groups(batches, "anchor"):
-        anchors, starts = numbers(batch, "anchor", "start")
-        sizes = pc.binary_length(batch["body"]).to_numpy()
-        yield _edges(batch["doc_id"], starts, starts + sizes - length + 1)
+    for _, numbered in groupby(_by_shard(batches, shard_bytes), lambda item: item[0]):
+        yield from _firsts_in_shard((batch for _, batch in numbered), length, spill)
 
-        # The windows of one segment all differ, so a segment that is alone needs no sorting.
-        firsts, members = runs(anchors)
-        rivals = batch.filter(np.repeat(members > 1, members))
-        rows = offsets_of(members[members > 1])
-        for groups in portions(np.add.reduceat(sizes, firsts)[members > 1], shard_bytes):
-            yield from _repeats(rivals[rows[groups.start] : rows[groups.stop]], length, spill)
-
-
-def _edges(doc_ids: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends})
 
+def _firsts_in_shard(
+    shard: Iterator[pa.RecordBatch], length: int, spill: Spill
+) -> Iterator[pa.RecordBatch]:
+    """Edges of the windows that occur for the first time: all of each segment's, less repeats."""
+    directory = []
 
-def _pages(shard: pa.RecordBatch, page_bytes: int) -> Iterator[bytes]:
-    """The segments with every byte one higher, which frees zero to end them."""
-    for batch in small_batches([shard], "body", page_bytes):
-        data, offsets = byte_view(batch["body"])
-        yield np.insert(data + 1, offsets[1:], 0).tobytes()
+    def pages() -> Iterator[bytes]:
+        """The segments with every byte one higher, which frees zero to end them."""
+        for batch in small_batches(shard, "body", 2 * spill.chunk_rows):
+            data, offsets = byte_view(batch["body"])
+            directory.append(np.array([*numbers(batch, "doc_id", "start"), np.diff(offsets)]))
+            yield np.insert(data + 1, offsets[1:], 0).tobytes()
 
+    suffixes = sort_suffixes(pages(), length, spill)
+    doc_ids, starts, sizes = np.hstack(directory)
+    yield pa.record_batch({"doc_id": doc_ids, "start": starts, "end": starts + sizes - length + 1})
 
-def _repeats(shard: pa.RecordBatch, length: int, spill: Spill) -> Iterator[pa.RecordBatch]:
-    """Edges of the windows of a shard that have an equal one earlier in it."""
-    offsets = offsets_of(pc.binary_length(shard["body"]).to_numpy() + 1)
+    offsets = offsets_of(sizes + 1)
     by_position = BucketQueue.for_distinct_numbers(spill, _POSITION, offsets[-1])
-    suffixes = sort_suffixes(_pages(shard, 2 * spill.chunk_rows), length, spill)
     for positions in _later_occurrences(suffixes, length):
         by_position.push(positions.view(_POSITION))
     for records in by_position.drain():
         firsts, counts = runs(records["key"] - np.arange(len(records)))
         positions = records["key"][firsts]
         rows = np.searchsorted(offsets, positions, "right") - 1
-        starts = shard["start"].to_numpy()[rows] + positions - offsets[rows]
-        yield _edges(shard["doc_id"].take(rows), starts, starts + counts)
+        repeats = starts[rows] + positions - offsets[rows]
+        yield pa.record_batch({"doc_id": doc_ids[rows], "start": repeats, "end": repeats + counts})
 
 
 def _later_occurrences(

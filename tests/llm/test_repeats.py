@@ -6,11 +6,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from oddsmith.llm import recurring_keys as exchange
+from oddsmith.llm import substring_dedup, suffix_dedup
 from oddsmith.llm.arrays import mix
+from oddsmith.llm.disk_queue import Spill
 from oddsmith.llm.recurring_keys import Occurrences, recurring_keys
 from oddsmith.llm.substring_dedup import remove_repeated_words
 from oddsmith.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpora import by_id, documents, odd_table, prose, repetitive_texts, spans_of
+from tests.llm.corpora import by_id, documents, edited, odd_table, prose, repetitive_texts, spans_of
 
 
 def without_repeated_bytes(texts, length):
@@ -91,13 +94,46 @@ def test_repeats_at_the_far_end_of_a_very_long_text(spark):
     assert found == without_repeated_bytes(texts, 100)
 
 
+@pytest.mark.parametrize("max_per_anchor", [1000, 1])
+def test_only_sorting_and_extending_find_ordinary_repeats(spark, monkeypatch, max_per_anchor):
+    def nothing_matches(blocks, hits):
+        spaces = np.array([body.count(b" ") for body in hits["body"].to_pylist()])
+        windows = np.arange(-blocks.margin, 1) + hits["lead"].to_numpy()[:, None]
+        return (windows >= 0) & (windows + blocks.window <= spaces[:, None] + 1)
+
+    docs = documents(spark, dict.fromkeys([1, 2], " ".join(prose(random.Random(4), 300))))
+    monkeypatch.setattr(suffix_dedup, "_later_occurrences", lambda *_: [])
+    monkeypatch.setattr(substring_dedup._Blocks, "_unmatched", nothing_matches)
+    for remove in (remove_repeated_bytes, remove_repeated_words):
+        assert by_id(remove(docs, max_per_anchor=max_per_anchor), "spans") == {1: ([],), 2: ([],)}
+
+
+def test_a_shard_larger_than_its_memory_passes_through_files(spark, monkeypatch, tmp_path):
+    flush, rng = Spill._flush, random.Random(5)
+
+    def noted_flush(spill):
+        (tmp_path / "spilled").touch()
+        flush(spill)
+
+    base = prose(rng, 2500)
+    texts = {n: " ".join(edited(rng, base, 3)) for n in range(6)}
+    monkeypatch.setattr(Spill, "_flush", noted_flush)
+    found = remove_repeated_bytes(documents(spark, texts), memory_bytes=2**16)
+    assert by_id(found, "n_bytes", "spans", "kept") == without_repeated_bytes(texts, 100)
+    assert sum(map(len, texts.values())) > 2**16 and (tmp_path / "spilled").exists()
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
 def test_no_rows_and_no_text(spark, remove):
     assert remove(documents(spark, {})).collect() == []
     assert by_id(remove(documents(spark, {1: None, 2: ""})), "spans") == {1: ([],), 2: ([],)}
 
 
-def test_a_hash_with_a_third_of_all_occurrences_is_spread_over_the_lanes(spark):
+@pytest.mark.parametrize("fan_out", [2048, 3, 2])
+def test_a_hash_with_a_third_of_all_occurrences_is_spread_over_lanes(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
+    monkeypatch.setattr(exchange, "_LANES_PER_TASK", 1)
+
     def extract(batches):
         for batch in batches:
             ids = batch["id"].to_numpy()
