@@ -5,6 +5,8 @@
 3. Highly similar sets form families of bounded size, and the index then lists families.
 4. The lists are probed with block skipping, long lists in tiles, to give pairs of families.
 5. For each such pair, and within each family, all links are derived from the pivots' overlap.
+6. Unless links are to be counted, each family first meets two of its partners. That connects a
+   crowd of near copies, and of the other pairs only members that are still apart are compared.
 
 :mod:`oddsmith.llm.set_relations` explains the skipping. Links are counted and joined up where they
 are found and never become rows, so a thousand near copies give a thousand rows, not half a million.
@@ -16,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,16 +48,18 @@ from oddsmith.llm.set_relations import (
     linked_groups,
     parity_bitmap,
     probe_lists,
+    unconnected_parts,
 )
 from oddsmith.llm.shingle_order import ShingleOrder
 from oddsmith.llm.words import byte_view
-from oddsmith.operators.frames import derive, project, summarise
+from oddsmith.operators.frames import derive, project, summarise, top_per_group
 from oddsmith.runtime import share
 
 FAMILY_SIZE = 1024
 TILE_SIZE = 512
 # A set counts towards the size of its family once for each so many shingles.
 _SHINGLES_PER_MEMBER = 1024
+_FIRST_PARTNERS = 2
 _FOUND = "found array<struct<set_id: long, links: long, root: long>>"
 
 
@@ -64,18 +69,20 @@ def jaccard_join(
     threshold: float = 0.8,
     family_size: int = FAMILY_SIZE,
     tile_size: int = TILE_SIZE,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, on request, ``n_links``.
 
     Words are parted by ASCII white space and have A-Z lower-cased. A document's set is its distinct
     runs of ``shingle_words`` words, or its whole sequence if it has fewer. Two documents are linked
     if their similarity is ``threshold`` or more; ``n_links`` counts a document's links, copies
     included, and ``component_id`` is the least id that links lead to. ``family_size`` and
-    ``tile_size`` bound the work of one step in a task and do not change the result.
+    ``tile_size`` bound the work of one step in a task and do not change the result. Counting links
+    takes time that grows with the square of a group of distinct near copies.
 
-    Odd rows: a null or wordless text has an empty set and no links. Rows that share a ``doc_id``
-    are one document with the greatest of their texts, and rows without an id are left out. Other
-    columns are ignored. An empty table gives no rows.
+    Odd rows: a null or wordless text has an empty set and no links, and a very long one is read
+    whole. Rows that share a ``doc_id`` are one document with the greatest of their texts, and rows
+    without an id are left out. Other columns are ignored. An empty table gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive.")
@@ -100,8 +107,10 @@ def jaccard_join(
         index = scratch.table(_shared_prefixes(sets, tasks))
         members = scratch.table(_families(index, sets, tasks, family_size, scratch))
         pairs = scratch.table(_family_pairs(index, members, tasks, tile_size, scratch))
-        links = scratch.table(_links(docs, members, pairs, tasks, scratch))
-        return scratch.result(_per_document(signed, sets, links, scratch))
+        families = scratch.table(_encoded(docs, members, pairs, tasks, scratch))
+        find_links = _all_links if count_links else _connecting_links
+        found = _per_document(signed, sets, find_links(families, pairs, tasks, scratch), scratch)
+        return scratch.result(found if count_links else found.drop("n_links"))
 
 
 def _shared_prefixes(sets: DataFrame, tasks: _Tasks) -> DataFrame:
@@ -169,26 +178,62 @@ def _family_pairs(
     return _grouped(tiles, "tile").mapInArrow(tasks.probe, "one long, other long").distinct()
 
 
-def _links(
+def _encoded(
     docs: DataFrame, members: DataFrame, pairs: DataFrame, tasks: _Tasks, scratch: Scratch
 ) -> DataFrame:
-    """Per set and family that it has links to: their number, and a ``root`` that they lead to."""
+    """Per family: the links ``found`` within it and, if it is in a pair, its ``fields``."""
     larger = project(members.where("set_id != family"), "family", paired="false")
     paired = project(pairs, family="explode(array(one, other))", paired="true")
     needed = summarise(larger.union(paired), ["family"], paired="max(paired)")
     wanted = project(members.join(needed, "family"), "family", "copies", "paired", doc_id="set_id")
-    families = scratch.table(
-        _grouped(docs.join(scratch.table(wanted), "doc_id"), "family", "doc_id").mapInArrow(
-            tasks.encode, f"family long, fields array<array<long>>, {_FOUND}"
-        )
+    return _grouped(docs.join(scratch.table(wanted), "doc_id"), "family", "doc_id").mapInArrow(
+        tasks.encode, f"family long, fields array<array<long>>, {_FOUND}"
     )
+
+
+def _across(families: DataFrame, pairs: DataFrame, tasks: _Tasks) -> DataFrame:
+    """The links between paired families, given the ``roots`` that their members are known by."""
+    packed = project(families.where("fields IS NOT NULL"), "family", own="fields || array(roots)")
     # The heavier family is joined last, so it is shuffled once and not once for each pair.
-    packed = families.where("fields IS NOT NULL")
-    across = pairs.join(project(packed, one="family", ours="fields"), "one").join(
-        project(packed, other="family", theirs="fields"), "other"
+    across = pairs.join(project(packed, one="family", ours="own"), "one").join(
+        project(packed, other="family", theirs="own"), "other"
     )
     found = across.select("ours", "theirs").mapInArrow(tasks.compare, _FOUND)
-    return found.union(families.select("found")).selectExpr("inline(found)")
+    return found.selectExpr("inline(found)")
+
+
+def _all_links(families: DataFrame, pairs: DataFrame, tasks: _Tasks, scratch: Scratch) -> DataFrame:
+    """Per set and family that it has links to: their number, and a ``root`` that they lead to."""
+    across = _across(derive(families, roots="fields[0]"), pairs, tasks)
+    return scratch.table(across.union(families.selectExpr("inline(found)")))
+
+
+def _connecting_links(
+    families: DataFrame, pairs: DataFrame, tasks: _Tasks, scratch: Scratch
+) -> DataFrame:
+    """Enough of the links to give the same components as all of them."""
+    ends = derive(pairs, family="explode(array(one, other))")
+    drawn = top_per_group(ends, ["family"], "xxhash64(family, one, other)", _FIRST_PARTNERS, "turn")
+    links = _all_links(families, drawn.select(pairs.columns).distinct(), tasks, scratch)
+    rest = scratch.table(pairs.join(drawn, pairs.columns, "left_anti"))
+    if rest.isEmpty():
+        return links
+
+    roots = smallest_reachable(project(links, one="set_id", other="root"), scratch)
+    members = project(families, "family", node="explode(fields[0])").join(roots, "node", "left")
+    labels = scratch.table(
+        summarise(
+            derive(members, root="coalesce(root, node)"),
+            ["family"],
+            roots="sort_array(collect_list(struct(node, root))).root",
+            only_root="IF(min(root) = max(root), min(root), NULL)",
+        )
+    )
+    for side in pairs.columns:
+        rest = rest.join(project(labels, **{side: "family", f"{side}_root": "only_root"}), side)
+    apart = rest.where("(one_root = other_root) IS NOT TRUE").select(pairs.columns)
+    known = project(roots, set_id="explode(array(node, root))", links="1L", root="root")
+    return scratch.table(known.union(_across(families.join(labels, "family"), apart, tasks)))
 
 
 def _per_document(
@@ -293,10 +338,15 @@ class _Tasks:
                 })
 
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The links between each two families."""
+        """The links between each two families, but for those within their main component."""
+
+        def parts(*sides: pa.ListScalar) -> list[tuple[Family, Family]]:
+            (*ours, our_roots), (*theirs, their_roots) = (as_arrays(side.values) for side in sides)
+            return unconnected_parts(Family(*ours), our_roots, Family(*theirs), their_roots)
+
         for batch in batches:
-            sides = [(Family(*as_arrays(cell.values)) for cell in side) for side in batch.columns]
-            yield pa.record_batch({"found": self._found(zip(*sides))})
+            pairs = chain.from_iterable(map(parts, *batch.columns))
+            yield pa.record_batch({"found": self._found(pairs)})
 
     def _found(self, pairs: Iterable[tuple[Family, Family]]) -> pa.ListArray:
         """Per pair, each linked member with its number of links and the least id they lead to."""

@@ -129,6 +129,12 @@ class Family(NamedTuple):
         owners, lacks = np.divmod(owners_of(np.array(list(map(len, changes)))), 2)
         return cls(set_ids, copies, pivot, np.concatenate(changes), owners, 1 - 2 * lacks)
 
+    def only(self, chosen: np.ndarray) -> Family:
+        """Some of the members, still as differences from the same pivot."""
+        own = chosen[self.owners]
+        changes = self.changed[own], (np.cumsum(chosen) - 1)[self.owners[own]], self.signs[own]
+        return Family(self.set_ids[chosen], self.copies[chosen], self.pivot, *changes)
+
     def links(self, other: Family, jaccard: Jaccard) -> np.ndarray:
         """Which members are similar to which of the other family's; none is linked to itself."""
         sizes = self._sizes()[:, None] + other._sizes()
@@ -167,6 +173,18 @@ class Family(NamedTuple):
         return matrix
 
 
+def unconnected_parts(
+    ours: Family, our_roots: np.ndarray, theirs: Family, their_roots: np.ndarray
+) -> list[tuple[Family, Family]]:
+    """Two families as pairs of parts, without the pair that lies in their commonest component."""
+    roots, counts = np.unique(our_roots, return_counts=True)
+    inside, also_inside = (own == roots[counts.argmax()] for own in (our_roots, their_roots))
+    if not also_inside.any():
+        return [(ours, theirs)]
+    parts = [(ours.only(~inside), theirs), (ours.only(inside), theirs.only(~also_inside))]
+    return [pair for pair in parts if all(len(part.set_ids) for part in pair)]
+
+
 def linked_groups(links: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows and columns of each connected part of a matrix of links."""
     waiting = links.any(axis=1)

@@ -33,7 +33,12 @@ def all_pairs(texts, width, threshold):
 
 
 def joined(docs, *settings, **options):
-    return by_id(jaccard_join(docs, *settings, **options), "n_shingles", "component_id", "n_links")
+    found = jaccard_join(docs, *settings, **options, count_links=True)
+    return by_id(found, "n_shingles", "component_id", "n_links")
+
+
+def without_counts(expected):
+    return {doc_id: values[:2] for doc_id, values in expected.items()}
 
 
 def near_copies(seed):
@@ -58,6 +63,29 @@ def test_components_and_link_counts_with_odd_rows(spark, width, threshold, optio
     assert found == all_pairs(texts, width, threshold)
 
 
+def test_skipping_connected_pairs_loses_no_link_between_components(spark):
+    texts = near_copies(seed=8)
+    found = jaccard_join(odd_table(spark, texts), 5, 0.8, family_size=6, tile_size=4)
+    assert by_id(found, "n_shingles", "component_id") == without_counts(all_pairs(texts, 5, 0.8))
+
+
+def test_doubling_a_crowd_about_doubles_the_comparisons(spark, monkeypatch):
+    compared, links, totals = spark.sparkContext.accumulator(0), Family.links, [0]
+
+    def counted(ours, theirs, jaccard):
+        compared.add(len(ours.set_ids) * len(theirs.set_ids))
+        return links(ours, theirs, jaccard)
+
+    monkeypatch.setattr(Family, "links", counted)
+    base = " ".join(prose(random.Random(2), 150))
+    for size in (400, 800):
+        docs = documents(spark, {n: f"{base} end{n}" for n in range(size)})
+        assert set(by_id(jaccard_join(docs, family_size=8), "component_id").values()) == {(0,)}
+        totals.append(compared.value)
+    smaller, larger = np.diff(totals)
+    assert 0 < larger < 2.4 * smaller < 400**2 / 2
+
+
 def test_exactly_the_threshold_links_and_very_long_texts_are_read_whole(spark):
     words, long = [f"u{n}" for n in range(12)], prose(random.Random(1), 100_000)
     texts = {

@@ -13,7 +13,7 @@ import pytest
 from oddsmith.llm import queries, queries_sql
 from tests.llm.corpora import by_id
 from tests.llm.test_clustering import plain_k_means
-from tests.llm.test_jaccard_join import all_pairs
+from tests.llm.test_jaccard_join import all_pairs, without_counts
 from tests.llm.test_repeats import without_repeated_bytes
 from tests.llm.test_token_counts import library_counts, vocabulary
 from tests.support import assert_same_rows, pairwise_auc, read_table, records
@@ -53,7 +53,7 @@ def test_contaminated_documents_are_those_that_quote_an_item(spark, small_dir, t
 
 def test_near_copy_groups(spark, small_dir, texts):
     found = queries.near_copy_groups(spark, small_dir)
-    assert by_id(found, "n_shingles", "component_id", "n_links") == all_pairs(texts, 3, 0.9)
+    assert by_id(found, "n_shingles", "component_id") == without_counts(all_pairs(texts, 3, 0.9))
 
 
 def test_toxicity_on_held_out_labels(spark, data_dir):
