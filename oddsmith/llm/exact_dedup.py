@@ -1,11 +1,12 @@
 """Exact deduplication through an extendible-hash index on shared files.
 
-A text's key is a 64-bit hash. A directory maps the leading bits of a key to a bucket, which is a
-Parquet folder. A bucket that would overflow is split on its next bit, and the directory doubles
-when it has no bit left for that (Fagin et al., 1979). Each bucket has one owner task, which chains
-the texts that share a key and tells them apart by their bytes; no result rests on the hash.
+A text's key is a 64-bit hash. A directory maps the leading bits of a key to a bucket. A bucket
+that would overflow is split on its next bit, and the directory doubles when it has no bit left for
+that (Fagin et al., 1979). An owner task takes a range of buckets and writes them as one Parquet
+file. It chains the texts that share a key and tells them apart by their bytes; no result rests on
+the hash.
 
-The index can be kept and added to, and then rewrites only the buckets that new texts fall in.
+The index can be kept and added to, and then rewrites only the files that new texts fall in.
 Copies are folded within each input batch before the shuffle, so that an owner gets a text once
 per batch however common it is, and never sees the ids of all its copies.
 """
@@ -17,6 +18,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.llm.arrays import runs
+from oddsmith.llm.arrays import runs, starts_run
 from oddsmith.llm.batches import as_bytes, numbers, small_batches, whole_groups
 from oddsmith.llm.corpus import identified_texts
 from oddsmith.llm.scratch import Scratch, releasing_shuffles
@@ -35,6 +37,8 @@ from oddsmith.sources.files import Files
 BUCKET_BYTES = 32 * 2**20
 # The directory is broadcast, so it stops doubling at four million slots; buckets then just grow.
 MAX_DEPTH = 22
+# Beyond this many owners, each takes several buckets, up to the second number.
+AMPLE_OWNERS, MAX_BUCKETS_PER_OWNER = 4096, 64
 _FOLDED_BYTES = 16 * 2**20
 
 # An entry stands for the copies of a text in one input batch and is named by their largest id.
@@ -49,9 +53,9 @@ _MEMBERS = "doc_id bigint, entry_id bigint"
 def find_exact_copies(docs: DataFrame, ignore_case: bool = True) -> DataFrame:
     """:meth:`HashIndex.groups` of ``docs``, from an index that is made for them and then removed.
 
-    Odd rows: a null text equals the empty one. Rows that share a ``doc_id`` are one document with
-    the greatest of their texts, and rows without an id are left out. Other columns are ignored. An
-    empty table gives no rows.
+    Odd rows: a null text equals the empty one, and very long ones are compared to their last byte.
+    Rows that share a ``doc_id`` are one document with the greatest of their texts, and rows without
+    an id are left out. Other columns are ignored. An empty table gives no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         index = HashIndex(docs.sparkSession, scratch.folder, ignore_case)
@@ -108,13 +112,13 @@ class HashIndex:
         self._spark, self._folder, self._bucket_bytes = spark, folder, bucket_bytes
         self._notes = Files(spark, f"{folder}/directory")
         keys = {"ignore_case": ignore_case, "key_bits": key_bits}
-        state = {"keys": keys, "slots": [1], "buckets": [], "additions": []}
+        state = {"keys": keys, "slots": [1], "files": {}, "additions": []}
         if notes := [name for name in self._notes.names() if name.endswith(".json")]:
             state = json.loads(self._notes.read_text(notes[-1]))
         self._keys, self._additions = state["keys"], state["additions"]
         self.directory = Directory(state["slots"])
-        # For each bucket that holds a text, the addition that wrote it last.
-        self.buckets: dict[int, str] = dict(state["buckets"])
+        # For each bucket that holds a text, the folder of its file.
+        self.buckets = {bucket: file for file, own in state["files"].items() for bucket in own}
 
     def add(self, docs: DataFrame) -> None:
         """Index documents whose ids are not in the index yet."""
@@ -126,17 +130,21 @@ class HashIndex:
             folded.select("doc_id", "entry_id").write.parquet(f"{self._folder}/{addition}/members")
             arrivals = folded.where("doc_id = entry_id").drop("doc_id")
             directory, filled, stale = self._make_room(arrivals)
+            share = min(len(filled) // AMPLE_OWNERS + 1, MAX_BUCKETS_PER_OWNER)
+            ranges = list(batched(filled, share))
             if filled:
                 entries = union_all([self._entries(stale), arrivals])
-                self._write(entries, directory, filled, f"{self._folder}/{addition}/buckets")
+                self._write(entries, directory, ranges, f"{self._folder}/{addition}/buckets")
 
         buckets = {bucket: self.buckets[bucket] for bucket in self.buckets.keys() - stale}
-        buckets |= dict.fromkeys(filled, addition)
+        for owner, own in enumerate(ranges):
+            buckets |= dict.fromkeys(own, f"{addition}/buckets/owner={owner}")
+        by_file = groupby(sorted(buckets, key=buckets.get), buckets.get)
         additions = [*self._additions, addition]
         state = {
             "keys": self._keys,
             "slots": directory.slots.tolist(),
-            "buckets": sorted(buckets.items()),
+            "files": {file: list(own) for file, own in by_file},
             "additions": additions,
         }
         self._notes.create_text(f"{len(additions):08}.json", json.dumps(state))
@@ -155,7 +163,7 @@ class HashIndex:
         )
 
     def _entries(self, buckets: set[int]) -> DataFrame:
-        folders = [f"{self._folder}/{self.buckets[n]}/buckets/bucket={n}" for n in sorted(buckets)]
+        folders = sorted({f"{self._folder}/{self.buckets[bucket]}" for bucket in buckets})
         return self._spark.read.schema(_ENTRIES).parquet(*folders)
 
     def _make_room(self, arrivals: DataFrame) -> tuple[Directory, list[int], set[int]]:
@@ -176,24 +184,27 @@ class HashIndex:
 
         before = self.directory.slots[prefixes >> (bits - self.directory.depth)]
         after = directory.slots[prefixes >> (bits - directory.depth)]
-        moves = np.isin(before, before[is_new | (before != after)])
-        stale = self.buckets.keys() & set(before[moves].tolist())
-        return directory, np.unique(after[moves]).tolist(), stale
-
-    def _write(self, entries: DataFrame, directory: Directory, filled: list[int], to: str) -> None:
-        """Send each entry to the owner of its bucket, which writes that bucket anew."""
-        slots = directory.slots
-        owners = np.searchsorted(filled, slots).astype(np.int32)
-        routes = pa.table({"slot": np.arange(len(slots)), "bucket": slots, "owner": owners})
+        touched = np.unique(before[is_new | (before != after)]).tolist()
+        files = set(map(self.buckets.get, touched))
+        stale = {bucket for bucket, file in self.buckets.items() if file in files}
+        moves = np.isin(before, [*touched, *stale])
+        in_key_order = after[moves][np.argsort(prefixes[moves])]
+        return directory, in_key_order[starts_run(in_key_order)].tolist(), stale
+
+    def _write(self, entries: DataFrame, directory: Directory, ranges: list, to: str) -> None:
+        """Send each entry to the owner of its range of buckets, which writes that range anew."""
+        owner_of = {bucket: owner for owner, own in enumerate(ranges) for bucket in own}
+        owners = pa.array(map(owner_of.get, directory.slots.tolist()), pa.int32())
+        routes = pa.table({"slot": np.arange(len(owners)), "owner": owners})
         routed = derive(entries, slot=_prefix(directory.depth)).join(
             F.broadcast(self._spark.createDataFrame(routes)), "slot"
         )
-        owned = routed.repartitionById(len(filled), "owner").sortWithinPartitions(
+        owned = routed.repartitionById(len(ranges), "owner").sortWithinPartitions(
             "key", F.asc_nulls_last("link"), F.isnull("text"), "entry_id"
         )
-        columns = "key", "entry_id", "copies", "n_bytes", "link", "text", "bucket"
-        resolved = owned.select(*columns).mapInArrow(_resolve, f"bucket bigint, {_ENTRIES}")
-        resolved.write.partitionBy("bucket").parquet(to, compression="zstd")
+        columns = "key", "entry_id", "copies", "n_bytes", "link", "text", "owner"
+        resolved = owned.select(*columns).mapInArrow(_resolve, f"owner int, {_ENTRIES}")
+        resolved.write.partitionBy("owner").parquet(to, compression="zstd")
 
 
 def _fold_copies(
@@ -239,7 +250,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             links.append(link if text is None else chain.index(text))
             link_digests.append(digests[links[-1]])
         yield pa.record_batch({
-            **{name: batch[name] for name in ("bucket", "key", "entry_id", "copies", "n_bytes")},
+            **{name: batch[name] for name in ("owner", "key", "entry_id", "copies", "n_bytes")},
             "link": pa.array(links, pa.int32()),
             "text": pc.if_else(pa.array(is_first), batch["text"], None),
             "text_sha256": link_digests,

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from oddsmith.llm import exact_dedup
 from oddsmith.llm.exact_dedup import Directory, HashIndex, find_exact_copies
 from oddsmith.runtime import shared_folder
 from tests.llm.corpora import by_id, documents, odd_table, repetitive_texts
@@ -60,6 +61,16 @@ def test_one_more_copy_rewrites_one_bucket(spark, tmp_path):
     assert by_id(index.groups(), "keep_id", "group_size")[5] == (777, 2)
 
 
+def test_many_buckets_share_few_files_that_are_replaced_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "AMPLE_OWNERS", 3)
+    texts = {n: f"text number {n % 250}" for n in range(252)}
+    for part in (range(250), range(250, 252)):
+        index = HashIndex(spark, str(tmp_path), bucket_bytes=200)
+        index.add(documents(spark, {n: texts[n] for n in part}))
+    assert len(index.buckets) > 2 * len(set(index.buckets.values()))
+    assert by_id(index.groups(), *COLUMNS) == grouped(texts)
+
+
 def test_the_directory_doubles_only_for_the_overfull_bucket():
     directory = Directory([1])
     directory.split_overfull(np.array([6, 6, 1, 1, 1, 1, 1, 1]), capacity=10)
