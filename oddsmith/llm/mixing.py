@@ -8,9 +8,10 @@ A source with a target of 2.4 epochs gives all its documents twice, and a third
 come first in a seeded order until 0.4 of its size is reached. It then misses its target by at
 most half a document. Where that order is cut is one number per source, so no text is shuffled.
 
-Odd rows: a null text has size 0. The null source is a source like any other, and one without a
-positive weight or without words gives nothing. Every row counts on its own; rows that share a
-``doc_id``, or have none, are repeated alike. An empty table gives an empty mix.
+Odd rows: a null text has size 0, and a very long one is taken whole or not at all. The null source
+is a source like any other, and one without a positive weight or without words gives nothing. Every
+row counts on its own. Rows whose draws tie, as those that share a ``doc_id`` or have none, are
+repeated alike. An empty table gives an empty mix.
 """
 
 from __future__ import annotations

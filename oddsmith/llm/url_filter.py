@@ -41,8 +41,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rule, ``rule`` is null and the verdict is ``default``. Hosts compare with A-Z lower-cased.
 
     Odd rows: a null URL, or one without "://", has an empty host and path and fits no rule. Every
-    row is judged on its own, whatever its id; other columns are ignored. A rule with a null path
-    fits every path; one without a host or a known verdict is ignored. Either table may be empty.
+    row is judged on its own and on its whole URL, whatever its id; other columns are ignored. A
+    rule with a null path fits every path; one without a host or a known verdict is ignored. Either
+    table may be empty.
     """
     usable = project(rules, "verdict", host=_lower_ascii("host"), path="coalesce(path, '')")
     usable = usable.where("host != '' AND verdict IN ('allow', 'block')")

@@ -74,3 +74,26 @@ def test_an_empty_table(spark):
     mixture = Mixture(repeating_weights([1]))
     assert mixture.allocate(table(spark, [])).collect() == []
     assert mixture.apply(table(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_targets_are_those_of_a_plain_water_filling_loop(spark, seed):
+    rng = random.Random(seed)
+    documents = {f"s{n}": rng.choice([1, 2, 5, 40, 90]) for n in range(9)}
+    weights = {source: rng.randint(1, 9) for source in documents}
+    expected, free = {}, set(documents)
+    while True:
+        left = 10 * sum(documents.values()) - sum(expected.values())
+        level = left / sum(map(weights.get, free))
+        over = {source for source in free if level * weights[source] > 30 * documents[source]}
+        if not over:
+            break
+        expected, free = expected | {s: 30 * documents[s] for s in over}, free - over
+    found = Mixture(fixed_weights(weights)).allocate(sources_of_size(spark, **documents)).collect()
+    assert targets(found) == pytest.approx(expected | {s: level * weights[s] for s in free})
+
+
+def test_a_map_column_is_carried_along_at_any_size(spark, as_if_large):
+    docs = derive(sources_of_size(spark, a=5), tags="map('kind', 'plain')")
+    mixed = Mixture(fixed_weights({"a": 1})).apply(docs).collect()
+    assert [row.tags for row in mixed] == [{"kind": "plain"}] * 5

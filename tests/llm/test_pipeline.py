@@ -55,6 +55,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus_dir):
     mixed = mix(spark, docs, corpus_dir).collect()
     assert {row[:-1] for row in mixed} <= set(after)
     assert {row.epoch for row in mixed} == {1, 2, 3}
+    assert Counter(corpus_pipeline.run(spark, corpus_dir).collect()) == Counter(mixed)
 
 
 def test_an_empty_corpus_stays_empty(spark, corpus_dir, tmp_path):
