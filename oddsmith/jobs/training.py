@@ -19,6 +19,9 @@ from oddsmith.models import boosting, dataset
 from oddsmith.models.boosting import BoostedModel, BoostingSettings, SearchBudget, Trial
 from oddsmith.models.dataset import Classifier
 from oddsmith.models.logistic import LogisticModel, fit_logistic, fit_tuned_logistic
+from oddsmith.models.regularised.growth import TreeSettings
+from oddsmith.models.regularised.model import RegularisedTrees
+from oddsmith.models.regularised.training import fit_regularised_trees
 from oddsmith.operators.frames import derive, local_frame, project
 from oddsmith.runtime import materialize, run_concurrently
 from oddsmith.sources.tables import Tables
@@ -33,6 +36,7 @@ TOP_FEATURES = 10
 RANKING_SCHEMA = "feature_name string, importance double, importance_rank int"
 
 Models = dict[str, Classifier]
+Trees = BoostedModel | RegularisedTrees
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,16 @@ class TrainingData:
 
 def load_model(workspace: Workspace, name: str) -> Classifier:
     """The model that was saved last under this name."""
-    return MODEL_TYPES[name].load(workspace.model_path(name))
+    path = workspace.model_path(name)
+    kind = RegularisedTrees if RegularisedTrees.is_saved_at(path) else MODEL_TYPES[name]
+    return kind.load(path)
+
+
+def fit_trees(rows: DataFrame, settings: BoostingSettings | TreeSettings) -> Trees:
+    """Fit the kind of trees that the settings belong to."""
+    if isinstance(settings, TreeSettings):
+        return fit_regularised_trees(rows, settings)
+    return boosting.fit_boosted_trees(rows, settings)
 
 
 def save_and_reload(workspace: Workspace, name: str, model: Classifier) -> Classifier:
@@ -84,16 +97,18 @@ def tune(data: TrainingData, workspace: Workspace, budget: SearchBudget) -> list
     return trials
 
 
-def tuned_settings(workspace: Workspace) -> BoostingSettings:
-    """The best settings of the workspace's last search, or the defaults if there was none."""
+def tuned_settings(workspace: Workspace) -> BoostingSettings | TreeSettings:
+    """The best settings of the workspace's last search of either kind, or else the defaults."""
     if not workspace.has_document("tuning"):
         return BoostingSettings()
-    return BoostingSettings(**workspace.read_document("tuning")["best_settings"])
+    tuning = workspace.read_document("tuning")
+    kind = TreeSettings if tuning.get("regularised") else BoostingSettings
+    return kind(**tuning["best_settings"])
 
 
 def record_importance(
     workspace: Workspace,
-    model: BoostedModel,
+    model: Trees,
     importance_type: str = "gain",
     trained_at: datetime | None = None,
 ) -> DataFrame:
@@ -201,7 +216,7 @@ def refit_models(data: TrainingData, workspace: Workspace) -> None:
     settings, path = tuned_settings(workspace), workspace.model_path
     run_concurrently(
         workspace.spark,
-        lambda: boosting.fit_boosted_trees(data.rows, settings).save(path(BOOSTED)),
+        lambda: fit_trees(data.rows, settings).save(path(BOOSTED)),
         lambda: fit_logistic(data.rows).save(path(LOGISTIC)),
     )
 

@@ -44,7 +44,8 @@ def search_and_train(
     """Search on the training folds, then train the best settings on all training rows.
 
     The document ``tree_search`` holds the trials of every finished round. A search on the same
-    rows with the same seed goes on from there. Returns one row per trial.
+    rows with the same seed goes on from there. The best settings are kept for later training.
+    Returns one row per trial.
     """
     content = fingerprint("snapshot_id", "outcome", "fold", *FEATURE_NAMES)
     basis = {"rows": data.train.selectExpr(content).first()[0], "seed": seed}
@@ -52,6 +53,7 @@ def search_and_train(
         workspace.save_document(_PROGRESS, {"basis": basis, "trials": list(map(asdict, trials))})
     best = min(trials, key=lambda trial: trial.cv_brier)
     train_trees(data.train, workspace, best.settings, seed)
+    workspace.save_document("tuning", {"regularised": True, "best_settings": asdict(best.settings)})
     records = [
         vars(trial)
         | asdict(trial.settings)

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.models.regularised.binning import feature_array
@@ -15,6 +15,7 @@ from oddsmith.models.regularised.growth import TreeSettings
 from oddsmith.models.regularised.nodes import LEAF, NODE, Forest
 from oddsmith.operators.summing import as_matrix
 from oddsmith.runtime import share
+from oddsmith.sources.files import Files
 from oddsmith.sources.versions import Versions, read_document, write_document
 
 NODE_SCHEMA = (
@@ -23,6 +24,18 @@ NODE_SCHEMA = (
 )
 
 
+def tree_margins(spark: SparkSession, nodes: np.ndarray, values: Column) -> Column:
+    """The summed leaf values of some trees for a column of feature arrays."""
+    forest = share(spark, Forest(nodes))
+
+    @F.arrow_udf("double")
+    def tree_margin(values: pa.Array) -> pa.Array:
+        width = len(values[0]) if len(values) else 1
+        return pa.array(forest.value.margins(as_matrix(values, width)))
+
+    return tree_margin(values)
+
+
 @dataclass(frozen=True, eq=False)
 class RegularisedTrees:
     """The nodes of all trees, with their settings and feature names.
@@ -36,13 +49,8 @@ class RegularisedTrees:
 
     def with_log_odds(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the log-odds of outcome 1. ``rows`` may be a stream."""
-        forest, width = share(rows.sparkSession, Forest(self.nodes)), len(self.features)
-
-        @F.arrow_udf("double")
-        def tree_margin(values: pa.Array) -> pa.Array:
-            return pa.array(forest.value.margins(as_matrix(values, width)))
-
-        return rows.withColumn(name, tree_margin(F.expr(feature_array(self.features))))
+        values = F.expr(feature_array(self.features))
+        return rows.withColumn(name, tree_margins(rows.sparkSession, self.nodes, values))
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per tree, from 1, and node. Only leaves have a value, only the others a split."""
@@ -82,6 +90,12 @@ class RegularisedTrees:
             document = {"settings": asdict(self.settings), "features": self.features}
             write_document(spark, folder, "model.json", document)
 
+    @staticmethod
+    def is_saved_at(path: str) -> bool:
+        """Whether the model that was saved last at ``path`` is of this kind."""
+        spark = SparkSession.active()
+        return Files(spark, Versions(spark, path).current_folder()).exists("nodes")
+
     @classmethod
     def load(cls, path: str) -> RegularisedTrees:
         """The model that was saved last at ``path``."""

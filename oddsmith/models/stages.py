@@ -1,14 +1,17 @@
 """The models as stages of a Spark ML ``Pipeline``, from raw snapshot JSON to a probability.
 
-Every fitted stage keeps its whole state in its params and transforms with column expressions. A
-``PipelineModel`` of them therefore saves as one unit and scores tables and streams alike.
+Every fitted stage keeps its whole state in its params and transforms each row on its own. A
+``PipelineModel`` of them therefore saves as one unit and scores tables and streams alike. Both
+classifiers fit a whole grid of settings in shared scans.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Iterator, Sequence
 from typing import Any
 
+import numpy as np
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -16,6 +19,7 @@ from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol, HasP
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.functions.documents import parse_numbers
@@ -23,6 +27,10 @@ from oddsmith.functions.numbers import array_sum, double, finite, sigmoid
 from oddsmith.models.dataset import N_FOLDS
 from oddsmith.models.logistic import C_GRID
 from oddsmith.models.logistic_fits import Fit, solve_together
+from oddsmith.models.regularised.growth import TreeSettings
+from oddsmith.models.regularised.model import tree_margins
+from oddsmith.models.regularised.nodes import NODE
+from oddsmith.models.regularised.training import TreeFit, fit_trees_together
 from oddsmith.models.scaling import fit_scaling
 from oddsmith.operators.frames import derive, project
 from oddsmith.runtime import MAX_CONCURRENT_ACTIONS, WorkingTable
@@ -100,6 +108,32 @@ class MedianScaler(_Stage, Estimator, HasInputCol, HasOutputCol):
         return self._copyValues(fitted)
 
 
+class _GridEstimator(_Stage, Estimator):
+    """A classifier whose fits share their scans if they differ only in the param ``TUNED``."""
+
+    idCol = _param("idCol", "a unique column that fixes the rows' order", TypeConverters.toString)
+    TUNED: str
+
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[dict]
+    ) -> Iterator[tuple[int, Model]]:
+        if any(param.name != self.TUNED for params in paramMaps for param in params):
+            return super().fitMultiple(dataset, paramMaps)
+        grid = [self.copy(params).getOrDefault(self.TUNED) for params in paramMaps]
+        return enumerate(self._fit_grid(dataset, grid))
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        return self._fit_grid(dataset, [self.getOrDefault(self.TUNED)])[0]
+
+    @abstractmethod
+    def _fit_grid(self, dataset: DataFrame, grid: Sequence) -> list[Model]:
+        """One model for each value of the tuned param."""
+
+    def _training_rows(self, dataset: DataFrame) -> DataFrame:
+        ids, labels = self._column("idCol"), f"int({self._column('labelCol')})"
+        return project(dataset, self._column("inputCol"), snapshot_id=ids, outcome=labels)
+
+
 class _LogisticParams(HasInputCol, HasLabelCol, HasProbabilityCol):
     c = _param("c", "the weight of the loss against the penalty", TypeConverters.toFloat)
 
@@ -118,27 +152,14 @@ class BalancedLogisticModel(_Stage, Model, _LogisticParams):
         return derive(dataset, **{self.getProbabilityCol(): sigmoid(margin)})
 
 
-class BalancedLogistic(_Stage, Estimator, _LogisticParams):
+class BalancedLogistic(_GridEstimator, _LogisticParams):
     """Logistic regression with an L2 penalty, in which both outcomes weigh the same."""
 
-    idCol = _param("idCol", "a unique column that fixes the rows' order", TypeConverters.toString)
     DEFAULTS = BalancedLogisticModel.DEFAULTS | {"idCol": "snapshot_id"}
-
-    def fitMultiple(
-        self, dataset: DataFrame, paramMaps: Sequence[dict]
-    ) -> Iterator[tuple[int, BalancedLogisticModel]]:
-        """Fits that differ only in ``c`` share their scans."""
-        if any(param != self.c for params in paramMaps for param in params):
-            return super().fitMultiple(dataset, paramMaps)
-        grid = [self.copy(params).getOrDefault("c") for params in paramMaps]
-        return enumerate(self._fit_grid(dataset, grid))
-
-    def _fit(self, dataset: DataFrame) -> BalancedLogisticModel:
-        return self._fit_grid(dataset, [self.getOrDefault(self.c)])[0]
+    TUNED = "c"
 
     def _fit_grid(self, dataset: DataFrame, grid: Sequence[float]) -> list[BalancedLogisticModel]:
-        ids, labels = self._column("idCol"), f"int({self._column('labelCol')})"
-        rows = project(dataset, self._column("inputCol"), snapshot_id=ids, outcome=labels)
+        rows = self._training_rows(dataset)
         solutions = solve_together(rows, self._elements(rows), list(map(Fit, grid)))
         return [
             self._copyValues(BalancedLogisticModel())._set(
@@ -148,6 +169,40 @@ class BalancedLogistic(_Stage, Estimator, _LogisticParams):
         ]
 
 
+class _TreeParams(HasInputCol, HasLabelCol, HasProbabilityCol):
+    settings = _param("settings", "the fields of TreeSettings that are to differ", dict)
+
+
+class RegularisedTreesModel(_Stage, Model, _TreeParams):
+    """Adds the probability of outcome 1."""
+
+    nodes = _param("nodes", "the fields of every node", list)
+    DEFAULTS = {"inputCol": "values", "labelCol": "outcome", "settings": {}}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        nodes = np.array(list(map(tuple, self.getOrDefault(self.nodes))), NODE)
+        margin = tree_margins(dataset.sparkSession, nodes, dataset[self._column("inputCol")])
+        return dataset.withColumn(self.getProbabilityCol(), 1 / (1 + F.exp(-margin)))
+
+
+class RegularisedTreesClassifier(_GridEstimator, _TreeParams):
+    """Second-order boosted trees. They need no scaler, as they learn where missing values go."""
+
+    DEFAULTS = RegularisedTreesModel.DEFAULTS | {"idCol": "snapshot_id"}
+    TUNED = "settings"
+
+    def _fit_grid(self, dataset: DataFrame, grid: Sequence[dict]) -> list[RegularisedTreesModel]:
+        columns = {f"x{at}": element for at, element in enumerate(self._elements(dataset))}
+        rows = derive(self._training_rows(dataset), **columns, fold="0")
+        fits = [TreeFit(TreeSettings(**settings)) for settings in grid]
+        return [
+            self._copyValues(RegularisedTreesModel())._set(
+                settings=settings, nodes=fitted.model.nodes.tolist()
+            )
+            for settings, fitted in zip(grid, fit_trees_together(rows, fits, list(columns)))
+        ]
+
+
 class BrierEvaluator(_Stage, Evaluator, HasLabelCol, HasProbabilityCol):
     """The Brier score of a column of probabilities; lower is better."""
 

@@ -19,7 +19,7 @@ from oddsmith.functions.numbers import denoise, double
 from oddsmith.jobs import experiments, training, tree_training
 from oddsmith.jobs.training import BOOSTED, LOGISTIC, TrainingData
 from oddsmith.models import dataset, platt
-from oddsmith.models.boosting import BoostingSettings, best_trial, fit_boosted_trees, search_budget
+from oddsmith.models.boosting import BoostingSettings, best_trial, search_budget
 from oddsmith.models.calibrated import calibrate, fit_by_fold
 from oddsmith.models.dataset import SEED, Classifier, with_probability
 from oddsmith.models.isotonic import isotonic_map
@@ -140,7 +140,7 @@ def train_boosted_trees(
     if not data.is_enough:
         return local_frame(spark, [], f"{_ROW_SCHEMA}, {_PREDICTED_SCHEMA}")
     workspace = Workspace(spark, output_dir)
-    fitted = fit_boosted_trees(data.train, settings or training.tuned_settings(workspace))
+    fitted = training.fit_trees(data.train, settings or training.tuned_settings(workspace))
     model = training.save_and_reload(workspace, BOOSTED, fitted)
     return with_probability(data.rows, model).selectExpr(*_ROW_COLUMNS, *_PREDICTED)
 
@@ -171,6 +171,7 @@ def adaptive_tree_search(
     """Search the regularised trees' ten settings, learning from earlier trials; train the best.
 
     Here the small budget has 8 trials of 5 to 15 trees. A stopped search resumes in ``output_dir``.
+    From then on, the jobs that train or forecast in that folder use these trees.
     """
     chosen = adaptive_budget(budget, n_trials)
     data = TrainingData.load(Tables(spark, data_dir), split=True)
@@ -187,7 +188,7 @@ def boosted_feature_importance(
     if not data.is_enough:
         return local_frame(spark, [], training.RANKING_SCHEMA)
     workspace = Workspace(spark, output_dir)
-    model = fit_boosted_trees(data.rows, training.tuned_settings(workspace))
+    model = training.fit_trees(data.rows, training.tuned_settings(workspace))
     return training.record_importance(workspace, model, importance_type)
 
 

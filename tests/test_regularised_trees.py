@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from oddsmith.jobs import tree_training
-from oddsmith.jobs.training import TrainingData
+from oddsmith.jobs.training import BOOSTED, TrainingData, load_model
 from oddsmith.models.boosting import SearchBudget
 from oddsmith.models.dataset import with_probability
 from oddsmith.models.parzen import ParzenSearch, Range
@@ -232,3 +232,6 @@ def test_a_stopped_search_resumes_and_never_sees_test_rows(spark, small_dir, tmp
     assert best["cv_brier"] == min(trial["cv_brier"] for trial in trials)
     saved = RegularisedTrees.load(workspace.model_path(tree_training.REGULARISED))
     assert vars(saved.settings).items() <= best.items()
+
+    assert records(modelling.score_open_markets(spark, small_dir, tmp_path))
+    assert load_model(workspace, BOOSTED).settings == saved.settings

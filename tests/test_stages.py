@@ -3,11 +3,21 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.tuning import CrossValidator
 
 from oddsmith.features.snapshots import labelled_snapshots
 from oddsmith.jobs.training import TrainingData
+from oddsmith.models.dataset import with_probability
 from oddsmith.models.logistic import C_GRID
-from oddsmith.models.stages import BalancedLogistic, BrierEvaluator, MedianScaler, SnapshotReader
+from oddsmith.models.regularised.growth import TreeSettings
+from oddsmith.models.regularised.training import fit_regularised_trees
+from oddsmith.models.stages import (
+    BalancedLogistic,
+    BrierEvaluator,
+    MedianScaler,
+    RegularisedTreesClassifier,
+    SnapshotReader,
+)
 from oddsmith.plans.streams import stream_snapshot_scoring
 from oddsmith.sources.tables import Tables
 from tests.support import add_file, by_key, day, logistic_probabilities, read_table, write_tables
@@ -36,6 +46,26 @@ def test_an_unfitted_and_a_fitted_pipeline_survive_saving(spark, small_dir, rows
     assert BrierEvaluator(probabilityCol="chance").evaluate(scored) == pytest.approx(brier)
 
 
+def test_cross_validated_trees_score_raw_snapshots_after_reloading(spark, small_dir, tmp_path):
+    tables, reader, trees = Tables(spark, small_dir), SnapshotReader(), RegularisedTreesClassifier()
+    labelled = labelled_snapshots(tables["feature_store"], tables["markets"])
+    grid = [{"n_trees": 2, "max_depth": 1, "learning_rate": rate} for rate in (0.001, 0.4)]
+    search = CrossValidator(
+        estimator=trees,
+        estimatorParamMaps=[{trees.settings: settings} for settings in grid],
+        evaluator=BrierEvaluator(),
+        numFolds=2,
+        foldCol="fold",
+    )
+    folded = reader.transform(labelled).selectExpr("*", "int(snapshot_id % 2) AS fold")
+    PipelineModel([reader, search.fit(folded).bestModel]).save(f"{tmp_path}/trees")
+    found = by_key(PipelineModel.load(f"{tmp_path}/trees").transform(labelled), "snapshot_id")
+
+    parsed = TrainingData.load(tables, split=False).rows
+    plain = with_probability(parsed, fit_regularised_trees(parsed, TreeSettings(**grid[1])))
+    assert all(found[row.snapshot_id]["probability"] == row.probability for row in plain.collect())
+
+
 def test_the_tuned_pipeline_scores_a_stream_like_the_exact_model(spark, small_dir, rows, tmp_path):
     given = {name: read_table(small_dir, name) for name in ("feature_store", "markets")}
     folder, output = write_tables(spark, tmp_path / "in", **given), tmp_path / "out"
