@@ -80,8 +80,8 @@ def test_rejects_are_set_aside_and_never_replace_a_good_price(spark, tmp_path):
 @pytest.mark.parametrize("name", ["stream_price_upsert", "stream_price_momentum"])
 def test_a_batch_reads_no_partition_that_it_does_not_touch(spark, tmp_path, monkeypatch, name):
     def row(number):
-        ids = dict.fromkeys(["market_id", "token_id", "post_id"], str(number)) | {"hit_id": number}
-        return ids | {"ts": at(number), "price": 0.5, "created_utc": 1.0, "fetched_at": at(50)}
+        ids = dict.fromkeys(["market_id", "token_id"], str(number))
+        return ids | {"ts": at(30 * number), "price": 0.5, "fetched_at": at(400)}
 
     folder = write_tables(spark, tmp_path / "in", **{SOURCES[name]: list(map(row, range(12)))})
     all_queries()[name](spark, folder, tmp_path / "out")
