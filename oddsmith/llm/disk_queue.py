@@ -144,6 +144,15 @@ class BucketQueue:
         buckets = 2 * place + (self._splitters.take(place, mode="clip") == keys)
         return buckets.astype(np.min_scalar_type(self.bucket_count))
 
+    def lie_in_gap(self, keys: np.ndarray, bucket: int) -> np.ndarray:
+        """Whether each key belongs to an even-numbered bucket."""
+        place, inside = bucket // 2, np.ones(len(keys), bool)
+        if place:
+            inside &= keys > self._splitters[place - 1]
+        if place < len(self._splitters):
+            inside &= keys < self._splitters[place]
+        return inside
+
     def push(self, records: np.ndarray) -> None:
         """Add records."""
         buckets = self.bucket_of(records["key"])
@@ -157,4 +166,12 @@ class BucketQueue:
         for bucket, tape in sorted(self.buckets.items()):
             while tape:
                 records = tape.pop(self.spill.chunk_rows if bucket % 2 else len(tape))
-                yield records.take(np.argsort(records["key"], kind="stable"))
+                yield records.take(np.argsort(_narrowed(records["key"]), kind="stable"))
+
+
+def _narrowed(keys: np.ndarray) -> np.ndarray:
+    """Keys in the same order. NumPy sorts those of up to 16 bits in linear time."""
+    if keys.dtype.kind not in "iu":
+        return keys
+    above_least = keys - keys.min()
+    return above_least.astype(np.min_scalar_type(above_least.max()))

@@ -20,7 +20,6 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from oddsmith.llm.arrays import ranges, runs, starts_run
 from oddsmith.llm.disk_queue import BucketQueue, Page, Spill, Tape
@@ -92,7 +91,9 @@ def _samples(symbols: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _windows(symbols: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
     padded = np.concatenate([symbols, np.zeros(width, symbols.dtype)])
-    return sliding_window_view(padded, width)[places]
+    # Seen as single items, windows are copied whole and not symbol by symbol.
+    whole = np.ndarray(len(symbols), f"V{width * symbols.itemsize}", padded, 0, padded.strides)
+    return whole[places].view(symbols.dtype).reshape(len(places), width)
 
 
 def _numbered(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -231,7 +232,7 @@ class _Sweep:
 
     def _inducers(self, suffixes: np.ndarray, is_seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows whose predecessor belongs to this sweep, and those predecessors."""
-        keys, left = suffixes["key"], suffixes["left"].astype(np.int64)
+        keys, left = suffixes["key"].copy(), suffixes["left"].astype(np.int64)
         earlier = suffixes["before"][np.arange(len(suffixes)), left - 1]
         ahead = earlier < keys if self._downward else earlier > keys
         rows = np.flatnonzero((left > 0) & (ahead | ((earlier == keys) & ~is_seed)))
@@ -276,7 +277,7 @@ class _Sweep:
                 found = np.searchsorted(refill_positions, wave["position"][spent])
                 _refill(wave, spent, refills.take(found))
             rows, induced = self._inducers(wave, np.full(len(wave), wave is seeds))
-            inside = self._queue.bucket_of(induced["key"]) == bucket
+            inside = self._queue.lie_in_gap(induced["key"], bucket)
             if inside.any():
                 waves.append(induced.compress(inside))
                 successors.append(done + rows[inside])
@@ -292,12 +293,14 @@ class _Sweep:
         order = _order_chains(keys, np.concatenate(successors))
         suffixes, is_seed = suffixes.take(order), order < len(seeds)
         _, induced = self._inducers(suffixes, is_seed)
-        self._queue.push(induced.compress(self._queue.bucket_of(induced["key"]) != bucket))
+        self._queue.push(induced.compress(~self._queue.lie_in_gap(induced["key"], bucket)))
         yield suffixes, is_seed
 
 
 def _refill(suffixes: np.ndarray, rows: np.ndarray, refills: np.ndarray) -> None:
-    suffixes["before"][rows], suffixes["left"][rows] = refills["before"], refills["left"]
+    whole = f"V{suffixes.dtype['before'].itemsize}"
+    suffixes["before"].view(whole)[:, 0][rows] = refills["before"].view(whole)[:, 0]
+    suffixes["left"][rows] = refills["left"]
 
 
 def _order_chains(keys: np.ndarray, successors: np.ndarray) -> np.ndarray:

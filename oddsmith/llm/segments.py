@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from oddsmith.llm.batches import lists
 from oddsmith.llm.scratch import Scratch
-from oddsmith.operators.frames import project, summarise, top_per_group
+from oddsmith.operators.frames import derive, project, summarise, top_per_group
 
 # ``lead`` is how much of the body comes before the anchor, and ``start`` where the body begins.
 SEGMENTS = "anchor bigint, lead bigint, body binary, doc_id bigint, start bigint"
@@ -33,7 +33,7 @@ def dealt_segments(
 ) -> DataFrame:
     """The segments that must be compared, dealt and sorted by anchor.
 
-    Of equal segments the earliest ``max_copies`` are sent, at least two. The rest can only repeat
+    Of a segment with more than ``max_copies`` only the two earliest are sent. The rest just repeat
     those, and would swamp a task. An anchor that still has over ``max_per_anchor`` segments, as at
     the rim of a very common passage, is split. The SQL ``windows`` cuts each of its bodies into
     single windows, and their hash deals them to as many groups as their number needs.
@@ -41,7 +41,9 @@ def dealt_segments(
 
     def thinned(rows: DataFrame) -> DataFrame:
         same, order = ["anchor", "lead", "body"], "doc_id, start"
-        return top_per_group(rows, same, order, max(2, max_copies), "copy").drop("copy")
+        earliest = top_per_group(rows, same, order, max_copies + 1, "copy")
+        counted = derive(earliest, copies=f"max(copy) OVER (PARTITION BY {', '.join(same)})")
+        return counted.where(f"copy <= 2 OR copies <= {max_copies}").drop("copy", "copies")
 
     sent = scratch.table(thinned(segments))
     sizes = summarise(sent, ["anchor"], segments="count(*)")
