@@ -66,6 +66,13 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     return latest.select("market_id", "snapshot_id", "snapshot_date", "features")
 
 
+def open_market_features(snapshots: DataFrame, markets: DataFrame) -> DataFrame:
+    """The features of each unresolved market's latest snapshot: the rows to forecast."""
+    unresolved = markets.where("resolved IS NOT TRUE")
+    latest = latest_snapshots(snapshots).join(unresolved, "market_id", "left_semi")
+    return parse_features(latest, *SNAPSHOT_KEY)
+
+
 def _per_feature(snapshots: DataFrame, **aggregates: str) -> DataFrame:
     measured = summarise(feature_values(parse_features(snapshots)), ["feature"], **aggregates)
     return feature_catalog(snapshots.sparkSession).join(measured, "feature", "left").drop("feature")

@@ -13,7 +13,7 @@ from oddsmith.evaluation.brier import brier_summary
 from oddsmith.evaluation.calibration import calibration_curve
 from oddsmith.evaluation.paired import delong_test, mcnemar_test, paired_brier_test
 from oddsmith.evaluation.ranking import classification_metrics
-from oddsmith.features.snapshots import labelled_snapshots, latest_snapshots, parse_features
+from oddsmith.features.snapshots import labelled_snapshots, open_market_features, parse_features
 from oddsmith.functions.numbers import derived_id
 from oddsmith.models import boosting, dataset
 from oddsmith.models.boosting import BoostedModel, BoostingSettings, SearchBudget, Trial
@@ -230,10 +230,8 @@ def forecast_open_markets(
     model and date, so a rerun replaces it and no other.
     """
     models = {name: load_model(workspace, name) for name in MODEL_TYPES}
-    unresolved = markets.where("resolved IS NOT TRUE")
-    latest = latest_snapshots(snapshots).join(unresolved, "market_id", "left_semi")
     scored = _by_model(
-        _with_probabilities(parse_features(latest, "market_id", "snapshot_date"), models),
+        _with_probabilities(open_market_features(snapshots, markets), models),
         "predicted_probability",
         *("market_id", f"'{MODEL_VERSION}' AS model_version", "snapshot_date AS prediction_date"),
     )

@@ -8,14 +8,16 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from oddsmith.features.catalog import FEATURE_NAMES
+from oddsmith.functions.numbers import finite
 from oddsmith.jobs.training import TrainingData
 from oddsmith.models.boosting import SearchBudget
-from oddsmith.models.dataset import SEED
+from oddsmith.models.dataset import SEED, split_by_market
 from oddsmith.models.regularised.growth import TreeSettings
 from oddsmith.models.regularised.model import RegularisedTrees
 from oddsmith.models.regularised.search import AdaptiveTrial, search_trees
-from oddsmith.models.regularised.training import fit_regularised_trees
-from oddsmith.operators.frames import fingerprint, local_frame
+from oddsmith.models.regularised.stopping import Losses
+from oddsmith.models.regularised.training import TreeFit, fit_regularised_trees, fit_trees_together
+from oddsmith.operators.frames import derive, fingerprint, local_frame
 from oddsmith.sources.workspace import Workspace
 
 REGULARISED = "regularised_trees"
@@ -25,6 +27,10 @@ TRIAL_SCHEMA = (
     " min_child_weight int, gamma double, positive_weight double, fold_briers array<double>,"
     " cv_brier double, is_best boolean"
 )
+CURVE_SCHEMA = f"tree int, {' double, '.join(Losses._fields)} double, is_best boolean"
+# With early stopping, the number of trees is only an upper limit.
+OPEN_ENDED = TreeSettings(n_trees=1000)
+PATIENCE = 10
 
 _PROGRESS = "tree_search"
 
@@ -38,6 +44,28 @@ def train_trees(
     return RegularisedTrees.load(path)
 
 
+def train_until_stalled(
+    rows: DataFrame,
+    workspace: Workspace,
+    settings: TreeSettings | None = None,
+    patience: int = PATIENCE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Add trees while they help on a fifth of the markets; save the best as ``regularised_trees``.
+
+    Whole markets are held out. Their snapshots share one outcome, so with held-out rows of known
+    markets the loss would keep falling while the trees merely learn to recognise them. Returns the
+    losses after each tree; the held-out ones are null if there are too few markets to spare one.
+    """
+    marked = derive(split_by_market(rows, seed), fold="int(split = 'test')")
+    fit = TreeFit(settings or OPEN_ENDED, held_out=1, patience=patience)
+    model, _, curve = fit_trees_together(marked, [fit], seed=seed)[0]
+    model.save(workspace.model_path(REGULARISED))
+    records = [(n, *losses, n == curve.best_tree) for n, losses in enumerate(curve.losses, start=1)]
+    listed = local_frame(workspace.spark, records, CURVE_SCHEMA)
+    return derive(listed, **{name: finite(name) for name in Losses._fields})
+
+
 def search_and_train(
     data: TrainingData, workspace: Workspace, budget: SearchBudget, seed: int = SEED
 ) -> DataFrame:

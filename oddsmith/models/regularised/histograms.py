@@ -22,12 +22,15 @@ from oddsmith.models.layout import training_tasks
 from oddsmith.models.regularised.binning import N_BINS, Binning, feature_array
 from oddsmith.models.regularised.growth import SUMS
 from oddsmith.models.regularised.nodes import Forest, chances
+from oddsmith.models.regularised.stopping import Losses
 from oddsmith.operators.frames import project
 from oddsmith.operators.summing import as_lists, as_matrix, sum_arrays
 from oddsmith.runtime import WorkingTable
 
 _SCHEMA = "outcome int, fold int, draw bigint, bins array<tinyint>, margins array<double>"
 _MANTISSA_BITS = 52
+# In the log loss, no outcome counts as less likely than 1e-15.
+_MAX_LOG_LOSS = -math.log(1e-15)
 
 
 class Question(NamedTuple):
@@ -86,6 +89,14 @@ class _Block:
         sums = [np.bincount(cells, amount, n_nodes * width * N_BINS) for amount in amounts]
         return np.stack([own.reshape(n_nodes, -1) for own in sums], axis=1, dtype=np.float64)
 
+    def losses(self, model: int, trees: np.ndarray, held_out: int, n_rows: int) -> np.ndarray:
+        """After each tree: the summed log loss, squared error and rows, seen and held out."""
+        margins = Forest(trees).staged_margins(self._values, self._margins[:, model])
+        log_loss = np.minimum(np.logaddexp(0, (1 - 2 * self.outcome) * margins), _MAX_LOG_LOSS)
+        amounts = [log_loss, np.square(chances(margins) - self.outcome), np.ones_like(margins)]
+        sides = np.column_stack([self.fold != held_out, self.fold == held_out])
+        return _summable(np.stack(amounts, axis=1), n_rows * _MAX_LOG_LOSS) @ sides
+
 
 @dataclass(frozen=True)
 class BinnedRows:
@@ -124,6 +135,24 @@ class BinnedRows:
 
         self.table.replace(self.table.rows.mapInArrow(updated, _SCHEMA))
 
+    def staged_losses(
+        self, watched: Mapping[int, tuple[np.ndarray, int]]
+    ) -> dict[int, list[Losses]]:
+        """Given some models' recent trees and held-out folds: their losses after each such tree."""
+        binning, n_rows = self.binning, self.n_rows
+
+        def measure(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            block = _Block(batch, binning)
+            for model, (trees, fold) in watched.items():
+                yield model, block.losses(model, trees, fold, n_rows)
+
+        def means(sums: np.ndarray) -> Losses:
+            return Losses(*(sums[:2] / np.where(sums[2] > 0, sums[2], np.nan)).ravel().tolist())
+
+        n_trees = sum(np.count_nonzero(trees["node"] == 1) for trees, _ in watched.values())
+        totals = sum_arrays(self.table.rows, measure, n_trees * 3 * 2, self.table.tasks)
+        return {model: list(map(means, own.reshape(-1, 3, 2))) for model, own in totals.items()}
+
     def brier_scores(self, recent_trees: Sequence[np.ndarray], folds: Sequence[int]) -> list[float]:
         """Each model's unweighted Brier score on the rows of one fold; NaN if that has none."""
         binning, n_rows = self.binning, self.n_rows

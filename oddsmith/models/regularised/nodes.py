@@ -25,14 +25,17 @@ NODE = np.dtype([
 _WALKS_AT_ONCE = 2**17
 
 
+def left_children(nodes: np.ndarray) -> np.ndarray:
+    """The index of each split's left child. The right one follows it."""
+    # Every earlier split has put two nodes in front of this one's children, every root one.
+    return 2 * (np.cumsum(nodes["feature"] != LEAF) - 1) + np.cumsum(nodes["node"] == 1)
+
+
 class Forest:
     """Some trees, ready to be walked. Rows are a matrix of feature values, NaN where missing."""
 
     def __init__(self, nodes: np.ndarray):
-        is_root, is_split = nodes["node"] == 1, nodes["feature"] != LEAF
-        self._roots = np.flatnonzero(is_root)
-        # Every earlier split has put two nodes in front of this one's children, every root one.
-        self._left_child = 2 * (np.cumsum(is_split) - 1) + np.cumsum(is_root)
+        self._roots, self._left_child = np.flatnonzero(nodes["node"] == 1), left_children(nodes)
         self._feature, self._threshold, self._missing_left, self._leaf_value = (
             nodes[name].copy() for name in ("feature", "threshold", "missing_left", "leaf_value")
         )
@@ -56,6 +59,10 @@ class Forest:
                 total += self._leaf_value[leaves]
         return total
 
+    def staged_margins(self, values: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """For each tree and row, the margin once that tree has been added."""
+        return np.cumsum(np.vstack([start, self._leaf_value[self.leaves(values)]]), axis=0)[1:]
+
 
 def chances(margins: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""

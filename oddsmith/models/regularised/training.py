@@ -1,12 +1,13 @@
 """Training any number of models on the same rows, one level of a tree per shared scan.
 
 The fits of a cross-validated search therefore take no more scans than the longest of them alone.
-Only histograms leave the executors.
+Only histograms leave the executors, and for early stopping a few sums per tree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,10 @@ from oddsmith.models.dataset import SEED
 from oddsmith.models.logistic_fits import NO_FOLD
 from oddsmith.models.regularised.binning import N_BINS, Binning
 from oddsmith.models.regularised.growth import SUMS, Grower, TreeSettings
-from oddsmith.models.regularised.histograms import Question, binned_rows
+from oddsmith.models.regularised.histograms import BinnedRows, Question, binned_rows
 from oddsmith.models.regularised.model import RegularisedTrees
 from oddsmith.models.regularised.nodes import NODE
+from oddsmith.models.regularised.stopping import LearningCurve
 from oddsmith.operators.frames import derive
 
 # All histograms of one scan. A level with more nodes than fit takes several scans.
@@ -29,17 +31,26 @@ TREES_PER_CHECKPOINT = 12
 
 
 class TreeFit(NamedTuple):
-    """A model to train, and the fold that it must not see."""
+    """A model to train, and the fold that it must not see.
+
+    With a ``patience``, training ends once so many trees in a row have not lowered the log loss on
+    that fold, and the model keeps its trees up to the best one.
+    """
 
     settings: TreeSettings
     held_out: int = NO_FOLD
+    patience: int | None = None
 
 
 class FittedTrees(NamedTuple):
-    """A trained model and its Brier score on the held-out fold, NaN without one."""
+    """A trained model and its Brier score on the held-out fold, NaN without one.
+
+    Only a fit with a patience has a ``curve``.
+    """
 
     model: RegularisedTrees
     held_out_brier: float
+    curve: LearningCurve | None
 
 
 def fit_regularised_trees(
@@ -70,23 +81,43 @@ def fit_trees_together(
     models = [_Progress(fit, binning, seed) for fit in fits]
     nodes_per_scan = MAX_HISTOGRAM_BYTES // (8 * len(SUMS) * len(features) * N_BINS)
     with binned_rows(rows, features, binning, len(fits), key) as binned:
-        while growing := {at: model for at, model in enumerate(models) if not model.grower.is_done}:
+        while growing := {at: model for at, model in enumerate(models) if not model.is_done}:
             if max(model.n_recent for model in growing.values()) >= TREES_PER_CHECKPOINT:
+                _extend_curves(binned, models)
                 binned.add_trees([model.hand_over() for model in models])
+                continue
             allowance = max(1, nodes_per_scan // len(growing))
             questions = {at: model.question(allowance) for at, model in growing.items()}
             for at, histograms in binned.histograms(questions).items():
                 models[at].grower.advance(histograms)
+        _extend_curves(binned, models)
         recent = [model.recent_trees() for model in models]
         briers = binned.brier_scores(recent, [fit.held_out for fit in fits])
-    return [FittedTrees(model.result(features), brier) for model, brier in zip(models, briers)]
+    return [model.result(features, brier) for model, brier in zip(models, briers)]
+
+
+def _extend_curves(binned: BinnedRows, models: Sequence[_Progress]) -> None:
+    """Measure the recent trees of all models that may stop early, in one scan."""
+    watched = {
+        at: (model.recent_trees(), model.fit.held_out)
+        for at, model in enumerate(models)
+        if model.curve and model.n_recent
+    }
+    if watched:
+        for at, losses in binned.staged_losses(watched).items():
+            models[at].curve.extend(losses)
 
 
 class _Progress:
     """A growing model, and how many of its trees the stored margins already hold."""
 
     def __init__(self, fit: TreeFit, binning: Binning, seed: int):
-        self.grower, self._fit, self._n_stored = Grower(fit.settings, binning, seed), fit, 0
+        self.grower, self.fit, self._n_stored = Grower(fit.settings, binning, seed), fit, 0
+        self.curve = None if fit.patience is None else LearningCurve(fit.patience)
+
+    @property
+    def is_done(self) -> bool:
+        return self.grower.is_done or bool(self.curve and self.curve.has_stalled)
 
     @property
     def n_recent(self) -> int:
@@ -100,18 +131,22 @@ class _Progress:
         return recent
 
     def question(self, max_nodes: int) -> Question:
-        grower, settings = self.grower, self._fit.settings
+        grower, settings = self.grower, self.fit.settings
         return Question(
             recent_trees=self.recent_trees(),
             tree=grower.tree,
             nodes=grower.waiting[:max_nodes],
             features=grower.features,
-            held_out=self._fit.held_out,
+            held_out=self.fit.held_out,
             row_salt=grower.row_salt,
             subsample=settings.subsample,
             positive_weight=settings.positive_weight,
         )
 
-    def result(self, features: Sequence[str]) -> RegularisedTrees:
-        nodes = np.concatenate(self.grower.trees)
-        return RegularisedTrees(nodes, self._fit.settings, tuple(features))
+    def result(self, features: Sequence[str], brier_of_all_trees: float) -> FittedTrees:
+        trees, brier = self.grower.trees, brier_of_all_trees
+        if self.curve:
+            trees, brier = trees[: self.curve.best_tree], self.curve.best.held_out_brier
+        settings = replace(self.fit.settings, n_trees=len(trees))
+        model = RegularisedTrees(np.concatenate(trees), settings, tuple(features))
+        return FittedTrees(model, brier, self.curve)

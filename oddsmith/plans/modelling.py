@@ -12,9 +12,16 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.evaluation import attribution
 from oddsmith.evaluation.forecasts import BY_MODEL, scored
 from oddsmith.features.catalog import FEATURE_NAMES
-from oddsmith.features.snapshots import labelled_snapshots, training_dataset
+from oddsmith.features.snapshots import (
+    SNAPSHOT_KEY,
+    labelled_snapshots,
+    open_market_features,
+    parse_features,
+    training_dataset,
+)
 from oddsmith.functions.numbers import denoise, double
 from oddsmith.jobs import experiments, training, tree_training
 from oddsmith.jobs.training import BOOSTED, LOGISTIC, TrainingData
@@ -25,8 +32,9 @@ from oddsmith.models.dataset import SEED, Classifier, with_probability
 from oddsmith.models.isotonic import isotonic_map
 from oddsmith.models.logistic import fit_logistic, fit_logistic_by_fold, fit_tuned_logistic
 from oddsmith.models.regularised.growth import TreeSettings
-from oddsmith.models.regularised.model import NODE_SCHEMA
+from oddsmith.models.regularised.model import NODE_SCHEMA, RegularisedTrees
 from oddsmith.models.regularised.search import adaptive_budget
+from oddsmith.models.regularised.training import fit_regularised_trees
 from oddsmith.models.scaling import fit_scaling
 from oddsmith.operators.frames import local_frame, project
 from oddsmith.sources.tables import Tables
@@ -160,6 +168,67 @@ def train_regularised_trees(
     return model.node_table(spark)
 
 
+def early_stopped_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings | None = None,
+    patience: int = tree_training.PATIENCE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Add regularised trees while held-out markets gain; save the best and list the losses by tree.
+
+    Training ends after ``patience`` trees without a gain, or at the settings' number of trees,
+    which is 1000 if no settings are given.
+    """
+    data = TrainingData.load(Tables(spark, data_dir), split=False)
+    if not data.is_enough:
+        return local_frame(spark, [], tree_training.CURVE_SCHEMA)
+    workspace = Workspace(spark, output_dir)
+    return tree_training.train_until_stalled(data.rows, workspace, settings, patience, seed)
+
+
+def _trees_to_explain(
+    spark: SparkSession, data_dir: str, model_dir: str | None
+) -> RegularisedTrees | None:
+    if model_dir is None:
+        data = TrainingData.load(Tables(spark, data_dir), split=False)
+        return fit_regularised_trees(data.rows) if data.is_enough else None
+    if not RegularisedTrees.is_saved_at(model_dir):
+        raise ValueError(f"Only regularised trees can be explained, and {model_dir} holds none.")
+    return RegularisedTrees.load(model_dir)
+
+
+def explain_forecasts(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Split each unresolved market's latest forecast into the Shapley values of its features.
+
+    ``model_dir`` holds saved regularised trees; without it they are fitted on all labelled rows.
+    """
+    tables, model = Tables(spark, data_dir), _trees_to_explain(spark, data_dir, model_dir)
+    if model is None:
+        schema = f"market_id string, snapshot_date date, {attribution.EXPLANATION_SCHEMA}"
+        return local_frame(spark, [], schema)
+    rows = open_market_features(tables["feature_store"], tables["markets"])
+    return attribution.explain_rows(rows, model, SNAPSHOT_KEY)
+
+
+def monthly_feature_attribution(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Rank features by how far they move the forecasts of all snapshots, month by month.
+
+    ``model_dir`` holds saved regularised trees; without it they are fitted on all labelled rows.
+    """
+    model = _trees_to_explain(spark, data_dir, model_dir)
+    if model is None:
+        return local_frame(spark, [], f"month date, {attribution.ATTRIBUTION_SCHEMA}")
+    rows = parse_features(Tables(spark, data_dir)["feature_store"], "snapshot_date")
+    by_month = project(rows, "*", month="trunc(snapshot_date, 'MONTH')")
+    return attribution.attribution(by_month, model, ["month"])
+
+
 def adaptive_tree_search(
     spark: SparkSession,
     data_dir: str,
