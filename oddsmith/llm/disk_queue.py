@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Buffer, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyarrow import fs
 
-from oddsmith.llm.arrays import runs
+# About what Python needs to keep track of one piece of a page.
+_PIECE_OVERHEAD = 256
 
 
 @dataclass(eq=False, slots=True)
 class Page:
-    """Some bytes: in memory while ``data`` is set, otherwise in a file."""
+    """Some bytes: in memory while it has ``pieces``, otherwise in a file."""
 
-    data: bytearray | None
+    pieces: list[Buffer]
     size: int
     file: str = ""
     offset: int = 0
@@ -39,25 +40,25 @@ class Spill:
         self._unread: Counter[str] = Counter()
         self._system: fs.FileSystem | None = None
 
-    def keep(self, data: bytes, page: Page | None = None) -> Page:
-        """Hold ``data`` until it is taken, in a new page or at the end of one that is in memory."""
-        page = page or Page(bytearray(), 0)
-        page.data += data
+    def keep(self, data: Buffer, page: Page | None = None) -> Page:
+        """Hold ``data``, uncopied, in a new page or at the end of one that is in memory."""
+        page = page or Page([], 0)
+        page.pieces.append(data)
         page.size += len(data)
         self._resident[page] = None
-        self._resident_bytes += len(data)
+        self._resident_bytes += len(data) + _PIECE_OVERHEAD
         if self._resident_bytes > self._memory_bytes:
             self._flush()
         return page
 
-    def take(self, page: Page) -> bytes:
+    def take(self, page: Page) -> Buffer:
         """Hand a page's bytes back and forget them."""
-        if page.data is not None:
+        if pieces := page.pieces:
             del self._resident[page]
-            self._resident_bytes -= page.size
-            return page.data
+            self._resident_bytes -= page.size + len(pieces) * _PIECE_OVERHEAD
+            return pieces[0] if len(pieces) == 1 else bytearray().join(pieces)
         with self._system.open_input_file(page.file) as file:
-            data = file.read_at(page.size, page.offset)
+            data = bytearray(file.read_at(page.size, page.offset))
         self._unread[page.file] -= 1
         if not self._unread[page.file]:
             self._system.delete_file(page.file)
@@ -70,8 +71,8 @@ class Spill:
         with self._system.open_output_stream(path) as file:
             for page in self._resident:
                 page.file, page.offset = path, file.tell()
-                file.write(page.data)
-                page.data = None
+                file.write(b"".join(page.pieces))
+                page.pieces.clear()
         self._unread[path] = len(self._resident)
         self._resident, self._resident_bytes = {}, 0
         self.files_written += 1
@@ -89,12 +90,13 @@ class Tape:
         return self._rows
 
     def append(self, records: np.ndarray) -> None:
-        """Add records at the end. Small additions share a page, so that pages stay few."""
+        """Take records over, at the end. Small additions share a page, so that pages stay few."""
+        data = np.ascontiguousarray(records).view(np.uint8)
         last = self._pages[-1] if self._pages else None
-        if last and last.data and last.size < self._spill.chunk_rows * self._dtype.itemsize:
-            self._spill.keep(records.tobytes(), last)
+        if last and last.pieces and last.size < self._spill.chunk_rows * self._dtype.itemsize:
+            self._spill.keep(data, last)
         elif len(records):
-            self._pages.append(self._spill.keep(records.tobytes()))
+            self._pages.append(self._spill.keep(data))
         self._rows += len(records)
 
     def pop(self, rows: int, from_end: bool = False) -> np.ndarray:
@@ -103,14 +105,17 @@ class Tape:
         self._rows -= rows
         missing, pieces = rows * self._dtype.itemsize, []
         while missing:
-            data = self._spill.take(self._pages.pop() if from_end else self._pages.popleft())
+            page = self._pages.pop() if from_end else self._pages.popleft()
+            data = memoryview(self._spill.take(page))
             if len(data) > missing and from_end:
                 self._pages.append(self._spill.keep(data[:-missing]))
             elif len(data) > missing:
                 self._pages.appendleft(self._spill.keep(data[missing:]))
             pieces.append(data[-missing:] if from_end else data[:missing])
             missing -= len(pieces[-1])
-        records = np.frombuffer(bytearray().join(pieces[::-1] if from_end else pieces), self._dtype)
+        if len(pieces) != 1:
+            pieces = [bytearray().join(pieces[::-1] if from_end else pieces)]
+        records = np.frombuffer(pieces[0], self._dtype)
         return records.take(np.arange(rows)[::-1]) if from_end else records
 
 
@@ -127,11 +132,6 @@ class BucketQueue:
         self.bucket_count = 2 * (256 if splitters is None else len(splitters)) + 1
         self.buckets: dict[int, Tape] = defaultdict(lambda: Tape(spill, dtype))
 
-    @classmethod
-    def for_distinct_numbers(cls, spill: Spill, dtype: np.dtype, limit: int) -> BucketQueue:
-        """A queue for keys from 0 to ``limit`` of which none comes twice."""
-        return cls(spill, dtype, np.arange(0, limit + 1, spill.chunk_rows))
-
     def similar(self) -> BucketQueue:
         """An empty queue with the same buckets."""
         return BucketQueue(self.spill, self._dtype, self._splitters)
@@ -156,10 +156,10 @@ class BucketQueue:
     def push(self, records: np.ndarray) -> None:
         """Add records."""
         buckets = self.bucket_of(records["key"])
-        order = np.argsort(buckets, kind="stable")
-        buckets = buckets[order]
-        for start, length in zip(*runs(buckets)):
-            self.buckets[int(buckets[start])].append(records.take(order[start : start + length]))
+        order, counts = np.argsort(buckets, kind="stable"), np.bincount(buckets)
+        for bucket in np.flatnonzero(counts).tolist():
+            self.buckets[bucket].append(records.take(order[: counts[bucket]]))
+            order = order[counts[bucket] :]
 
     def drain(self) -> Iterator[np.ndarray]:
         """Remove all records, in chunks of ascending keys."""
@@ -169,6 +169,17 @@ class BucketQueue:
                 yield records.take(np.argsort(_narrowed(records["key"]), kind="stable"))
 
 
+class NumberQueue(BucketQueue):
+    """A queue for keys from 0 to ``limit`` of which none comes twice."""
+
+    def __init__(self, spill: Spill, dtype: np.dtype, limit: int):
+        super().__init__(spill, dtype, np.arange(0, limit + 1, spill.chunk_rows))
+
+    def bucket_of(self, keys: np.ndarray) -> np.ndarray:
+        """The bucket of each key, by division instead of a search."""
+        return 2 * (keys // self.spill.chunk_rows).astype(np.min_scalar_type(self.bucket_count))
+
+
 def _narrowed(keys: np.ndarray) -> np.ndarray:
     """Keys in the same order. NumPy sorts those of up to 16 bits in linear time."""
     if keys.dtype.kind not in "iu":

@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 
 from oddsmith.llm.arrays import ranges, runs, starts_run
-from oddsmith.llm.disk_queue import BucketQueue, Page, Spill, Tape
+from oddsmith.llm.disk_queue import BucketQueue, NumberQueue, Page, Spill, Tape
 
 _FALLING, _RISING, _VALLEY = range(3)
 _NUMBERED = np.dtype([("key", np.int64), ("value", np.int64)])
@@ -52,14 +52,16 @@ class _Text(NamedTuple):
 
     def tuple_type(self) -> np.dtype:
         """A suffix: its first symbol, how often that repeats, and ``left`` symbols before it."""
-        return np.dtype([
+        fields = [
             ("position", np.int64),
             ("key", self.symbol),
             ("before", self.symbol, (self.stride,)),
             ("left", self.symbol),
             ("common", np.int16),
             ("run", np.int16),
-        ])
+        ]
+        # Its size must be a whole number of symbols, for which only 64-bit ones need padding.
+        return np.dtype(fields, align=self.symbol.itemsize == 8)
 
 
 def _sorted_suffixes(text: _Text, depth: int, spill: Spill) -> Iterator[np.ndarray]:
@@ -146,7 +148,7 @@ def _sample_keys(text: _Text, spill: Spill) -> tuple[BucketQueue, int, list[Page
 def _sample_ranks(text: _Text, spill: Spill) -> Tape:
     """The rank of every sample that is not a string end, in text order."""
     by_key, count, layouts = _sample_keys(text, spill)
-    by_index = BucketQueue.for_distinct_numbers(spill, _NUMBERED, count)
+    by_index = NumberQueue(spill, _NUMBERED, count)
     last_names, last_key = [0], None
     for records in by_key.drain():
         is_new = starts_run(records["key"]) | records["ends"]
@@ -169,7 +171,7 @@ def _sample_ranks(text: _Text, spill: Spill) -> Tape:
         pages.append(spill.keep(page.tobytes()))
         length += len(page)
     reduced = _Text(pages, symbol, stride=3, splitters=np.unique(last_names).astype(symbol))
-    by_position = BucketQueue.for_distinct_numbers(spill, _NUMBERED, length)
+    by_position = NumberQueue(spill, _NUMBERED, length)
     for suffixes in _sorted_suffixes(reduced, 0, spill):
         by_position.push(_numbered(suffixes["position"], count - np.arange(len(suffixes))))
         count -= len(suffixes)
@@ -180,41 +182,61 @@ def _sorted_samples(
     text: _Text, depth: int, spill: Spill
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Tuples and kinds of all samples, ascending. String ends come first, in text order."""
-    ranks = _sample_ranks(text, spill)
+    ranks, tuple_type = _sample_ranks(text, spill), text.tuple_type()
     dtype = np.dtype([
         ("key", np.int64),
-        ("suffix", text.tuple_type()),
+        ("suffix", f"V{tuple_type.itemsize}"),
         ("kind", np.uint8),
-        ("prefix", np.uint8, (depth + 1,)),
+        ("prefix", f"V{depth + 1}"),
     ])
-    by_rank, base = BucketQueue.for_distinct_numbers(spill, dtype, len(ranks)), 0
+    by_rank, base = NumberQueue(spill, dtype, len(ranks)), 0
     while text.pages:
         symbols = np.frombuffer(spill.take(text.pages.popleft()), text.symbol)
         places, kinds = _samples(symbols, text.stride)
-        previous = np.roll(places, 1)
-        records = np.zeros(len(places), dtype)
-        suffixes, records["kind"] = records["suffix"], kinds[places]
+        previous, suffixes = np.roll(places, 1), np.zeros(len(places), tuple_type)
         suffixes["position"], suffixes["key"] = base + places, symbols[places]
         suffixes["before"] = _windows(symbols, previous, text.stride)
         suffixes["left"] = (places - previous) * (symbols[previous] > 0)
+        base, is_end = base + len(symbols), suffixes["key"] == 0
+        yield suffixes.compress(is_end), kinds[places[is_end]]
+
+        suffixes, places, ends = suffixes.compress(~is_end), places[~is_end], places[is_end]
+        records = np.empty(len(places), dtype)
         if depth:
-            records["prefix"][:, :depth] = _windows(symbols, places, depth)
-        is_end = suffixes["key"] == 0
-        records["key"][~is_end] = ranks.pop(int((~is_end).sum()))
-        by_rank.push(records.compress(~is_end))
-        base += len(symbols)
-        yield suffixes[is_end], records["kind"][is_end]
-
-    last_prefix = np.zeros((1, depth + 1), np.uint8)
+            # No prefix goes beyond its string, whatever a comparison with the neighbour finds.
+            suffixes["common"] = np.minimum(ends[np.cumsum(is_end)[~is_end]] - places, depth)
+            suffixes["run"] = _run_lengths(symbols, places, depth)
+            records["prefix"] = _windows(symbols, places, depth + 1).view(dtype["prefix"])[:, 0]
+        records["key"], records["kind"] = ranks.pop(len(places)), kinds[places]
+        records["suffix"] = suffixes.view(dtype["suffix"])
+        by_rank.push(records)
+
+    last_prefix = np.zeros(depth + 1, np.uint8)
     for records in by_rank.drain():
-        suffixes, valleys = records["suffix"].copy(), np.flatnonzero(records["kind"] == _VALLEY)
-        if depth and len(valleys):
-            prefixes = records["prefix"][valleys]
-            differs = prefixes != np.concatenate([last_prefix, prefixes[:-1]])
-            suffixes["common"][valleys] = (differs | (prefixes == 0)).argmax(axis=1)
-            suffixes["run"][valleys] = (prefixes != prefixes[:, :1]).argmax(axis=1)
-            last_prefix = prefixes[-1:]
-        yield suffixes, records["kind"]
+        suffixes, kinds = records["suffix"].copy().view(tuple_type), records["kind"].copy()
+        if depth and len(valleys := np.flatnonzero(kinds == _VALLEY)):
+            prefixes = records["prefix"][valleys].view(np.uint8).reshape(-1, depth + 1)
+            shared = _shared_with_previous(prefixes, last_prefix)
+            suffixes["common"][valleys] = np.minimum(suffixes["common"][valleys], shared)
+            last_prefix = prefixes[-1]
+        yield suffixes, kinds
+
+
+def _run_lengths(symbols: np.ndarray, places: np.ndarray, limit: int) -> np.ndarray:
+    """How often the symbol at each place repeats from there on. No place is a string's end."""
+    lengths, repeats = np.ones(len(places), np.int16), symbols[1:] == symbols[:-1]
+    longer, last = np.flatnonzero(repeats[places]), np.flatnonzero(repeats[:-1] > repeats[1:]) + 1
+    starts = places[longer]
+    lengths[longer] = np.minimum(last[np.searchsorted(last, starts)] - starts + 1, limit)
+    return lengths
+
+
+def _shared_with_previous(prefixes: np.ndarray, before_first: np.ndarray) -> np.ndarray:
+    """How many bytes each row shares with the one above it, not counting the last column."""
+    differs = np.empty(prefixes.shape, bool)
+    np.not_equal(prefixes[1:], prefixes[:-1], out=differs[1:])
+    differs[0], differs[:, -1] = prefixes[0] != before_first, True
+    return differs.argmax(axis=1)
 
 
 class _Sweep:
@@ -232,16 +254,15 @@ class _Sweep:
 
     def _inducers(self, suffixes: np.ndarray, is_seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows whose predecessor belongs to this sweep, and those predecessors."""
-        keys, left = suffixes["key"].copy(), suffixes["left"].astype(np.int64)
-        earlier = suffixes["before"][np.arange(len(suffixes)), left - 1]
+        keys, left = suffixes["key"].copy(), suffixes["left"].copy()
+        earlier = _preceding_symbols(suffixes, left)
         ahead = earlier < keys if self._downward else earlier > keys
         rows = np.flatnonzero((left > 0) & (ahead | ((earlier == keys) & ~is_seed)))
         if self._prefixes:
             rows = rows[np.argsort(earlier[rows], kind="stable")]
         induced = suffixes.take(rows)
         induced["position"] -= 1
-        induced["left"] -= 1
-        induced["key"] = earlier[rows]
+        induced["key"], induced["left"] = earlier.take(rows), left.take(rows) - 1
         return rows, induced
 
     def _one_symbol(self, bucket: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -297,6 +318,13 @@ class _Sweep:
         yield suffixes, is_seed
 
 
+def _preceding_symbols(suffixes: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The last of the ``left`` symbols that each tuple carries; anything where it has none."""
+    first = suffixes.dtype.fields["before"][1] // left.itemsize
+    step = suffixes.itemsize // left.itemsize
+    return suffixes.view(left.dtype).take(np.arange(first - 1, step * len(left), step) + left)
+
+
 def _refill(suffixes: np.ndarray, rows: np.ndarray, refills: np.ndarray) -> None:
     whole = f"V{suffixes.dtype['before'].itemsize}"
     suffixes["before"].view(whole)[:, 0][rows] = refills["before"].view(whole)[:, 0]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from oddsmith.llm.arrays import GOLDEN, offsets_of, runs, starts_run, window_minima
 from oddsmith.llm.batches import PORTION_BYTES, as_arrays, as_bytes, numbers, small_batches
 from oddsmith.llm.corpus import identified_texts, text_bytes
-from oddsmith.llm.disk_queue import BucketQueue, Spill
+from oddsmith.llm.disk_queue import NumberQueue, Spill
 from oddsmith.llm.induced_sorting import sort_suffixes
 from oddsmith.llm.recurring_keys import Occurrences, recurring_keys
 from oddsmith.llm.scratch import Scratch
@@ -192,7 +192,7 @@ def _firsts_in_shard(
     yield pa.record_batch({"doc_id": doc_ids, "start": starts, "end": starts + sizes - length + 1})
 
     offsets = offsets_of(sizes + 1)
-    by_position = BucketQueue.for_distinct_numbers(spill, _POSITION, offsets[-1])
+    by_position = NumberQueue(spill, _POSITION, offsets[-1])
     for positions in _later_occurrences(suffixes, length):
         by_position.push(positions.view(_POSITION))
     for records in by_position.drain():

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oddsmith.llm.disk_queue import BucketQueue, Spill, Tape
+from oddsmith.llm.disk_queue import BucketQueue, NumberQueue, Spill, Tape
 from oddsmith.llm.induced_sorting import sort_suffixes
 
 
@@ -104,3 +104,14 @@ def test_the_queue_keeps_equal_keys_in_order_of_arrival(tmp_path):
     for part in np.array_split(records, 7):
         queue.push(part)
     assert np.concatenate(list(queue.drain())).tolist() == sorted(records.tolist())
+
+
+@pytest.mark.parametrize("limit", [0, 16, 2047, 2048])
+def test_distinct_numbers_leave_in_order_and_in_bounded_chunks(tmp_path, limit):
+    dtype, spill = np.dtype([("key", np.int64)]), Spill(str(tmp_path), 4096)
+    queue = NumberQueue(spill, dtype, limit)
+    for part in np.array_split(np.random.default_rng(0).permutation(limit + 1), 3):
+        queue.push(part.view(dtype))
+    chunks = list(queue.drain())
+    assert np.concatenate(chunks)["key"].tolist() == list(range(limit + 1))
+    assert max(map(len, chunks)) <= spill.chunk_rows
