@@ -7,7 +7,7 @@ and only one row per cluster leaves the executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +55,7 @@ def cluster_embeddings(
     rounds: int,
     scale: float = 64,
     seed: int = 1,
+    start: Sequence[Sequence[int]] | None = None,
 ) -> Clustering:
     """Cluster the rows (``vec_id``, ``embedding``), each component taken as floor(scale * x).
 
@@ -62,6 +63,9 @@ def cluster_embeddings(
     round assigns every vector to its nearest centroid and moves each to the rounded-down mean of
     its vectors, if it has any. A last assignment follows.
 
+    With ``start``, the centroids of an earlier result at the same scale, the rounds go on from
+    there. With no rounds, that places new vectors in the clusters that exist.
+
     Odd rows: an embedding that is null, has another length, or has a null or non-finite component
     is left out. Every other row counts, repeated or not; one without an id comes last as a start.
     The smaller cluster number wins a tie. With fewer vectors than clusters there is one for each,
@@ -71,19 +75,22 @@ def cluster_embeddings(
     if not 1 <= n_clusters * dimensions <= MAX_CENTROID_VALUES or rounds < 0 or dimensions < 1:
         raise ValueError(f"Clusters times dimensions must be 1 to {MAX_CENTROID_VALUES}.")
     spark, usable = embeddings.sparkSession, _usable(embeddings, dimensions)
-    draw = F.expr(f"sha2(concat('{int(seed)}:', vec_id), 256)").asc_nulls_last()
-    seeds = usable.orderBy(draw, "embedding").limit(n_clusters).collect()
-    if not seeds:
+    if start is None:
+        centroids = _quantised(_drawn(usable, n_clusters, seed).reshape(-1, dimensions), scale)
+    elif np.shape(start) == (n_clusters, dimensions):
+        centroids = _quantised(np.array(start, float), scale=1)
+    else:
+        raise ValueError(f"start must be {n_clusters} centroids of {dimensions} components.")
+    if not len(centroids):
         empty = (local_frame(spark, [], schema) for schema in (_ASSIGNMENT_SCHEMA, _CLUSTER_SCHEMA))
         return Clustering(*empty, inertia=0, scanned=[])
 
-    centroids = _quantised(np.array([row.embedding for row in seeds]), scale)
     sums, scanned = np.zeros_like(centroids), []
     with WorkingTable(_first_pass(usable, centroids, scale)) as state:
         for finished in range(1, rounds + 1):
             census, changes = run_concurrently(
                 spark,
-                lambda: _census(state.rows, len(seeds)),
+                lambda: _census(state.rows, len(sums)),
                 lambda: _changes_of_sums(state.rows, sums.shape),
             )
             sums += changes
@@ -94,11 +101,11 @@ def cluster_embeddings(
             state.replace(moved if finished < rounds else moved.drop("bounds", "vector"))
         census, assignments = run_concurrently(
             spark,
-            lambda: _census(state.rows, len(seeds)),
+            lambda: _census(state.rows, len(sums)),
             lambda: materialize(state.rows.select("vec_id", "cluster", "distance")),
         )
     columns = (column.tolist() for column in (centroids, census["size"], census["inertia"]))
-    clusters = local_frame(spark, zip(range(len(seeds)), *columns), _CLUSTER_SCHEMA)
+    clusters = local_frame(spark, zip(range(len(sums)), *columns), _CLUSTER_SCHEMA)
     inertia = sum(census["inertia"].tolist())
     return Clustering(assignments, clusters, inertia, [*scanned, int(census["scanned"].sum())])
 
@@ -113,6 +120,12 @@ def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
+def _drawn(usable: DataFrame, count: int, seed: int) -> np.ndarray:
+    draw = F.expr(f"sha2(concat('{int(seed)}:', vec_id), 256)").asc_nulls_last()
+    rows = usable.orderBy(draw, "embedding").limit(count).collect()
+    return np.array([row.embedding for row in rows])
+
+
 def _quantised(embeddings: np.ndarray, scale: float) -> np.ndarray:
     vectors = np.floor(embeddings * scale)
     if not (squared_lengths(vectors) < _MAX_SQUARED_LENGTH).all():

@@ -52,7 +52,7 @@ class Discriminant:
     def __init__(self, by_class: np.ndarray, shrinkage: Shrinkage):
         if not (0 <= shrinkage.pooling <= 1 and 0 < shrinkage.diagonal <= 1):
             raise ValueError("Shrinkage lies between 0 and 1, and that to the diagonal above 0.")
-        self.shrinkage, counts = shrinkage, by_class[:, 0, 0]
+        self.by_class, self.shrinkage, counts = by_class, shrinkage, by_class[:, 0, 0]
         averages, priors = by_class / counts[:, None, None], counts / counts.sum()
         means = averages[:, 0, 1:]
         covariances = averages[:, 1:, 1:] - means[:, :, None] * means[:, None, :]

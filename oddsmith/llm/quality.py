@@ -16,7 +16,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.llm.batches import numbers, text_portions
@@ -27,6 +27,7 @@ from oddsmith.llm.scratch import Scratch
 from oddsmith.operators.frames import project, summarise
 from oddsmith.operators.joins import join_lookup
 from oddsmith.operators.summing import as_lists, as_matrix, sum_arrays
+from oddsmith.sources.versions import Versions, read_document, write_document
 
 FOLDS = 5
 SHRINKAGES = tuple(map(Shrinkage._make, product((0.0, 0.1, 0.4, 0.8), (0.01, 0.1, 0.4))))
@@ -71,6 +72,25 @@ class QualityModel:
 
         return described.select("doc_id", quality_score("statistics").alias("score"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model, to score corpora that have no labels. It holds sums, never a text."""
+        document = {"statistics": FEATURE_NAMES, "base_rate": self.base_rate, "slope": self.slope}
+        if fitted := self.discriminant:
+            document |= {"moments": fitted.by_class.tolist(), "shrinkage": fitted.shrinkage}
+        with Versions(spark, path).publish() as folder:
+            write_document(spark, folder, "model.json", document)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that was saved last at ``path``. Its covariances are factored once, here."""
+        saved = read_document(spark, Versions(spark, path).current_folder(), "model.json")
+        if saved["statistics"] != list(FEATURE_NAMES):
+            raise ValueError(f"The model at {path} was trained on other statistics.")
+        if "moments" not in saved:
+            return cls(saved["base_rate"])
+        fitted = Discriminant(np.array(saved["moments"]), Shrinkage(*saved["shrinkage"]))
+        return cls(saved["base_rate"], fitted, saved["slope"])
+
 
 def train_quality_model(
     described: DataFrame, labels: DataFrame, shrinkages: Sequence[Shrinkage] = SHRINKAGES

@@ -100,3 +100,17 @@ def test_no_vectors_give_no_clusters_and_an_overlong_one_an_error(spark):
     assert (found.assignments.count(), found.clusters.count(), found.inertia) == (0, 0, 0)
     with pytest.raises(OverflowError, match="smaller scale"):
         cluster_embeddings(table, 4, 2, 3)
+
+
+def test_clustering_goes_on_from_earlier_centroids(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(200, 3)).tolist()))
+    table = local_frame(spark, rows, "vec_id bigint, embedding array<double>")
+    (placed, start), (continued, _) = (plain_k_means(rows, 4, rounds) for rounds in (2, 3))
+    resumed = cluster_embeddings(table, 4, 3, rounds=1, start=start)
+    assert sorted(map(tuple, resumed.assignments.collect())) == continued
+    for count in (2, 0):
+        some = cluster_embeddings(table.where(f"vec_id < {count}"), 4, 3, rounds=0, start=start)
+        assert sorted(map(tuple, some.assignments.collect())) == placed[:count]
+        assert [cluster.centroid for cluster in some.clusters.collect()] == start
+    with pytest.raises(ValueError, match="4 centroids"):
+        cluster_embeddings(table, 4, 3, rounds=0, start=start[:3])

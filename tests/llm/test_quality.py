@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from oddsmith.llm.discriminant import MIN_DEVIATION, Discriminant, Shrinkage, moments
-from oddsmith.llm.quality import describe, train_quality_model
+from oddsmith.llm.quality import QualityModel, describe, train_quality_model
 from oddsmith.llm.quality_features import FEATURE_NAMES, document_statistics
 from oddsmith.operators.frames import local_frame
 from tests.llm.corpora import by_id, documents, odd_table, prose, repetitive_texts
@@ -122,3 +122,13 @@ def test_hardly_any_labels(spark, labels, expected):
     model = train_quality_model(described, local_frame(spark, labels, LABELS))
     found = [score for _, score in sorted(model.score(described).collect())]
     assert found == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    (texts, labels), path = labelled_texts(60), str(tmp_path)
+    described = describe(documents(spark, texts))
+    fitted = train_quality_model(described, local_frame(spark, labels.items(), LABELS))
+    for model in (fitted, QualityModel(0.25)):
+        model.save(spark, path)
+        reloaded = QualityModel.load(spark, path).score(described)
+        assert by_id(reloaded, "score") == by_id(model.score(described), "score")
