@@ -45,6 +45,9 @@ class _Gaussian:
         mahalanobis = np.square((rows - self.mean) @ self.whitening.T).sum(axis=1)
         return self.log_weight - mahalanobis / 2
 
+    def gradient(self, rows: np.ndarray) -> np.ndarray:
+        return (self.mean - rows) @ self.whitening.T @ self.whitening
+
 
 class Discriminant:
     """Two Gaussians, given the moments of class 0 and of class 1. Both need at least one row."""
@@ -65,3 +68,12 @@ class Discriminant:
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
         """The log-odds of class 1 for each row."""
         return self._classes[1].log_density(rows) - self._classes[0].log_density(rows)
+
+    def contributions(self, rows: np.ndarray) -> np.ndarray:
+        """The Shapley value of each column in a row's log-odds, against the mean of class 1.
+
+        For a quadratic function, that is the column's gap times the slope halfway along the gaps.
+        """
+        other, own = self._classes
+        halfway = (rows + own.mean) / 2
+        return (rows - own.mean) * (own.gradient(halfway) - other.gradient(halfway))

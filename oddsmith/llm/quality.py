@@ -72,6 +72,29 @@ class QualityModel:
 
         return described.select("doc_id", quality_score("statistics").alias("score"))
 
+    def explain(self, described: DataFrame) -> DataFrame:
+        """For rows from ``describe``: ``doc_id`` and the ``reasons`` for its score, worst first.
+
+        Each is a ``statistic`` and its ``contribution``. Together they are what the text's undamped
+        log-odds differ by from those of an average good text. Nothing is shuffled.
+
+        Odd rows are treated as in ``score``. Tied reasons are ordered by name. A model that had
+        nothing to learn gives no reasons.
+        """
+        if self.discriminant is None:
+            reason = "struct<contribution: double, statistic: string>"
+            return project(described, "doc_id", reasons=f"CAST(array() AS array<{reason}>)")
+
+        @F.arrow_udf("array<double>")
+        def quality_contributions(statistics: pa.Array) -> pa.Array:
+            return as_lists(self.discriminant.contributions(as_matrix(statistics, _WIDTH)))
+
+        named = F.arrays_zip(
+            quality_contributions("statistics").alias("contribution"),
+            F.lit(list(FEATURE_NAMES)).alias("statistic"),
+        )
+        return described.select("doc_id", F.sort_array(named).alias("reasons"))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the model, to score corpora that have no labels. It holds sums, never a text."""
         document = {"statistics": FEATURE_NAMES, "base_rate": self.base_rate, "slope": self.slope}
@@ -104,7 +127,8 @@ def train_quality_model(
     several labels is good only if all say so. Without both classes, every text scores the share of
     good rows, or one half if there are no labels at all.
     """
-    known = labels.where("doc_id IS NOT NULL AND int(quality) IN (0, 1)")
+    numeric = project(labels, "doc_id", quality="try_cast(quality AS double)")
+    known = numeric.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     with Scratch(described.sparkSession) as scratch:
         per_document = scratch.table(summarise(known, ["doc_id"], label="min(int(quality))"))
         labelled = join_lookup(described.select("doc_id", "statistics"), per_document, ["doc_id"])

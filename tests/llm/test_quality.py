@@ -1,7 +1,9 @@
 """The quality discriminant against textbook formulas. All texts and labels are made up."""
 
+import math
 import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -132,3 +134,39 @@ def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
         model.save(spark, path)
         reloaded = QualityModel.load(spark, path).score(described)
         assert by_id(reloaded, "score") == by_id(model.score(described), "score")
+
+
+def test_labels_between_and_beyond_the_classes_are_ignored(spark):
+    described = describe(documents(spark, dict.fromkeys(range(4), "Some plain words.")))
+    labels = enumerate([1.0, 0.7, math.nan, 1e30])
+    known = local_frame(spark, labels, "doc_id bigint, quality double")
+    assert train_quality_model(described, known) == QualityModel(1.0)
+
+
+def test_contributions_are_the_mean_gains_over_all_orders_of_the_columns():
+    rng = np.random.default_rng(6)
+    classes = [rng.normal(mean, 1, (50, 4)) @ rng.normal(size=(4, 4)) for mean in (1, 0)]
+    model = Discriminant(np.array(list(map(moments, classes))), Shrinkage(0.1, 0.1))
+    cases, gains = rng.normal(size=(5, 4)), np.zeros((5, 4))
+    for order in permutations(range(4)):
+        mixed = np.tile(classes[1].mean(axis=0), (5, 1))
+        for column in order:
+            before, mixed[:, column] = model.log_odds(mixed), cases[:, column]
+            gains[:, column] += model.log_odds(mixed) - before
+    np.testing.assert_allclose(model.contributions(cases), gains / math.factorial(4))
+
+
+def test_the_worst_reason_names_what_spoilt_a_text(spark):
+    texts, labels = labelled_texts(200)
+    known = local_frame(spark, labels.items(), LABELS)
+    odd = odd_table(spark, texts | {-1: None, -2: ""}).selectExpr("*", "0 AS reasons")
+    model = train_quality_model(described := describe(odd), known)
+    explained = model.explain(described).collect()
+    reasons = dict(explained)
+    assert len(explained) == odd.count() and len(reasons[-1]) == len(FEATURE_NAMES)
+    by_mark = {"#": {"symbol_share"}, "!!": {"capital_share", "sentence_mark_share"}}
+    for mark, faults in by_mark.items():
+        worst = {reasons[n][0].statistic for n in texts if mark in texts[n]}
+        assert worst and worst <= faults
+    assert not any(row.reasons for row in QualityModel(0.5).explain(described).collect())
+    assert not model.explain(described.limit(0)).collect()
