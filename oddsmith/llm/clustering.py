@@ -61,7 +61,8 @@ def cluster_embeddings(
 
     Centroids start as the vectors with the least SHA-256 of ``<seed>:<vec_id>``, in that order. A
     round assigns every vector to its nearest centroid and moves each to the rounded-down mean of
-    its vectors, if it has any. A last assignment follows.
+    its vectors, if it has any. A last assignment follows. Once a round moves no centroid, the
+    rest could change nothing and are not run.
 
     With ``start``, the centroids of an earlier result at the same scale, the rounds go on from
     there. With no rounds, that places new vectors in the clusters that exist.
@@ -96,6 +97,8 @@ def cluster_embeddings(
             sums += changes
             sizes, before = census["size"][:, None], centroids
             centroids = np.where(sizes > 0, sums // np.maximum(sizes, 1), before)
+            if (centroids == before).all():
+                break
             scanned.append(int(census["scanned"].sum()))
             moved = _next_pass(state.rows, Move(before, centroids, census["farthest"]), dimensions)
             state.replace(moved if finished < rounds else moved.drop("bounds", "vector"))

@@ -114,3 +114,8 @@ def test_clustering_goes_on_from_earlier_centroids(spark):
         assert [cluster.centroid for cluster in some.clusters.collect()] == start
     with pytest.raises(ValueError, match="4 centroids"):
         cluster_embeddings(table, 4, 3, rounds=0, start=start[:3])
+
+
+def test_rounds_end_once_the_centroids_rest(spark):
+    rows = [(n, [10.0 * (n % 2) + n / 100, 0.0]) for n in range(40)]
+    assert len(assert_like_plain_k_means(spark, rows, 2, rounds=200).scanned) < 6
