@@ -63,13 +63,46 @@ def audit_sources(
     not, and is read whole. A source without any term still has its distances, which are 0 if the
     language has none. Other columns are ignored. An empty table gives empty reports.
     """
+    return _audit(*_counts_and_groups(docs), min_documents, smoothing, top_terms)
+
+
+def tally_sources(docs: DataFrame) -> DataFrame:
+    """All that an audit needs of ``docs``, to be stored so that no text is read twice.
+
+    It has the ``count`` and the ``documents`` of every ``lang``, ``source`` and ``term``, however
+    rare, and for each source one row without a term. Odd rows are as in ``audit_sources``.
+    """
+    counts, groups = _counts_and_groups(docs)
+    return counts.unionByName(groups.distinct(), allowMissingColumns=True)
+
+
+def audit_tallies(
+    tallies: DataFrame, min_documents: int = 30, smoothing: int = 5, top_terms: int = 50
+) -> SourceAudit:
+    """From the stacked tallies of any parts of a corpus, exactly the audit of all these parts.
+
+    A growing corpus is thus audited again, also with other settings, by reading only what is new.
+    """
+    with_term = tallies.where("term IS NOT NULL")
+    counts = summarise(with_term, ["term", *_GROUP], count="sum(count)", documents="sum(documents)")
+    groups = tallies.where("term IS NULL").select(_GROUP)
+    return _audit(counts, groups, min_documents, smoothing, top_terms)
+
+
+def _counts_and_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    filled = "make_valid_utf8(coalesce(string({}), ''))".format
+    rows = project(docs, **{name: filled(name) for name in (*_GROUP, "text")})
+    return count_terms(spread_for_parsing(rows, "text")), rows.select(_GROUP)
+
+
+def _audit(
+    counts: DataFrame, groups: DataFrame, min_documents: int, smoothing: int, top_terms: int
+) -> SourceAudit:
     if smoothing < 1:
         raise ValueError("smoothing must be at least 1")
-    spark, filled = docs.sparkSession, "make_valid_utf8(coalesce(string({}), ''))".format
-    rows = project(docs, **{name: filled(name) for name in (*_GROUP, "text")})
+    spark = counts.sparkSession
     with Scratch(spark) as scratch:
-        counts = scratch.table(count_terms(spread_for_parsing(rows, "text")))
-        matrix = _Matrix(scratch, counts, rows.select(_GROUP), int(min_documents), int(smoothing))
+        matrix = _Matrix(scratch, scratch.table(counts), groups, int(min_documents), int(smoothing))
         pairs, terms = run_concurrently(
             spark,
             lambda: scratch.result(_distances(matrix.sources, scratch.table(matrix.strips()))),

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from oddsmith.llm.divergence import audit_sources
+from oddsmith.llm.divergence import audit_sources, audit_tallies, tally_sources
 from oddsmith.llm.quadtree import EMPTY, SIDE, WIDTH, QuadTree, joint_leaves, overlaps
 from oddsmith.operators.frames import local_frame
 from tests.llm.corpora import with_clashing_columns
@@ -111,3 +111,18 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_gives_empty_reports(spark):
     assert audited(spark, []) == ([], [])
+
+
+def test_stored_tallies_of_the_parts_give_the_audit_of_the_whole(spark, tmp_path):
+    # No part has "split" in enough documents by itself, and one source has no term at all.
+    parts = [
+        [("split a a b", "en", "web"), ("a b", "en", "books"), (None, "en", "silent")],
+        [("split b", "en", "web"), ("a once", "en", None), ("a b", "en", "books")],
+        [],
+    ]
+    for part in parts:
+        docs = local_frame(spark, part, "text string, lang string, source string")
+        tally_sources(docs).write.mode("append").parquet(str(tmp_path))
+    reports = audit_tallies(spark.read.parquet(str(tmp_path)), 2, 5, 50)
+    found = tuple(sorted(map(tuple, report.collect())) for report in reports)
+    assert found == dense_audit(sum(parts, []), 2, 5, 50)
