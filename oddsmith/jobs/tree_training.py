@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
+from oddsmith.evaluation.response import response_curves
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.functions.numbers import finite
 from oddsmith.jobs.training import TrainingData
@@ -27,10 +28,14 @@ TRIAL_SCHEMA = (
     " min_child_weight int, gamma double, positive_weight double, fold_briers array<double>,"
     " cv_brier double, is_best boolean"
 )
+PRUNED_TRIAL_SCHEMA = f"{TRIAL_SCHEMA}, trees_grown int, rungs_missed int"
+CONSTRAINT_SCHEMA = "model string, n_held_out bigint, held_out_brier double, n_reversals bigint"
 CURVE_SCHEMA = f"tree int, {' double, '.join(Losses._fields)} double, is_best boolean"
 # With early stopping, the number of trees is only an upper limit.
 OPEN_ENDED = TreeSettings(n_trees=1000)
 PATIENCE = 10
+# A higher price for Yes should never make Yes less likely.
+RISING_WITH_PRICE = TreeSettings(rising=("current_price", "vwap", "attention_adjusted_price"))
 
 _PROGRESS = "tree_search"
 
@@ -66,29 +71,61 @@ def train_until_stalled(
     return derive(listed, **{name: finite(name) for name in Losses._fields})
 
 
+def train_with_directions(
+    rows: DataFrame, workspace: Workspace, settings: TreeSettings | None = None, seed: int = SEED
+) -> DataFrame:
+    """Save trees that keep the settings' directions as ``regularised_trees``; tell what that costs.
+
+    The saved model learns from all rows. In the same scans, a ``monotone`` and a ``free`` one learn
+    from four fifths of the markets. Each gets its Brier score on the others, null if there are
+    none, and its reversals: how often one of their forecasts goes the wrong way at a threshold.
+    """
+    settings = settings or RISING_WITH_PRICE
+    wrong_way = dict.fromkeys(settings.rising, "n_falling")
+    wrong_way |= dict.fromkeys(settings.falling, "n_rising")
+    if not wrong_way:
+        raise ValueError("The settings name no rising or falling feature.")
+    compared = {"monotone": settings, "free": replace(settings, rising=(), falling=())}
+    marked = derive(split_by_market(rows, seed), fold="int(split = 'test')")
+    fits = [TreeFit(settings), *(TreeFit(own, held_out=1) for own in compared.values())]
+    final, *trials = fit_trees_together(marked, fits, seed=seed)
+    final.model.save(workspace.model_path(REGULARISED))
+
+    unseen = marked.where("fold = 1")
+    n_held_out, records = unseen.count(), []
+    for name, (model, brier, _) in zip(compared, trials, strict=True):
+        steps = response_curves(unseen, model, list(wrong_way)).collect()
+        n_reversals = sum(step[wrong_way[step.feature_name]] for step in steps)
+        records.append((name, n_held_out, brier, n_reversals))
+    listed = local_frame(workspace.spark, records, CONSTRAINT_SCHEMA)
+    return derive(listed, held_out_brier=finite("held_out_brier"))
+
+
 def search_and_train(
-    data: TrainingData, workspace: Workspace, budget: SearchBudget, seed: int = SEED
+    data: TrainingData, workspace: Workspace, budget: SearchBudget, seed: int = SEED, rungs: int = 1
 ) -> DataFrame:
     """Search on the training folds, then train the best settings on all training rows.
 
     The document ``tree_search`` holds the trials of every finished round. A search on the same
     rows with the same seed goes on from there. The best settings are kept for later training.
-    Returns one row per trial.
+    Returns one row per trial. One that was pruned on any of the ``rungs`` cannot be the best.
     """
     content = fingerprint("snapshot_id", "outcome", "fold", *FEATURE_NAMES)
-    basis = {"rows": data.train.selectExpr(content).first()[0], "seed": seed}
-    for trials in search_trees(data.train, budget, seed=seed, earlier=_earlier(workspace, basis)):
+    basis = {"rows": data.train.selectExpr(content).first()[0], "seed": seed, "rungs": rungs}
+    earlier = _earlier(workspace, basis)
+    for trials in search_trees(data.train, budget, seed=seed, earlier=earlier, rungs=rungs):
         workspace.save_document(_PROGRESS, {"basis": basis, "trials": list(map(asdict, trials))})
-    best = min(trials, key=lambda trial: trial.cv_brier)
+    best = min(trials, key=lambda trial: trial.loss)
     train_trees(data.train, workspace, best.settings, seed)
     workspace.save_document("tuning", {"regularised": True, "best_settings": asdict(best.settings)})
     records = [
         vars(trial)
         | asdict(trial.settings)
         | {"trial": trial.number, "cv_brier": trial.cv_brier, "is_best": trial is best}
+        | {"trees_grown": trial.trees_grown}
         for trial in trials
     ]
-    return local_frame(workspace.spark, records, TRIAL_SCHEMA)
+    return local_frame(workspace.spark, records, PRUNED_TRIAL_SCHEMA)
 
 
 def _earlier(workspace: Workspace, basis: dict) -> Sequence[AdaptiveTrial]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,8 @@ from oddsmith.models.regularised.nodes import LEAF, NODE
 SUMS = ("gradient", "cover", "n_rows")
 # Deeper node numbers would not fit a 32-bit integer.
 MAX_DEPTH = 30
+# The least and the greatest step of a node that no constraint holds back.
+UNLIMITED = np.array([-np.inf, np.inf])
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,9 @@ class TreeSettings:
     ``reg_alpha`` and ``reg_lambda`` are the L1 and L2 penalties of a leaf's value. A split must
     gain more than ``gamma`` and leave each child a cover of at least ``min_child_weight``. Rows of
     outcome 1 count ``positive_weight`` times.
+
+    While all other features stay as they are, a forecast never falls as one of the ``rising``
+    features grows, and never rises with one of the ``falling``. A missing value is not bound.
     """
 
     n_trees: int = 50
@@ -35,8 +41,13 @@ class TreeSettings:
     min_child_weight: float = 1
     gamma: float = 1.0
     positive_weight: float = 1.0
+    rising: tuple[str, ...] = ()
+    falling: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
+        # Settings that come from JSON hold lists.
+        for name in ("rising", "falling"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
         shares = (self.subsample, self.feature_fraction)
         penalties = (self.reg_alpha, self.reg_lambda, self.min_child_weight, self.gamma)
         rules = {
@@ -45,31 +56,48 @@ class TreeSettings:
             "shares must be above 0 and at most 1": all(0 < share <= 1 for share in shares),
             "penalties must not be negative": all(penalty >= 0 for penalty in penalties),
             "rate and weight must be positive": self.learning_rate > 0 and self.positive_weight > 0,
+            "no feature can be both rising and falling": not {*self.rising} & {*self.falling},
         }
         if broken := [rule for rule, holds in rules.items() if not holds]:
             raise ValueError("; ".join(broken))
 
-    def step(self, gradient: np.ndarray, cover: np.ndarray) -> np.ndarray:
-        """The change of margin that minimises a leaf's penalised second-order loss."""
+    def directions(self, features: Sequence[str]) -> np.ndarray:
+        """For each feature 1 if it is rising, -1 if it is falling, else 0."""
+        if unknown := {*self.rising, *self.falling} - {*features}:
+            raise ValueError(f"There are no such features: {', '.join(sorted(unknown))}")
+        return np.array([(name in self.rising) - (name in self.falling) for name in features])
+
+    def step(
+        self, gradient: np.ndarray, cover: np.ndarray, limits: np.ndarray = UNLIMITED
+    ) -> np.ndarray:
+        """The change of margin, within limits, with the least penalised second-order loss."""
         shrunk = gradient - np.clip(gradient, -self.reg_alpha, self.reg_alpha)
         damped = cover + self.reg_lambda
-        return 0.0 - shrunk / np.where(damped > 0, damped, np.inf)
+        free = 0.0 - shrunk / np.where(damped > 0, damped, np.inf)
+        return np.clip(free, limits[..., 0], limits[..., 1])
 
-    def score(self, gradient: np.ndarray, cover: np.ndarray) -> np.ndarray:
+    def score(
+        self, gradient: np.ndarray, cover: np.ndarray, limits: np.ndarray = UNLIMITED
+    ) -> np.ndarray:
         """Twice the loss that this step saves."""
-        return np.square(self.step(gradient, cover)) * (cover + self.reg_lambda)
+        step = self.step(gradient, cover, limits)
+        curved = np.square(step) * (cover + self.reg_lambda)
+        if np.isinf(limits).all():
+            return curved
+        return -2 * (gradient * step + self.reg_alpha * np.abs(step)) - curved
 
 
 class Grower:
     """One model in the making: its finished ``trees``, and the ``tree`` that is being grown.
 
     ``waiting`` are the indices of that tree's nodes whose histograms it still needs, over its
-    drawn ``features``.
+    drawn ``features``. A split on a rising or falling feature parts the steps that its node may
+    take between the two subtrees, so that no later split can undo their order.
     """
 
-    def __init__(self, settings: TreeSettings, binning: Binning, seed: int):
+    def __init__(self, settings: TreeSettings, names: Sequence[str], binning: Binning, seed: int):
         self.settings, self._thresholds = settings, binning.thresholds
-        self._dice = np.random.default_rng(seed)
+        self._directions, self._dice = settings.directions(names), np.random.default_rng(seed)
         self.trees: list[np.ndarray] = []
         self._start_tree()
 
@@ -78,14 +106,20 @@ class Grower:
         """Whether all trees are grown."""
         return len(self.trees) == self.settings.n_trees
 
+    def add_tree(self, tree: np.ndarray) -> None:
+        """Count a tree as finished, and draw the rows and features of the next."""
+        self.trees.append(tree)
+        self._start_tree()
+
     def advance(self, histograms: np.ndarray) -> None:
         """Split or close the first waiting nodes, given their ``SUMS`` by feature and bin."""
         tried, self.waiting = np.split(self.waiting, [len(histograms)])
         totals = histograms[:, :, 0].sum(axis=-1)
         if tried[0] == 0:
-            self.tree = self._leaves([1], totals)
+            self.tree = self._leaves([1], totals, UNLIMITED)
 
-        gain, feature, cut, missing_left, left = self._best_splits(histograms, totals)
+        found = map(self._best_split, histograms, totals, self._limits[tried])
+        gain, feature, cut, missing_left, left = map(np.array, zip(*found, strict=True))
         pays = gain > self.settings.gamma
         parents, feature = tried[pays], self.features[feature[pays]]
         self.tree["feature"][parents] = feature
@@ -95,38 +129,44 @@ class Grower:
 
         numbers = 2 * self.tree["node"][parents, None] + [0, 1]
         sums = np.stack([left, totals - left], axis=1)[pays]
-        children = self._leaves(numbers.ravel(), sums.reshape(-1, len(SUMS)))
+        limits = self._limits_of_children(parents, sums)
+        children = self._leaves(numbers.ravel(), sums.reshape(-1, len(SUMS)), limits)
         may_split = (children["node"] < 2**self.settings.max_depth) & (
             children["cover"] >= 2 * self.settings.min_child_weight
         )
         self.waiting = np.append(self.waiting, len(self.tree) + np.flatnonzero(may_split))
-        self.tree = np.append(self.tree, children)
+        self.tree, self._limits = np.append(self.tree, children), np.vstack([self._limits, limits])
         if not len(self.waiting):
-            self.trees.append(self.tree)
-            self._start_tree()
+            self.add_tree(self.tree)
 
     def _start_tree(self) -> None:
         n_features = len(self._thresholds)
         drawn = max(1, int(self.settings.feature_fraction * n_features))
         self.features = np.sort(self._dice.permutation(n_features)[:drawn])
         self.row_salt = self._dice.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        self.tree, self.waiting = self._leaves([1], np.zeros((1, len(SUMS)))), np.array([0])
+        self.tree = self._leaves([1], np.zeros((1, len(SUMS))), UNLIMITED)
+        self.waiting, self._limits = np.array([0]), UNLIMITED[None]
 
-    def _leaves(self, numbers: np.ndarray | list[int], sums: np.ndarray) -> np.ndarray:
+    def _leaves(self, numbers: Sequence[int], sums: np.ndarray, limits: np.ndarray) -> np.ndarray:
         nodes = np.zeros(len(numbers), NODE)
         nodes["node"], nodes["feature"] = numbers, LEAF
         for name, column in zip(SUMS, sums.T, strict=True):
             nodes[name] = column
-        step = self.settings.step(nodes["gradient"], nodes["cover"])
+        step = self.settings.step(nodes["gradient"], nodes["cover"], limits)
         nodes["leaf_value"] = self.settings.learning_rate * step
         return nodes
 
-    def _best_splits(self, histograms: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per node: the highest gain, its feature, cut and side for nulls, and the left sums."""
-        found = [self._best_split(*node) for node in zip(histograms, totals, strict=True)]
-        return tuple(map(np.array, zip(*found, strict=True)))
-
-    def _best_split(self, histogram: np.ndarray, total: np.ndarray) -> tuple:
+    def _limits_of_children(self, parents: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Their parent's, but cut halfway between their steps if its feature has a direction."""
+        limits = np.repeat(self._limits[parents, None], 2, axis=1)
+        halfway = self.settings.step(sums[..., 0], sums[..., 1], limits).mean(axis=1)
+        for direction, lower in ((1, 0), (-1, 1)):
+            own = self._directions[self.tree["feature"][parents]] == direction
+            limits[own, lower, 1] = limits[own, 1 - lower, 0] = halfway[own]
+        return limits.reshape(-1, 2)
+
+    def _best_split(self, histogram: np.ndarray, total: np.ndarray, limits: np.ndarray) -> tuple:
+        """A node's highest gain, its feature, cut and side for nulls, and the left sums."""
         settings, missing = self.settings, histogram[:, :, :1]
         # A threshold is worth a try if rows begin at it. Left of cut c lie the bins up to c.
         feature, cut = np.nonzero(histogram[2, :, 1:])
@@ -134,14 +174,17 @@ class Grower:
         left = np.hstack([with_missing - missing[:, feature, 0], with_missing])
         right = total[:, None] - left
         allowed = (np.minimum(left[1], right[1]) >= settings.min_child_weight) & (left[2] > 0)
+        if self._directions.any():
+            rise = settings.step(*right[:2], limits) - settings.step(*left[:2], limits)
+            allowed &= np.tile(self._directions[self.features[feature]], 2) * rise >= 0
         if not allowed.any():
             return -np.inf, 0, 0, False, total
 
-        scores = np.where(allowed, settings.score(*left[:2]) + settings.score(*right[:2]), -np.inf)
-        best = scores.argmax()
+        scores = settings.score(*left[:2], limits) + settings.score(*right[:2], limits)
+        best = np.where(allowed, scores, -np.inf).argmax()
         missing_left, at = divmod(best, len(cut))
         if not missing[2, feature[at], 0]:
             # With no missing value to learn from, future ones follow the majority.
             missing_left = left[1, best] > right[1, best]
-        gain = scores[best] - settings.score(*total[:2])
+        gain = scores[best] - settings.score(*total[:2], limits)
         return gain, feature[at], cut[at], bool(missing_left), left[:, best]

@@ -25,7 +25,7 @@ from oddsmith.models.regularised.nodes import Forest, chances
 from oddsmith.models.regularised.stopping import Losses
 from oddsmith.operators.frames import project
 from oddsmith.operators.summing import as_lists, as_matrix, sum_arrays
-from oddsmith.runtime import WorkingTable
+from oddsmith.runtime import WorkingTable, share
 
 _SCHEMA = "outcome int, fold int, draw bigint, bins array<tinyint>, margins array<double>"
 _MANTISSA_BITS = 52
@@ -171,21 +171,27 @@ class BinnedRows:
 
 @contextmanager
 def binned_rows(
-    rows: DataFrame, features: Sequence[str], binning: Binning, n_models: int, key: str
+    rows: DataFrame, features: Sequence[str], binning: Binning, starts: Sequence[Forest], key: str
 ) -> Iterator[BinnedRows]:
-    """Bin rows with an ``outcome``, a ``fold`` and a unique ``key`` for models without trees."""
+    """Bin rows with an ``outcome``, a ``fold`` and a unique ``key``.
+
+    Each model's margins begin as those of its trees in ``starts``. These see the values before
+    binning, so their thresholds may come from other rows.
+    """
     n_rows = rows.count()
     if not n_rows:
         raise ValueError("Training needs at least one row.")
+    forests = share(rows.sparkSession, starts)
 
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            bins = binning.bins(as_matrix(batch["values"], len(features)))
-            added = {"bins": as_lists(bins), "margins": as_lists(np.zeros((len(bins), n_models)))}
+            values = as_matrix(batch["values"], len(features))
+            margins = np.column_stack([forest.margins(values) for forest in forests.value])
+            added = {"bins": as_lists(binning.bins(values)), "margins": as_lists(margins)}
             yield pa.record_batch({n: batch[n] for n in ("outcome", "fold", "draw")} | added)
 
     columns = {"outcome": "int(outcome)", "fold": "int(fold)", "draw": f"xxhash64({key})"}
     listed = project(rows, **columns, values=feature_array(features))
-    spread = listed.repartition(training_tasks(n_rows * n_models), "draw")
+    spread = listed.repartition(training_tasks(n_rows * len(starts)), "draw")
     with WorkingTable(spread.mapInArrow(binned, _SCHEMA), cache=True) as table:
         yield BinnedRows(table, binning, n_rows)

@@ -31,6 +31,11 @@ def left_children(nodes: np.ndarray) -> np.ndarray:
     return 2 * (np.cumsum(nodes["feature"] != LEAF) - 1) + np.cumsum(nodes["node"] == 1)
 
 
+def single_trees(nodes: np.ndarray) -> list[np.ndarray]:
+    """The nodes of each tree of a forest."""
+    return np.split(nodes, np.flatnonzero(nodes["node"] == 1))[1:]
+
+
 class Forest:
     """Some trees, ready to be walked. Rows are a matrix of feature values, NaN where missing."""
 

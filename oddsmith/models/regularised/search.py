@@ -1,12 +1,18 @@
-"""Choosing all ten settings by cross-validation, in rounds that learn from the earlier ones."""
+"""Choosing ten settings by cross-validation, in rounds that learn from the earlier ones.
+
+A round can be a race over several rungs (successive halving; Jamieson and Talwalkar, 2016). Its
+trials first grow only a part of their trees, and after each rung the best third grow on from there
+to three times as many. That spares most trees, at the risk of pruning a trial that starts slowly.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
+from functools import partial
+from itertools import batched, product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -17,7 +23,7 @@ from oddsmith.models.dataset import N_FOLDS, SEED
 from oddsmith.models.parzen import ParzenSearch, Range
 from oddsmith.models.regularised.binning import Binning
 from oddsmith.models.regularised.growth import TreeSettings
-from oddsmith.models.regularised.training import TreeFit, fit_trees_together
+from oddsmith.models.regularised.training import FittedTrees, TreeFit, fit_trees_together
 
 log = logging.getLogger(__name__)
 
@@ -25,22 +31,38 @@ BUDGETS = {"full": SearchBudget(30, 100, 1000), "small": SearchBudget(8, 5, 15)}
 MIN_ROUNDS = 3
 MAX_RANDOM_TRIALS = 10
 MAX_TRIALS_PER_ROUND = 5
+# From rung to rung, the trials get fewer and their trees more by this factor.
+RUNG_FACTOR = 3
 
 
 @dataclass(frozen=True)
 class AdaptiveTrial:
-    """One tried setting, the round that proposed it, and its Brier score on each fold."""
+    """One tried setting, the round that proposed it, and its Brier score on each fold.
+
+    A pruned trial has ``rungs_missed``, and its scores are those of the last rung that it ran.
+    """
 
     number: int
     search_round: int
     settings: TreeSettings
     fold_briers: list[float]
+    rungs_missed: int = 0
 
     @property
     def cv_brier(self) -> float:
         """The mean over the folds."""
         return fmean(self.fold_briers)
 
+    @property
+    def loss(self) -> float:
+        """What trials are ranked by: first how far they came, as no Brier score exceeds 1."""
+        return self.rungs_missed + self.cv_brier
+
+    @property
+    def trees_grown(self) -> int:
+        """How many trees the model of each fold got."""
+        return _shortened(self.settings, self.rungs_missed).n_trees
+
 
 def adaptive_budget(name: str = "full", n_trials: int | None = None) -> SearchBudget:
     """A named budget, with another number of trials if one is given."""
@@ -72,6 +94,34 @@ def round_sizes(n_trials: int) -> list[int]:
     return [first, *map(len, batched(range(n_trials - first), later))]
 
 
+def _shortened(settings: TreeSettings, rungs_left: int) -> TreeSettings:
+    return replace(settings, n_trees=math.ceil(settings.n_trees / RUNG_FACTOR**rungs_left))
+
+
+def race(
+    entrants: Sequence[TreeSettings],
+    train: Callable[[list[TreeFit]], list[FittedTrees]],
+    n_folds: int,
+    rungs: int,
+) -> dict[TreeSettings, tuple[list[float], int]]:
+    """Each entrant's last scores by fold, and the rungs that it missed. No tree is grown twice."""
+    if rungs < 1:
+        raise ValueError("rungs must be at least 1")
+    results, models = {}, {}
+    for rungs_left in reversed(range(rungs)):
+        runs = list(product(entrants, range(n_folds)))
+        fitted = train([
+            TreeFit(_shortened(settings, rungs_left), fold, start=models.get((settings, fold)))
+            for settings, fold in runs
+        ])
+        models = {run: result.model for run, result in zip(runs, fitted, strict=True)}
+        for settings, folds in zip(entrants, batched(fitted, n_folds), strict=True):
+            results[settings] = [result.held_out_brier for result in folds], rungs_left
+        ranked = sorted(entrants, key=lambda settings: fmean(results[settings][0]))
+        entrants = ranked[: math.ceil(len(ranked) / RUNG_FACTOR)]
+    return results
+
+
 def search_trees(
     rows: DataFrame,
     budget: SearchBudget,
@@ -79,24 +129,23 @@ def search_trees(
     n_folds: int = N_FOLDS,
     seed: int = SEED,
     earlier: Sequence[AdaptiveTrial] = (),
+    rungs: int = 1,
 ) -> Iterator[list[AdaptiveTrial]]:
     """Yield all trials so far after each round. A round's fits on all folds share their scans.
 
     A search that stopped resumes from its ``earlier`` trials on the same rows: it proposes them
-    again and takes over their scores.
+    again and takes over their scores. With one rung, no trial is pruned.
     """
     sampler, binning = ParzenSearch(search_space(budget), seed), Binning.fit(rows, features)
-    scores, trials = {trial.settings: trial.fold_briers for trial in earlier}, []
+    train = partial(fit_trees_together, rows, features=features, seed=seed, binning=binning)
+    known, trials = {own.settings: (own.fold_briers, own.rungs_missed) for own in earlier}, []
     for search_round, size in enumerate(round_sizes(budget.n_trials), start=1):
         proposed = {TreeSettings(**point): point for point in sampler.propose(size)}
-        if untried := [settings for settings in proposed if settings not in scores]:
-            fits = [TreeFit(settings, fold) for settings in untried for fold in range(n_folds)]
-            fitted = fit_trees_together(rows, fits, features, seed, binning=binning)
-            briers = batched((result.held_out_brier for result in fitted), n_folds)
-            scores |= dict(zip(untried, map(list, briers), strict=True))
+        if untried := [settings for settings in proposed if settings not in known]:
+            known |= race(untried, train, n_folds, rungs)
         for settings, point in proposed.items():
-            trials.append(AdaptiveTrial(len(trials) + 1, search_round, settings, scores[settings]))
-            sampler.record(point, trials[-1].cv_brier)
-        best = min(trial.cv_brier for trial in trials)
+            trials.append(AdaptiveTrial(len(trials) + 1, search_round, settings, *known[settings]))
+            sampler.record(point, trials[-1].loss)
+        best = min(trial.loss for trial in trials)
         log.info("After %d trials the lowest Brier score is %.5f", len(trials), best)
         yield list(trials)

@@ -20,7 +20,7 @@ from oddsmith.models.regularised.binning import N_BINS, Binning
 from oddsmith.models.regularised.growth import SUMS, Grower, TreeSettings
 from oddsmith.models.regularised.histograms import BinnedRows, Question, binned_rows
 from oddsmith.models.regularised.model import RegularisedTrees
-from oddsmith.models.regularised.nodes import NODE
+from oddsmith.models.regularised.nodes import NODE, Forest, single_trees
 from oddsmith.models.regularised.stopping import LearningCurve
 from oddsmith.operators.frames import derive
 
@@ -35,11 +35,15 @@ class TreeFit(NamedTuple):
 
     With a ``patience``, training ends once so many trees in a row have not lowered the log loss on
     that fold, and the model keeps its trees up to the best one.
+
+    With a ``start``, the model has those trees already, and they count towards ``n_trees``. Given
+    the rows, settings and seed that grew them, it ends as if training had never been interrupted.
     """
 
     settings: TreeSettings
     held_out: int = NO_FOLD
     patience: int | None = None
+    start: RegularisedTrees | None = None
 
 
 class FittedTrees(NamedTuple):
@@ -78,9 +82,10 @@ def fit_trees_together(
     All share one ``binning``, by default that of all rows. It knows nothing of outcomes.
     """
     binning = binning or Binning.fit(rows, features)
-    models = [_Progress(fit, binning, seed) for fit in fits]
+    models = [_Progress(fit, features, binning, seed) for fit in fits]
+    starts = [Forest(model.hand_over()) for model in models]
     nodes_per_scan = MAX_HISTOGRAM_BYTES // (8 * len(SUMS) * len(features) * N_BINS)
-    with binned_rows(rows, features, binning, len(fits), key) as binned:
+    with binned_rows(rows, features, binning, starts, key) as binned:
         while growing := {at: model for at, model in enumerate(models) if not model.is_done}:
             if max(model.n_recent for model in growing.values()) >= TREES_PER_CHECKPOINT:
                 _extend_curves(binned, models)
@@ -108,11 +113,27 @@ def _extend_curves(binned: BinnedRows, models: Sequence[_Progress]) -> None:
             models[at].curve.extend(losses)
 
 
+def _trees_to_start_from(fit: TreeFit, features: Sequence[str]) -> list[np.ndarray]:
+    if fit.start is None:
+        return []
+    before, now = fit.start.settings, fit.settings
+    if fit.start.features != tuple(features):
+        raise ValueError("The trees to start from were trained on other features.")
+    if before.n_trees > now.n_trees:
+        raise ValueError(f"n_trees includes the {before.n_trees} trees to start from.")
+    if {*now.rising} - {*before.rising} or {*now.falling} - {*before.falling}:
+        raise ValueError("The trees to start from were not held to these directions.")
+    return single_trees(fit.start.nodes)
+
+
 class _Progress:
     """A growing model, and how many of its trees the stored margins already hold."""
 
-    def __init__(self, fit: TreeFit, binning: Binning, seed: int):
-        self.grower, self.fit, self._n_stored = Grower(fit.settings, binning, seed), fit, 0
+    def __init__(self, fit: TreeFit, features: Sequence[str], binning: Binning, seed: int):
+        self.grower, self.fit = Grower(fit.settings, features, binning, seed), fit
+        for tree in _trees_to_start_from(fit, features):
+            self.grower.add_tree(tree)
+        self._n_given, self._n_stored = len(self.grower.trees), 0
         self.curve = None if fit.patience is None else LearningCurve(fit.patience)
 
     @property
@@ -145,8 +166,9 @@ class _Progress:
 
     def result(self, features: Sequence[str], brier_of_all_trees: float) -> FittedTrees:
         trees, brier = self.grower.trees, brier_of_all_trees
-        if self.curve:
-            trees, brier = trees[: self.curve.best_tree], self.curve.best.held_out_brier
+        if self.curve and self.curve.losses:
+            trees = trees[: self._n_given + self.curve.best_tree]
+            brier = self.curve.best.held_out_brier
         settings = replace(self.fit.settings, n_trees=len(trees))
         model = RegularisedTrees(np.concatenate(trees), settings, tuple(features))
         return FittedTrees(model, brier, self.curve)

@@ -8,11 +8,11 @@ Training gives no rows unless both outcomes have at least ten labelled snapshots
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.evaluation import attribution
+from oddsmith.evaluation import attribution, response
 from oddsmith.evaluation.forecasts import BY_MODEL, scored
 from oddsmith.features.catalog import FEATURE_NAMES
 from oddsmith.features.snapshots import (
@@ -37,6 +37,7 @@ from oddsmith.models.regularised.search import adaptive_budget
 from oddsmith.models.regularised.training import fit_regularised_trees
 from oddsmith.models.scaling import fit_scaling
 from oddsmith.operators.frames import local_frame, project
+from oddsmith.runtime import materialize
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
 
@@ -188,6 +189,24 @@ def early_stopped_trees(
     return tree_training.train_until_stalled(data.rows, workspace, settings, patience, seed)
 
 
+def train_monotone_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train and save trees that never lower a forecast for a higher price; compare with free ones.
+
+    Other ``settings`` name their own ``rising`` and ``falling`` features.
+    """
+    data = TrainingData.load(Tables(spark, data_dir), split=False)
+    if not data.is_enough:
+        return local_frame(spark, [], tree_training.CONSTRAINT_SCHEMA)
+    workspace = Workspace(spark, output_dir)
+    return tree_training.train_with_directions(data.rows, workspace, settings, seed)
+
+
 def _trees_to_explain(
     spark: SparkSession, data_dir: str, model_dir: str | None
 ) -> RegularisedTrees | None:
@@ -229,6 +248,19 @@ def monthly_feature_attribution(
     return attribution.attribution(by_month, model, ["month"])
 
 
+def feature_response_curves(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """How the forecasts of all snapshots would change with each feature, threshold by threshold.
+
+    ``model_dir`` holds saved regularised trees; without it they are fitted on all labelled rows.
+    """
+    model = _trees_to_explain(spark, data_dir, model_dir)
+    if model is None:
+        return local_frame(spark, [], response.RESPONSE_SCHEMA)
+    return response.response_curves(parse_features(Tables(spark, data_dir)["feature_store"]), model)
+
+
 def adaptive_tree_search(
     spark: SparkSession,
     data_dir: str,
@@ -246,7 +278,31 @@ def adaptive_tree_search(
     data = TrainingData.load(Tables(spark, data_dir), split=True)
     if not data.is_enough:
         return local_frame(spark, [], tree_training.TRIAL_SCHEMA)
-    return tree_training.search_and_train(data, Workspace(spark, output_dir), chosen, seed)
+    trials = tree_training.search_and_train(data, Workspace(spark, output_dir), chosen, seed)
+    return trials.drop("trees_grown", "rungs_missed")
+
+
+def pruned_tree_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: str = "full",
+    n_trials: int | None = None,
+    rungs: int = 3,
+    seed: int = SEED,
+) -> DataFrame:
+    """Search tree settings on folds of whole markets, giving up on weak trials early.
+
+    It is ``adaptive_tree_search`` with two changes. Only the best third of a round's trials go on
+    after each of the ``rungs``. And no market has rows in two folds, so a trial gains nothing by
+    recognising markets. There are no rows if the markets are too few to fill every fold.
+    """
+    chosen = adaptive_budget(budget, n_trials)
+    data = TrainingData.load(Tables(spark, data_dir), split=False)
+    data = replace(data, rows=materialize(dataset.split_by_market(data.rows, seed)))
+    if not data.is_enough or data.train.select("fold").distinct().count() < dataset.N_FOLDS:
+        return local_frame(spark, [], tree_training.PRUNED_TRIAL_SCHEMA)
+    return tree_training.search_and_train(data, Workspace(spark, output_dir), chosen, seed, rungs)
 
 
 def boosted_feature_importance(

@@ -231,7 +231,8 @@ def test_a_stopped_search_resumes_and_never_sees_test_rows(spark, small_dir, tmp
     (best,) = (trial for trial in trials if trial["is_best"])
     assert best["cv_brier"] == min(trial["cv_brier"] for trial in trials)
     saved = RegularisedTrees.load(workspace.model_path(tree_training.REGULARISED))
-    assert vars(saved.settings).items() <= best.items()
+    searched = {name: best[name] for name in search.search_space(budget)}
+    assert len(searched) == 10 and saved.settings == TreeSettings(**searched)
 
     assert records(modelling.score_open_markets(spark, small_dir, tmp_path))
     assert load_model(workspace, BOOSTED).settings == saved.settings
