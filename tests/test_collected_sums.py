@@ -55,3 +55,9 @@ def test_a_race_collects_no_histogram(train, collected):
     entrants = [TreeSettings(n_trees=2, max_depth=depth) for depth in (1, 2)]
     assert sorted(missed for _, missed in race(entrants, train, 2, rungs=2).values()) == [0, 1]
     assert 0 < max(collected) < MAX_ANSWER_BYTES
+
+
+def test_the_folds_of_a_trial_collect_no_histogram(train, collected):
+    fitted = train([TreeFit(TreeSettings(n_trees=1), fold) for fold in range(2)])
+    assert all(len(own.model.nodes) > 3 and own.held_out_brier < 0.25 for own in fitted)
+    assert 0 < max(collected) < MAX_ANSWER_BYTES
