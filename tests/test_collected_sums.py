@@ -61,3 +61,9 @@ def test_the_folds_of_a_trial_collect_no_histogram(train, collected):
     fitted = train([TreeFit(TreeSettings(n_trees=1), fold) for fold in range(2)])
     assert all(len(own.model.nodes) > 3 and own.held_out_brier < 0.25 for own in fitted)
     assert 0 < max(collected) < MAX_ANSWER_BYTES
+
+
+def test_a_long_gradient_reaches_the_driver_once_however_many_tasks_add_to_it(spark, collected):
+    size = 2**18
+    sums = summing.sum_arrays(spark.range(0, 6, 1, 6), lambda _: [(0, np.ones(size))], size)
+    assert (sums[0] == 6).all() and sum(collected) < 9 * size
