@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions.times import utc_day
 from oddsmith.operators.frames import derive, fingerprint, summarise
 from oddsmith.operators.sizes import cluster_for_write, input_bytes
-from oddsmith.runtime import map_concurrently, shuffle_partitions
+from oddsmith.runtime import map_concurrently
 from oddsmith.schemas import DATED_BY, TABLE_SCHEMAS
 from oddsmith.sources.files import Files
 from oddsmith.sources.tables import Tables
@@ -32,7 +32,11 @@ from oddsmith.sources.versions import Versions, fresh_name
 HISTORY_TABLES = ("price_history", "sentiment_scores", "feature_store", "predictions")
 INDEXED_TABLES = ("markets", *HISTORY_TABLES)
 
-_BYTES_PER_BUCKET = 2**30
+# One task reads a bucket of all periods and shards, and may have to sort it.
+ROWS_PER_BUCKET = 2_500_000
+_BYTES_PER_SHARD = 64 * 2**30
+# The most that Spark allows by default.
+_MAX_BUCKETS = 100_000
 # Rows without a day, and all markets, lie in this period.
 _UNDATED = -(2**31)
 
@@ -46,11 +50,14 @@ class Arrangement:
     buckets: int = 2
 
     @classmethod
-    def sized_for(cls, largest: DataFrame) -> Arrangement:
-        """Up to a bucket per shuffle partition, and beyond that more shards as the table grows."""
-        pieces = math.ceil(input_bytes(largest) / _BYTES_PER_BUCKET)
-        buckets = max(cls.buckets, min(pieces, shuffle_partitions(largest.sparkSession)))
-        return cls(shards=max(cls.shards, math.ceil(pieces / buckets)), buckets=buckets)
+    def sized_for(cls, *histories: DataFrame) -> Arrangement:
+        """Buckets of bounded size for the longest table, and more shards as the largest grows.
+
+        Buckets go by rows, since a price point takes some twenty times its file size in memory.
+        """
+        buckets = math.ceil(max(rows.count() for rows in histories) / ROWS_PER_BUCKET)
+        shards = max(cls.shards, math.ceil(max(map(input_bytes, histories)) / _BYTES_PER_SHARD))
+        return cls(shards=shards, buckets=max(cls.buckets, min(buckets, _MAX_BUCKETS)))
 
     def period(self, day: str) -> str:
         """The period of a date."""

@@ -149,3 +149,8 @@ def test_a_statement_keeps_its_order_and_can_change_nothing(surface):
     assert len(ids) > 2 and ids == sorted(ids, reverse=True)
     with pytest.raises(ParseException):
         surface.query("DROP TABLE arranged.markets")
+
+
+def test_buckets_grow_with_the_rows_of_the_longest_history(spark):
+    assert Arrangement.sized_for(spark.range(10)) == Arrangement()
+    assert Arrangement.sized_for(spark.range(10), spark.range(50_000_000)).buckets == 20
