@@ -12,8 +12,8 @@ from oddsmith.features.price_series import usable_points
 from oddsmith.features.snapshots import SNAPSHOT_KEY, parse_features, save_snapshots
 from oddsmith.functions.times import utc_day
 from oddsmith.operators.frames import keep_latest, project
-from oddsmith.runtime import materialize, run_concurrently
-from oddsmith.sources.tables import Tables
+from oddsmith.runtime import joining_in_place, materialize, run_concurrently
+from oddsmith.sources.tables import Tables, dated_within
 from oddsmith.sources.workspace import Workspace
 
 
@@ -37,9 +37,14 @@ def backfill_snapshots(
         lambda: workspace.seeded_store("feature_store", tables["feature_store"]),
         lambda: features_as_of(wanted, narrowed(Excerpt(tables, market_id), wanted)),
     )
-    save_snapshots(store, features)
-
-    in_range = Tables(tables.spark, workspace.root).during("feature_store", first_day, last_day)
-    saved = keep_latest(in_range, key, ["snapshot_id"]).join(wanted, key)
+    # The families are computed by market, which has at most one row a day in each.
+    with joining_in_place(tables.spark):
+        save_snapshots(store, features)
+
+    # The store held every key of the input, so only the updated snapshots can have one of those.
+    saved = dated_within(store.read_actions(), "snapshot_date", first_day, last_day)
+    inserted = parse_features(saved.where("action = 'inserted'"), *key, "action")
+    updated = parse_features(saved.where("action = 'updated'"), *key, "snapshot_id")
+    replaced = keep_latest(updated, key, ["snapshot_id"]).drop("snapshot_id").join(wanted, key)
     typed = {name: f"{kind}({name})" for name, kind in FEATURE_TYPES.items()}
-    return project(parse_features(saved, *key, "action"), *key, "action", **typed)
+    return project(inserted.unionByName(replaced), *key, "action", **typed)
