@@ -66,3 +66,12 @@ def test_an_upsert_matches_null_keys_and_updates_every_stored_repeat(spark, tmp_
         *((price, "updated") for price in (0.5, 0.5, 0.6)),
         *((price, "inserted") for price in (0.7, 0.8)),
     ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_each_recurring_upsert_shuffles_the_stored_rows_once(spark, tmp_path, writes):
+    prices = Workspace(spark, tmp_path).store("price_history")
+    for price in (0.1, 0.2):
+        prices.upsert(table(spark, "price_history", [point(0, price)]), ["ts", "token_id"])
+    assert shuffles(writes, "store/price_history") == [1, 1]
+    assert [row.price for row in prices.read().collect()] == [0.2]
