@@ -67,3 +67,8 @@ def test_a_long_gradient_reaches_the_driver_once_however_many_tasks_add_to_it(sp
     size = 2**18
     sums = summing.sum_arrays(spark.range(0, 6, 1, 6), lambda _: [(0, np.ones(size))], size)
     assert (sums[0] == 6).all() and sum(collected) < 9 * size
+
+
+def test_early_stopping_collects_no_histogram(train, collected):
+    (fitted,) = train([TreeFit(TreeSettings(n_trees=3, max_depth=1), held_out=1, patience=2)])
+    assert len(fitted.curve.losses) == 3 and 0 < max(collected) < MAX_ANSWER_BYTES
