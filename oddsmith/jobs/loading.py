@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame
 
 from oddsmith.features.snapshots import SNAPSHOT_KEY
 from oddsmith.jobs.updating import PRICE_KEY, PRICE_REVISION_ORDER
-from oddsmith.operators.frames import derive, keep_latest, local_frame, project, summarise
+from oddsmith.operators.frames import (
+    all_but_latest,
+    derive,
+    keep_latest,
+    local_frame,
+    project,
+    summarise,
+)
 from oddsmith.operators.joins import join_lookup, join_null_safe
 from oddsmith.runtime import map_concurrently, run_concurrently
-from oddsmith.sources.stored_table import replace_keys
+from oddsmith.sources.stored_table import StoredTable, replace_keys
 from oddsmith.sources.tables import Tables
 from oddsmith.sources.workspace import Workspace
 
@@ -62,7 +69,9 @@ def _with_reason(rows: DataFrame, markets: DataFrame, rules: Constraints) -> Dat
     return project(checked, *rows.columns, reason=f"CASE {cases} END")
 
 
-def _combine(stored: DataFrame, accepted: DataFrame, rules: Constraints) -> DataFrame:
+def _combine(
+    stored: DataFrame, accepted: DataFrame, rules: Constraints, store: StoredTable
+) -> DataFrame:
     if rules.key and not rules.newest_by:
         return replace_keys(stored, accepted, rules.key)
     # A keyless row ends up with as many copies as the store or the input has, whichever is more.
@@ -70,7 +79,11 @@ def _combine(stored: DataFrame, accepted: DataFrame, rules: Constraints) -> Data
     combined = new.unionByName(old.exceptAll(new))
     if rules.key:
         keyed = stored.unionByName(accepted).where(f"NOT ({rules.keyless})")
-        combined = combined.unionByName(keep_latest(keyed, rules.key, rules.newest_by))
+        latest = keep_latest(*store.gather(keyed, rules.key), rules.newest_by)
+        if rules.keyless == "false":
+            return latest
+        keyless, _ = store.gather(combined, rules.key)
+        return keyless.unionByName(latest)
     return combined
 
 
@@ -84,16 +97,14 @@ def _read_back(stored: DataFrame, accepted: DataFrame, rules: Constraints) -> in
     return own.count()
 
 
-def _rejects(checked: DataFrame, rules: Constraints) -> DataFrame:
+def _rejects(checked: DataFrame, rules: Constraints, store: StoredTable) -> DataFrame:
     """Each distinct rejected row with its reason and number of ``copies``."""
-    ledger = derive(checked.where("reason IS NOT NULL"), copies="1")
+    rejected = checked.where("reason IS NOT NULL")
     if rules.newest_by:
-        # All contenders less one winner per key: no join or window has to hold a key's rows.
-        keyed = checked.where(f"reason IS NULL AND NOT ({rules.keyless})")
-        contenders = derive(keyed, reason=f"'{SUPERSEDED}'")
-        winners = keep_latest(contenders, rules.key, rules.newest_by)
-        ledger = ledger.union(derive(contenders, copies="1")).union(derive(winners, copies="-1"))
-    return summarise(ledger, checked.columns, copies="sum(copies)").where("copies > 0")
+        keyed = checked.where(f"reason IS NULL AND NOT ({rules.keyless})").drop("reason")
+        losers = all_but_latest(*store.gather(keyed, rules.key), rules.newest_by)
+        rejected = rejected.unionByName(project(losers, *keyed.columns, reason=f"'{SUPERSEDED}'"))
+    return summarise(rejected, checked.columns, copies="count(*)")
 
 
 def load_store(tables: Tables, workspace: Workspace) -> DataFrame:
@@ -107,11 +118,12 @@ def load_store(tables: Tables, workspace: Workspace) -> DataFrame:
         def write_accepted() -> int:
             accepted = checked.where("reason IS NULL").drop("reason")
             was_empty = store.is_empty()
-            store.merge(accepted, rules.key or rows.columns, partial(_combine, rules=rules))
+            combine = partial(_combine, rules=rules, store=store)
+            store.merge(accepted, rules.key or rows.columns, combine)
             return store.read().count() if was_empty else _read_back(store.read(), accepted, rules)
 
         def write_rejected() -> list[int]:
-            rejected = workspace.save_report(f"rejected_{name}", _rejects(checked, rules))
+            rejected = workspace.save_report(f"rejected_{name}", _rejects(checked, rules, store))
             counts = dict(summarise(rejected, ["reason"], n="sum(copies)").collect())
             return [counts.get(reason, 0) for reason in (NULL_VALUE, UNKNOWN_MARKET, SUPERSEDED)]
 

@@ -75,3 +75,11 @@ def test_each_recurring_upsert_shuffles_the_stored_rows_once(spark, tmp_path, wr
         prices.upsert(table(spark, "price_history", [point(0, price)]), ["ts", "token_id"])
     assert shuffles(writes, "store/price_history") == [1, 1]
     assert [row.price for row in prices.read().collect()] == [0.2]
+
+
+def test_a_load_shuffles_prices_once_to_store_them(spark, folder, tmp_path, writes):
+    report = by_key(store.load_store_tables(spark, folder, tmp_path), "table_name")["price_history"]
+    assert (report["superseded_rows"], report["stored_rows"]) == (2, 2)
+    rejected = Workspace(spark, tmp_path).read_report("rejected_price_history")
+    assert rejected.select("price", "reason", "copies").collect() == [(0.2, "superseded", 2)]
+    assert shuffles(writes, "store/price_history") == [1]
