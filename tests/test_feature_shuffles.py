@@ -29,3 +29,16 @@ def test_prices_are_shuffled_once_into_their_chunks(spark):
     chunked = price_tails.chunked_series(revised_prices(spark, [0.25, 0.125]))
     assert shuffles(chunked.groupBy("market_id", price_tails.CHUNK).count()) == 1
     assert only_row(price_tails.final_tails(chunked))["recent_prices"] == [0.125, 0.25]
+
+
+def test_only_the_tails_of_prices_are_shuffled_for_the_latest_features(spark, monkeypatch):
+    counts, materialize = [], price_tails.materialize
+
+    def noting(rows):
+        counts.append(shuffles(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(price_tails, "materialize", noting)
+    tails = only_row(price_tails.latest_tails(revised_prices(spark, [0.25, 0.5, *[0.0] * 70])))
+    assert (tails["recent_prices"], tails["recent_returns"]) == ([0] * 60, [-1, 1])
+    assert counts[0] == 1
