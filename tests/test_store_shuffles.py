@@ -83,3 +83,10 @@ def test_a_load_shuffles_prices_once_to_store_them(spark, folder, tmp_path, writ
     rejected = Workspace(spark, tmp_path).read_report("rejected_price_history")
     assert rejected.select("price", "reason", "copies").collect() == [(0.2, "superseded", 2)]
     assert shuffles(writes, "store/price_history") == [1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_given_prices_are_reduced_and_stored_in_one_shuffle(spark, folder, writes):
+    merged = store.upsert_price_history(spark, folder)
+    assert sorted(merged.select("price", "action").collect()) == [(0.1, "kept"), (0.3, "kept")]
+    assert shuffles(writes, "store/price_history")[0] == 1
