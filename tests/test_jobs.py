@@ -235,8 +235,11 @@ def test_a_rerun_empties_a_day_that_no_longer_has_rows(
 
 def test_reading_a_history_leaves_the_callers_views_alone(spark, awkward_dir):
     spark.range(3).createOrReplaceTempView("markets")
-    store.market_prediction_history(spark, awkward_dir)
-    assert spark.table("markets").count() == 3
+    try:
+        store.market_prediction_history(spark, awkward_dir)
+        assert spark.table("markets").count() == 3
+    finally:
+        spark.catalog.dropTempView("markets")
 
 
 def test_the_archive_holds_every_row_unchanged(spark, awkward_dir, tmp_path):
