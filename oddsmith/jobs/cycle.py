@@ -17,7 +17,7 @@ from oddsmith.jobs.landing import FETCH_DAY, Landing
 from oddsmith.jobs.merging import merge_landed
 from oddsmith.jobs.updating import settle_predictions
 from oddsmith.models.boosting import SearchBudget
-from oddsmith.operators.frames import project, summarise, union_all
+from oddsmith.operators.frames import derive, project, summarise, union_all
 from oddsmith.runtime import run_concurrently
 from oddsmith.sources.arrivals import Arrivals
 from oddsmith.sources.tables import Tables
@@ -141,11 +141,13 @@ class ForecastCycle:
 
         tables, seed = _Unseeded(**vars(self.given), arrivals=arrivals), self.workspace.seeded_store
         landing = Landing(tables, self.workspace, list(map(date.fromisoformat, due)))
+        # Stored with their scores, only the forecasts whose outcome changes need settling.
+        forecasts = derive(tables["predictions"], brier_score=ROW_BRIER)
         run_concurrently(
             self.workspace.spark,
             lambda: merge_landed(landing),
             lambda: seed("feature_store", tables["feature_store"]),
-            lambda: seed("predictions", tables["predictions"]),
+            lambda: seed("predictions", forecasts),
             lambda: seed("model_metadata", tables["model_metadata"]),
         )
         progress.seen_files = arrivals.signatures

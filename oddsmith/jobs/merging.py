@@ -90,5 +90,6 @@ class _Merge:
     def _replace(self, name: str, landed: DataFrame) -> DataFrame:
         given, key = self.landing.tables[name], LAYOUTS[name].key
         store = self.landing.workspace.seeded_store(name, given)
-        store.merge(landed.select(given.columns), key, partial(replace_keys, keys=key))
+        combine = partial(replace_keys, keys=key)
+        store.merge(landed.select(given.columns), key, combine, keeps_others=True)
         return landed
