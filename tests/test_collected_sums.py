@@ -9,6 +9,7 @@ from oddsmith.models.regularised.growth import TreeSettings
 from oddsmith.models.regularised.search import race
 from oddsmith.models.regularised.training import TreeFit, fit_trees_together
 from oddsmith.operators import summing
+from tests.support import settings
 
 FEATURES = ("a", "b", "c")
 # The histogram of one node over these features, from one task, is larger than this.
@@ -40,6 +41,32 @@ def train(spark, monkeypatch, collected):
     return lambda fits: fit_trees_together(rows, fits, FEATURES, binning=binning)
 
 
+@pytest.fixture
+def scan_tasks(monkeypatch):
+    """The number of tasks of every scan of the training rows."""
+    counts = []
+
+    def noting(rows, *arguments):
+        counts.append(rows.rdd.getNumPartitions())
+        return summing.sum_arrays(rows, *arguments)
+
+    monkeypatch.setattr(histograms, "sum_arrays", noting)
+    return counts
+
+
+@pytest.fixture
+def train_on_many_files(spark, monkeypatch, train):
+    """Like ``train``, on three files per core that Spark would read one to a task."""
+
+    def spread_out(fits):
+        n_files = 3 * spark.sparkContext.defaultParallelism
+        monkeypatch.setattr(histograms, "training_tasks", lambda _: n_files)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+            return train(fits)
+
+    return spread_out
+
+
 @pytest.mark.parametrize("tasks", [1, 5])
 def test_a_conclusion_is_drawn_once_from_the_whole_sum(spark, monkeypatch, tasks):
     def measure(batch):
@@ -63,6 +90,14 @@ def test_the_folds_of_a_trial_collect_no_histogram(train, collected):
     assert 0 < max(collected) < MAX_ANSWER_BYTES
 
 
+def test_more_files_bring_a_trial_no_more_tasks(spark, train, train_on_many_files, scan_tasks):
+    fits = [TreeFit(TreeSettings(n_trees=1, max_depth=2), fold) for fold in range(2)]
+    for few, many in zip(train(fits), train_on_many_files(fits), strict=True):
+        assert few.model.nodes.tobytes() == many.model.nodes.tobytes()
+        assert few.held_out_brier == many.held_out_brier
+    assert max(scan_tasks) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_long_gradient_reaches_the_driver_once_however_many_tasks_add_to_it(spark, collected):
     size = 2**18
     sums = summing.sum_arrays(spark.range(0, 6, 1, 6), lambda _: [(0, np.ones(size))], size)
