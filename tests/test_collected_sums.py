@@ -107,3 +107,11 @@ def test_a_long_gradient_reaches_the_driver_once_however_many_tasks_add_to_it(sp
 def test_early_stopping_collects_no_histogram(train, collected):
     (fitted,) = train([TreeFit(TreeSettings(n_trees=3, max_depth=1), held_out=1, patience=2)])
     assert len(fitted.curve.losses) == 3 and 0 < max(collected) < MAX_ANSWER_BYTES
+
+
+def test_more_files_bring_early_stopping_no_more_tasks(
+    spark, train, train_on_many_files, scan_tasks
+):
+    fits = [TreeFit(TreeSettings(n_trees=2, max_depth=1), held_out=1, patience=2)]
+    assert train(fits)[0].curve.losses == train_on_many_files(fits)[0].curve.losses
+    assert max(scan_tasks) <= spark.sparkContext.defaultParallelism
