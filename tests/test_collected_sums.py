@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from oddsmith.models.regularised import histograms
-from oddsmith.models.regularised.binning import Binning
+from oddsmith.models.regularised import histograms, training
+from oddsmith.models.regularised.binning import BinnedForest, Binning
 from oddsmith.models.regularised.growth import TreeSettings
+from oddsmith.models.regularised.nodes import Forest
 from oddsmith.models.regularised.search import race
 from oddsmith.models.regularised.training import TreeFit, fit_trees_together
 from oddsmith.operators import summing
@@ -115,3 +116,45 @@ def test_more_files_bring_early_stopping_no_more_tasks(
     fits = [TreeFit(TreeSettings(n_trees=2, max_depth=1), held_out=1, patience=2)]
     assert train(fits)[0].curve.losses == train_on_many_files(fits)[0].curve.losses
     assert max(scan_tasks) <= spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture
+def many_rows(spark):
+    """Rows that fill several blocks. A seventh of each feature's values is missing."""
+    drawn = "IF(pmod(hash(id, '{0}'), 7) = 0, NULL, double(pmod(hash('{0}', id), 100))) AS {0}"
+    values = map(drawn.format, FEATURES)
+    rows = spark.range(70_000).selectExpr("id AS snapshot_id", "int(id % 2) AS fold", *values)
+    return rows.selectExpr("*", "int(nvl(a, 90) + nvl(b, 0) > 100) AS outcome")
+
+
+def test_early_stopping_hears_from_few_tasks_also_after_checkpoints(
+    many_rows, monkeypatch, scan_tasks
+):
+    monkeypatch.setattr(training, "TREES_PER_CHECKPOINT", 1)
+    fit = TreeFit(TreeSettings(n_trees=3, max_depth=2), held_out=1, patience=2)
+    (fitted,) = fit_trees_together(many_rows, [fit], FEATURES)
+    assert max(scan_tasks) <= 2
+
+    unseen = many_rows.where("fold = 1").toPandas()
+    margins = Forest(fitted.model.nodes).margins(unseen[list(FEATURES)].to_numpy())
+    errors = 1 / (1 + np.exp(-margins)) - unseen["outcome"].to_numpy()
+    assert fitted.held_out_brier == pytest.approx(np.mean(errors**2), abs=1e-9)
+    assert set(fitted.model.nodes["n_rows"][fitted.model.nodes["node"] == 1]) == {35_000}
+
+
+def test_scan_tasks_grow_slower_than_the_rows_until_a_task_is_full():
+    sizes = [7_000, 70_000, 700_000, 4_200_000, 12_000_000, 100_000_000]
+    assert [histograms.scan_tasks(size, 1, cores=12) for size in sizes] == [1, 2, 4, 9, 12, 100]
+    assert histograms.scan_tasks(700_000, 20, cores=12) == 12
+
+
+def test_bins_come_to_rest_where_their_values_do(many_rows):
+    rows = many_rows.where("snapshot_id < 2000")
+    binning = Binning.fit(rows, FEATURES)
+    fit = TreeFit(TreeSettings(n_trees=2, max_depth=5))
+    nodes = fit_trees_together(rows, [fit], FEATURES, binning=binning)[0].model.nodes
+    assert set(nodes["missing_left"][nodes["feature"] >= 0]) == {False, True}
+
+    values = rows.toPandas()[list(FEATURES)].to_numpy()
+    by_bins = BinnedForest(nodes, binning).leaves(binning.bins(values))
+    assert (by_bins == Forest(nodes).leaves(values)).all()
